@@ -42,7 +42,8 @@ def budget_variance(ws: Workspace) -> DataFrame:
 
 def tracked_accuracy(ws: Workspace) -> DataFrame:
     """Every baseline and consensus version against the demand known today."""
-    return accuracy.track_accuracy(ws.versions(), ws.demand())
+    stored = ws.versions()
+    return accuracy.track_accuracy(stored, ws.demand(during=stored))
 
 
 def reporting_view(ws: Workspace, run_date: date | None = None) -> DataFrame:
@@ -52,7 +53,8 @@ def reporting_view(ws: Workspace, run_date: date | None = None) -> DataFrame:
 
 def layer_waterfall(ws: Workspace) -> DataFrame:
     """The way from the latest baseline to its consensus, and the actual."""
-    return reporting.waterfall(*(ws.latest(layer) for layer in (SYSTEM, SALES, MARKET_ADJUSTED)), ws.demand())
+    baseline, sales, market = (ws.latest(layer) for layer in (SYSTEM, SALES, MARKET_ADJUSTED))
+    return reporting.waterfall(baseline, sales, market, ws.demand(during=baseline))
 
 
 def backtests(ws: Workspace) -> DataFrame:

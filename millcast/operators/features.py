@@ -49,6 +49,13 @@ def period_demand(
     )
 
 
+def within_span(day: Column, rows: DataFrame, frequency: Frequency) -> Column:
+    """Whether the day lies between the first and the last period of the rows; pushed into the scan."""
+    first = rows.select(frequency.period_of(F.min("period"))).scalar()
+    end = rows.select(frequency.shift(frequency.period_of(F.max("period")), 1)).scalar()
+    return (day >= first) & (day < end)
+
+
 def fill_gaps(demand: DataFrame, frequency: Frequency, grain: Sequence[str] = SERIES) -> DataFrame:
     """Add a row of 0 tons for each period without orders between a series' first and last one."""
     period = F.col("period")

@@ -22,12 +22,16 @@ def actuals_vs_forecast(versions: DataFrame, demand: DataFrame, run_date: date)
     """Every forecast row with its actual and errors, and every demand that nobody forecast.
 
     This is a full outer join, written as its two halves because only a one-sided join can be
-    broadcast or have its hot keys split. Both halves read the same shuffle of the demand.
+    broadcast or have its hot keys split. The second half is not an anti join, which Spark may push
+    below the demand's aggregation, so that the halves would no longer share one pass over the orders.
     """
-    demand = demand.where(all_present(SERIES_PERIOD))
     forecasts = versions.select(*FORECAST_KEY, "version_type", "version_id", "forecast_tons")
-    unforeseen = demand.select(*SERIES_PERIOD, F.col("tons").alias("actual_tons")).join(
-        versions.select(*SERIES_PERIOD).distinct(), list(SERIES_PERIOD), "left_anti"
+    foreseen = versions.select(*SERIES_PERIOD).distinct().withColumn("foreseen", F.lit(True))
+    unforeseen = (
+        demand.where(all_present(SERIES_PERIOD))
+        .join(foreseen, list(SERIES_PERIOD), "left")
+        .where(F.col("foreseen").isNull())
+        .select(*SERIES_PERIOD, F.col("tons").alias("actual_tons"))
     )
     forecast, actual = F.col("forecast_tons"), F.col("actual_tons")
     view = (

@@ -42,5 +42,6 @@ def recommended_forecast(spark: SparkSession, source_dir: str, **options) -> Dat
 def ensemble_forecast(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """The latest baseline's models, blended with weights learned from the baselines before it."""
     ws = Workspace(spark, source_dir, **options)
-    record = accuracy.track_accuracy(versions.earlier_versions(ws.versions(), SYSTEM), ws.demand())
+    earlier = versions.earlier_versions(ws.versions(), SYSTEM)
+    record = accuracy.track_accuracy(earlier, ws.demand(during=ws.versions()))
     return accuracy.blend_models(ws.latest(SYSTEM), record)

@@ -97,8 +97,9 @@ class VersionStore:
         if self._entered:
             raise ValueError("history can be loaded only into an empty version store")
         stored = self._table.publish(history.hint("rebalance", "version_id"), _PARTITIONS)
-        stamp = [F.max(name).alias(name) for name in _LEDGER.names if name not in ("version_id", "retired")]
-        stamps = stored.groupBy("version_id").agg(*stamp).toArrow().to_pylist()
+        shared = [name for name in _LEDGER.names if name not in ("version_id", "retired")]
+        distinct = stored.select("version_id", *shared).distinct().groupBy("version_id")
+        stamps = distinct.agg(*(F.max(name).alias(name) for name in shared)).toArrow().to_pylist()
         self._record([Version(**found) for found in stamps], retired=False)
 
     def append(

@@ -5,10 +5,11 @@ from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millcast.columns import SERIES_PERIOD
 from millcast.operators.cleaning import clean
-from millcast.operators.features import period_demand, with_features
+from millcast.operators.features import period_demand, with_features, within_span
 from millcast.operators.hierarchy import main_markets, sku_attributes
 from millcast.operators.versions import latest_version
 from millcast.settings import DEFAULTS, Settings
@@ -89,12 +90,22 @@ class Workspace:
     def table_or_empty(self, name: str) -> DataFrame:
         return self.table(name) if self.has(name) else literal_rows(self.spark, [], schema_of(name))
 
-    def demand(self) -> DataFrame:
-        """Tons and driver means per series and period."""
-        if not self._provides(self.feature_table):
-            return period_demand(self.table("demand_orders"), self.settings.frequency, drivers=self.settings.drivers)
-        features = self.feature_table.read()
-        return features.select(*SERIES_PERIOD, "tons", *self.drivers_in(features))
+    def demand(self, during: DataFrame | None = None) -> DataFrame:
+        """Tons and driver means per series and period.
+
+        A job that only looks up the actuals of some forecasts passes those as ``during``; orders
+        outside their span of periods are then neither cleaned nor aggregated.
+        """
+        frequency = self.settings.frequency
+
+        def needed(rows: DataFrame, day: str) -> DataFrame:
+            return rows if during is None else rows.where(within_span(F.col(day), during, frequency))
+
+        if self._provides(self.feature_table):
+            features = needed(self.feature_table.read(), "period")
+            return features.select(*SERIES_PERIOD, "tons", *self.drivers_in(features))
+        orders = needed(self.table("demand_orders"), "period_date")
+        return period_demand(orders, frequency, drivers=self.settings.drivers)
 
     def drivers_in(self, rows: DataFrame) -> list[str]:
         """Those of the configured drivers that the rows have."""
