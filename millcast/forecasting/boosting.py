@@ -1,7 +1,8 @@
 """Gradient-boosted trees over all series together, trained by MLlib.
 
-Series differ in size by orders of magnitude. Tons are therefore measured in units of the series' own
-recent level, in the target and in the features, so that a few shallow trees serve them all.
+Series differ in size by orders of magnitude. Tons are therefore measured in a ``unit`` of the series'
+own, its mean demand, in the target and in the features, so that a few shallow trees serve them all.
+The unit stays fixed during a recursive forecast; one that followed the forecasts would compound errors.
 """
 
 import math
@@ -11,14 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millcast.columns import SERIES
 from millcast.forecasting.kernels import model_input
 from millcast.forecasting.pooled import series_codes
 from millcast.forecasting.recursive import roll_forward
-from millcast.forecasting.series import pack_series
+from millcast.forecasting.series import array_mean, pack_series
 from millcast.functions.numeric import clip
 from millcast.functions.periods import Frequency
 from millcast.session import compute_partitions
@@ -26,22 +27,26 @@ from millcast.settings import Boosting
 
 BOOSTED_TREES = "boosted_trees"
 
-# One order after a long lull is thousands of units; uncut, such rows would own the squared loss.
+# A lumpy series' rare order is dozens of units; uncut, such rows would own the squared loss.
 _LARGEST_TARGET = 10.0
 _SMALLEST_UNIT = 1e-6
 _MIN_ROWS_PER_TASK = 25_000
 
 
-def _unit_parts(features: Sequence[str]) -> list[str]:
-    """The mean and the deviation of the longest window, whose sizes add up to the unit."""
-    return [name for name in features if name.startswith("tons_roll_")][-2:]
+def with_unit(rows: DataFrame, grain: Sequence[str] = SERIES) -> DataFrame:
+    """Give pooled rows their series' ``unit``, which is taken from its training rows alone."""
+    level = F.avg(F.when(~F.col("is_test"), F.abs("tons"))).over(Window.partitionBy(*grain))
+    return rows.withColumn("unit", F.coalesce(level, F.lit(1.0)) + _SMALLEST_UNIT)
+
+
+def _is_tons(feature: str) -> bool:
+    return feature.startswith("tons_")
 
 
 def _in_units(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    mean, deviation = _unit_parts(features)
     unit = F.col("unit")
-    values = [F.col(name) / unit if name.startswith("tons_") else F.col(name).cast("double") for name in features]
-    return rows.withColumn("unit", F.abs(mean) + F.col(deviation) + _SMALLEST_UNIT).withColumns(
+    values = [F.col(name) / unit if _is_tons(name) else F.col(name).cast("double") for name in features]
+    return rows.withColumns(
         {
             "features": array_to_vector(model_input(F.array(*values, unit))),
             "label": clip(F.col("tons") / unit, F.lit(_LARGEST_TARGET)).cast("float"),
@@ -50,7 +55,7 @@ def _in_units(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_trees(rows: DataFrame, n_rows: int, features: Sequence[str], settings: Boosting) -> GBTRegressionModel:
-    """Fit the trees to ``n_rows`` pooled rows.
+    """Fit the trees to ``n_rows`` pooled rows that have their ``unit``.
 
     MLlib samples rows to place its bins, so they are laid out by content to make the fit repeatable.
     """
@@ -114,13 +119,12 @@ class TreeEnsemble:
         )
         _, ids, tested, thresholds, to_left, to_right, values = (np.array(column) for column in nodes.columns)
         children = np.arange(len(ids))[:, None] + np.column_stack([to_left, to_right])
-        return cls(features, np.flatnonzero(ids == 0), tested, thresholds, children, values)
+        return cls([*features, "unit"], np.flatnonzero(ids == 0), tested, thresholds, children, values)
 
     def __call__(self, values: Mapping[str, np.ndarray]) -> np.ndarray:
-        mean, deviation = _unit_parts(self.features)
-        unit = np.abs(values[mean]) + values[deviation] + _SMALLEST_UNIT
-        columns = [values[name] / unit if name.startswith("tons_") else values[name] for name in self.features]
-        rows = np.column_stack([*columns, unit]).astype(np.float32)
+        unit = values["unit"]
+        columns = [values[name] / unit if _is_tons(name) else values[name] for name in self.features]
+        rows = np.column_stack(columns).astype(np.float32)
         previous, nodes = None, np.tile(self.roots, (len(rows), 1))
         while not np.array_equal(previous, nodes):
             goes_right = np.take_along_axis(rows, self.tested[nodes], axis=1) > self.thresholds[nodes]
@@ -140,6 +144,7 @@ def forecast_pooled(
     drivers = [name for name in trees.features if name in demand.columns]
     series = (
         pack_series(demand, drivers, grain)
+        .withColumn("unit", array_mean(F.transform("history.tons", F.abs)) + _SMALLEST_UNIT)
         .withColumns({name: F.element_at("history", -1)[name] for name in drivers})
         .join(series_codes(demand, codes, grain), list(grain))
     )

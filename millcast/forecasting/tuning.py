@@ -1,7 +1,7 @@
 """Choosing each series' model settings by random search with expanding-window cross-validation.
 
-A series' row is expanded to one row per fold and candidate where it lies, so the whole search runs
-on the single shuffle that gathered the histories.
+A series' row is expanded to one row per fold and candidate where it lies, so no copy of a history is
+ever shuffled. Only the folds' errors are, once, to be averaged and ranked.
 """
 
 import random
@@ -109,6 +109,7 @@ def score_candidates(
     error = finite_or_null(F.col("error"))
     scores = (
         trials.select(*family.grain, "candidate", "settings.*", F.inline(F.array(*errors)))
+        .repartition(*family.grain)
         .groupBy(*family.grain, "metric", "candidate", *family.grid)
         .agg(
             F.count("*").cast("int").alias("n_folds"),

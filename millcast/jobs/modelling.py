@@ -87,7 +87,8 @@ def _train_pooled(ws: Workspace, demand: DataFrame, backtest: bool) -> TrainingR
     artifact = partial(ws.registry.artifact, BOOSTED_TREES, ws.run_id)
     features = pooled.feature_names(settings.frequency, drivers)
     codes = artifact("id_codes").publish(pooled.id_codes(demand))
-    rows = materialize(pooled.training_rows(demand, codes, settings.frequency, drivers, settings.holdout_share))
+    rows = pooled.training_rows(demand, codes, settings.frequency, drivers, settings.holdout_share)
+    rows = materialize(boosting.with_unit(rows))
     is_test = F.col("is_test")
     sizes = rows.agg(
         F.count_distinct(*SERIES).alias("n_series"),

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millcast.columns import CONSENSUS, FORECAST_KEY, SERIES, SERIES_PERIOD, SYSTEM
 from millcast.functions.metrics import error_metrics
-from millcast.functions.numeric import or_zero
+from millcast.functions.numeric import or_zero, percent
+from millcast.functions.periods import Frequency
+from millcast.functions.predicates import all_present
 from millcast.operators.hierarchy import with_sku_attributes
 from millcast.operators.joins import lookup
 
@@ -35,6 +37,46 @@ def track_accuracy(
     )
 
 
+def accuracy_by_lead(versions: DataFrame, demand: DataFrame, frequency: Frequency) -> DataFrame:
+    """Each model's weighted baseline error by ``lead``, the periods between a forecast and its target."""
+    forecast, actual = F.col("forecast_tons"), F.col("actual_tons")
+    baselines = versions.where((F.col("version_type") == SYSTEM) & forecast.isNotNull())
+    lead = frequency.between(frequency.period_of(F.col("snapshot_month")), F.col("period"))
+    return (
+        with_actuals(baselines, demand, "inner")
+        .groupBy("model_type", lead.alias("lead"))
+        .agg(
+            F.count("*").alias("n_pairs"),
+            percent(F.sum(F.abs(forecast - actual)), F.sum(actual)).alias("wape_pct"),
+            percent(F.sum(forecast - actual), F.sum(actual)).alias("bias_pct"),
+        )
+    )
+
+
+def value_added(versions: DataFrame, demand: DataFrame) -> DataFrame:
+    """By how many points each consensus beat its own baseline, on exactly the forecasts that both made."""
+
+    def means(version_type: str, *ids: str) -> DataFrame:
+        rows = versions.where((F.col("version_type") == version_type) & all_present(["final_forecast_tons"]))
+        return rows.groupBy(*ids, *FORECAST_KEY).agg(F.avg("final_forecast_tons").alias(version_type))
+
+    def wape(version_type: str) -> Column:
+        return percent(F.sum(F.abs(F.col(version_type) - F.col("actual_tons"))), F.sum("actual_tons"))
+
+    baselines = means(SYSTEM, "version_id").withColumnRenamed("version_id", "parent_version_id")
+    agreed = means(CONSENSUS, "version_id", "parent_version_id")
+    return (
+        with_actuals(agreed.join(baselines, ["parent_version_id", *FORECAST_KEY]), demand, "inner")
+        .groupBy("version_id", "parent_version_id", "model_type")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            wape(SYSTEM).alias("baseline_wape_pct"),
+            wape(CONSENSUS).alias("consensus_wape_pct"),
+            (wape(SYSTEM) - wape(CONSENSUS)).alias("value_added_pct"),
+        )
+    )
+
+
 def accuracy_by_level(accuracy: DataFrame, attributes: DataFrame) -> DataFrame:
     """Unweighted mean accuracy per plant, per market and per product group."""
     averaged = ("mape", "bias", "rmse")

@@ -50,10 +50,15 @@ def period_demand(
 
 
 def within_span(day: Column, rows: DataFrame, frequency: Frequency) -> Column:
-    """Whether the day lies between the first and the last period of the rows; pushed into the scan."""
-    first = rows.select(frequency.period_of(F.min("period"))).scalar()
-    end = rows.select(frequency.shift(frequency.period_of(F.max("period")), 1)).scalar()
-    return (day >= first) & (day < end)
+    """Whether the day lies between the first and the last period of the rows.
+
+    The bounds are top-1 subqueries: Spark would merge ``min`` and ``max`` into one struct, whose fields
+    it doesn't push down to Parquet.
+    """
+    periods = rows.where(all_present(["period"])).select(frequency.period_of(F.col("period")).alias("start"))
+    first = periods.orderBy("start").limit(1)
+    end = periods.orderBy(F.desc("start")).limit(1).select(frequency.shift(F.col("start"), 1))
+    return (day >= first.scalar()) & (day < end.scalar())
 
 
 def fill_gaps(demand: DataFrame, frequency: Frequency, grain: Sequence[str] = SERIES) -> DataFrame:

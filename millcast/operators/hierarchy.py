@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millcast.columns import SERIES_PERIOD, UNKNOWN_GROUP, UNKNOWN_MARKET
-from millcast.functions.numeric import total
-from millcast.functions.predicates import all_of
+from millcast.columns import SERIES, SERIES_PERIOD, UNKNOWN_GROUP, UNKNOWN_MARKET
+from millcast.functions.numeric import denoised, total
+from millcast.functions.predicates import all_of, all_present
 from millcast.operators.joins import lookup
 
 
@@ -80,3 +80,23 @@ def forecast_rollups(versions: DataFrame, attributes: DataFrame, levels: Sequenc
         [aggregate.alias(name) for name, aggregate in totals.items()],
     )
     return rolled.select("version_type", "aggregation_level", *levels, "period", *totals)
+
+
+def allocate_to_customers(plan: DataFrame, orders: DataFrame, recent_days: int = 364) -> DataFrame:
+    """Carry the plan down to customers, by their shares of the series' net tons in the latest orders.
+
+    A series that nobody bought in that time keeps one row without a customer, so no tons are lost.
+    """
+    since = orders.select(F.date_sub(F.max("period_date"), recent_days)).scalar()
+    purchases = (
+        orders.where(all_present(SERIES) & (F.col("period_date") > since))
+        .groupBy(*SERIES, "customer_id")
+        .agg(F.sum("tons").alias("bought"))
+        .where(denoised("bought") > 0)
+    )
+    sized = lookup(plan, purchases.groupBy(*SERIES).agg(F.sum("bought").alias("sold")), SERIES)
+    split = sized.join(purchases, list(SERIES)).withColumn("share", F.col("bought") / F.col("sold"))
+    whole = sized.where(F.col("sold").isNull()).withColumn("share", F.lit(1.0))
+    tons = (F.col("forecast_tons") * F.col("share")).alias("forecast_tons")
+    allocated = split.unionByName(whole, allowMissingColumns=True)
+    return allocated.select(*SERIES_PERIOD, "customer_id", "share", tons)

@@ -26,6 +26,18 @@ def accuracy_scorecard(spark: SparkSession, source_dir: str, **options) -> DataF
     return evaluation.groupBy("version_type", "model_type").agg(*ACCURACY_MEASURES.over_rows())
 
 
+def accuracy_by_lead(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """How each model's baseline error grows with the distance of the forecast."""
+    ws = Workspace(spark, source_dir, **options)
+    return accuracy.accuracy_by_lead(ws.versions(), ws.demand(during=ws.versions()), ws.settings.frequency)
+
+
+def forecast_value_added(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Whether each consensus was closer to the demand than the baseline that it was made from."""
+    ws = Workspace(spark, source_dir, **options)
+    return accuracy.value_added(ws.versions(), ws.demand(during=ws.versions()))
+
+
 def model_recommendations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """For each series, the model whose baseline had the lowest error."""
     ws = Workspace(spark, source_dir, **options)

@@ -66,3 +66,29 @@ SELECT plant_id, sku_id, period, model_type, model_tons, past_mape, merit / sum(
        sum(merit * model_tons) OVER week / sum(merit) OVER week AS ensemble_tons
 FROM merits WINDOW week AS (PARTITION BY plant_id, sku_id, period)
 """
+
+ERROR_BY_LEAD = f"""
+SELECT model_type, floor((period - date_trunc('week', snapshot_month)::DATE) / 7)::INTEGER AS lead,
+       count(*) AS n_pairs, 100 * sum(abs(forecast_tons - tons)) / nullif(sum(tons), 0) AS wape_pct,
+       100 * sum(forecast_tons - tons) / nullif(sum(tons), 0) AS bias_pct
+FROM forecast_versions JOIN ({WEEKLY_DEMAND}) USING (plant_id, sku_id, period)
+WHERE version_type = 'system' AND forecast_tons IS NOT NULL
+GROUP BY ALL
+"""
+
+CONSENSUS_VALUE_ADDED = f"""
+WITH means AS (
+    SELECT version_type, version_id, parent_version_id, plant_id, sku_id, period, model_type,
+           avg(final_forecast_tons) AS forecast
+    FROM forecast_versions WHERE final_forecast_tons IS NOT NULL GROUP BY ALL
+)
+SELECT c.version_id, c.parent_version_id, model_type, count(*) AS n_pairs,
+       100 * sum(abs(b.forecast - tons)) / nullif(sum(tons), 0) AS baseline_wape_pct,
+       100 * sum(abs(c.forecast - tons)) / nullif(sum(tons), 0) AS consensus_wape_pct,
+       baseline_wape_pct - consensus_wape_pct AS value_added_pct
+FROM means c
+JOIN means b USING (plant_id, sku_id, period, model_type)
+JOIN ({WEEKLY_DEMAND}) USING (plant_id, sku_id, period)
+WHERE c.version_type = 'consensus' AND b.version_type = 'system' AND b.version_id = c.parent_version_id
+GROUP BY c.version_id, c.parent_version_id, model_type
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millcast.jobs import gold
-from millcast.operators import budget, capacity
+from millcast.operators import budget, capacity, hierarchy
 from millcast.workspace import Workspace
 
 
@@ -50,3 +50,15 @@ def layer_drilldown(spark: SparkSession, source_dir: str, **options) -> DataFram
     return budget.layers_beside_budget(
         gold.current_layers(ws), volumes, ws.sku_attributes(), settings.hierarchy, settings.budget
     )
+
+
+def customer_allocation(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """The lowest level of the drill-down: each series' plan split over its customers of the last year."""
+    ws = Workspace(spark, source_dir, **options)
+    return hierarchy.allocate_to_customers(gold.current_plan(ws), ws.table("demand_orders"))
+
+
+def plant_utilization(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Each plant's planned tons per period against its rated capacity."""
+    ws = Workspace(spark, source_dir, **options)
+    return capacity.plant_utilization(gold.current_plan(ws), ws.table("master_plant"), ws.settings.frequency)

@@ -132,3 +132,25 @@ sides AS (
 )
 SELECT *, consensus_tons - budget_tons AS variance_tons, {_FLAG} AS flag FROM sides
 """
+
+CUSTOMER_SHARES_OF_PLAN = f"""
+WITH shares AS (
+    SELECT plant_id, sku_id, customer_id,
+           sum(tons) / sum(sum(tons)) OVER (PARTITION BY plant_id, sku_id) AS bought
+    FROM (SELECT DISTINCT * FROM demand_orders)
+    WHERE period_date > (SELECT max(period_date) - 364 FROM demand_orders)
+    GROUP BY plant_id, sku_id, customer_id HAVING sum(tons) > 0
+)
+SELECT plant_id, sku_id, period, customer_id, coalesce(bought, 1) AS share,
+       planned * coalesce(bought, 1) AS forecast_tons
+FROM ({PLANNED_TONS}) LEFT JOIN shares USING (plant_id, sku_id)
+"""
+
+PLANT_UTILIZATION = f"""
+SELECT plant_id, period, coalesce(sum(planned), 0) AS planned_tons,
+       max(capacity_tons_month) * 12 / 52 AS capacity_tons,
+       100 * planned_tons / nullif(capacity_tons, 0) AS utilization_pct,
+       round(planned_tons - capacity_tons, 9) > 0 AS overloaded
+FROM ({PLANNED_TONS}) LEFT JOIN (SELECT DISTINCT * FROM master_plant) USING (plant_id)
+GROUP BY plant_id, period
+"""

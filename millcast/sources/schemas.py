@@ -153,6 +153,9 @@ OPTIONAL = {
     "sales_overrides": ("override_reason", "created_by"),
 }
 
+# Stored types that the Parquet reader turns into a declared type without loss.
+_WIDENINGS = {(T.IntegerType(), WHOLE), (T.IntegerType(), NUMBER), (T.FloatType(), NUMBER)}
+
 
 def schema_of(table: str) -> T.StructType:
     """The declared schema of a table."""
@@ -164,12 +167,12 @@ def schema_of(table: str) -> T.StructType:
 def reading_schema(table: str, stored: T.StructType) -> T.StructType:
     """The declared schema, laid over the columns that the files really have.
 
-    Undeclared columns keep their type, and so does text, which only a cast can turn into a value.
+    A column keeps its stored type if it is undeclared, or if only a cast could give it the declared one.
     """
-    declared = {column.name: column for column in schema_of(table)}
-    return T.StructType(
-        [column if column.dataType == TEXT else declared.get(column.name, column) for column in stored]
-    )
+    declared = {column.name: column.dataType for column in schema_of(table)}
+    types = {column.name: column.dataType for column in stored}
+    widened = {name: declared[name] for name in types if (types[name], declared.get(name)) in _WIDENINGS}
+    return columns_of(**types | widened)
 
 
 def with_declared_types(rows: DataFrame, table: str) -> DataFrame:

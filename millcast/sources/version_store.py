@@ -67,9 +67,10 @@ class VersionStore:
         """The versions that count, oldest first."""
         return sorted(self._entered - self._retired, key=lambda version: (version.created_at, version.version_id))
 
-    def latest(self, *version_types: str) -> Version | None:
-        """The newest version of the first of the types that has one."""
-        newest = {version.version_type: version for version in self.versions()}
+    def latest(self, *version_types: str, snapshot: date | None = None) -> Version | None:
+        """The newest version of the first of the types that has one, of all or of one snapshot date."""
+        eligible = (version for version in self.versions() if snapshot in (None, version.snapshot_month))
+        newest = {version.version_type: version for version in eligible}
         return next((newest[name] for name in version_types if name in newest), None)
 
     def made_by(self, run_id: str, version_type: str) -> Version | None:
@@ -84,7 +85,7 @@ class VersionStore:
     def rows_of(self, *versions: Version | None) -> DataFrame:
         """The rows of the given versions; only their partitions are scanned."""
         ids = [version.version_id for version in versions if version]
-        return self._table.read().where(F.col("version_id").isin(ids)) if ids else self._table.empty()
+        return self._stored().where(F.col("version_id").isin(ids)) if ids else self._table.empty()
 
     def holds(self, version: Version, rows: DataFrame, content: Sequence[Column | str]) -> bool:
         """Whether the version has the same ``content`` as the rows, in any order but with repeats."""
@@ -96,9 +97,9 @@ class VersionStore:
         """Fill an empty store with versions that are stamped already."""
         if self._entered:
             raise ValueError("history can be loaded only into an empty version store")
-        stored = self._table.publish(history.hint("rebalance", "version_id"), _PARTITIONS)
+        self._table.overwrite(history.hint("rebalance", "version_id"), _PARTITIONS)
         shared = [name for name in _LEDGER.names if name not in ("version_id", "retired")]
-        distinct = stored.select("version_id", *shared).distinct().groupBy("version_id")
+        distinct = self._stored().select("version_id", *shared).distinct().groupBy("version_id")
         stamps = distinct.agg(*(F.max(name).alias(name) for name in shared)).toArrow().to_pylist()
         self._record([Version(**found) for found in stamps], retired=False)
 
@@ -154,6 +155,10 @@ class VersionStore:
             for version in self._retired
         )
 
+    def _stored(self) -> DataFrame:
+        """All rows in the folders. An empty partition value would otherwise come back as null."""
+        return self._table.read().fillna("", list(_PARTITIONS))
+
     def _record(self, versions: Sequence[Version], *, retired: bool) -> None:
         """All entries go into one file, so they appear together or not at all."""
         if not versions:
