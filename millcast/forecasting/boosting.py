@@ -1,8 +1,9 @@
 """Gradient-boosted trees over all series together, trained by MLlib.
 
-Series differ in size by orders of magnitude. Tons are therefore measured in a ``unit`` of the series'
-own, its mean demand, in the target and in the features, so that a few shallow trees serve them all.
-The unit stays fixed during a recursive forecast; one that followed the forecasts would compound errors.
+Series differ in size and in noise by orders of magnitude, so each brings its own ``level`` and ``spread``.
+Tons are measured against the level, which lets a few shallow trees serve all series. Rows are weighted
+by the spread, or the lumpy series would own the squared loss. Both stay fixed during a recursive
+forecast; a scale that followed the forecasts would compound their errors.
 """
 
 import math
@@ -12,50 +13,68 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millcast.columns import SERIES
 from millcast.forecasting.kernels import model_input
 from millcast.forecasting.pooled import series_codes
 from millcast.forecasting.recursive import roll_forward
-from millcast.forecasting.series import array_mean, pack_series
-from millcast.functions.numeric import clip
+from millcast.forecasting.series import by_series, collect_history
+from millcast.functions.numeric import clip, or_zero
 from millcast.functions.periods import Frequency
 from millcast.session import compute_partitions
 from millcast.settings import Boosting
 
 BOOSTED_TREES = "boosted_trees"
 
-# A lumpy series' rare order is dozens of units; uncut, such rows would own the squared loss.
-_LARGEST_TARGET = 10.0
-_SMALLEST_UNIT = 1e-6
+# A prediction stays within this many spreads of the level, so a series that never varied is continued.
+_REACH = 10.0
+# The relative variance that even a constant series is credited with, which bounds its weight.
+_LEAST_VARIANCE = 0.05
 _MIN_ROWS_PER_TASK = 25_000
 
 
-def with_unit(rows: DataFrame, grain: Sequence[str] = SERIES) -> DataFrame:
-    """Give pooled rows their series' ``unit``, which is taken from its training rows alone."""
-    level = F.avg(F.when(~F.col("is_test"), F.abs("tons"))).over(Window.partitionBy(*grain))
-    return rows.withColumn("unit", F.coalesce(level, F.lit(1.0)) + _SMALLEST_UNIT)
+def with_scale(rows: DataFrame, tons: Column, grain: Sequence[str] = SERIES) -> DataFrame:
+    """Add each series' ``level`` and ``spread``: the mean and deviation of ``tons`` where it isn't null."""
+    series = Window.partitionBy(*grain)
+    return rows.withColumns(
+        {"level": or_zero(F.avg(tons).over(series)), "spread": or_zero(F.stddev_pop(tons).over(series))}
+    )
+
+
+def _unit[T: (Column, np.ndarray)](values: Mapping[str, T]) -> T:
+    """The size of the series' level, kept away from 0 where returns cancel its sales."""
+    return (values["level"] ** 2 + (values["spread"] / _REACH) ** 2) ** 0.5 + 1e-6
 
 
-def _is_tons(feature: str) -> bool:
-    return feature.startswith("tons_")
+def _tree_inputs[T: (Column, np.ndarray)](values: Mapping[str, T], features: Sequence[str]) -> list[T]:
+    """What the trees see. Training passes columns and scoring arrays, so the two can't drift apart."""
+    unit = _unit(values)
+    scaled = [values[name] / unit if name.startswith("tons_") else values[name] for name in features]
+    return [*scaled, values["spread"] / unit]
 
 
-def _in_units(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    unit = F.col("unit")
-    values = [F.col(name) / unit if _is_tons(name) else F.col(name).cast("double") for name in features]
+def _labelled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    values = {name: F.col(name) for name in rows.columns}
+    unit = _unit(values)
     return rows.withColumns(
         {
-            "features": array_to_vector(model_input(F.array(*values, unit))),
-            "label": clip(F.col("tons") / unit, F.lit(_LARGEST_TARGET)).cast("float"),
+            "unit": unit,
+            "features": array_to_vector(model_input(F.array(*_tree_inputs(values, features)))),
+            "label": (_within_reach(values["tons"]) / unit).cast("float"),
+            "weight": (1 / (_LEAST_VARIANCE + (values["spread"] / unit) ** 2)).cast("float"),
         }
     )
 
 
+def _within_reach(tons: Column) -> Column:
+    level, reach = F.col("level"), _REACH * F.col("spread")
+    return clip(tons, level - reach, level + reach)
+
+
 def fit_trees(rows: DataFrame, n_rows: int, features: Sequence[str], settings: Boosting) -> GBTRegressionModel:
-    """Fit the trees to ``n_rows`` pooled rows that have their ``unit``.
+    """Fit the trees to ``n_rows`` pooled rows that have their scale.
 
     MLlib samples rows to place its bins, so they are laid out by content to make the fit repeatable.
     """
@@ -69,19 +88,20 @@ def fit_trees(rows: DataFrame, n_rows: int, features: Sequence[str], settings: B
         minInstancesPerNode=settings.min_rows_per_leaf,
         maxBins=settings.bins,
         seed=settings.seed,
-    ).fit(_in_units(laid_out, features))
+        weightCol="weight",
+    ).fit(_labelled(laid_out, features))
 
 
 def predict_rows(
     model: GBTRegressionModel, rows: DataFrame, features: Sequence[str], grain: Sequence[str] = SERIES
 ) -> DataFrame:
     """One-step predictions for pooled rows, each from that row's own features."""
-    return model.transform(_in_units(rows, features)).select(
+    return model.transform(_labelled(rows, features)).select(
         *grain,
         "period",
         F.lit(BOOSTED_TREES).alias("model_type"),
         F.col("tons").alias("actual"),
-        F.greatest(F.col("prediction") * F.col("unit"), F.lit(0.0)).alias("predicted"),
+        F.greatest(_within_reach(F.col("prediction") * F.col("unit")), F.lit(0.0)).alias("predicted"),
     )
 
 
@@ -89,7 +109,7 @@ def predict_rows(
 class TreeEnsemble:
     """The nodes of a saved model as arrays, which a task can evaluate between two forecast steps."""
 
-    features: Sequence[str]
+    learned_from: Sequence[str]
     roots: np.ndarray
     tested: np.ndarray
     thresholds: np.ndarray
@@ -119,17 +139,20 @@ class TreeEnsemble:
         )
         _, ids, tested, thresholds, to_left, to_right, values = (np.array(column) for column in nodes.columns)
         children = np.arange(len(ids))[:, None] + np.column_stack([to_left, to_right])
-        return cls([*features, "unit"], np.flatnonzero(ids == 0), tested, thresholds, children, values)
+        return cls(features, np.flatnonzero(ids == 0), tested, thresholds, children, values)
+
+    @property
+    def features(self) -> Sequence[str]:
+        return [*self.learned_from, "level", "spread"]
 
     def __call__(self, values: Mapping[str, np.ndarray]) -> np.ndarray:
-        unit = values["unit"]
-        columns = [values[name] / unit if _is_tons(name) else values[name] for name in self.features]
-        rows = np.column_stack(columns).astype(np.float32)
+        rows = np.column_stack(_tree_inputs(values, self.learned_from)).astype(np.float32)
         previous, nodes = None, np.tile(self.roots, (len(rows), 1))
         while not np.array_equal(previous, nodes):
             goes_right = np.take_along_axis(rows, self.tested[nodes], axis=1) > self.thresholds[nodes]
             previous, nodes = nodes, self.children[nodes, goes_right.astype(int)]
-        return self.values[nodes].sum(axis=1) * unit
+        level, reach = values["level"], _REACH * values["spread"]
+        return np.clip(self.values[nodes].sum(axis=1) * _unit(values), level - reach, level + reach)
 
 
 def forecast_pooled(
@@ -141,11 +164,11 @@ def forecast_pooled(
     grain: Sequence[str] = SERIES,
 ) -> DataFrame:
     """Forecast every series, however short or new. Drivers stay at their values of the last period."""
-    drivers = [name for name in trees.features if name in demand.columns]
+    scaled = with_scale(by_series(demand, grain), F.col("tons"), grain)
+    fixed = [name for name in trees.features if name in scaled.columns]
     series = (
-        pack_series(demand, drivers, grain)
-        .withColumn("unit", array_mean(F.transform("history.tons", F.abs)) + _SMALLEST_UNIT)
-        .withColumns({name: F.element_at("history", -1)[name] for name in drivers})
+        collect_history(scaled, fixed, grain)
+        .withColumns({name: F.element_at("history", -1)[name] for name in fixed})
         .join(series_codes(demand, codes, grain), list(grain))
     )
     return roll_forward(series, trees, frequency, horizon, grain).select(

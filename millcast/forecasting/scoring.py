@@ -24,7 +24,7 @@ def with_forecast(
 
     def limited(value: Column, limits: Column) -> Column:
         finite = F.coalesce(finite_or_null(value), limits["mean"])
-        return clip(finite, limits["cap"]) if family.capped else finite
+        return clip(finite, F.lit(0.0), limits["cap"]) if family.capped else finite
 
     # Repeating the limits computes them once per series; inside the lambda it would be once per period.
     repeated = F.array_repeat("limits", F.size("forecast"))

@@ -36,9 +36,9 @@ def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def clip(value: Column, upper: Column) -> Column:
-    """The value limited to the range from 0 to ``upper``."""
-    return F.least(F.greatest(value, F.lit(0.0)), upper)
+def clip(value: Column, lower: Column, upper: Column) -> Column:
+    """The value limited to the range from ``lower`` to ``upper``."""
+    return F.least(F.greatest(value, lower), upper)
 
 
 def varies(value: Column) -> Column:

@@ -88,8 +88,8 @@ def _train_pooled(ws: Workspace, demand: DataFrame, backtest: bool) -> TrainingR
     features = pooled.feature_names(settings.frequency, drivers)
     codes = artifact("id_codes").publish(pooled.id_codes(demand))
     rows = pooled.training_rows(demand, codes, settings.frequency, drivers, settings.holdout_share)
-    rows = materialize(boosting.with_unit(rows))
     is_test = F.col("is_test")
+    rows = materialize(boosting.with_scale(rows, F.when(~is_test, F.col("tons"))))
     sizes = rows.agg(
         F.count_distinct(*SERIES).alias("n_series"),
         F.count("*").alias("n_rows"),

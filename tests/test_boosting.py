@@ -53,11 +53,11 @@ def test_recursion_equals_rebuilding_the_features_and_asking_mllib_at_each_step(
     found = materialize(forecast(trained, demand, 3).select(*SERIES_PERIOD, "forecast_tons"))
     newest = demand.groupBy(*SERIES).agg(F.max(F.struct("period", "tons", *DRIVERS)).alias("row"))
     newest = newest.select(*SERIES, "row.*")
-    units = demand.groupBy(*SERIES).agg((F.avg(F.abs("tons")) + 1e-6).alias("unit"))
+    scales = demand.groupBy(*SERIES).agg(F.avg("tons").alias("level"), F.stddev_pop("tons").alias("spread"))
     for _ in range(3):
         newest = newest.withColumn("period", F.date_add("period", 7))
         rows = pooled.training_rows(demand.unionByName(newest), codes, WEEKLY, DRIVERS, 0.2)
-        rows = rows.join(newest, list(SERIES_PERIOD), "left_semi").join(units, list(SERIES))
+        rows = rows.join(newest, list(SERIES_PERIOD), "left_semi").join(scales, list(SERIES))
         step = boosting.predict_rows(model, rows, FEATURES)
         step = materialize(step.select(*SERIES_PERIOD, F.col("predicted").alias("forecast_tons")))
         assert step.count() > 50

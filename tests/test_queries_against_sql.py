@@ -115,4 +115,6 @@ def test_coverage_estimates_are_close_to_the_exact_counts(spark, sources):
     exact = {(row["plant_id"], row["year"]): row for row in counts}
     assert len(estimates) == len(exact)
     for row in estimates:
-        assert row.asDict() == pytest.approx(exact[row.plant_id, row.year], rel=0.03)
+        truth = exact[row.plant_id, row.year]
+        tolerant = {name: pytest.approx(truth[name], rel=0.03) for name in ("n_skus", "n_customers", "n_series_weeks")}
+        assert row.asDict() == truth | tolerant
