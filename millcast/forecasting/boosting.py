@@ -37,7 +37,8 @@ _MIN_ROWS_PER_TASK = 25_000
 
 def with_scale(rows: DataFrame, tons: Column, grain: Sequence[str] = SERIES) -> DataFrame:
     """Add each series' ``level`` and ``spread``: the mean and deviation of ``tons`` where it isn't null."""
-    series = Window.partitionBy(*grain)
+    in_order = Window.partitionBy(*grain).orderBy("period")
+    series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
         {"level": or_zero(F.avg(tons).over(series)), "spread": or_zero(F.stddev_pop(tons).over(series))}
     )
@@ -163,8 +164,12 @@ def forecast_pooled(
     horizon: int,
     grain: Sequence[str] = SERIES,
 ) -> DataFrame:
-    """Forecast every series, however short or new. Drivers stay at their values of the last period."""
-    scaled = with_scale(by_series(demand, grain), F.col("tons"), grain)
+    """Forecast every series, however short or new. Drivers stay at their values of the last period.
+
+    Tons are cut to single precision, so that scoring the same orders again gives the very same numbers.
+    """
+    periods = by_series(demand, grain).withColumn("tons", F.col("tons").cast("float"))
+    scaled = with_scale(periods, F.col("tons"), grain)
     fixed = [name for name in trees.features if name in scaled.columns]
     series = (
         collect_history(scaled, fixed, grain)

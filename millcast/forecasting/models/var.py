@@ -89,8 +89,11 @@ class VectorAutoregression(SeriesModel):
 
     def _values(self, history: Column, columns: Column) -> Column:
         """The values of the columns, one column after the other."""
-        by_name = F.create_map(*(part for name in ("tons", *self.drivers) for part in (F.lit(name), history[name])))
-        return model_input(F.flatten(F.transform(columns, lambda name: by_name[name])))
+
+        def values_of(column: Column) -> Column:
+            return F.coalesce(*(F.when(column == name, history[name]) for name in ("tons", *self.drivers)))
+
+        return model_input(F.flatten(F.transform(columns, values_of)))
 
 
 def _cross_products(values: np.ndarray, order: int) -> np.ndarray:

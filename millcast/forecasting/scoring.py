@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millcast.forecasting.models.base import SeriesModel
 from millcast.forecasting.series import array_mean, forecast_cap, last_period, tail
-from millcast.functions.numeric import clip, finite_or_null
+from millcast.functions.numeric import clip, denoised, finite_or_null
 
 
 def with_forecast(
@@ -15,11 +15,9 @@ def with_forecast(
 
     Where a model breaks down numerically the history's mean stands in, so no series is lost.
     """
+    mean, cap = denoised(array_mean(history.tons)), denoised(forecast_cap(history.tons))
     raw = series.withColumns(
-        {
-            "forecast": family.predict(model, history, periods),
-            "limits": F.struct(array_mean(history.tons).alias("mean"), forecast_cap(history.tons).alias("cap")),
-        }
+        {"forecast": family.predict(model, history, periods), "limits": F.struct(mean.alias("mean"), cap.alias("cap"))}
     )
 
     def limited(value: Column, limits: Column) -> Column:

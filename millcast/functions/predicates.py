@@ -1,6 +1,6 @@
-"""Conditions over several columns."""
+"""Conditions over several columns or values."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 from operator import and_
 
@@ -21,3 +21,9 @@ def all_present(columns: Iterable[str]) -> Column:
 def all_missing(columns: Iterable[str]) -> Column:
     """True where every one of the columns is null."""
     return all_of(F.col(column).isNull() for column in columns)
+
+
+def one_of(column: Column, values: Collection) -> Column:
+    """True where the column has one of the values. Unlike in ``isin``, ``None`` among them matches null."""
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed

@@ -25,7 +25,8 @@ def signal_links(ws: Workspace, enriched: DataFrame) -> DataFrame:
 def scenario_forecasts(ws: Workspace) -> DataFrame:
     """The latest baseline as each scenario sees it."""
     definitions = ws.table_or_empty("scenario_definitions")
-    return scenarios.apply_scenarios(ws.latest(SYSTEM), definitions, ws.sku_attributes())
+    markets = ws.table("master_market") if ws.has("master_market") else None
+    return scenarios.apply_scenarios(ws.latest(SYSTEM), definitions, ws.sku_attributes(), markets)
 
 
 def stock_alignment(ws: Workspace) -> DataFrame:

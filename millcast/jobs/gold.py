@@ -1,15 +1,17 @@
 """The gold tables that follow from the forecast versions."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millcast.columns import CONSENSUS, MARKET_ADJUSTED, SALES, SYSTEM
 from millcast.jobs.modelling import prediction_table
 from millcast.operators import accuracy, budget, capacity, hierarchy, reporting, versions
+from millcast.session import concurrently
 from millcast.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -20,9 +22,9 @@ def current_plan(ws: Workspace) -> DataFrame:
     return versions.planned_tons(ws.latest(CONSENSUS, SYSTEM))
 
 
-def current_layers(ws: Workspace) -> DataFrame:
-    """The rows of the latest baseline, sales and consensus versions."""
-    return reduce(DataFrame.union, (ws.latest(layer) for layer in (SYSTEM, SALES, CONSENSUS)))
+def current_layers(ws: Workspace, version_types: Sequence[str]) -> DataFrame:
+    """The rows of the latest version of each of the types."""
+    return reduce(DataFrame.union, map(ws.latest, version_types))
 
 
 def line_load(ws: Workspace) -> DataFrame:
@@ -43,18 +45,18 @@ def budget_variance(ws: Workspace) -> DataFrame:
 def tracked_accuracy(ws: Workspace) -> DataFrame:
     """Every baseline and consensus version against the demand known today."""
     stored = ws.versions()
-    return accuracy.track_accuracy(stored, ws.demand(during=stored))
+    return accuracy.track_accuracy(stored, ws.actuals(during=stored))
 
 
 def reporting_view(ws: Workspace, run_date: date | None = None) -> DataFrame:
     """All versions and all demand side by side, dated with the day of the run unless told otherwise."""
-    return reporting.actuals_vs_forecast(ws.versions(), ws.demand(), run_date or ws.clock.date())
+    return reporting.actuals_vs_forecast(ws.versions(), ws.actuals(), run_date or ws.clock.date())
 
 
 def layer_waterfall(ws: Workspace) -> DataFrame:
     """The way from the latest baseline to its consensus, and the actual."""
     baseline, sales, market = (ws.latest(layer) for layer in (SYSTEM, SALES, MARKET_ADJUSTED))
-    return reporting.waterfall(baseline, sales, market, ws.demand(during=baseline))
+    return reporting.waterfall(baseline, sales, market, ws.actuals(during=baseline))
 
 
 def backtests(ws: Workspace) -> DataFrame:
@@ -78,7 +80,8 @@ def publish_budget_comparison(ws: Workspace) -> DataFrame:
 
 def publish_rollups(ws: Workspace) -> DataFrame:
     """One partition per version type and hierarchy level."""
-    rollups = hierarchy.forecast_rollups(current_layers(ws), ws.sku_attributes(), ws.settings.hierarchy)
+    layers = current_layers(ws, ws.settings.rolled_up_layers)
+    rollups = hierarchy.forecast_rollups(layers, ws.sku_attributes(), ws.settings.hierarchy)
     stamped = rollups.withColumn("aggregated_at", F.lit(ws.clock))
     return ws.lake.gold("forecast_rollups").publish(stamped, ["version_type", "aggregation_level"])
 
@@ -108,14 +111,17 @@ def publish_recommendations(ws: Workspace, evaluation: DataFrame) -> DataFrame:
 def evaluate_forecasts(ws: Workspace) -> None:
     """Append an evaluation, and bring the tables that summarise it up to date."""
     evaluation = append_accuracy(ws)
-    publish_recommendations(ws, evaluation)
-    publish_accuracy_by_level(ws, evaluation)
+    summaries = {"recommendations": publish_recommendations, "levels": publish_accuracy_by_level}
+    concurrently(ws.spark, {name: partial(job, ws, evaluation) for name, job in summaries.items()})
 
 
 def publish_reporting_view(ws: Workspace, run_date: date | None = None) -> DataFrame:
-    stored = ws.lake.gold("reporting_actuals_vs_forecast").publish(reporting_view(ws, run_date))
-    future, other = stored.agg(F.count_if("is_future"), F.count_if(~F.col("is_future"))).first()
-    log.info("the reporting view has %d future rows and %d others", future, other)
+    counts, is_future = Observation(), F.col("is_future")
+    view = reporting_view(ws, run_date).observe(
+        counts, F.count_if(is_future).alias("future"), F.count_if(~is_future).alias("other")
+    )
+    stored = ws.lake.gold("reporting_actuals_vs_forecast").publish(view)
+    log.info("rows of the reporting view: %s", counts.get)
     return stored
 
 

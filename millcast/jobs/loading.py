@@ -6,10 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from millcast.columns import SERIES
 from millcast.operators.cleaning import clean, conform_delivery
-from millcast.operators.features import feature_table
+from millcast.operators.features import feature_table, period_demand
 from millcast.operators.hierarchy import main_markets
-from millcast.session import concurrently
+from millcast.session import concurrently, materialize
 from millcast.workspace import Workspace
 
 
@@ -60,6 +61,21 @@ def build_sku_markets(ws: Workspace) -> DataFrame:
     return ws.provide(ws.market_table, main_markets(ws.table("demand_orders")))
 
 
+def build_actuals(ws: Workspace) -> DataFrame:
+    """Write the tons per series and period, for a run that needs no features."""
+    return ws.provide(ws.actuals_table, period_demand(ws.table("demand_orders"), ws.settings.frequency))
+
+
+def summarise_orders(ws: Workspace) -> None:
+    """Write actuals and SKU markets in a run without a bronze tier, cleaning the orders once for both."""
+    frequency = ws.settings.frequency
+    period = frequency.period_of(F.col("period_date")).alias("period_date")
+    sales = ws.table("demand_orders").groupBy(*SERIES, "market_id", period).agg(F.sum("tons").alias("tons"))
+    sales = materialize(sales)
+    ws.provide(ws.actuals_table, period_demand(sales, frequency))
+    ws.provide(ws.market_table, main_markets(sales))
+
+
 def receive_delivery(ws: Workspace) -> DataFrame:
     """Write the delivered order lines, typed, to the landing tier."""
     typed = conform_delivery(ws.landed("incoming_orders"), ws.table("master_sku"))

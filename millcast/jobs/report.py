@@ -24,6 +24,7 @@ PAGES = {
     "report_backtest_summary": ("backtest_predictions", pages.backtest_summary),
     "report_backtest_detail": ("backtest_predictions", pages.backtest_detail),
     "report_error_diagnostics": ("backtest_predictions", pages.error_diagnostics),
+    "report_error_table": ("backtest_predictions", pages.error_table),
     "report_period_predictions": ("forecast_waterfall", pages.period_predictions),
     "report_layer_table": ("forecast_waterfall", pages.layer_table),
     "report_model_evaluation": ("reporting_actuals_vs_forecast", pages.model_evaluation),

@@ -77,6 +77,33 @@ def value_added(versions: DataFrame, demand: DataFrame) -> DataFrame:
     )
 
 
+def _mean_forecasts(versions: DataFrame, *ids: str) -> DataFrame:
+    """One ``forecast_tons`` per key, however often the key is repeated."""
+    stated = versions.where(F.col("forecast_tons").isNotNull())
+    return stated.groupBy(*ids, *FORECAST_KEY).agg(F.avg("forecast_tons").alias("forecast_tons"))
+
+
+def forecast_ranges(
+    baseline: DataFrame, earlier: DataFrame, demand: DataFrame, coverage: float = 0.8, min_pairs: int = 10
+) -> DataFrame:
+    """Put around each forecast the range that held ``coverage`` of its model's earlier misses on the series.
+
+    With fewer than ``min_pairs`` misses the range is null. The percentiles are exact: a series and model
+    has at most one miss per retained version and period.
+    """
+    forecast, margins = F.col("forecast_tons"), F.col("margins")
+    shares = [(1 - coverage) / 2, (1 + coverage) / 2]
+    misses = (
+        with_actuals(_mean_forecasts(earlier, "version_id"), demand, "inner")
+        .groupBy(*SERIES_MODEL)
+        .agg(F.count("*").alias("n_pairs"), F.percentile(F.col("actual_tons") - forecast, shares).alias("margins"))
+        .where(F.col("n_pairs") >= min_pairs)
+    )
+    low, high = (forecast + margins[0]).alias("low_tons"), (forecast + margins[1]).alias("high_tons")
+    ranged = _mean_forecasts(baseline).join(misses, list(SERIES_MODEL), "left")
+    return ranged.select(*FORECAST_KEY, forecast, low, high, "n_pairs")
+
+
 def accuracy_by_level(accuracy: DataFrame, attributes: DataFrame) -> DataFrame:
     """Unweighted mean accuracy per plant, per market and per product group."""
     averaged = ("mape", "bias", "rmse")
@@ -119,11 +146,7 @@ def blend_models(baseline: DataFrame, earlier_accuracy: DataFrame) -> DataFrame:
     That is the least-variance mix of independent errors; one percentage point is added to keep a
     perfect record finite. A model without a record gets no weight, unless none has one.
     """
-    tons = (
-        baseline.where(F.col("forecast_tons").isNotNull())
-        .groupBy(*FORECAST_KEY)
-        .agg(F.avg("forecast_tons").alias("model_tons"))
-    )
+    tons = _mean_forecasts(baseline).withColumnRenamed("forecast_tons", "model_tons")
     records = earlier_accuracy.groupBy(*SERIES_MODEL).agg(F.avg("mape").alias("past_mape"))
     models = Window.partitionBy(*SERIES_PERIOD)
     merit = or_zero(F.pow(1 + F.col("past_mape"), -2))

@@ -1,10 +1,10 @@
-"""Finished-goods stock against the first periods of the plan."""
+"""Finished-goods stock against the plan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millcast.columns import SERIES
-from millcast.functions.numeric import denoised, total
+from millcast.columns import SERIES, SERIES_PERIOD
+from millcast.functions.numeric import denoised, or_zero, total
 from millcast.functions.periods import Frequency
 from millcast.functions.predicates import all_present
 from millcast.settings import Coverage
@@ -51,6 +51,30 @@ def align_inventory(plan: DataFrame, stock: DataFrame, frequency: Frequency, lim
     )
 
 
+def net_requirements(plan: DataFrame, stock: DataFrame) -> DataFrame:
+    """Run each series' stock down along its plan, and find what has to be made in each period.
+
+    Tons are made no earlier than they are needed. A negative plan puts tons back into stock, and negative
+    stock is a backlog that the first period has to make up.
+    """
+    held = stock.groupBy(*SERIES).agg(F.sum("on_hand_tons").alias("held"))
+    series = Window.partitionBy(*SERIES).orderBy("period")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    made = F.col("made")
+    return (
+        plan.select(*SERIES_PERIOD, or_zero("forecast_tons").alias("planned_tons"))
+        .join(held, list(SERIES), "left")
+        .withColumn("uncovered", F.sum("planned_tons").over(so_far) - or_zero("held"))
+        .withColumn("made", F.greatest(F.max("uncovered").over(so_far), F.lit(0.0)))
+        .select(
+            *SERIES_PERIOD,
+            "planned_tons",
+            (made - F.lag(made, default=0.0).over(series)).alias("net_requirement_tons"),
+            (made - F.col("uncovered")).alias("closing_stock_tons"),
+        )
+    )
+
+
 def risk_totals(alignment: DataFrame) -> DataFrame:
     """Items, excess and shortfall per risk flag. One item's excess doesn't offset another's shortfall."""
     return alignment.groupBy("risk_flag").agg(

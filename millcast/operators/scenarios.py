@@ -5,25 +5,27 @@ column that has include rules, at least one of them. Rules meet items in an equi
 and value, so the rule table may have any size and nothing is paired that doesn't match.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millcast.columns import FORECAST_KEY, SERIES
 from millcast.functions.numeric import total
 from millcast.operators.hierarchy import with_sku_attributes
+from millcast.operators.joins import lookup
 
 ITEM = (*SERIES, "model_type")
-FILTER_COLUMNS = (*ITEM, "market_id", "sku_group")
 MULTIPLIER = "volume_multiplier"
 
 # Column name and value of a rule that every item matches.
 _EVERYTHING = "_all"
 
 
-def _conditions(definitions: DataFrame) -> DataFrame:
+def _conditions(definitions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rules that count, each with the number of columns on which its scenario needs a match."""
     named = definitions.where(F.col("scenario_name").isNotNull()).fillna({"include": False})
-    counts = F.col("filter_type").isin(*FILTER_COLUMNS) & (F.col("filter_value") != "")
+    counts = F.col("filter_type").isin(*columns) & (F.col("filter_value") != "")
     multiplier = F.avg(MULTIPLIER) if MULTIPLIER in definitions.columns else F.lit(None)
     restricted = F.size(F.collect_set(F.when(counts & F.col("include"), F.col("filter_type"))))
     scenarios = named.groupBy("scenario_name").agg(
@@ -37,16 +39,23 @@ def _conditions(definitions: DataFrame) -> DataFrame:
     return rules.withColumn("needed", F.greatest("n_restricted", F.lit(1)))
 
 
-def apply_scenarios(forecast: DataFrame, definitions: DataFrame, attributes: DataFrame) -> DataFrame:
-    """The forecast rows that pass each scenario, scaled by its ``volume_multiplier`` if it has one."""
+def apply_scenarios(
+    forecast: DataFrame, definitions: DataFrame, attributes: DataFrame, master_market: DataFrame | None = None
+) -> DataFrame:
+    """The forecast rows that pass each scenario, scaled by its ``volume_multiplier`` if it has one.
+
+    Rules may name the plant, SKU, model, market or product group and, given a market master, the
+    ``market_segment``. A rule on any other column, or without a value, is ignored.
+    """
     items = with_sku_attributes(forecast.select(*ITEM).distinct(), attributes)
-    traits = F.map_from_arrays(
-        F.lit([*FILTER_COLUMNS, _EVERYTHING]), F.array(*FILTER_COLUMNS, F.lit(_EVERYTHING))
-    )
+    if master_market is not None:
+        segments = master_market.groupBy("market_id").agg(F.min("market_segment").alias("market_segment"))
+        items = lookup(items, segments, ["market_id"])
+    traits = F.map_from_arrays(F.lit([*items.columns, _EVERYTHING]), F.array(*items.columns, F.lit(_EVERYTHING)))
     passing = (
         items.select("*", F.explode(traits).alias("filter_type", "filter_value"))
-        .join(_conditions(definitions), ["filter_type", "filter_value"])
-        .groupBy("scenario_name", "needed", "multiplier", *FILTER_COLUMNS)
+        .join(_conditions(definitions, items.columns), ["filter_type", "filter_value"])
+        .groupBy("scenario_name", "needed", "multiplier", *items.columns)
         .agg(F.count("*").alias("matched"), F.bool_and("include").alias("not_excluded"))
         .where(F.col("not_excluded") & (F.col("matched") == F.col("needed")))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millcast.columns import FORECAST_KEY, SERIES, SERIES_PERIOD, SYSTEM
 from millcast.functions.fingerprint import content_hash
-from millcast.functions.numeric import total
+from millcast.functions.numeric import percent, total
 from millcast.operators.joins import lookup
 from millcast.session import materialize
 
@@ -104,6 +104,29 @@ def baseline_changes(versions: DataFrame) -> DataFrame:
     )
 
 
+def revisions(versions: DataFrame) -> DataFrame:
+    """How far each baseline moved a model's forecasts from what was last said about the same periods.
+
+    ``churn_pct`` adds up moves in both directions, which is what unsettles a production schedule;
+    ``drift_pct`` lets them cancel. Repeats are averaged first, so a window holds one row per version.
+    """
+    tons, before = F.col("forecast_tons"), F.col("before")
+    by_age = Window.partitionBy(*FORECAST_KEY).orderBy("created_at", "version_id")
+    return (
+        versions.where((F.col("version_type") == SYSTEM) & tons.isNotNull())
+        .groupBy("version_id", "created_at", *FORECAST_KEY)
+        .agg(F.avg(tons).alias("forecast_tons"))
+        .withColumn("before", F.lag(tons).over(by_age))
+        .where(before.isNotNull())
+        .groupBy("version_id", "model_type")
+        .agg(
+            F.count("*").alias("n_revised"),
+            percent(F.sum(F.abs(tons - before)), F.sum(F.abs(before))).alias("churn_pct"),
+            percent(F.sum(tons - before), F.sum(F.abs(before))).alias("drift_pct"),
+        )
+    )
+
+
 def lineage(versions: DataFrame) -> DataFrame:
     """Follow every version's parent links to where they end, break off or run into a loop.
 

@@ -29,13 +29,13 @@ def accuracy_scorecard(spark: SparkSession, source_dir: str, **options) -> DataF
 def accuracy_by_lead(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """How each model's baseline error grows with the distance of the forecast."""
     ws = Workspace(spark, source_dir, **options)
-    return accuracy.accuracy_by_lead(ws.versions(), ws.demand(during=ws.versions()), ws.settings.frequency)
+    return accuracy.accuracy_by_lead(ws.versions(), ws.actuals(during=ws.versions()), ws.settings.frequency)
 
 
 def forecast_value_added(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Whether each consensus was closer to the demand than the baseline that it was made from."""
     ws = Workspace(spark, source_dir, **options)
-    return accuracy.value_added(ws.versions(), ws.demand(during=ws.versions()))
+    return accuracy.value_added(ws.versions(), ws.actuals(during=ws.versions()))
 
 
 def model_recommendations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -55,5 +55,12 @@ def ensemble_forecast(spark: SparkSession, source_dir: str, **options) -> DataFr
     """The latest baseline's models, blended with weights learned from the baselines before it."""
     ws = Workspace(spark, source_dir, **options)
     earlier = versions.earlier_versions(ws.versions(), SYSTEM)
-    record = accuracy.track_accuracy(earlier, ws.demand(during=ws.versions()))
+    record = accuracy.track_accuracy(earlier, ws.actuals(during=ws.versions()))
     return accuracy.blend_models(ws.latest(SYSTEM), record)
+
+
+def forecast_ranges(spark: SparkSession, source_dir: str, coverage: float = 0.8, **options) -> DataFrame:
+    """The latest baseline with a low and a high value, from how its models missed on each series before."""
+    ws = Workspace(spark, source_dir, **options)
+    earlier = versions.earlier_versions(ws.versions(), SYSTEM)
+    return accuracy.forecast_ranges(ws.latest(SYSTEM), earlier, ws.actuals(during=ws.versions()), coverage)

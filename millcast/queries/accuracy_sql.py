@@ -92,3 +92,21 @@ JOIN ({WEEKLY_DEMAND}) USING (plant_id, sku_id, period)
 WHERE c.version_type = 'consensus' AND b.version_type = 'system' AND b.version_id = c.parent_version_id
 GROUP BY c.version_id, c.parent_version_id, model_type
 """
+
+RANGES_FROM_PAST_MISSES = f"""
+WITH means AS (
+    SELECT plant_id, sku_id, period, model_type, avg(forecast_tons) AS forecast_tons,
+           version_id IN (SELECT version_id FROM ({latest("system")})) AS is_latest
+    FROM forecast_versions WHERE version_type = 'system' AND forecast_tons IS NOT NULL
+    GROUP BY version_id, plant_id, sku_id, period, model_type
+),
+misses AS (
+    SELECT plant_id, sku_id, model_type, count(*) AS n_pairs,
+           quantile_cont(tons - forecast_tons, 0.1) AS below, quantile_cont(tons - forecast_tons, 0.9) AS above
+    FROM means JOIN ({WEEKLY_DEMAND}) USING (plant_id, sku_id, period)
+    WHERE NOT is_latest GROUP BY ALL HAVING count(*) >= 10
+)
+SELECT plant_id, sku_id, period, model_type, forecast_tons,
+       forecast_tons + below AS low_tons, forecast_tons + above AS high_tons, n_pairs
+FROM means LEFT JOIN misses USING (plant_id, sku_id, model_type) WHERE is_latest
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millcast.jobs import analytics
+from millcast.jobs import analytics, gold
 from millcast.operators import classification, inventory, scenarios, signals
 from millcast.workspace import Workspace
 
@@ -60,3 +60,9 @@ def inventory_alignment(spark: SparkSession, source_dir: str, **options) -> Data
 def inventory_risk_summary(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Items, excess and shortfall tons per inventory risk flag."""
     return inventory.risk_totals(analytics.stock_alignment(Workspace(spark, source_dir, **options)))
+
+
+def net_requirements(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """The tons that each series has to make in each period of the plan, once its stock is used up."""
+    ws = Workspace(spark, source_dir, **options)
+    return inventory.net_requirements(gold.current_plan(ws), ws.table_or_empty("inventory_finished_goods"))

@@ -124,3 +124,22 @@ SELECT risk_flag, count(*) AS n_items, sum(excess_tons) AS total_excess_tons,
        sum(shortfall_tons) AS total_shortfall_tons
 FROM ({STOCK_ALIGNMENT}) GROUP BY ALL
 """
+
+STOCK_RUN_DOWN = f"""
+WITH RECURSIVE plan AS (
+    SELECT plant_id, sku_id, period, coalesce(planned, 0) AS tons,
+           row_number() OVER (PARTITION BY plant_id, sku_id ORDER BY period) AS step
+    FROM ({PLANNED_TONS})
+),
+ledger AS (
+    SELECT plant_id, sku_id, 0::BIGINT AS step, NULL::DATE AS period, 0::DOUBLE AS planned_tons,
+           0::DOUBLE AS net_requirement_tons, coalesce(sum(on_hand_tons), 0) AS closing_stock_tons
+    FROM plan LEFT JOIN (SELECT DISTINCT * FROM inventory_finished_goods) USING (plant_id, sku_id)
+    WHERE plan.step = 1 GROUP BY plant_id, sku_id
+    UNION ALL
+    SELECT p.plant_id, p.sku_id, p.step, p.period, p.tons,
+           greatest(p.tons - l.closing_stock_tons, 0), greatest(l.closing_stock_tons - p.tons, 0)
+    FROM ledger l JOIN plan p ON p.plant_id = l.plant_id AND p.sku_id = l.sku_id AND p.step = l.step + 1
+)
+SELECT * EXCLUDE (step) FROM ledger WHERE step > 0
+"""

@@ -46,10 +46,8 @@ def budget_flag_summary(spark: SparkSession, source_dir: str, **options) -> Data
 def layer_drilldown(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Baseline, sales, consensus and budget tons side by side at every hierarchy level."""
     ws = Workspace(spark, source_dir, **options)
-    volumes, settings = ws.table_or_empty("budget_volumes"), ws.settings
-    return budget.layers_beside_budget(
-        gold.current_layers(ws), volumes, ws.sku_attributes(), settings.hierarchy, settings.budget
-    )
+    layers, volumes = gold.current_layers(ws, budget.COMPARED_LAYERS), ws.table_or_empty("budget_volumes")
+    return budget.layers_beside_budget(layers, volumes, ws.sku_attributes(), ws.settings.hierarchy, ws.settings.budget)
 
 
 def customer_allocation(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -38,6 +38,21 @@ SELECT version_id, lag(version_id) OVER by_age AS previous_version_id, n_rows,
 FROM contents WINDOW by_age AS (ORDER BY created_at, version_id)
 """
 
+BASELINE_REVISIONS = """
+WITH said AS (
+    SELECT version_id, plant_id, sku_id, period, model_type, avg(forecast_tons) AS tons,
+           dense_rank() OVER (ORDER BY created_at, version_id) AS turn
+    FROM forecast_versions WHERE version_type = 'system' AND forecast_tons IS NOT NULL
+    GROUP BY version_id, created_at, plant_id, sku_id, period, model_type
+)
+SELECT later.version_id, model_type, count(*) AS n_revised,
+       100 * sum(abs(later.tons - earlier.tons)) / nullif(sum(abs(earlier.tons)), 0) AS churn_pct,
+       100 * sum(later.tons - earlier.tons) / nullif(sum(abs(earlier.tons)), 0) AS drift_pct
+FROM said later
+ASOF JOIN (SELECT * REPLACE (turn + 1 AS turn) FROM said) earlier USING (plant_id, sku_id, period, model_type, turn)
+GROUP BY later.version_id, model_type
+"""
+
 VERSION_LINEAGE = """
 WITH RECURSIVE nodes AS (
     SELECT version_id AS id, max(version_type) AS kind, max(parent_version_id) AS parent,

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millcast.functions.predicates import all_of
+from millcast.functions.predicates import all_of, one_of
 
 type Filters = Mapping[str, Any] | None
 
@@ -35,6 +35,4 @@ def _condition(column: Column, choice: Any) -> Column:
         lower = [] if choice.first is None else [column >= choice.first]
         upper = [] if choice.last is None else [column <= choice.last]
         return all_of(lower + upper)
-    values = list(choice) if isinstance(choice, list | tuple | set | frozenset) else [choice]
-    listed = column.isin([value for value in values if value is not None])
-    return listed | column.isNull() if None in values else listed
+    return one_of(column, choice if isinstance(choice, list | tuple | set | frozenset) else [choice])

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, fields, is_dataclass, replace
 from pathlib import Path
 from typing import Any
 
-from millcast.columns import DRIVERS, HIERARCHY, SIGNALS
+from millcast.columns import CONSENSUS, DRIVERS, HIERARCHY, SALES, SIGNALS, SYSTEM
 from millcast.functions.periods import FREQUENCIES, WEEKLY, Frequency
 
 SOURCE_TABLES = (
@@ -24,6 +24,19 @@ SOURCE_TABLES = (
 MODEL_TYPES = ("sarima", "trend_season", "var", "exp_smoothing", "boosted_trees")
 
 
+@dataclass(frozen=True)
+class SourceLayout:
+    """How source systems deliver: in any self-describing ``format`` that the session can read.
+
+    A table lies at ``<table>.<format>`` in the source folder unless ``paths`` names another place there.
+    ``columns`` maps, per table, a delivered column name to the declared one.
+    """
+
+    format: str = "parquet"
+    paths: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Tuning:
     """The search for each series' best model settings."""
@@ -102,6 +115,7 @@ class Settings:
     drivers: tuple[str, ...] = DRIVERS
     signals: tuple[str, ...] = SIGNALS
     hierarchy: tuple[str, ...] = HIERARCHY
+    rolled_up_layers: tuple[str, ...] = (SYSTEM, SALES, CONSENSUS)
     models: tuple[str, ...] = MODEL_TYPES
     model_settings: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     horizon: int = 52
@@ -109,6 +123,7 @@ class Settings:
     keep_snapshots: int = 24
     default_scale_factor: float = 1.0
     recommendation_metric: str = "mape"
+    sources: SourceLayout = SourceLayout()
     tuning: Tuning = Tuning()
     boosting: Boosting = Boosting()
     capacity: Capacity = Capacity()

@@ -9,31 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millcast.settings import SourceLayout
 from millcast.sources import storage
 from millcast.sources.schemas import reading_schema
 
 
 @dataclass(frozen=True)
 class SourceFolder:
-    """Raw tables, each a Parquet file or folder named ``<table>.parquet``. Never written to."""
+    """Raw tables, each a file or a folder of files. Never written to."""
 
     spark: SparkSession
     path: str
+    layout: SourceLayout = SourceLayout()
 
     def path_of(self, table: str) -> str:
-        return f"{self.path}/{table}.parquet"
+        default = f"{table}.{self.layout.format}"
+        return f"{self.path}/{self.layout.paths.get(table, default)}"
 
     def has(self, table: str) -> bool:
         return storage.exists(self.spark, self.path_of(table))
 
     def read(self, table: str) -> DataFrame:
-        """The table as delivered, read with its declared schema."""
+        """The table's rows as delivered, read with its declared schema."""
         path = self.path_of(table)
         if not self.has(table):
             raise FileNotFoundError(f"source table {table!r} is missing: {path}")
-        stored = self.spark.read.parquet(path)
-        declared = reading_schema(table, stored.schema)
-        return stored if declared == stored.schema else self.spark.read.schema(declared).parquet(path)
+        rows = self.spark.read.load(path, self.layout.format)
+        declared = reading_schema(table, rows.schema)
+        if self.layout.format == "parquet" and declared != rows.schema:
+            rows = self.spark.read.schema(declared).parquet(path)
+        renamed = self.layout.columns.get(table)
+        return rows.withColumnsRenamed(dict(renamed)) if renamed else rows
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:

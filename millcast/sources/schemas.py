@@ -71,6 +71,7 @@ SCHEMAS = {
         customer_id=TEXT, customer_name=TEXT, market_id=TEXT, region=TEXT, tier=TEXT
     ),
     "master_market": columns_of(market_id=TEXT, market_name=TEXT, market_segment=TEXT),
+    "actuals": columns_of(**_SERIES, period=DATE, tons=NUMBER),
     "raw_forecasts": columns_of(**_FORECAST_KEY, forecast_tons=NUMBER),
     "predictions": columns_of(**_FORECAST_KEY, actual=NUMBER, predicted=NUMBER),
     "forecast_versions": columns_of(

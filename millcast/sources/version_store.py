@@ -94,10 +94,10 @@ class VersionStore:
         return first == second
 
     def load_history(self, history: DataFrame) -> None:
-        """Fill an empty store with versions that are stamped already."""
+        """Fill an empty store with stamped versions. Appended history lies in order, so it needs no shuffle."""
         if self._entered:
             raise ValueError("history can be loaded only into an empty version store")
-        self._table.overwrite(history.hint("rebalance", "version_id"), _PARTITIONS)
+        self._table.overwrite(history, _PARTITIONS)
         shared = [name for name in _LEDGER.names if name not in ("version_id", "retired")]
         distinct = self._stored().select("version_id", *shared).distinct().groupBy("version_id")
         stamps = distinct.agg(*(F.max(name).alias(name) for name in shared)).toArrow().to_pylist()

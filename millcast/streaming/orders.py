@@ -5,15 +5,17 @@ state. The bronze table itself is the memory instead: it is partitioned by week,
 at the weeks that it touches. Every step is idempotent, so a replayed batch changes nothing.
 """
 
-from collections.abc import Callable, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from millcast.functions.predicates import all_missing
+from millcast.functions.predicates import all_missing, one_of
 from millcast.sources.lakehouse import Lakehouse, Table
 from millcast.sources.order_store import ORDERS_BY_WEEK, WEEK, with_week
 from millcast.sources.schemas import TIME, schema_of
@@ -23,7 +25,7 @@ type Follower = Callable[[DataFrame, Sequence[date]], None]
 _ORDER_COLUMNS = schema_of("demand_orders").names
 _BRONZE = StructType([*ORDERS_BY_WEEK, StructField("_ingested_at", TIME)])
 
-# Up to this many rows, a batch's 8-byte row hashes are broadcast.
+# The most 8-byte row hashes that a batch broadcasts.
 _BROADCAST_ROWS = 2_000_000
 
 
@@ -36,6 +38,19 @@ def streamed_orders(lake: Lakehouse) -> DataFrame:
     return _bronze_table(lake).read_or_empty(_BRONZE).drop(WEEK)
 
 
+def _possible_repeats(stored: DataFrame, arrived: DataFrame, rows_per_week: Mapping[date | None, int]) -> DataFrame:
+    """Screen out stored rows that no arrived row can equal, so that a late row shuffles no whole week.
+
+    The weeks with the fewest arrivals are screened, as many as fit into one broadcast of row hashes.
+    """
+    weeks = sorted(rows_per_week, key=rows_per_week.get)
+    n_screened = bisect_right(list(accumulate(map(rows_per_week.get, weeks))), _BROADCAST_ROWS)
+    row_hash = F.xxhash64(*_ORDER_COLUMNS)
+    hashes = F.broadcast(arrived.where(one_of(F.col(WEEK), weeks[:n_screened])).select(row_hash.alias("row_hash")))
+    screened, whole = (stored.where(one_of(F.col(WEEK), part)) for part in (weeks[:n_screened], weeks[n_screened:]))
+    return screened.join(hashes, row_hash == F.col("row_hash"), "left_semi").union(whole)
+
+
 def store_batch(batch: DataFrame, lake: Lakehouse, followers: Sequence[Follower] = ()) -> None:
     """Add the batch's unseen rows to bronze, then hand all orders of the touched weeks to the followers."""
     table = _bronze_table(lake)
@@ -44,12 +59,7 @@ def store_batch(batch: DataFrame, lake: Lakehouse, followers: Sequence[Follower]
     if not rows_per_week:
         return
 
-    stored = table.read_partitions(WEEK, rows_per_week, ORDERS_BY_WEEK)
-    if sum(rows_per_week.values()) <= _BROADCAST_ROWS:
-        # Stored rows that can't be repeats are dropped in the scan, so a late row shuffles no whole week.
-        row_hash = F.xxhash64(*_ORDER_COLUMNS)
-        hashes = F.broadcast(arrived.select(row_hash.alias("row_hash")))
-        stored = stored.join(hashes, row_hash == F.col("row_hash"), "left_semi")
+    stored = _possible_repeats(table.read_partitions(WEEK, rows_per_week, ORDERS_BY_WEEK), arrived, rows_per_week)
     unseen = (
         arrived.withColumn("is_new", F.lit(True))
         .unionByName(stored.withColumn("is_new", F.lit(False)))

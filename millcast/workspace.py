@@ -44,11 +44,12 @@ class Workspace:
         self.settings = settings
         self.clock = (clock or datetime.now(UTC)).astimezone(UTC)
         self.run_id = checked_name(run_id or f"run-{self.clock:%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}")
-        self.sources = SourceFolder(spark, str(source_dir))
+        self.sources = SourceFolder(spark, str(source_dir), settings.sources)
         self.lake = Lakehouse(spark, str(output_root)) if output_root else Lakehouse.new(spark)
         self.registry = ModelRegistry(self.lake)
         self.order_store = OrderStore(self.lake)
         self.feature_table = self.lake.silver(f"feature_table_{settings.frequency.name}")
+        self.actuals_table = self.lake.silver(f"actuals_{settings.frequency.name}")
         self.market_table = self.lake.silver("sku_markets")
 
     @cached_property
@@ -90,8 +91,15 @@ class Workspace:
     def table_or_empty(self, name: str) -> DataFrame:
         return self.table(name) if self.has(name) else literal_rows(self.spark, [], schema_of(name))
 
-    def demand(self, during: DataFrame | None = None) -> DataFrame:
-        """Tons and driver means per series and period.
+    def demand(self) -> DataFrame:
+        """What the models learn from: tons and driver means per series and period."""
+        if self._provides(self.feature_table):
+            features = self.feature_table.read()
+            return features.select(*SERIES_PERIOD, "tons", *self.drivers_in(features))
+        return period_demand(self.table("demand_orders"), self.settings.frequency, drivers=self.settings.drivers)
+
+    def actuals(self, during: DataFrame | None = None) -> DataFrame:
+        """What forecasts are measured against: tons per series and period.
 
         A job that only looks up the actuals of some forecasts passes those as ``during``; orders
         outside their span of periods are then neither cleaned nor aggregated.
@@ -101,11 +109,10 @@ class Workspace:
         def needed(rows: DataFrame, day: str) -> DataFrame:
             return rows if during is None else rows.where(within_span(F.col(day), during, frequency))
 
-        if self._provides(self.feature_table):
-            features = needed(self.feature_table.read(), "period")
-            return features.select(*SERIES_PERIOD, "tons", *self.drivers_in(features))
-        orders = needed(self.table("demand_orders"), "period_date")
-        return period_demand(orders, frequency, drivers=self.settings.drivers)
+        for table in (self.actuals_table, self.feature_table):
+            if self._provides(table):
+                return needed(table.read(schema_of("actuals")), "period")
+        return period_demand(needed(self.table("demand_orders"), "period_date"), frequency)
 
     def drivers_in(self, rows: DataFrame) -> list[str]:
         """Those of the configured drivers that the rows have."""

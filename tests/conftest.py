@@ -15,7 +15,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[4]", config)
     session.sparkContext.setLogLevel("ERROR")

@@ -49,7 +49,8 @@ def test_every_test_row_is_predicted_and_mostly_better_than_by_the_mean(trained,
 
 def test_recursion_equals_rebuilding_the_features_and_asking_mllib_at_each_step(trained):
     model = GBTRegressionModel.load(artifact(trained, "trees").path)
-    codes, demand = artifact(trained, "id_codes").read(), materialize(trained.demand())
+    codes = artifact(trained, "id_codes").read()
+    demand = materialize(trained.demand().withColumn("tons", F.col("tons").cast("float").cast("double")))
     found = materialize(forecast(trained, demand, 3).select(*SERIES_PERIOD, "forecast_tons"))
     newest = demand.groupBy(*SERIES).agg(F.max(F.struct("period", "tons", *DRIVERS)).alias("row"))
     newest = newest.select(*SERIES, "row.*")

@@ -45,6 +45,7 @@ EQUIVALENT_SQL = {
     forecasting.recursive_feature_rollforward: forecasting_sql.BLEND_ROLLED_FORWARD,
     versions.latest_system_versions: versions_sql.BASELINES_BY_SNAPSHOT,
     versions.version_catalog: versions_sql.VERSION_CATALOG,
+    versions.forecast_revisions: versions_sql.BASELINE_REVISIONS,
     versions.version_lineage: versions_sql.VERSION_LINEAGE,
     versions.snapshot_retention: versions_sql.RETAINED_SNAPSHOTS,
     versions.sales_override_layer: versions_sql.SALES_LAYER,
@@ -69,6 +70,7 @@ EQUIVALENT_SQL = {
     accuracy.model_recommendations: accuracy_sql.RECOMMENDED_MODELS,
     accuracy.recommended_forecast: accuracy_sql.RECOMMENDED_FORECAST,
     accuracy.ensemble_forecast: accuracy_sql.BLENDED_FORECAST,
+    accuracy.forecast_ranges: accuracy_sql.RANGES_FROM_PAST_MISSES,
     analytics.signal_enriched_features: analytics_sql.ENRICHED_FEATURES,
     analytics.signal_importance: analytics_sql.SIGNAL_CORRELATIONS,
     analytics.top_signal_correlations: analytics_sql.STRONGEST_CORRELATIONS,
@@ -78,6 +80,7 @@ EQUIVALENT_SQL = {
     analytics.sku_class_distribution: analytics_sql.CLASS_DISTRIBUTION,
     analytics.inventory_alignment: analytics_sql.STOCK_ALIGNMENT,
     analytics.inventory_risk_summary: analytics_sql.STOCK_RISK_TOTALS,
+    analytics.net_requirements: analytics_sql.STOCK_RUN_DOWN,
     reports.reporting_actuals_vs_forecast: reports_sql.ACTUALS_VS_FORECAST,
     reports.forecast_waterfall: reports_sql.WATERFALL,
     reports.reporting_measures: reports_sql.REPORTING_MEASURES,

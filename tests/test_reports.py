@@ -82,5 +82,6 @@ def test_summary_page(backtest):
 def test_misses_and_models_are_ranked_from_the_worst(backtest):
     detail = tuples(pages.backtest_detail(backtest, {"sku_id": "S"}), "position", "model_type", "abs_error")
     assert detail == [(1, "a", 3), (2, "b", 3), (3, "a", 2)]
+    assert tuples(pages.error_table(backtest), "position", "predicted") == [(1, 12), (2, 1), (3, 13), (4, 27)]
     models = pages.error_diagnostics(backtest).select("model_position", "model_type", "model_wape_pct")
     assert tuples(models.distinct()) == [(1, "b", 30), (2, "a", 15)]

@@ -15,6 +15,7 @@ from millcast.queries import forecasting
 from millcast.queries.features_sql import demand_per
 from millcast.queries.loading_sql import MERGED_ORDERS
 from millcast.queries.runs import score_and_refresh_run, score_run, train_run
+from millcast.session import materialize
 from millcast.settings import DEFAULTS, MODEL_TYPES, Analyses, Boosting, Tuning
 from millcast.sources.model_registry import ModelNotTrainedError
 from millcast.workspace import Workspace
@@ -94,6 +95,15 @@ def test_train_score_and_score_again(spark, tmp_path):
     assert files_in(tmp_path / "lake" / "models") == models
 
 
+def test_noise_in_the_last_digit_of_a_sum_changes_no_forecast(spark, given_sources):
+    ws = Workspace(spark, given_sources, settings=SMALL_TREES)
+    demand = materialize(ws.demand())
+    for model in MODEL_TYPES:
+        modelling.train_model(ws, model, demand, backtest=False)
+    summed_in_another_order = demand.withColumn("tons", F.col("tons") * (1 + 2**-52))
+    assert tuples(modelling.score_models(ws, demand)) == tuples(modelling.score_models(ws, summed_in_another_order))
+
+
 def test_scoring_fails_without_a_trained_model_and_refreshes_no_report(spark, odd_sources, caplog):
     settings = replace(DEFAULTS, models=("crystal_ball", "sarima"), source_tables=("master_sku",))
     ws = Workspace(spark, odd_sources, settings=settings)

@@ -9,7 +9,7 @@ import pytest
 
 from millcast.jobs import gold, modelling, planning, report
 from millcast.queries import analytics, features, loading, plan
-from millcast.settings import DEFAULTS
+from millcast.settings import DEFAULTS, SourceLayout
 from millcast.sources.schemas import conform, schema_of
 from millcast.workspace import Workspace
 from tests.rows import FIRST_MONDAY, files_in, table, tuples, version_row, write_sources
@@ -64,6 +64,29 @@ def test_dates_as_text_are_cast_and_an_undeclared_column_keeps_lines_apart(spark
     assert tuples(Workspace(spark, sources).demand(), "period", "tons") == [(FIRST_MONDAY, 8)]
 
 
+def test_sources_may_have_their_own_format_place_and_column_names(spark, tmp_path):
+    names = {"order_day": "period_date", "net_weight": "tons"}
+    exported = table(spark, "demand_orders", [ORDER]).withColumnsRenamed({ours: own for own, ours in names.items()})
+    exported.write.orc(str(tmp_path / "erp" / "orders"))
+    layout = SourceLayout("orc", paths={"demand_orders": "erp/orders"}, columns={"demand_orders": names})
+    ws = Workspace(spark, tmp_path, settings=replace(DEFAULTS, sources=layout))
+    assert tuples(ws.actuals()) == [("P", "S", FIRST_MONDAY, 4)]
+
+
+def test_a_rule_on_the_market_segment_counts_once_there_is_a_market_master(spark, sources):
+    rule = {"scenario_name": "home", "filter_type": "market_segment", "filter_value": "domestic", "include": True}
+    tables = {
+        "demand_orders": [ORDER | {"market_id": "M1"}, ORDER | {"sku_id": "T", "market_id": "M2"}],
+        "forecast_versions": [version_row(sku_id=sku) for sku in ("S", "T", "never ordered")],
+        "scenario_definitions": [rule],
+    }
+    write_sources(Path(sources), tables)
+    assert analytics.scenario_comparison(spark, sources).count() == 3
+    markets = [{"market_id": "M1", "market_segment": "domestic"}, {"market_id": "M2", "market_segment": "imports"}]
+    write_sources(Path(sources), {"master_market": markets * 2})
+    assert tuples(analytics.scenario_comparison(spark, sources), "sku_id") == [("S",)]
+
+
 def test_stock_may_come_as_quantity(spark, sources):
     stock = pa.table({"plant_id": ["P"], "sku_id": ["S"], "quantity": [250]})
     pq.write_table(stock, Path(sources) / "inventory_finished_goods.parquet")

@@ -44,7 +44,7 @@ def test_shuffled_files_and_a_crash_end_in_the_tables_of_a_single_batch(spark, l
     assert_same_table(monitor.read(), run_sql(tables_sql.BASELINE_ERROR_PER_PLANT, sources))
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
+@pytest.mark.parametrize("broadcast_rows", [0, 1, 100])
 def test_a_late_row_corrects_its_own_week_only(spark, lake, monkeypatch, broadcast_rows):
     monkeypatch.setattr(orders, "_BROADCAST_ROWS", broadcast_rows)
     demand = WeeklyDemand(lake)
