@@ -1,9 +1,10 @@
 """Gradient-boosted trees over all series together, trained by MLlib.
 
-Series differ in size and in noise by orders of magnitude, so each brings its own ``level`` and ``spread``.
-Tons are measured against the level, which lets a few shallow trees serve all series. Rows are weighted
-by the spread, or the lumpy series would own the squared loss. Both stay fixed during a recursive
-forecast; a scale that followed the forecasts would compound their errors.
+Series differ in size and in noise by orders of magnitude. Each row is therefore scaled by its ``level``
+and ``spread``, the mean and deviation of its longest rolling window. Tons are measured against the level,
+which lets a few shallow trees serve all series, and rows are weighted by the spread, or the lumpy series
+would own the squared loss. A recursive forecast keeps the scale of its first step; one that followed the
+forecasts would compound their errors.
 """
 
 import math
@@ -13,15 +14,16 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millcast.columns import SERIES
 from millcast.forecasting.kernels import model_input
 from millcast.forecasting.pooled import series_codes
 from millcast.forecasting.recursive import roll_forward
-from millcast.forecasting.series import by_series, collect_history
-from millcast.functions.numeric import clip, or_zero
+from millcast.forecasting.series import pack_series
+from millcast.functions.arrays import array_deviation, array_mean, tail
+from millcast.functions.numeric import clip
 from millcast.functions.periods import Frequency
 from millcast.session import compute_partitions
 from millcast.settings import Boosting
@@ -35,13 +37,10 @@ _LEAST_VARIANCE = 0.05
 _MIN_ROWS_PER_TASK = 25_000
 
 
-def with_scale(rows: DataFrame, tons: Column, grain: Sequence[str] = SERIES) -> DataFrame:
-    """Add each series' ``level`` and ``spread``: the mean and deviation of ``tons`` where it isn't null."""
-    in_order = Window.partitionBy(*grain).orderBy("period")
-    series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns(
-        {"level": or_zero(F.avg(tons).over(series)), "spread": or_zero(F.stddev_pop(tons).over(series))}
-    )
+def with_scale(rows: DataFrame, frequency: Frequency) -> DataFrame:
+    """Give pooled rows their ``level`` and ``spread``."""
+    size = max(frequency.windows)
+    return rows.withColumns({"level": F.col(f"tons_roll_mean_{size}"), "spread": F.col(f"tons_roll_std_{size}")})
 
 
 def _unit[T: (Column, np.ndarray)](values: Mapping[str, T]) -> T:
@@ -168,13 +167,13 @@ def forecast_pooled(
 
     Tons are cut to single precision, so that scoring the same orders again gives the very same numbers.
     """
-    periods = by_series(demand, grain).withColumn("tons", F.col("tons").cast("float"))
-    scaled = with_scale(periods, F.col("tons"), grain)
-    fixed = [name for name in trees.features if name in scaled.columns]
+    drivers = [name for name in trees.features if name in demand.columns]
+    recent = tail(F.col("history.tons"), max(frequency.windows))
     series = (
-        collect_history(scaled, fixed, grain)
-        .withColumns({name: F.element_at("history", -1)[name] for name in fixed})
-        .join(series_codes(demand, codes, grain), list(grain))
+        pack_series(demand.withColumn("tons", F.col("tons").cast("float")), drivers, grain)
+        .withColumns({"level": array_mean(recent), "spread": array_deviation(recent)})
+        .withColumns({name: F.element_at("history", -1)[name] for name in drivers})
+        .join(series_codes(demand.select(*grain).distinct(), codes, grain), list(grain))
     )
     return roll_forward(series, trees, frequency, horizon, grain).select(
         *grain, "period", F.lit(BOOSTED_TREES).alias("model_type"), "forecast_tons"

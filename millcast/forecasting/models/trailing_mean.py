@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millcast.forecasting.models.base import SeriesModel
-from millcast.forecasting.series import array_mean, tail
+from millcast.functions.arrays import array_mean, tail
 
 
 class TrailingMean(SeriesModel):

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from millcast.forecasting.kernels import blockwise, model_input
 from millcast.forecasting.models.base import SeriesModel
-from millcast.forecasting.series import array_sum, last_period
+from millcast.forecasting.series import last_period
+from millcast.functions.arrays import array_sum, given
 
 DAYS_PER_YEAR = 365.25
 DAYS_PER_WEEK = 7
@@ -53,53 +54,74 @@ class TrendSeason(SeriesModel):
         return F.struct(origin.alias("origin"), multiplies.alias("multiplies"), curve.alias("curve"))
 
     def predict(self, model: Column, history: Column, periods: Column) -> Column:
-        curve = model.curve
+        days = F.transform(periods, lambda period: F.datediff(period, model.origin))
+        return given(model, lambda fitted: F.transform(days, lambda day: _value_on(day, fitted)))
 
-        def forecast(day: Column) -> Column:
-            waves = F.transform(curve.speeds, lambda speed, i: curve.amplitudes[i] * F.cos(speed * day - curve.phases[i]))
-            trend = curve.level + curve.slope * day
-            return F.greatest(trend + array_sum(waves) * F.when(model.multiplies, trend).otherwise(1.0), F.lit(0.0))
 
-        return F.transform(F.transform(periods, lambda period: F.datediff(period, model.origin)), forecast)
+def _value_on(day: Column, model: Column) -> Column:
+    curve = model.curve
+    trend = curve.level + curve.slope * day
+    waves = F.transform(curve.speeds, lambda speed, i: curve.amplitudes[i] * F.cos(speed * day - curve.phases[i]))
+    season = array_sum(waves) * F.when(model.multiplies, trend).otherwise(1.0)
+    return F.greatest(trend + season, F.lit(0.0))
 
 
 def _fit(
     tons: np.ndarray, days: np.ndarray, bend_prior: float, yearly: int, weekly: int, multiplies: bool
 ) -> dict[str, np.ndarray]:
-    """The posterior mode by Gauss-Newton steps, with the Laplace prior as a reweighted ridge.
-
-    ``days`` count back from the last period, so ``level`` and ``slope`` are the trend from there on.
-    """
+    """``days`` count back from the last period, so ``level`` and ``slope`` are the trend from there on."""
     scale = np.abs(tons).max(axis=1, keepdims=True).clip(1e-12)
     span = (-days[:, :1]).clip(1)
-    target, time = tons / scale, days / span
-    places = np.linspace(0, _BEND_RANGE * (tons.shape[1] - 1), _BENDS + 1).round().astype(int)
-    bends = np.maximum(time[:, np.unique(places)[1:], None] - time[:, None], 0)
-    line = np.concatenate([np.ones_like(time)[:, None], time[:, None], bends], axis=1)
     cycles = np.concatenate([np.arange(1, yearly + 1) / DAYS_PER_YEAR, np.arange(1, weekly + 1) / DAYS_PER_WEEK])
-    angles = 2 * np.pi * cycles[:, None] * days[:, None]
+    speeds = 2 * np.pi * cycles
+    angles = speeds[:, None] * days[:, None]
     waves = np.concatenate([np.cos(angles), np.sin(angles)], axis=1)
 
-    split = line.shape[1]
-    precision = np.full((len(tons), split + waves.shape[1]), _SEASON_PRIOR**-2)
-    precision[:, :2], precision[:, 2:split] = _LINE_PRIOR**-2, bend_prior**-2
-    trend, season = np.broadcast_to(target.mean(axis=1, keepdims=True), target.shape), np.zeros_like(target)
-    for _ in range(_ITERATIONS):
-        interaction = trend * season if multiplies else 0.0
-        fitted = trend + (interaction if multiplies else season)
-        noise = ((target - fitted) ** 2).mean(axis=1, keepdims=True).clip(1e-8)
-        parts = (line * (1 + season[:, None]), waves * trend[:, None]) if multiplies else (line, waves)
-        design = np.concatenate(parts, axis=1)
-        normal = design @ design.mT + (noise * precision)[:, None] * np.eye(design.shape[1])
-        solution = np.linalg.solve(normal, design @ (target + interaction)[..., None])[..., 0]
-        trend, season = np.vecmat(solution[:, :split], line), np.vecmat(solution[:, split:], waves)
-        precision[:, 2:split] = 1 / (bend_prior * np.abs(solution[:, 2:split]).clip(1e-6))
-
-    cosines, sines = np.split(solution[:, split:] * (1 if multiplies else scale), 2, axis=1)
+    trend, season = _posterior_mode(tons / scale, _trend_terms(days / span), waves, bend_prior, multiplies)
+    cosines, sines = np.split(season * (1 if multiplies else scale), 2, axis=1)
     return {
-        "level": solution[:, 0] * scale[:, 0],
-        "slope": solution[:, 1] * (scale / span)[:, 0],
-        "speeds": np.tile(2 * np.pi * cycles, (len(tons), 1)),
+        "level": trend[:, 0] * scale[:, 0],
+        "slope": trend[:, 1] * (scale / span)[:, 0],
+        "speeds": np.tile(speeds, (len(tons), 1)),
         "amplitudes": np.hypot(cosines, sines),
         "phases": np.arctan2(sines, cosines),
     }
+
+
+def _trend_terms(time: np.ndarray) -> np.ndarray:
+    """A constant, the time and the bends, as (series, term, period). A bend acts on the periods before it."""
+    places = np.linspace(0, _BEND_RANGE * (time.shape[1] - 1), _BENDS + 1).round().astype(int)
+    bends = np.maximum(time[:, np.unique(places)[1:], None] - time[:, None], 0)
+    return np.concatenate([np.ones_like(time)[:, None], time[:, None], bends], axis=1)
+
+
+def _posterior_mode(
+    target: np.ndarray, line: np.ndarray, waves: np.ndarray, bend_prior: float, multiplies: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The coefficients of the trend terms and of the waves.
+
+    Each iteration is a ridge regression. Reweighting the bends makes their prior a Laplace one, and a
+    multiplicative season is linearised around the last solution (a Gauss-Newton step).
+    """
+    n_trend = line.shape[1]
+    design = np.concatenate([line, waves], axis=1)
+    diagonal = np.arange(design.shape[1])
+    precision = np.full(design.shape[:2], _SEASON_PRIOR**-2)
+    precision[:, :2], precision[:, 2:n_trend] = _LINE_PRIOR**-2, bend_prior**-2
+    trend, season = np.broadcast_to(target.mean(axis=1, keepdims=True), target.shape), np.zeros_like(target)
+    products = None
+    for _ in range(_ITERATIONS):
+        seasonal_part = trend * season if multiplies else season
+        if multiplies:
+            np.multiply(line, 1 + season[:, None], out=design[:, :n_trend])
+            np.multiply(waves, trend[:, None], out=design[:, n_trend:])
+        if multiplies or products is None:
+            products = design @ design.mT
+            squares = products[:, diagonal, diagonal]
+            moments = np.matvec(design, target + seasonal_part if multiplies else target)
+        noise = ((target - trend - seasonal_part) ** 2).mean(axis=1, keepdims=True).clip(1e-8)
+        products[:, diagonal, diagonal] = squares + noise * precision
+        solution = np.linalg.solve(products, moments[..., None])[..., 0]
+        trend, season = np.vecmat(solution[:, :n_trend], line), np.vecmat(solution[:, n_trend:], waves)
+        precision[:, 2:n_trend] = 1 / (bend_prior * np.abs(solution[:, 2:n_trend]).clip(1e-6))
+    return solution[:, :n_trend], solution[:, n_trend:]

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from millcast.forecasting.kernels import blockwise, model_input
 from millcast.forecasting.models.base import SeriesModel
-from millcast.forecasting.series import by_series, collect_history, is_usable, pack_series, tail, training_length
+from millcast.forecasting.series import by_series, collect_history, is_usable, pack_series, training_length
+from millcast.functions.arrays import given, tail
 from millcast.functions.predicates import all_of
 
 # Keeps the equations solvable when columns are constant or repeat each other.
@@ -72,7 +73,7 @@ class VectorAutoregression(SeriesModel):
         return blockwise(
             _forecast,
             "tons array<double>",
-            recent=self._values(recent, columns),
+            recent=given(recent, lambda rows: self._values(rows, columns)),
             means=equations.means,
             coefficients=equations.coefficients,
             steps=F.size(periods),
@@ -89,11 +90,12 @@ class VectorAutoregression(SeriesModel):
 
     def _values(self, history: Column, columns: Column) -> Column:
         """The values of the columns, one column after the other."""
+        names = ("tons", *self.drivers)
 
-        def values_of(column: Column) -> Column:
-            return F.coalesce(*(F.when(column == name, history[name]) for name in ("tons", *self.drivers)))
+        def values_at(position: int) -> Column:
+            return F.coalesce(*(F.when(F.get(columns, position) == name, history[name]) for name in names), F.array())
 
-        return model_input(F.flatten(F.transform(columns, values_of)))
+        return model_input(F.concat(*map(values_at, range(len(names)))))
 
 
 def _cross_products(values: np.ndarray, order: int) -> np.ndarray:

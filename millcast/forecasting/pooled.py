@@ -16,18 +16,17 @@ from millcast.operators.ordering import with_position
 UNSEEN_CODE = -1
 
 
-def id_codes(demand: DataFrame, grain: Sequence[str] = SERIES) -> DataFrame:
+def id_codes(series: DataFrame, grain: Sequence[str] = SERIES) -> DataFrame:
     """Number the distinct ids of each grain column from 0, in sorted order.
 
     The codes stay a table; a ``StringIndexer`` would hold every SKU in the memory of one process.
     """
-    ids = demand.select(*grain).distinct().unpivot([], list(grain), "id_column", "id").distinct()
+    ids = series.unpivot([], list(grain), "id_column", "id").distinct()
     return with_position(ids, ["id"], "code", within=["id_column"]).withColumn("code", F.col("code") - 1)
 
 
-def series_codes(demand: DataFrame, codes: DataFrame, grain: Sequence[str] = SERIES) -> DataFrame:
-    """One row per series with the code of each of its ids, as ``<column>_enc``."""
-    series = demand.select(*grain).distinct()
+def series_codes(series: DataFrame, codes: DataFrame, grain: Sequence[str] = SERIES) -> DataFrame:
+    """Add to a list of series the code of each of their ids, as ``<column>_enc``."""
     for column in grain:
         own = codes.where(F.col("id_column") == column)
         coded = lookup(series, own.select(F.col("id").alias(column), F.col("code").alias(f"{column}_enc")), [column])
@@ -48,30 +47,33 @@ def feature_names(frequency: Frequency, drivers: Sequence[str], grain: Sequence[
     ]
 
 
-def training_rows(
-    demand: DataFrame,
-    codes: DataFrame,
-    frequency: Frequency,
-    drivers: Sequence[str],
-    holdout_share: float,
-    grain: Sequence[str] = SERIES,
+def split_holdout(
+    demand: DataFrame, frequency: Frequency, holdout_share: float, grain: Sequence[str] = SERIES
 ) -> DataFrame:
-    """The complete rows of all long enough series; ``is_test`` marks each series' holdout.
-
-    Rolling features end one row earlier than in the feature table, so none contains its own target.
-    """
+    """The periods of all long enough series; ``is_test`` marks each series' holdout."""
     series = Window.partitionBy(*grain).orderBy("period")
     n_periods = F.count("*").over(series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     is_test = F.row_number().over(series) > training_length(n_periods, holdout_share)
-    marked = (
+    return (
         by_series(demand, grain)
         .withColumns({"n_periods": n_periods, "is_test": is_test})
         .where(F.col("n_periods") >= frequency.min_periods)
+        .drop("n_periods")
     )
+
+
+def training_rows(
+    periods: DataFrame, codes: DataFrame, frequency: Frequency, drivers: Sequence[str], grain: Sequence[str] = SERIES
+) -> DataFrame:
+    """The periods with the pooled model's features, where none is missing. ``codes`` are ``series_codes``.
+
+    Rolling features end one row earlier than in the feature table, so none contains its own target.
+    """
     features = feature_names(frequency, drivers, grain)
+    others = [name for name in periods.columns if name not in ("tons", *features)]
     return (
-        with_features(marked, frequency, grain, include_current=False)
-        .join(series_codes(demand, codes, grain), list(grain))
+        with_features(periods, frequency, grain, include_current=False)
+        .join(codes, list(grain))
         .where(all_present(features))
-        .select(*grain, "period", "is_test", "tons", *features)
+        .select(*others, "tons", *features)
     )

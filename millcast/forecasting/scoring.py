@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millcast.forecasting.models.base import SeriesModel
-from millcast.forecasting.series import array_mean, forecast_cap, last_period, tail
+from millcast.forecasting.series import forecast_cap, last_period
+from millcast.functions.arrays import array_mean, given, tail
 from millcast.functions.numeric import clip, denoised, finite_or_null
 
 
@@ -16,17 +17,13 @@ def with_forecast(
     Where a model breaks down numerically the history's mean stands in, so no series is lost.
     """
     mean, cap = denoised(array_mean(history.tons)), denoised(forecast_cap(history.tons))
-    raw = series.withColumns(
-        {"forecast": family.predict(model, history, periods), "limits": F.struct(mean.alias("mean"), cap.alias("cap"))}
-    )
 
-    def limited(value: Column, limits: Column) -> Column:
-        finite = F.coalesce(finite_or_null(value), limits["mean"])
-        return clip(finite, F.lit(0.0), limits["cap"]) if family.capped else finite
+    def limited(limits: Column) -> Column:
+        finite = F.transform("forecast", lambda tons: F.coalesce(finite_or_null(tons), limits["mean"]))
+        return F.transform(finite, lambda tons: clip(tons, F.lit(0.0), limits["cap"])) if family.capped else finite
 
-    # Repeating the limits computes them once per series; inside the lambda it would be once per period.
-    repeated = F.array_repeat("limits", F.size("forecast"))
-    return raw.withColumn("forecast", F.zip_with("forecast", repeated, limited)).drop("limits")
+    raw = series.withColumn("forecast", family.predict(model, history, periods))
+    return raw.withColumn("forecast", given(F.struct(mean.alias("mean"), cap.alias("cap")), limited))
 
 
 def forecast_series(family: SeriesModel, models: DataFrame, demand: DataFrame, horizon: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millcast.columns import SERIES
+from millcast.functions.arrays import array_mean
 from millcast.functions.periods import Frequency
 from millcast.session import compute_partitions
 
@@ -34,20 +35,6 @@ def last_period(history: Column) -> Column:
     return F.element_at(history, -1).period
 
 
-def array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def array_mean(values: Column) -> Column:
-    """The mean of an array's elements; null for an empty array."""
-    return F.try_divide(array_sum(values), F.size(values))
-
-
-def tail(values: Column, count: Column | int) -> Column:
-    """The last ``count`` elements, or all if there are fewer."""
-    return F.slice(values, F.greatest(F.size(values) - count, F.lit(0)) + 1, count)
-
-
 def training_length(n_periods: Column, holdout_share: float) -> Column:
     """How many leading periods train; the rest are held out."""
     return F.floor(F.round(n_periods * (1 - holdout_share), 9)).cast("int")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from millcast.columns import SERIES
 from millcast.forecasting.models.base import SeriesModel, settings_column
-from millcast.forecasting.series import array_mean, array_sum, last_period, training_length
+from millcast.forecasting.series import last_period, training_length
+from millcast.functions.arrays import array_mean, array_sum
 from millcast.functions.numeric import finite_or_null
 from millcast.settings import Tuning
 

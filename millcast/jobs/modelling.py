@@ -86,10 +86,13 @@ def _train_pooled(ws: Workspace, demand: DataFrame, backtest: bool) -> TrainingR
     settings, drivers = ws.settings, ws.drivers_in(demand)
     artifact = partial(ws.registry.artifact, BOOSTED_TREES, ws.run_id)
     features = pooled.feature_names(settings.frequency, drivers)
-    codes = artifact("id_codes").publish(pooled.id_codes(demand))
-    rows = pooled.training_rows(demand, codes, settings.frequency, drivers, settings.holdout_share)
+
+    series = materialize(demand.select(*SERIES).distinct())
+    codes = pooled.series_codes(series, artifact("id_codes").publish(pooled.id_codes(series)))
+    periods = pooled.split_holdout(demand, settings.frequency, settings.holdout_share)
+    rows = pooled.training_rows(periods, codes, settings.frequency, drivers)
+    rows = materialize(boosting.with_scale(rows, settings.frequency))
     is_test = F.col("is_test")
-    rows = materialize(boosting.with_scale(rows, F.when(~is_test, F.col("tons"))))
     sizes = rows.agg(
         F.count_distinct(*SERIES).alias("n_series"),
         F.count("*").alias("n_rows"),

@@ -12,6 +12,7 @@ from millcast.functions.metrics import error_columns
 from millcast.functions.numeric import percent
 from millcast.functions.predicates import all_present
 from millcast.operators.accuracy import with_actuals
+from millcast.operators.joins import lookup
 from millcast.operators.layers import stack_layers
 from millcast.sources.schemas import conform
 
@@ -56,18 +57,21 @@ def unite_backtests(predictions: Sequence[DataFrame]) -> DataFrame:
 
 def delivery_effect(versions: DataFrame, demand_before: DataFrame, demand_after: DataFrame) -> DataFrame:
     """Per version and model: how many rows new actuals settled or restated, and the error since."""
-    rows = with_actuals(versions, demand_before).withColumnRenamed("actual_tons", "before")
-    forecast, before, after = F.col("forecast_tons"), F.col("before"), F.col("actual_tons")
+    forecast, before, after = F.col("forecast_tons"), F.col("before"), F.col("after")
+    demand = (
+        demand_before.withColumnRenamed("tons", "before")
+        .unionByName(demand_after.withColumnRenamed("tons", "after"), allowMissingColumns=True)
+        .groupBy(*SERIES_PERIOD)
+        .agg(F.sum(before).alias("before"), F.sum(after).alias("after"))
+    )
     return (
-        with_actuals(rows, demand_after)
+        lookup(versions, demand, SERIES_PERIOD)
         .groupBy("version_id", "version_type", "model_type")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(forecast.isNotNull() & before.isNull()).alias("n_future_before"),
             F.count_if(forecast.isNotNull() & after.isNull()).alias("n_future_after"),
             F.count_if(F.abs(after - before) > RESTATEMENT_TOLERANCE).alias("n_restated"),
-            percent(F.sum(F.abs(forecast - after)), F.sum(F.when(forecast.isNotNull(), after))).alias(
-                "wape_pct"
-            ),
+            percent(F.sum(F.abs(forecast - after)), F.sum(F.when(forecast.isNotNull(), after))).alias("wape_pct"),
         )
     )

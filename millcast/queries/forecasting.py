@@ -61,8 +61,10 @@ def pooled_training_rows(spark: SparkSession, source_dir: str, **options) -> Dat
     """The rows that the pooled model learns from: id codes, leak-free features and the holdout flag."""
     ws = Workspace(spark, source_dir, **options)
     demand, settings = ws.demand(), ws.settings
-    codes = pooled.id_codes(demand)
-    return pooled.training_rows(demand, codes, settings.frequency, ws.drivers_in(demand), settings.holdout_share)
+    series = materialize(demand.select(*SERIES).distinct())
+    periods = pooled.split_holdout(demand, settings.frequency, settings.holdout_share)
+    codes = pooled.series_codes(series, pooled.id_codes(series))
+    return pooled.training_rows(periods, codes, settings.frequency, ws.drivers_in(demand))
 
 
 def train_sarima(spark: SparkSession, source_dir: str, **options) -> DataFrame:

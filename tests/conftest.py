@@ -29,7 +29,7 @@ def given_sources() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sources() -> str:
-    """A set of the given tables with enough series to judge a model by."""
+    """A set of the given tables with enough series to measure a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from millcast.columns import DRIVERS, SERIES, SERIES_PERIOD
@@ -49,15 +50,17 @@ def test_every_test_row_is_predicted_and_mostly_better_than_by_the_mean(trained,
 
 def test_recursion_equals_rebuilding_the_features_and_asking_mllib_at_each_step(trained):
     model = GBTRegressionModel.load(artifact(trained, "trees").path)
-    codes = artifact(trained, "id_codes").read()
     demand = materialize(trained.demand().withColumn("tons", F.col("tons").cast("float").cast("double")))
+    codes = pooled.series_codes(demand.select(*SERIES).distinct(), artifact(trained, "id_codes").read())
     found = materialize(forecast(trained, demand, 3).select(*SERIES_PERIOD, "forecast_tons"))
     newest = demand.groupBy(*SERIES).agg(F.max(F.struct("period", "tons", *DRIVERS)).alias("row"))
     newest = newest.select(*SERIES, "row.*")
-    scales = demand.groupBy(*SERIES).agg(F.avg("tons").alias("level"), F.stddev_pop("tons").alias("spread"))
+    age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("period")))
+    last_year = demand.withColumn("age", age).where("age <= 52")
+    scales = last_year.groupBy(*SERIES).agg(F.avg("tons").alias("level"), F.stddev_samp("tons").alias("spread"))
     for _ in range(3):
         newest = newest.withColumn("period", F.date_add("period", 7))
-        rows = pooled.training_rows(demand.unionByName(newest), codes, WEEKLY, DRIVERS, 0.2)
+        rows = pooled.training_rows(demand.unionByName(newest), codes, WEEKLY, DRIVERS)
         rows = rows.join(newest, list(SERIES_PERIOD), "left_semi").join(scales, list(SERIES))
         step = boosting.predict_rows(model, rows, FEATURES)
         step = materialize(step.select(*SERIES_PERIOD, F.col("predicted").alias("forecast_tons")))
@@ -93,3 +96,13 @@ def test_test_rows_do_not_shape_the_model_that_predicts_them(spark, odd_sources)
         return tuples(predictions.where(F.col("period") == week(120)), "sku_id", "predicted")
 
     assert first_predictions(1) == first_predictions(50) != []
+
+
+def test_a_series_whose_training_rows_are_all_incomplete_keeps_its_scale(spark, odd_sources):
+    tons = np.random.default_rng(6).uniform(0.9, 1.1, 150)
+    price = F.when((F.col("sku_id") == "small") | (F.col("period") >= week(120)), 900.0)
+    demand = weekly_demand(spark, {"small": tons, "large": 500 * tons}).withColumn("price_per_ton", price)
+    ws = Workspace(spark, odd_sources, settings=replace(DEFAULTS, boosting=Boosting(trees=2, max_depth=3)))
+    modelling.train_model(ws, BOOSTED_TREES, demand)
+    predictions = modelling.prediction_table(ws, BOOSTED_TREES).read().where("sku_id = 'large'")
+    assert [tons for (tons,) in tuples(predictions, "predicted")] == pytest.approx([500] * 30, rel=0.1)
