@@ -56,6 +56,7 @@ def _tree_inputs[T: (Column, np.ndarray)](values: Mapping[str, T], features: Seq
 
 
 def _labelled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the columns that MLlib reads, and the ``unit`` that turns its predictions back into tons."""
     values = {name: F.col(name) for name in rows.columns}
     unit = _unit(values)
     return rows.withColumns(
@@ -146,6 +147,7 @@ class TreeEnsemble:
         return [*self.learned_from, "level", "spread"]
 
     def __call__(self, values: Mapping[str, np.ndarray]) -> np.ndarray:
+        """Walk all series down all trees at once. A leaf is its own child, so the walks end together."""
         rows = np.column_stack(_tree_inputs(values, self.learned_from)).astype(np.float32)
         previous, nodes = None, np.tile(self.roots, (len(rows), 1))
         while not np.array_equal(previous, nodes):

@@ -39,6 +39,7 @@ def blockwise(kernel: Callable[..., Mapping[str, np.ndarray]], returns: str, **a
 
 
 def _apply(kernel: Callable[..., Mapping[str, np.ndarray]], rows: pa.Table) -> pa.Array:
+    """Group the rows of an Arrow batch into blocks, run the kernel on each, and restore their order."""
     columns = {name: rows[name].combine_chunks() for name in rows.column_names}
     arrays = {name: column for name, column in columns.items() if pa.types.is_list(column.type)}
     scalars = {name: column for name, column in columns.items() if name not in arrays}
@@ -60,11 +61,13 @@ def _apply(kernel: Callable[..., Mapping[str, np.ndarray]], rows: pa.Table) -> p
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
+    """Equally long lists as one row each."""
     values = lists.flatten().to_numpy(zero_copy_only=False).astype(float)
     return values.reshape(len(lists), len(values) // len(lists))
 
 
 def _column(values: np.ndarray | list[np.ndarray]) -> pa.Array:
+    """One Arrow value per series: a number, or a list if the series has several."""
     if isinstance(values, np.ndarray) and values.ndim > 1:
         offsets = np.arange(len(values) + 1, dtype=np.int32) * values[0].size
         return pa.ListArray.from_arrays(offsets, values.ravel())

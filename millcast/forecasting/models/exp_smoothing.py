@@ -61,6 +61,7 @@ class ExponentialSmoothing(SeriesModel):
 
 
 def _fit(tons: np.ndarray, trend: str, seasonal: str, length: int) -> dict[str, np.ndarray]:
+    """Search the weights on a coarse grid, and then around each series' best point of it."""
     if seasonal == "none" or tons.shape[1] < 2 * length:
         season = np.zeros((len(tons), 1))
     elif seasonal == "mul":

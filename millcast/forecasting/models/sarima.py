@@ -51,9 +51,11 @@ class _Structure:
     def __init__(self, orders: str) -> None:
         p, d, q, seasonal_p, seasonal_d, seasonal_q, self.season = map(int, orders.split(","))
         self.differences = [1] * d + [self.season] * seasonal_d
+        # Per polynomial: its order, the spacing of its lags, and its power in the spectrum (AR -1, MA 1).
         self.factors = [(p, 1, -1), (q, 1, 1), (seasonal_p, self.season, -1), (seasonal_q, self.season, 1)]
 
     def priors(self) -> np.ndarray:
+        """The means and the deviations of the priors, in the order of the parameters."""
         terms = [(power, lag) for size, _, power in self.factors for lag in range(size)]
         chosen = [_AR_PRIOR if power < 0 else _LATER_MA_PRIOR if lag else _FIRST_MA_PRIOR for power, lag in terms]
         return np.reshape(chosen, (-1, 2)).T
@@ -109,6 +111,7 @@ def _fit(tons: np.ndarray, orders: str) -> dict[str, np.ndarray]:
 
 
 def _forecast(tons: np.ndarray, partials: np.ndarray, orders: str, steps: int) -> dict[str, np.ndarray]:
+    """Predict the differenced series step by step, then undo each difference."""
     structure = _Structure(orders)
     *stages, changes = structure.differenced(tons)
     known = changes.shape[1]

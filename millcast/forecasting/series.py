@@ -32,6 +32,7 @@ def pack_series(demand: DataFrame, values: Sequence[str] = (), grain: Sequence[s
 
 
 def last_period(history: Column) -> Column:
+    """The period of the history's last element."""
     return F.element_at(history, -1).period
 
 

@@ -14,6 +14,7 @@ log = logging.getLogger(__name__)
 
 
 def beside_signals(ws: Workspace, rows: DataFrame) -> DataFrame:
+    """The rows with the configured signals of their periods."""
     return signals.with_signals(rows, ws.table("external_signals"), ws.settings.signals)
 
 
@@ -37,24 +38,28 @@ def stock_alignment(ws: Workspace) -> DataFrame:
 
 
 def publish_enriched_features(ws: Workspace) -> DataFrame:
+    """Write the feature table with each period's signals."""
     return ws.lake.silver("feature_table_enriched").publish(beside_signals(ws, ws.features()))
 
 
 def publish_signal_importance(ws: Workspace, enriched: DataFrame) -> DataFrame:
+    """Write how closely each series follows each signal."""
     return ws.lake.gold("signal_importance").publish(signal_links(ws, enriched))
 
 
 def publish_scenarios(ws: Workspace) -> DataFrame:
+    """Write the latest baseline as each scenario sees it."""
     return ws.lake.gold("scenario_comparison").publish(scenario_forecasts(ws))
 
 
 def publish_sku_classes(ws: Workspace) -> DataFrame:
+    """Write every SKU's ABC and XYZ class."""
     classes = classification.classify_skus(ws.demand(), ws.settings.classes)
     return ws.lake.gold("sku_classifications").publish(classes)
 
 
 def publish_stock_alignment(ws: Workspace) -> DataFrame:
-    """Without an inventory table nothing is written."""
+    """Write stock against the plan; nothing if there is no inventory table."""
     if not ws.has("inventory_finished_goods"):
         log.warning("there is no inventory to align")
         return stock_alignment(ws)

@@ -67,11 +67,12 @@ def backtests(ws: Workspace) -> DataFrame:
 
 
 def publish_capacity(ws: Workspace) -> DataFrame:
+    """Write the load that the current plan puts on each production line."""
     return ws.lake.gold("capacity_translation").publish(line_load(ws))
 
 
 def publish_budget_comparison(ws: Workspace) -> DataFrame:
-    """One partition per hierarchy level. Without a budget table nothing is written."""
+    """Write plan against budget, one partition per hierarchy level; nothing if there is no budget table."""
     if not ws.has("budget_volumes"):
         log.warning("there is no budget to compare with")
         return budget_variance(ws)
@@ -79,7 +80,7 @@ def publish_budget_comparison(ws: Workspace) -> DataFrame:
 
 
 def publish_rollups(ws: Workspace) -> DataFrame:
-    """One partition per version type and hierarchy level."""
+    """Write the latest layers' totals, one partition per version type and hierarchy level."""
     layers = current_layers(ws, ws.settings.rolled_up_layers)
     rollups = hierarchy.forecast_rollups(layers, ws.sku_attributes(), ws.settings.hierarchy)
     stamped = rollups.withColumn("aggregated_at", F.lit(ws.clock))
@@ -87,6 +88,7 @@ def publish_rollups(ws: Workspace) -> DataFrame:
 
 
 def publish_grand_totals(ws: Workspace) -> DataFrame:
+    """Write the whole history's tons per version type and model."""
     totals = versions.grand_totals(ws.versions()).withColumn("aggregated_at", F.lit(ws.clock))
     return ws.lake.gold("agg_grand_total").publish(totals)
 
@@ -98,12 +100,13 @@ def append_accuracy(ws: Workspace) -> DataFrame:
 
 
 def publish_accuracy_by_level(ws: Workspace, evaluation: DataFrame) -> DataFrame:
-    """One partition per level."""
+    """Write an evaluation's means per plant, market and product group, one partition per level."""
     levels = accuracy.accuracy_by_level(evaluation, ws.sku_attributes())
     return ws.lake.gold("accuracy_by_level").publish(levels, ["level"])
 
 
 def publish_recommendations(ws: Workspace, evaluation: DataFrame) -> DataFrame:
+    """Write the model that did best on each series in an evaluation."""
     recommended = accuracy.recommend_models(evaluation, ws.settings.recommendation_metric)
     return ws.lake.gold("model_recommendations").publish(recommended)
 
@@ -116,6 +119,7 @@ def evaluate_forecasts(ws: Workspace) -> None:
 
 
 def publish_reporting_view(ws: Workspace, run_date: date | None = None) -> DataFrame:
+    """Write all versions beside all demand, and log how many rows still wait for their actual."""
     counts, is_future = Observation(), F.col("is_future")
     view = reporting_view(ws, run_date).observe(
         counts, F.count_if(is_future).alias("future"), F.count_if(~is_future).alias("other")
@@ -126,8 +130,10 @@ def publish_reporting_view(ws: Workspace, run_date: date | None = None) -> DataF
 
 
 def publish_waterfall(ws: Workspace) -> DataFrame:
+    """Write the layers of every current forecast row."""
     return ws.lake.gold("forecast_waterfall").publish(layer_waterfall(ws))
 
 
 def publish_backtests(ws: Workspace) -> DataFrame:
+    """Write the holdout predictions of all configured models as one table."""
     return ws.lake.gold("backtest_predictions").publish(backtests(ws))

@@ -120,6 +120,12 @@ def _train_pooled(ws: Workspace, demand: DataFrame, backtest: bool) -> TrainingR
     return ws.registry.register(BOOSTED_TREES, ws.run_id, n_models=1 if sizes.n_rows else 0)
 
 
+def check_trained(ws: Workspace) -> None:
+    """Fail if an enabled model was never trained, before a scoring run spends hours on the orders."""
+    for model_type in enabled_models(ws):
+        ws.registry.latest(model_type)
+
+
 def _forecast(ws: Workspace, model_type: str, demand: DataFrame) -> DataFrame:
     run, settings = ws.registry.latest(model_type), ws.settings
     if not run.n_models:

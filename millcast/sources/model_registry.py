@@ -4,11 +4,12 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
+from millcast.functions.periods import WEEKLY, Frequency
 from millcast.sources.folder import literal_rows
 from millcast.sources.lakehouse import Lakehouse, Table, checked_name
 from millcast.sources.schemas import TEXT, WHOLE, columns_of
 
-_RUNS = columns_of(model_type=TEXT, run_id=TEXT, run_no=WHOLE, n_models=WHOLE)
+_RUNS = columns_of(model_type=TEXT, frequency=TEXT, run_id=TEXT, run_no=WHOLE, n_models=WHOLE)
 
 
 class ModelNotTrainedError(LookupError):
@@ -20,6 +21,7 @@ class TrainingRun:
     """A finished run of one model type. ``run_no`` counts that type's runs from 1."""
 
     model_type: str
+    frequency: str
     run_id: str
     run_no: int
     n_models: int
@@ -27,9 +29,13 @@ class TrainingRun:
 
 @dataclass(frozen=True)
 class ModelRegistry:
-    """A run writes its tables to a folder of its own, and can be loaded once it is registered."""
+    """A run writes its tables to a folder of its own, and can be loaded once it is registered.
+
+    Only runs at the registry's ``frequency`` count: a weekly season means nothing on monthly periods.
+    """
 
     lake: Lakehouse
+    frequency: Frequency = WEEKLY
 
     def artifact(self, model_type: str, run_id: str, name: str) -> Table:
         """One of the tables that make up a run's model."""
@@ -40,12 +46,14 @@ class ModelRegistry:
         """The registered runs of a model type, oldest first."""
         index = self.lake.table("model_runs", model_type)
         entries = index.read(_RUNS).collect() if index.exists() else []
-        return sorted((TrainingRun(**entry.asDict()) for entry in entries), key=lambda run: run.run_no)
+        runs = (TrainingRun(**entry.asDict()) for entry in entries if entry.frequency == self.frequency.name)
+        return sorted(runs, key=lambda run: run.run_no)
 
     def register(self, model_type: str, run_id: str, n_models: int) -> TrainingRun:
         """Make a run's artifacts loadable. A repeated run keeps its number and is listed once."""
         numbers = {run.run_id: run.run_no for run in self.runs(model_type)}
-        run = TrainingRun(model_type, run_id, numbers.get(run_id, max(numbers.values(), default=0) + 1), n_models)
+        run_no = numbers.get(run_id, max(numbers.values(), default=0) + 1)
+        run = TrainingRun(model_type, self.frequency.name, run_id, run_no, n_models)
         entry = literal_rows(self.lake.spark, [asdict(run)], _RUNS).coalesce(1)
         self.lake.table("model_runs", model_type).batch(entry=run_id).overwrite(entry)
         return run
@@ -54,7 +62,7 @@ class ModelRegistry:
         """The newest run that stored any model of the type, or else its newest run."""
         runs = self.runs(model_type)
         if not runs:
-            raise ModelNotTrainedError(f"no training run has stored a {model_type!r} model in {self.lake.root}")
+            raise ModelNotTrainedError(f"{self.lake.root} holds no trained {self.frequency.name} {model_type!r} model")
         return max(runs, key=lambda run: (run.n_models > 0, run.run_no))
 
     def store(self, model_type: str, run_id: str, models: DataFrame) -> TrainingRun:

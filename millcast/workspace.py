@@ -46,7 +46,7 @@ class Workspace:
         self.run_id = checked_name(run_id or f"run-{self.clock:%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}")
         self.sources = SourceFolder(spark, str(source_dir), settings.sources)
         self.lake = Lakehouse(spark, str(output_root)) if output_root else Lakehouse.new(spark)
-        self.registry = ModelRegistry(self.lake)
+        self.registry = ModelRegistry(self.lake, settings.frequency)
         self.order_store = OrderStore(self.lake)
         self.feature_table = self.lake.silver(f"feature_table_{settings.frequency.name}")
         self.actuals_table = self.lake.silver(f"actuals_{settings.frequency.name}")
@@ -57,6 +57,7 @@ class Workspace:
         return VersionStore(self.lake)
 
     def mark_done(self, step: str) -> None:
+        """Note in the lakehouse that this run has finished a step."""
         storage.touch(self.spark, self._marker(step))
 
     def is_done(self, step: str) -> bool:
@@ -68,9 +69,13 @@ class Workspace:
         self.mark_done(self._writing_of(table))
         return stored
 
+    def provides(self, table: Table) -> bool:
+        """Whether this run has written the table. What an earlier run left there may be out of date."""
+        return self.is_done(self._writing_of(table))
+
     def has(self, name: str) -> bool:
         """Whether an optional source table was delivered."""
-        return self._provides(self.lake.landing(name)) or self.sources.has(name)
+        return self.provides(self.lake.landing(name)) or self.sources.has(name)
 
     def source(self, name: str) -> DataFrame:
         """A table as delivered. Once a delivery has been merged, orders come from the order store."""
@@ -81,19 +86,19 @@ class Workspace:
     def landed(self, name: str) -> DataFrame:
         """A source table with its declared types, not yet cleaned."""
         landing = self.lake.landing(name)
-        return with_declared_types(landing.read() if self._provides(landing) else self.source(name), name)
+        return with_declared_types(landing.read() if self.provides(landing) else self.source(name), name)
 
     def table(self, name: str) -> DataFrame:
         """A source table without repeated and all-null rows."""
         bronze = self.lake.bronze(name)
-        return bronze.read().drop("_ingested_at") if self._provides(bronze) else clean(self.landed(name))
+        return bronze.read().drop("_ingested_at") if self.provides(bronze) else clean(self.landed(name))
 
     def table_or_empty(self, name: str) -> DataFrame:
         return self.table(name) if self.has(name) else literal_rows(self.spark, [], schema_of(name))
 
     def demand(self) -> DataFrame:
         """What the models learn from: tons and driver means per series and period."""
-        if self._provides(self.feature_table):
+        if self.provides(self.feature_table):
             features = self.feature_table.read()
             return features.select(*SERIES_PERIOD, "tons", *self.drivers_in(features))
         return period_demand(self.table("demand_orders"), self.settings.frequency, drivers=self.settings.drivers)
@@ -110,7 +115,7 @@ class Workspace:
             return rows if during is None else rows.where(within_span(F.col(day), during, frequency))
 
         for table in (self.actuals_table, self.feature_table):
-            if self._provides(table):
+            if self.provides(table):
                 return needed(table.read(schema_of("actuals")), "period")
         return period_demand(needed(self.table("demand_orders"), "period_date"), frequency)
 
@@ -119,16 +124,19 @@ class Workspace:
         return [name for name in self.settings.drivers if name in rows.columns]
 
     def features(self) -> DataFrame:
-        if self._provides(self.feature_table):
+        """The demand with its lag, rolling and calendar features."""
+        if self.provides(self.feature_table):
             return self.feature_table.read()
         return with_features(self.demand(), self.settings.frequency)
 
     def sku_markets(self) -> DataFrame:
-        if self._provides(self.market_table):
+        """The market in which each ordered SKU sells most."""
+        if self.provides(self.market_table):
             return self.market_table.read()
         return main_markets(self.table("demand_orders"))
 
     def sku_attributes(self) -> DataFrame:
+        """Each SKU's place in the hierarchy: its main market and its product group."""
         return sku_attributes(self.sku_markets(), self.table("master_sku"))
 
     def versions(self) -> DataFrame:
@@ -154,9 +162,6 @@ class Workspace:
     def _uses_delivered_versions(self) -> bool:
         return not self.version_store.versions() and self.sources.has("forecast_versions")
 
-    def _provides(self, table: Table) -> bool:
-        return self.is_done(self._writing_of(table))
-
     def _writing_of(self, table: Table) -> str:
         return "wrote" + table.path.removeprefix(self.lake.root).replace("/", ".")
 

@@ -111,6 +111,7 @@ def test_scoring_fails_without_a_trained_model_and_refreshes_no_report(spark, od
         runs.score_and_refresh(ws)
     assert "crystal_ball" in caplog.text
     assert not ws.lake.silver("raw_forecasts").exists() and not ws.lake.gold("report_measures").exists()
+    assert not ws.lake.landing("master_sku").exists()
 
 
 def test_monthly_training_with_tuning_stores_each_series_own_settings(spark, given_sources):

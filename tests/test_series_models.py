@@ -159,6 +159,14 @@ def test_predictions_depend_on_neither_the_holdout_nor_other_series(spark, odd_s
     assert alone == pytest.approx(predictions(demand.union(twin)), rel=1e-9)
 
 
+def test_a_model_works_at_another_grain(spark):
+    family = ExponentialSmoothing(grain=["market_id"])
+    demand = weekly_demand(spark, {"north": [3] * 140, "south": [8] * 140}).drop("plant_id")
+    demand = demand.withColumnRenamed("sku_id", "market_id")
+    forecast = forecast_series(family, training.train(family, demand), demand, 1)
+    assert tuples(forecast, "market_id", "forecast_tons") == [("north", pytest.approx(3)), ("south", pytest.approx(8))]
+
+
 def test_an_unknown_setting_is_refused():
     with pytest.raises(ValueError, match="no settings damping"):
         dict(ExponentialSmoothing(overrides={"damping": 0.9}).settings)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from millcast.functions.periods import MONTHLY
 from millcast.jobs import planning
 from millcast.operators.layers import as_baseline
 from millcast.sources.lakehouse import Table
@@ -123,6 +124,8 @@ def test_the_registry_loads_the_newest_run_that_stored_a_model(spark, lake):
     assert tuples(registry.load(registry.runs("mean")[0])) == [(1,), (2,)]
     with pytest.raises(ModelNotTrainedError):
         registry.latest("mean_13")
+    with pytest.raises(ModelNotTrainedError, match="monthly"):
+        ModelRegistry(lake, MONTHLY).latest("mean")
 
 
 @pytest.mark.parametrize("name", ["", "..", "../gold", "a/b", "/etc"])
