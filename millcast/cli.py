@@ -1,8 +1,11 @@
-"""The command line: ``millcast <run> --sources DIR --output DIR``."""
+"""The command line: ``millcast <command> --sources DIR --output DIR``."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from millcast.plans import runs
 from millcast.session import build_session
@@ -23,22 +26,63 @@ STAGED_RUNS = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--sources", required=True, help="folder of the source tables")
-    common.add_argument("--output", required=True, help="root folder of the lakehouse")
-    common.add_argument("--settings", type=Settings.from_toml, default=DEFAULTS, help="a TOML file")
-    common.add_argument("--run-id", help="continue the run that has this id")
+def _run_in_stages(ws: Workspace, arguments: argparse.Namespace) -> None:
+    STAGED_RUNS[arguments.command](ws, arguments.until)
+
+
+def _analyse(ws: Workspace, _: argparse.Namespace) -> None:
+    runs.analyse(ws)
+
+
+def _follow(ws: Workspace, arguments: argparse.Namespace) -> None:
+    followers = [WeeklyDemand(ws.lake), AccuracyMonitor(ws.lake, ws.versions())]
+    follow_orders(ws.lake, arguments.inbox, followers, interval=arguments.interval).awaitTermination()
+
+
+def _export(ws: Workspace, arguments: argparse.Namespace) -> None:
+    query = arguments.query
+    rows = query(ws.spark, ws.sources.path, output_root=ws.lake.root, settings=ws.settings, run_id=ws.run_id)
+    table = ws.lake.table("exports", query.__name__)
+    table.overwrite(rows)
+    print(table.path)
 
+
+def _list_retired(ws: Workspace, _: argparse.Namespace) -> None:
+    for folder in ws.version_store.retired_folders():
+        print(folder)
+
+
+def _named_query(name: str) -> Callable[..., DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return pkgutil.resolve_name(f"millcast.queries.{module}.{function}")
+    except (AttributeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}") from error
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millcast", description="Demand planning on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
+
+    def add_command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary)
+        command.set_defaults(action=action)
+        command.add_argument("--sources", required=True, help="folder of the source tables")
+        command.add_argument("--output", required=True, help="root folder of the lakehouse")
+        command.add_argument("--settings", help="a TOML file")
+        command.add_argument("--run-id", help="continue the run that has this id")
+        return command
+
     for name, run in STAGED_RUNS.items():
-        command = commands.add_parser(name, parents=[common], help=run.__doc__.splitlines()[0])
-        command.add_argument("--until", metavar="STAGE", help="pause after this stage")
-    commands.add_parser("analyse", parents=[common], help="Run the analyses that are switched on.")
-    follow = commands.add_parser("follow", parents=[common], help="Keep demand and accuracy current.")
+        staged = add_command(name, _run_in_stages, run.__doc__.splitlines()[0])
+        staged.add_argument("--until", metavar="STAGE", help="pause after this stage")
+    add_command("analyse", _analyse, "Run the analyses that are switched on.")
+    follow = add_command("follow", _follow, "Keep demand and accuracy current as order files arrive.")
     follow.add_argument("--inbox", required=True, help="folder in which order files arrive")
     follow.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")
+    export = add_command("export", _export, "Write the result of one query to the lakehouse.")
+    export.add_argument("query", type=_named_query, help="module and name, such as plan.plant_utilization")
+    add_command("list-retired", _list_retired, "List the folders of the versions that retention has removed.")
     return parser
 
 
@@ -46,18 +90,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millcast").setLevel(logging.INFO)
+    settings = Settings.from_toml(arguments.settings) if arguments.settings else DEFAULTS
     ws = Workspace(
-        build_session(),
-        arguments.sources,
-        output_root=arguments.output,
-        settings=arguments.settings,
-        run_id=arguments.run_id,
+        build_session(), arguments.sources, output_root=arguments.output, settings=settings, run_id=arguments.run_id
     )
     log.info("%s runs as %s", arguments.command, ws.run_id)
-    if arguments.command == "follow":
-        followers = [WeeklyDemand(ws.lake), AccuracyMonitor(ws.lake, ws.versions())]
-        follow_orders(ws.lake, arguments.inbox, followers, interval=arguments.interval).awaitTermination()
-    elif arguments.command == "analyse":
-        runs.analyse(ws)
-    else:
-        STAGED_RUNS[arguments.command](ws, arguments.until)
+    arguments.action(ws, arguments)

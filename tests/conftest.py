@@ -16,7 +16,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", config)
+    # Four cores, and two attempts per task.
+    session = build_session("local[4, 2]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -38,6 +39,11 @@ def odd_sources(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_sources(tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables(), ()))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"))

@@ -106,6 +106,20 @@ def test_query_equals_its_sql(spark, sources, query, tmp_path):
     assert_same_table(query(spark, sources, output_root=tmp_path), expected)
 
 
+@pytest.mark.parametrize("query", [runs.gold_run_restart, runs.actuals_refresh_run, runs.advanced_analytics_run])
+def test_a_run_on_empty_tables_equals_its_sql(spark, empty_sources, query):
+    assert_same_table(query(spark, empty_sources), run_sql(EQUIVALENT_SQL[query], empty_sources))
+
+
+def test_estimated_volume_shares_are_close_to_the_exact_ones(spark, larger_sources):
+    ties_together = "max(cumulative_pct) OVER (PARTITION BY total_volume) AS cumulative_pct"
+    shares = f"SELECT sku_id, total_volume, {ties_together} FROM ({analytics_sql.SKU_CLASSES})"
+    exact = run_sql(shares, larger_sources).sort_by("sku_id").to_pydict()
+    estimated = analytics.approx_abc_classes(spark, larger_sources).toArrow().sort_by("sku_id").to_pydict()
+    assert (estimated["sku_id"], estimated["total_volume"]) == (exact["sku_id"], pytest.approx(exact["total_volume"]))
+    assert estimated["cumulative_pct"] == pytest.approx(exact["cumulative_pct"], abs=0.004)
+
+
 def test_hashes_tell_the_same_changes_as_comparing_the_rows(spark, sources):
     changes = versions.version_change_detection(spark, sources)
     assert_same_table(changes.drop("content_hash"), run_sql(versions_sql.BASELINE_CHANGES, sources))

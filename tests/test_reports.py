@@ -59,6 +59,12 @@ def test_a_measure_is_filtered_by_fact_and_dimension_columns_alike(star):
         star.evaluate("backtest_predictions", ["profit"])
 
 
+def test_the_star_can_be_queried_in_sql(spark, star):
+    star.create_views()
+    northern = "SELECT sum(actual) AS tons FROM backtest_predictions JOIN master_plant USING (plant_id)"
+    assert tuples(spark.sql(northern)) == [(20,)]
+
+
 def test_a_repeated_dimension_key_is_refused(spark, star):
     star.check_keys()
     plants = table(spark, "master_plant", [{"plant_id": "P", "region": region} for region in "NS"])

@@ -14,7 +14,7 @@ from millcast.plans.stages import run_stages
 from millcast.queries import forecasting
 from millcast.queries.features_sql import demand_per
 from millcast.queries.loading_sql import MERGED_ORDERS
-from millcast.queries.runs import score_and_refresh_run, score_run, train_run
+from millcast.queries.runs import score_and_refresh_run, score_run, train_run, tuned_train_run
 from millcast.session import materialize
 from millcast.settings import DEFAULTS, MODEL_TYPES, Analyses, Boosting, Tuning
 from millcast.sources.model_registry import ModelNotTrainedError
@@ -128,6 +128,20 @@ def test_monthly_training_with_tuning_stores_each_series_own_settings(spark, giv
     assert forecasts.where("day(period) != 1 OR forecast_tons IS NULL OR isnan(forecast_tons)").isEmpty()
 
 
+def test_tuning_changes_the_predictions_but_not_which_are_made(spark, odd_sources):
+    settings = replace(DEFAULTS, models=("exp_smoothing", "var"), source_tables=("demand_orders",))
+    plain, tuned = (tuples(run(spark, odd_sources, settings=settings)) for run in (train_run, tuned_train_run))
+    assert [row[:-1] for row in tuned] == [row[:-1] for row in plain]
+    assert [row[-1] for row in tuned] != [row[-1] for row in plain]
+
+
+def test_a_model_forecasts_the_same_alone_as_among_the_others(spark, odd_sources):
+    together = forecasting.score_all_models(spark, odd_sources, settings=SMALL_TREES)
+    assert {model for (model,) in tuples(together, "model_type")} == set(MODEL_TYPES)
+    alone = forecasting.forecast_boosted_recursive(spark, odd_sources, settings=SMALL_TREES)
+    assert tuples(alone) == tuples(together.where("model_type = 'boosted_trees'"))
+
+
 def test_daily_models_follow_a_weekly_rhythm(spark, odd_sources):
     weekly_terms = {"trend_season": {"weekly_harmonics": 3}}
     settings = replace(SMALL_TREES, frequency=DAILY, horizon=7, model_settings=weekly_terms)

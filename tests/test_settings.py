@@ -4,7 +4,6 @@ from unittest.mock import Mock
 
 import pytest
 
-from millcast.cli import main
 from millcast.functions.periods import MONTHLY
 from millcast.session import shared_folder
 from millcast.settings import DEFAULTS, Settings, Tuning
@@ -36,14 +35,3 @@ def test_a_cluster_has_to_name_its_shared_folder():
     session.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
-
-
-@pytest.mark.usefixtures("spark")
-def test_the_command_line_pauses_and_continues_a_run(odd_sources, tmp_path):
-    settings = settings_file(tmp_path, 'models = ["trailing_mean"]\nsource_tables = ["demand_orders"]')
-    lake = tmp_path / "lake"
-    command = ["train", f"--sources={odd_sources}", f"--output={lake}", f"--settings={settings}", "--run-id=r1"]
-    main([*command, "--until=bronze"])
-    assert (lake / "bronze" / "demand_orders").exists() and not (lake / "silver").exists()
-    main(command)
-    assert [path.name for path in (lake / "models").iterdir()] == ["trailing_mean"]

@@ -4,6 +4,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from millcast.functions.periods import MONTHLY
 from millcast.jobs import planning
@@ -48,6 +49,18 @@ def test_a_half_written_version_is_invisible_and_its_retry_leaves_one_copy(spark
     assert tuples(lake.gold("forecast_versions").read(), "forecast_tons") == [(1,), (2,), (3,)]
 
 
+def test_a_task_that_dies_while_writing_leaves_no_rows_behind(spark, lake):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    rows = as_baseline(raw_forecast(spark, 1, 2, 3))
+    failing = rows.mapInArrow(die_on_the_first_attempt, rows.schema)
+    VersionStore(lake).append(failing, "system", run_id="run", clock=NOON, created_by="test")
+    assert tuples(VersionStore(lake).read(), "forecast_tons") == [(1,), (2,), (3,)]
+
+
 def test_a_new_version_is_the_latest_even_if_the_clock_is_behind(spark, lake):
     store = VersionStore(lake)
     append(store, spark, "first", 1)
