@@ -37,6 +37,14 @@ class SeriesModel(ABC):
     grain: Sequence[str] = SERIES
     overrides: Mapping[str, Any] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        unknown = self.overrides.keys() - self.defaults.keys()
+        if unknown:
+            raise ValueError(f"model {self.name!r} has no settings {', '.join(sorted(unknown))}")
+        for setting, value in self.overrides.items():
+            if not self.accepts(setting, value):
+                raise ValueError(f"model {self.name!r} doesn't accept {setting} = {value!r}")
+
     @property
     @abstractmethod
     def defaults(self) -> dict[str, Any]:
@@ -55,12 +63,13 @@ class SeriesModel(ABC):
     def predict(self, model: Column, history: Column, periods: Column) -> Column:
         """An array with the forecast for each of the coming ``periods``."""
 
+    def accepts(self, setting: str, value: Any) -> bool:
+        """Whether a setting may have the value. By default, text has to be one of the grid's choices."""
+        return value in self.grid[setting] if isinstance(self.defaults[setting], str) else value >= 0
+
     @property
     def settings(self) -> dict[str, Any]:
         """The defaults with the configured overrides."""
-        unknown = self.overrides.keys() - self.defaults.keys()
-        if unknown:
-            raise ValueError(f"model {self.name!r} has no settings {', '.join(sorted(unknown))}")
         return self.defaults | dict(self.overrides)
 
     def series(self, demand: DataFrame) -> DataFrame:

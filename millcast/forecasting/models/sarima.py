@@ -5,6 +5,8 @@ a few FFTs per step and needs no start-up values. Forecasts are the exact best l
 the finite history, by the Durbin-Levinson recursion.
 """
 
+import re
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +33,9 @@ class SeasonalArima(SeriesModel):
         "seasonal_order": ("1,1,1", "0,1,1", "1,1,0", "2,1,1"),
     }
 
+    def accepts(self, setting: str, value: str) -> bool:
+        return re.fullmatch(r"\d+,\d+,\d+", str(value)) is not None
+
     def fit(self, history: Column, settings: Column) -> Column:
         tons = model_input(history.tons)
         orders = F.concat_ws(",", settings.arima_order, settings.seasonal_order, F.lit(self.frequency.arima_season))

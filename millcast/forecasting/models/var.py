@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from millcast.forecasting.kernels import blockwise, model_input
 from millcast.forecasting.models.base import SeriesModel
-from millcast.forecasting.series import by_series, collect_history, is_usable, pack_series, training_length
+from millcast.forecasting.series import is_usable, known_periods, pack_series, training_length
 from millcast.functions.arrays import given, tail
 from millcast.functions.predicates import all_of
 
@@ -39,14 +39,14 @@ class VectorAutoregression(SeriesModel):
         long_enough = F.count("*").over(series) >= self.frequency.min_periods
         has_driver = ~all_of(~flag for flag in usable.values())
         complete = all_of(F.col(name).isNotNull() | ~flag for name, flag in usable.items())
-        periods = by_series(demand, self.grain).select(
+        periods = known_periods(demand).select(
             *self.grain,
             "period",
             "tons",
             *(F.when(flag, F.col(name)).alias(name) for name, flag in usable.items()),
             (long_enough & has_driver & complete).alias("counts"),
         )
-        histories = collect_history(periods.where("counts"), self.drivers, self.grain)
+        histories = pack_series(periods.where("counts"), self.drivers, self.grain)
         n_train = training_length(F.size("history"), self.holdout_share)
         return histories.where(n_train >= self.settings["max_lags"] + 2)
 

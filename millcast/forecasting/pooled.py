@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millcast.columns import SERIES
-from millcast.forecasting.series import by_series, training_length
+from millcast.forecasting.series import known_periods, training_length
 from millcast.functions.periods import Frequency
 from millcast.functions.predicates import all_present
 from millcast.operators.features import with_features
@@ -55,7 +55,7 @@ def split_holdout(
     n_periods = F.count("*").over(series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     is_test = F.row_number().over(series) > training_length(n_periods, holdout_share)
     return (
-        by_series(demand, grain)
+        known_periods(demand)
         .withColumns({"n_periods": n_periods, "is_test": is_test})
         .where(F.col("n_periods") >= frequency.min_periods)
         .drop("n_periods")

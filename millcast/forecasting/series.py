@@ -12,23 +12,17 @@ from pyspark.sql import functions as F
 from millcast.columns import SERIES
 from millcast.functions.arrays import array_mean
 from millcast.functions.periods import Frequency
-from millcast.session import compute_partitions
 
 
-def by_series(demand: DataFrame, grain: Sequence[str] = SERIES) -> DataFrame:
-    """The periods with known tons, each series in one task and the series spread over all cores."""
-    return demand.where(F.col("tons").isNotNull()).repartition(compute_partitions(demand.sparkSession), *grain)
+def known_periods(demand: DataFrame) -> DataFrame:
+    """The periods whose tons are known. Only these count towards a series' length."""
+    return demand.where(F.col("tons").isNotNull())
 
 
-def collect_history(periods: DataFrame, values: Sequence[str], grain: Sequence[str]) -> DataFrame:
+def pack_series(demand: DataFrame, values: Sequence[str] = (), grain: Sequence[str] = SERIES) -> DataFrame:
     """One row per series. Each element of ``history`` holds the period, its tons and the other ``values``."""
     history = F.sort_array(F.collect_list(F.struct("period", "tons", *values)))
-    return periods.groupBy(*grain).agg(history.alias("history"))
-
-
-def pack_series(demand: DataFrame, values: Sequence[str] = (), grain: Sequence[str] = SERIES) -> DataFrame:
-    """The histories of all series, from one shuffle of the demand."""
-    return collect_history(by_series(demand, grain), values, grain)
+    return known_periods(demand).groupBy(*grain).agg(history.alias("history"))
 
 
 def last_period(history: Column) -> Column:

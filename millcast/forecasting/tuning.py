@@ -1,7 +1,8 @@
 """Choosing each series' model settings by random search with expanding-window cross-validation.
 
 A series' row is expanded to one row per fold and candidate where it lies, so no copy of a history is
-ever shuffled. Only the folds' errors are, once, to be averaged and ranked.
+ever shuffled. Only the folds' errors are, once, to be averaged and ranked. Dozens of fits per series
+are much work on few bytes, so the series are spread over a fixed number of tasks first.
 """
 
 import random
@@ -17,9 +18,8 @@ from millcast.forecasting.models.base import SeriesModel, settings_column
 from millcast.forecasting.series import last_period, training_length
 from millcast.functions.arrays import array_mean, array_sum
 from millcast.functions.numeric import finite_or_null
-from millcast.settings import Tuning
-
-TUNING_METRICS = ("rmse", "mae", "mape")
+from millcast.session import compute_partitions
+from millcast.settings import RANKING_METRICS, Tuning
 
 # The share of the periods that is tested when a series is too short for several folds.
 _SINGLE_FOLD_SHARE = 0.2
@@ -81,7 +81,7 @@ def _fold_error(metric: str, forecast: Column, actual: Column) -> Column:
     if metric == "mape":
         shares = F.zip_with(forecast, actual, lambda f, a: F.abs(F.try_divide(f - a, a)))
         return 100 * array_mean(F.array_compact(shares))
-    raise ValueError(f"the tuning metric must be one of {', '.join(TUNING_METRICS)}, not {metric!r}")
+    raise ValueError(f"the tuning metric must be one of {', '.join(RANKING_METRICS)}, not {metric!r}")
 
 
 def score_candidates(
@@ -93,7 +93,8 @@ def score_candidates(
     """
     candidates = F.array(*(settings_column(candidate) for candidate in draw_candidates(family, tuning)))
     train, test, settings = F.col("train"), F.col("test"), F.col("settings")
-    series = family.tunable(demand).sortWithinPartitions(F.size("history"))
+    spread = demand.repartition(compute_partitions(demand.sparkSession), *family.grain)
+    series = family.tunable(spread).sortWithinPartitions(F.size("history"))
     trials = (
         split_folds(series, family.frequency.min_periods, tuning.folds)
         .select("*", F.posexplode(candidates).alias("candidate", "settings"))

@@ -1,6 +1,7 @@
 """Tuning, training and scoring the enabled models. Training stores models; scoring only loads them."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from millcast.forecasting.boosting import BOOSTED_TREES
 from millcast.forecasting.models import SERIES_MODELS, SeriesModel
 from millcast.forecasting.scoring import forecast_series
 from millcast.session import concurrently, materialize
+from millcast.settings import Settings
 from millcast.sources.folder import literal_rows
 from millcast.sources.lakehouse import Table
 from millcast.sources.model_registry import TrainingRun
@@ -37,16 +39,24 @@ def enabled_models(ws: Workspace) -> list[str]:
     return [name for name in listed if name not in unknown]
 
 
-def family_of(ws: Workspace, model_type: str, demand: DataFrame) -> SeriesModel:
-    """A per-series model family, set up for this run and for the drivers that the demand has."""
+def family_of(settings: Settings, model_type: str, drivers: Sequence[str] = ()) -> SeriesModel:
+    """A per-series model family as the settings configure it, for demand that has these drivers."""
     return SERIES_MODELS[model_type](
-        frequency=ws.settings.frequency,
-        holdout_share=ws.settings.holdout_share,
-        drivers=ws.drivers_in(demand),
-        overrides=ws.settings.model_settings.get(model_type, {}),
+        frequency=settings.frequency,
+        holdout_share=settings.holdout_share,
+        drivers=drivers,
+        overrides=settings.model_settings.get(model_type, {}),
     )
 
 
+def check_settings(ws: Workspace) -> None:
+    """Fail on a mistake in the model settings, before a training run spends hours on the orders."""
+    for model_type in ws.settings.model_settings:
+        if model_type not in SERIES_MODELS:
+            raise ValueError(f"model_settings names {model_type!r}, which is no per-series model")
+        family_of(ws.settings, model_type)
+
+
 def prediction_table(ws: Workspace, model_type: str) -> Table:
     """Where a model's holdout predictions are kept."""
     return ws.lake.table("silver", f"{model_type}_predictions", declared="predictions")
@@ -60,7 +70,7 @@ def log_metrics(ws: Workspace, predictions: DataFrame, entry: str) -> DataFrame:
 
 def tune_model(ws: Workspace, model_type: str, demand: DataFrame) -> DataFrame:
     """Write every candidate's score, and store and return each series' best settings."""
-    family, search = family_of(ws, model_type, demand), ws.settings.tuning
+    family, search = family_of(ws.settings, model_type, ws.drivers_in(demand)), ws.settings.tuning
     artifact = partial(ws.registry.artifact, model_type, ws.run_id)
     scores = artifact("candidate_scores").publish(tuning.score_candidates(family, demand, search))
     return artifact("best_settings").publish(tuning.best_settings(family, scores, search.metric))
@@ -70,7 +80,7 @@ def train_model(ws: Workspace, model_type: str, demand: DataFrame, *, backtest:
     """Fit a model to all history and store it. ``backtest`` also writes holdout predictions and metrics."""
     if model_type == BOOSTED_TREES:
         return _train_pooled(ws, demand, backtest)
-    family = family_of(ws, model_type, demand)
+    family = family_of(ws.settings, model_type, ws.drivers_in(demand))
     tuned = tune_model(ws, model_type, demand) if ws.settings.tuning.enabled else None
     run = ws.registry.store(model_type, ws.run_id, training.train(family, demand, tuned, backtest=backtest))
     if backtest:
@@ -131,7 +141,8 @@ def _forecast(ws: Workspace, model_type: str, demand: DataFrame) -> DataFrame:
     if not run.n_models:
         return ws.lake.silver("raw_forecasts").empty()
     if model_type != BOOSTED_TREES:
-        return forecast_series(family_of(ws, model_type, demand), ws.registry.load(run), demand, settings.horizon)
+        family = family_of(settings, model_type, ws.drivers_in(demand))
+        return forecast_series(family, ws.registry.load(run), demand, settings.horizon)
     artifact = partial(ws.registry.artifact, model_type, run.run_id)
     features = artifact("summary").read(_POOLED_SUMMARY).first().features
     trees = boosting.TreeEnsemble.read(ws.spark, artifact("trees").path, features)

@@ -12,9 +12,9 @@ from millcast.functions.periods import Frequency
 from millcast.functions.predicates import all_present
 from millcast.operators.hierarchy import with_sku_attributes
 from millcast.operators.joins import lookup
+from millcast.settings import RANKING_METRICS
 
 ACCURACY_LEVELS = ("plant_id", "market_id", "sku_group")
-RANKING_METRICS = ("mape", "rmse", "mae")
 SERIES_MODEL = (*SERIES, "model_type")
 
 

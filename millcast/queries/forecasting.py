@@ -14,7 +14,7 @@ from millcast.forecasting.recursive import LinearStep, StepModel, roll_forward
 from millcast.forecasting.series import eligibility, pack_series
 from millcast.jobs import loading, modelling
 from millcast.session import concurrently, materialize
-from millcast.settings import DEFAULTS, Settings
+from millcast.settings import DEFAULTS, RANKING_METRICS, Settings
 from millcast.workspace import Workspace
 
 # A one-step model for weekly demand that needs no training: last week, last year and the recent level.
@@ -105,8 +105,8 @@ def cv_candidate_scores(
     """Every candidate's cross-validated error under each tuning metric, with the best one marked."""
     ws = Workspace(spark, source_dir, **options)
     demand = ws.demand()
-    family = modelling.family_of(ws, model_type, demand)
-    scores = tuning.score_candidates(family, demand, ws.settings.tuning, tuning.TUNING_METRICS)
+    family = modelling.family_of(ws.settings, model_type, ws.drivers_in(demand))
+    scores = tuning.score_candidates(family, demand, ws.settings.tuning, RANKING_METRICS)
     return scores.select(*SERIES, "metric", *family.grid, F.col("n_scored").alias("n_folds"), "score", "is_best")
 
 

@@ -22,6 +22,8 @@ SOURCE_TABLES = (
     "master_plant",
 )
 MODEL_TYPES = ("sarima", "trend_season", "var", "exp_smoothing", "boosted_trees")
+# The errors by which candidates and models can be ranked; lower is better.
+RANKING_METRICS = ("rmse", "mae", "mape")
 
 
 @dataclass(frozen=True)
@@ -137,6 +139,10 @@ class Settings:
             raise ValueError("horizon and keep_snapshots must be at least 1")
         if not 0 < self.holdout_share < 1:
             raise ValueError("holdout_share must lie between 0 and 1")
+        if not {self.recommendation_metric, self.tuning.metric} <= set(RANKING_METRICS):
+            raise ValueError(f"models and candidates are ranked by one of {', '.join(RANKING_METRICS)}")
+        if not self.hierarchy or not set(self.hierarchy) <= set(HIERARCHY):
+            raise ValueError(f"the hierarchy must be made of {', '.join(HIERARCHY)}")
 
     @classmethod
     def from_toml(cls, path: str | Path) -> "Settings":

@@ -169,4 +169,18 @@ def test_a_model_works_at_another_grain(spark):
 
 def test_an_unknown_setting_is_refused():
     with pytest.raises(ValueError, match="no settings damping"):
-        dict(ExponentialSmoothing(overrides={"damping": 0.9}).settings)
+        ExponentialSmoothing(overrides={"damping": 0.9})
+
+
+@pytest.mark.parametrize(
+    ("family", "overrides"),
+    [
+        (ExponentialSmoothing, {"seasonal": "multiplicative"}),
+        (TrendSeason, {"harmonics": -1}),
+        (VectorAutoregression, {"criterion": "AIC"}),
+        (SeasonalArima, {"arima_order": [1, 1, 1]}),
+    ],
+)
+def test_a_value_that_a_model_does_not_know_is_refused(family, overrides):
+    with pytest.raises(ValueError, match="doesn't accept"):
+        family(overrides=overrides)

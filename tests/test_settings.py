@@ -22,7 +22,17 @@ def test_a_file_changes_only_what_it_names(tmp_path):
     )
 
 
-@pytest.mark.parametrize("text", ["horison = 3", "[tuning]\nfold = 2", 'frequency = "hourly"', "horizon = 0"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "horison = 3",
+        "horizon = 0",
+        'frequency = "hourly"',
+        'hierarchy = ["continent"]',
+        "[tuning]\nfold = 2",
+        '[tuning]\nmetric = "r2"',
+    ],
+)
 def test_mistakes_in_the_file_are_refused(tmp_path, text):
     with pytest.raises(ValueError):
         Settings.from_toml(settings_file(tmp_path, text))
