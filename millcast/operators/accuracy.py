@@ -86,21 +86,23 @@ def _mean_forecasts(versions: DataFrame, *ids: str) -> DataFrame:
 def forecast_ranges(
     baseline: DataFrame, earlier: DataFrame, demand: DataFrame, coverage: float = 0.8, min_pairs: int = 10
 ) -> DataFrame:
-    """Put around each forecast the range that held ``coverage`` of its model's earlier misses on the series.
+    """Put around each forecast the margin that held ``coverage`` of its model's earlier misses on the series.
 
-    With fewer than ``min_pairs`` misses the range is null. The percentiles are exact: a series and model
-    has at most one miss per retained version and period.
+    Misses count relative to their forecast, so that the margin follows season and trend. With fewer than
+    ``min_pairs`` of them the range is null. The percentile is exact: a series and model has at most one
+    miss per retained version and period.
     """
-    forecast, margins = F.col("forecast_tons"), F.col("margins")
-    shares = [(1 - coverage) / 2, (1 + coverage) / 2]
-    misses = (
+    forecast = F.col("forecast_tons")
+    miss = F.abs(F.try_divide(F.col("actual_tons") - forecast, forecast))
+    records = (
         with_actuals(_mean_forecasts(earlier, "version_id"), demand, "inner")
         .groupBy(*SERIES_MODEL)
-        .agg(F.count("*").alias("n_pairs"), F.percentile(F.col("actual_tons") - forecast, shares).alias("margins"))
+        .agg(F.count(miss).alias("n_pairs"), F.percentile(miss, coverage).alias("usual_miss"))
         .where(F.col("n_pairs") >= min_pairs)
     )
-    low, high = (forecast + margins[0]).alias("low_tons"), (forecast + margins[1]).alias("high_tons")
-    ranged = _mean_forecasts(baseline).join(misses, list(SERIES_MODEL), "left")
+    margin = F.abs(forecast) * F.col("usual_miss")
+    low, high = (forecast - margin).alias("low_tons"), (forecast + margin).alias("high_tons")
+    ranged = _mean_forecasts(baseline).join(records, list(SERIES_MODEL), "left")
     return ranged.select(*FORECAST_KEY, forecast, low, high, "n_pairs")
 
 

@@ -102,11 +102,12 @@ WITH means AS (
 ),
 misses AS (
     SELECT plant_id, sku_id, model_type, count(*) AS n_pairs,
-           quantile_cont(tons - forecast_tons, 0.1) AS below, quantile_cont(tons - forecast_tons, 0.9) AS above
+           quantile_cont(abs(tons / forecast_tons - 1), 0.8) AS share
     FROM means JOIN ({WEEKLY_DEMAND}) USING (plant_id, sku_id, period)
-    WHERE NOT is_latest GROUP BY ALL HAVING count(*) >= 10
+    WHERE NOT is_latest AND forecast_tons <> 0 GROUP BY ALL HAVING count(*) >= 10
 )
 SELECT plant_id, sku_id, period, model_type, forecast_tons,
-       forecast_tons + below AS low_tons, forecast_tons + above AS high_tons, n_pairs
+       forecast_tons - share * abs(forecast_tons) AS low_tons,
+       forecast_tons + share * abs(forecast_tons) AS high_tons, n_pairs
 FROM means LEFT JOIN misses USING (plant_id, sku_id, model_type) WHERE is_latest
 """

@@ -1,7 +1,10 @@
 """Every result that SQL can state, against DuckDB: on the given tables and on odd ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from millcast.operators.accuracy import forecast_ranges, with_actuals
+from millcast.operators.versions import earlier_versions
 from millcast.queries import (
     accuracy,
     accuracy_sql,
@@ -22,6 +25,7 @@ from millcast.queries import (
     versions,
     versions_sql,
 )
+from millcast.workspace import Workspace
 from tests.comparison import assert_same_table, run_sql
 
 EQUIVALENT_SQL = {
@@ -120,6 +124,15 @@ def test_estimated_volume_shares_are_close_to_the_exact_ones(spark, larger_sourc
     assert estimated["cumulative_pct"] == pytest.approx(exact["cumulative_pct"], abs=0.004)
 
 
+def test_ranges_hold_about_four_in_five_of_the_actuals_that_came_later(spark, larger_sources):
+    ws = Workspace(spark, larger_sources)
+    baseline, earlier = ws.latest("system"), earlier_versions(ws.versions(), "system")
+    known_then = ws.actuals().where(F.col("period") < baseline.select(F.min("period")).scalar())
+    later = with_actuals(forecast_ranges(baseline, earlier, known_then), ws.actuals(), "inner")
+    (held,) = later.selectExpr("avg(int(actual_tons BETWEEN low_tons AND high_tons))").first()
+    assert held == pytest.approx(0.8, abs=0.08)
+
+
 def test_hashes_tell_the_same_changes_as_comparing_the_rows(spark, sources):
     changes = versions.version_change_detection(spark, sources)
     assert_same_table(changes.drop("content_hash"), run_sql(versions_sql.BASELINE_CHANGES, sources))

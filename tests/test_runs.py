@@ -1,6 +1,7 @@
 """Whole runs: their order, their failures, and starting them again."""
 
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -21,7 +22,7 @@ from millcast.sources.model_registry import ModelNotTrainedError
 from millcast.workspace import Workspace
 from tests.comparison import assert_same_table, run_sql
 from tests.odd_tables import LAST_WEEK, MARKETS, odd_tables
-from tests.rows import FIRST_MONDAY, files_in, tuples, week, write_sources
+from tests.rows import FIRST_MONDAY, NOON, files_in, tuples, week, write_sources
 
 SMALL_TREES = replace(DEFAULTS, boosting=Boosting(trees=2, max_depth=2))
 
@@ -95,6 +96,19 @@ def test_train_score_and_score_again(spark, tmp_path):
     assert files_in(tmp_path / "lake" / "models") == models
 
 
+def test_changing_layers_do_not_push_an_unchanged_baseline_out_of_the_store(spark, tmp_path):
+    only_orders = {"models": ("trailing_mean",), "source_tables": ("demand_orders",)}
+    options = {"output_root": tmp_path / "lake", "settings": replace(DEFAULTS, keep_snapshots=1, **only_orders)}
+    sources = write_sources(tmp_path, {"demand_orders": odd_tables()["demand_orders"]})
+    runs.train(Workspace(spark, sources, **options))
+    for day in (1, 2):
+        override = {"plant_id": "P1", "sku_id": "A", "period": week(LAST_WEEK + 1), "override_delta_tons": day}
+        write_sources(tmp_path, {"sales_overrides": [override]})
+        ws = Workspace(spark, sources, clock=NOON + timedelta(days=day), **options)
+        runs.score(ws, until="retention")
+    assert ws.version_store.latest("consensus").parent_version_id in {v.version_id for v in ws.version_store.versions()}
+
+
 def test_noise_in_the_last_digit_of_a_sum_changes_no_forecast(spark, given_sources):
     ws = Workspace(spark, given_sources, settings=SMALL_TREES)
     demand = materialize(ws.demand())
