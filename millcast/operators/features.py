@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millcast.columns import DRIVERS, SERIES
-from millcast.functions.numeric import snap_to_zero, total
+from millcast.functions.numeric import finite_or_null, snap_to_zero, total
 from millcast.functions.periods import Frequency
 from millcast.functions.predicates import all_present
 
@@ -38,14 +38,15 @@ def period_demand(
 ) -> DataFrame:
     """Total ``tons``, the mean of each driver and any ``extra`` aggregates, per grain and period.
 
-    Lines that lack a date or a part of the grain belong to no series and are left out.
+    Lines that lack a date or a part of the grain belong to no series and are left out. A NaN or an
+    infinity counts as missing, so that one such line can't spoil a series or the pooled model.
     """
     period = frequency.period_of(F.col(date_column)).alias("period")
-    means = [F.avg(column).alias(column) for column in available(orders, drivers)]
+    means = [F.avg(finite_or_null(F.col(column))).alias(column) for column in available(orders, drivers)]
     return (
         orders.where(all_present([*grain, date_column]))
         .groupBy(*grain, period)
-        .agg(total(quantity_column).alias("tons"), *extra, *means)
+        .agg(total(finite_or_null(F.col(quantity_column))).alias("tons"), *extra, *means)
     )
 
 

@@ -4,7 +4,6 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,7 +46,7 @@ class Table:
         """The table's rows; none if it hasn't been written yet."""
         return self.read(schema) if self.exists() else literal_rows(self.spark, [], schema)
 
-    def read_partitions(self, column: str, days: Iterable[date | None], schema: StructType) -> DataFrame:
+    def read_partitions(self, column: str, days: Iterable[str | None], schema: StructType) -> DataFrame:
         """Some partitions of a table that is partitioned by a date, without listing the files of the rest."""
         folders = (f"{self.path}/{column}={day or _NULL_PARTITION}" for day in days)
         present = [folder for folder in folders if storage.exists(self.spark, folder)]

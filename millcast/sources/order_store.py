@@ -20,6 +20,14 @@ def with_week(orders: DataFrame) -> DataFrame:
     return conform(orders, "demand_orders").withColumn(WEEK, WEEKLY.period_of(F.col("period_date")))
 
 
+def count_per_week(orders: DataFrame) -> dict[str | None, int]:
+    """The number of lines in each week that has any.
+
+    Weeks are named as text, because a placeholder date such as 0001-01-01 can't be passed back to Spark.
+    """
+    return dict(orders.groupBy(WEEK).count().withColumn(WEEK, F.col(WEEK).cast("string")).collect())
+
+
 class OrderStore:
     """Orders partitioned by week, so that a merge rewrites only the weeks that it touches.
 
@@ -51,7 +59,7 @@ class OrderStore:
         """Replace all lines of every date that the delivery has. Its undated lines are left out."""
         self._complete_pending_merge()
         batch = with_week(delivery).where(F.col("period_date").isNotNull())
-        weeks = [row[WEEK] for row in batch.select(WEEK).distinct().collect()]
+        weeks = count_per_week(batch)
         if not weeks:
             return
         # One row per calendar day at most, whatever the size of the delivery.

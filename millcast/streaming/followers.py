@@ -6,7 +6,6 @@ to a previous total, so late rows, any batching and replays all end in the same
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ class WeeklyDemand:
 
     lake: Lakehouse
 
-    def __call__(self, orders: DataFrame, weeks: Sequence[date]) -> None:
+    def __call__(self, orders: DataFrame, weeks: Sequence[str]) -> None:
         demand = period_demand(orders, WEEKLY, drivers=["price_per_ton"], extra=[F.count("*").alias("n_orders")])
         self.lake.silver("streamed_demand").replace_partitions(demand.hint("rebalance", "period"), ["period"])
 
@@ -47,7 +46,7 @@ class AccuracyMonitor:
     lake: Lakehouse
     versions: DataFrame
 
-    def __call__(self, orders: DataFrame, weeks: Sequence[date]) -> None:
+    def __call__(self, orders: DataFrame, weeks: Sequence[str]) -> None:
         forecast, actual = F.col("forecast_tons"), F.col("actual_tons")
         baselines = self.versions.where(
             (F.col("version_type") == SYSTEM) & forecast.isNotNull() & F.col("period").isin(list(weeks))

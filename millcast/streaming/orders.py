@@ -7,7 +7,6 @@ at the weeks that it touches. Every step is idempotent, so a replayed batch chan
 
 from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -17,10 +16,11 @@ from pyspark.sql.types import StructField, StructType
 
 from millcast.functions.predicates import all_missing, one_of
 from millcast.sources.lakehouse import Lakehouse, Table
-from millcast.sources.order_store import ORDERS_BY_WEEK, WEEK, with_week
+from millcast.sources.order_store import ORDERS_BY_WEEK, WEEK, count_per_week, with_week
 from millcast.sources.schemas import TIME, schema_of
 
-type Follower = Callable[[DataFrame, Sequence[date]], None]
+# Takes all stored orders of the weeks that a batch touched, and those weeks' Mondays as yyyy-MM-dd.
+type Follower = Callable[[DataFrame, Sequence[str]], None]
 
 _ORDER_COLUMNS = schema_of("demand_orders").names
 _BRONZE = StructType([*ORDERS_BY_WEEK, StructField("_ingested_at", TIME)])
@@ -38,7 +38,7 @@ def streamed_orders(lake: Lakehouse) -> DataFrame:
     return _bronze_table(lake).read_or_empty(_BRONZE).drop(WEEK)
 
 
-def _possible_repeats(stored: DataFrame, arrived: DataFrame, rows_per_week: Mapping[date | None, int]) -> DataFrame:
+def _possible_repeats(stored: DataFrame, arrived: DataFrame, rows_per_week: Mapping[str | None, int]) -> DataFrame:
     """Screen out stored rows that no arrived row can equal, so that a late row shuffles no whole week.
 
     The weeks with the fewest arrivals are screened, as many as fit into one broadcast of row hashes.
@@ -55,7 +55,7 @@ def store_batch(batch: DataFrame, lake: Lakehouse, followers: Sequence[Follower]
     """Add the batch's unseen rows to bronze, then hand all orders of the touched weeks to the followers."""
     table = _bronze_table(lake)
     arrived = with_week(batch.where(~all_missing(_ORDER_COLUMNS)))
-    rows_per_week = dict(arrived.groupBy(WEEK).count().collect())
+    rows_per_week = count_per_week(arrived)
     if not rows_per_week:
         return
 

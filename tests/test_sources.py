@@ -87,6 +87,12 @@ def test_a_rule_on_the_market_segment_counts_once_there_is_a_market_master(spark
     assert tuples(analytics.scenario_comparison(spark, sources), "sku_id") == [("S",)]
 
 
+def test_a_number_that_is_not_finite_counts_as_missing(spark, sources):
+    broken = [ORDER | {"tons": float(text), "price_per_ton": float(text)} for text in ("nan", "inf", "-inf")]
+    write_sources(Path(sources), {"demand_orders": [ORDER, *broken]})
+    assert tuples(Workspace(spark, sources).demand(), "tons", "price_per_ton") == [(4, 9)]
+
+
 def test_stock_may_come_as_quantity(spark, sources):
     stock = pa.table({"plant_id": ["P"], "sku_id": ["S"], "quantity": [250]})
     pq.write_table(stock, Path(sources) / "inventory_finished_goods.parquet")

@@ -1,4 +1,5 @@
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,7 @@ from millcast.streaming.orders import follow_orders, store_batch, streamed_order
 from millcast.workspace import Workspace
 from tests.comparison import assert_same_table, run_sql
 from tests.odd_tables import LAST_WEEK, odd_tables
-from tests.rows import files_in, table, tuples, week, write_parquet, write_sources
+from tests.rows import files_in, table, tuples, version_row, week, write_parquet, write_sources
 
 
 def test_shuffled_files_and_a_crash_end_in_the_tables_of_a_single_batch(spark, lake, tmp_path):
@@ -60,3 +61,14 @@ def test_a_late_row_corrects_its_own_week_only(spark, lake, monkeypatch, broadca
     assert streamed_orders(lake).count() == 4
     assert tuples(demand.read(), "period", "tons", "n_orders") == [(week(0), 3, 2), (week(200), 5, 1)]
     assert other_week and files_in(f"{lake.root}/silver/streamed_demand/period={week(200)}") == other_week
+
+
+def test_placeholder_dates_are_weeks_like_any_other(spark, lake):
+    demand, monitor = WeeklyDemand(lake), AccuracyMonitor(lake, table(spark, "forecast_versions", [version_row()]))
+    days = (date.min, week(0), date.max)
+    batch = table(spark, "demand_orders", [version_row(period_date=day, tons=2) for day in days])
+    for _ in range(2):
+        store_batch(batch, lake, [demand, monitor])
+    assert tuples(streamed_orders(lake), "period_date") == [(day,) for day in days]
+    assert tuples(demand.read(), "tons") == [(2,)] * 3
+    assert tuples(monitor.read(), "n_pairs") == [(1,)]
