@@ -40,10 +40,9 @@ def _follow(ws: Workspace, arguments: argparse.Namespace) -> None:
 
 
 def _export(ws: Workspace, arguments: argparse.Namespace) -> None:
-    query = arguments.query
-    rows = query(ws.spark, ws.sources.path, output_root=ws.lake.root, settings=ws.settings, run_id=ws.run_id)
-    table = ws.lake.table("exports", query.__name__)
-    table.overwrite(rows)
+    options = {"output_root": ws.lake.root, "settings": ws.settings, "run_id": ws.run_id, "clock": ws.clock}
+    table = ws.lake.table("exports", arguments.query.__name__)
+    table.overwrite(arguments.query(ws.spark, ws.sources.path, **options))
     print(table.path)
 
 

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation
@@ -48,9 +47,9 @@ def tracked_accuracy(ws: Workspace) -> DataFrame:
     return accuracy.track_accuracy(stored, ws.actuals(during=stored))
 
 
-def reporting_view(ws: Workspace, run_date: date | None = None) -> DataFrame:
-    """All versions and all demand side by side, dated with the day of the run unless told otherwise."""
-    return reporting.actuals_vs_forecast(ws.versions(), ws.actuals(), run_date or ws.clock.date())
+def reporting_view(ws: Workspace) -> DataFrame:
+    """All versions and all demand side by side, dated with the day of the run."""
+    return reporting.actuals_vs_forecast(ws.versions(), ws.actuals(), ws.clock.date())
 
 
 def layer_waterfall(ws: Workspace) -> DataFrame:
@@ -118,10 +117,10 @@ def evaluate_forecasts(ws: Workspace) -> None:
     concurrently(ws.spark, {name: partial(job, ws, evaluation) for name, job in summaries.items()})
 
 
-def publish_reporting_view(ws: Workspace, run_date: date | None = None) -> DataFrame:
+def publish_reporting_view(ws: Workspace) -> DataFrame:
     """Write all versions beside all demand, and log how many rows still wait for their actual."""
     counts, is_future = Observation(), F.col("is_future")
-    view = reporting_view(ws, run_date).observe(
+    view = reporting_view(ws).observe(
         counts, F.count_if(is_future).alias("future"), F.count_if(~is_future).alias("other")
     )
     stored = ws.lake.gold("reporting_actuals_vs_forecast").publish(view)

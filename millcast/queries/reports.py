@@ -1,7 +1,7 @@
 """The report's facts, measures and pages. ``filters`` is described in ``millcast.reports.filters``."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from millcast.reports.filters import Filters
 from millcast.reports.star import DIMENSION_KEYS, Star
 from millcast.workspace import Workspace
 
-DEFAULT_RUN_DATE = date(2024, 4, 1)
+DEFAULT_RUN_DATE = datetime(2024, 4, 1, tzinfo=UTC)
 
 
 def _measures(ws: Workspace, fact: str, rows: DataFrame, by: Sequence[str], filters: Filters) -> DataFrame:
@@ -20,10 +20,10 @@ def _measures(ws: Workspace, fact: str, rows: DataFrame, by: Sequence[str], filt
 
 
 def reporting_actuals_vs_forecast(
-    spark: SparkSession, source_dir: str, run_date: date = DEFAULT_RUN_DATE, **options
+    spark: SparkSession, source_dir: str, clock: datetime = DEFAULT_RUN_DATE, **options
 ) -> DataFrame:
-    """Every forecast version against actual demand, with errors and a future flag."""
-    return gold.publish_reporting_view(Workspace(spark, source_dir, **options), run_date)
+    """Every forecast version against actual demand, with errors and a future flag, dated by ``clock``."""
+    return gold.publish_reporting_view(Workspace(spark, source_dir, clock=clock, **options))
 
 
 def forecast_waterfall(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -41,6 +41,13 @@ def test_ingest_fails_on_a_missing_source_or_an_empty_list(spark, sources):
         loading.ingest_sources(spark, sources, settings=replace(DEFAULTS, source_tables=()))
 
 
+def test_further_declared_tables_are_cleaned_once_they_are_listed(spark, tmp_path):
+    rows = {"shipments": ORDER, "master_customer": {"tier": "A"}, "production_lines": {"line_id": "L1"}}
+    sources = write_sources(tmp_path, {name: [row, row, {}] for name, row in rows.items()})
+    counts = loading.bronze_tables(spark, sources, settings=replace(DEFAULTS, source_tables=tuple(rows)))
+    assert tuples(counts) == [(name, 3, 2, 1) for name in sorted(rows)]
+
+
 def test_conforming_needs_a_declared_schema_and_its_required_columns(spark):
     with pytest.raises(ValueError, match="no schema"):
         conform(spark.range(1), "unheard_of")
