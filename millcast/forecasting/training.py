@@ -27,17 +27,20 @@ def train(
         own = [name if name in family.grid else F.lit(value).alias(name) for name, value in family.settings.items()]
         series = series.join(tuned.select(*family.grain, F.struct(*own).alias("own")), list(family.grain), "left")
 
+    def uses_own(history: Column) -> Column:
+        own = F.col("own")
+        return F.lit(False) if tuned is None else own.isNotNull() & family.can_fit(history, own)
+
     def settings_for(history: Column) -> Column:
-        configured, own = settings_column(family.settings), F.col("own")
-        if tuned is None:
-            return configured
-        return F.when(own.isNotNull() & family.can_fit(history, own), own).otherwise(configured)
+        configured = settings_column(family.settings)
+        return configured if tuned is None else F.when(uses_own(history), F.col("own")).otherwise(configured)
 
     history = F.col("history")
     series = series.sortWithinPartitions(F.size(history))
     stored = {
         "n_periods": F.size(history),
         "trained_through": last_period(history),
+        "tuned": uses_own(history),
         "settings": settings_for(history),
         "model": family.fit(history, settings_for(history)),
     }

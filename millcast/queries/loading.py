@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millcast.jobs import loading, report
+from millcast.operators.audits import order_outcomes
 from millcast.reports.star import Star
 from millcast.workspace import Workspace
 
@@ -17,6 +18,12 @@ def bronze_tables(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     return loading.build_bronze(Workspace(spark, source_dir, **options))
 
 
+def order_audit(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Per plant, the order lines and tons that are sound, incomplete, or for a SKU that isn't listed."""
+    ws = Workspace(spark, source_dir, **options)
+    return order_outcomes(ws.table("demand_orders"), ws.table("master_sku"))
+
+
 def conform_incoming_orders(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """The next delivery of order lines, with dates and tons parsed and product groups looked up."""
     return loading.receive_delivery(Workspace(spark, source_dir, **options))

@@ -148,3 +148,14 @@ SELECT plant_id, sku_id, period, model_type, 'consensus' AS version_type, versio
        factor AS market_scale_factor, consensus AS final_forecast_tons
 FROM ({STACKED_LAYERS})
 """
+
+OVERRIDE_OUTCOMES = f"""
+WITH forecast AS (SELECT plant_id, sku_id, list(period) AS periods FROM ({latest("system")}) GROUP BY ALL)
+SELECT plant_id, sku_id, period, count(*) AS n_overrides, coalesce(sum(override_delta_tons), 0) AS delta_tons,
+       CASE WHEN plant_id IS NULL OR sku_id IS NULL OR period IS NULL THEN 'incomplete_key'
+            WHEN periods IS NULL THEN 'series_not_forecast' WHEN list_contains(periods, period) THEN 'applied'
+            WHEN isodow(period) > 1 THEN 'not_a_period_start' ELSE 'period_not_forecast' END AS outcome
+FROM (SELECT DISTINCT * FROM sales_overrides) LEFT JOIN forecast USING (plant_id, sku_id)
+WHERE coalesce(plant_id, sku_id, period::VARCHAR, override_delta_tons::VARCHAR, override_reason, created_by) NOT NULL
+GROUP BY plant_id, sku_id, period, outcome
+"""

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from millcast.columns import SERIES_PERIOD
 from millcast.operators.accuracy import forecast_ranges, with_actuals
 from millcast.operators.versions import earlier_versions
 from millcast.queries import (
@@ -34,6 +35,7 @@ EQUIVALENT_SQL = {
     runs.advanced_analytics_run: runs_sql.ANALYSIS_CONTROL_TOTALS,
     loading.ingest_sources: loading_sql.LANDED_TABLE_SIZES,
     loading.bronze_tables: loading_sql.CLEANING_COUNTS,
+    loading.order_audit: loading_sql.ORDER_OUTCOMES,
     loading.conform_incoming_orders: loading_sql.CONFORMED_DELIVERY,
     loading.upsert_orders_by_date: loading_sql.MERGED_ORDERS,
     loading.publish_dimensions: loading_sql.DIMENSION_MEMBERS,
@@ -53,6 +55,7 @@ EQUIVALENT_SQL = {
     versions.version_lineage: versions_sql.VERSION_LINEAGE,
     versions.snapshot_retention: versions_sql.RETAINED_SNAPSHOTS,
     versions.sales_override_layer: versions_sql.SALES_LAYER,
+    versions.override_audit: versions_sql.OVERRIDE_OUTCOMES,
     versions.sku_market_map: versions_sql.MAIN_MARKETS,
     versions.market_adjustment_layer: versions_sql.MARKET_LAYER,
     versions.consensus_build: versions_sql.CONSENSUS_LAYER,
@@ -133,6 +136,16 @@ def test_ranges_hold_about_four_in_five_of_the_actuals_that_came_later(spark, la
     assert held == pytest.approx(0.8, abs=0.08)
 
 
+def test_the_audits_account_for_exactly_what_reaches_the_plan(spark, sources):
+    counted = loading.order_audit(spark, sources).where("outcome NOT IN ('no_date', 'no_plant_or_sku')")
+    assert_same_table(counted.agg(F.sum("tons")), Workspace(spark, sources).actuals().agg(F.sum("tons")))
+
+    applied = versions.override_audit(spark, sources).where("outcome = 'applied' AND delta_tons != 0")
+    layer = versions.sales_override_layer(spark, sources).withColumnRenamed("override_delta_tons", "delta_tons")
+    shown = [*SERIES_PERIOD, "delta_tons"]
+    assert_same_table(applied.select(shown), layer.where("delta_tons != 0").select(shown).distinct())
+
+
 def test_hashes_tell_the_same_changes_as_comparing_the_rows(spark, sources):
     changes = versions.version_change_detection(spark, sources)
     assert_same_table(changes.drop("content_hash"), run_sql(versions_sql.BASELINE_CHANGES, sources))

@@ -77,8 +77,8 @@ def test_training_uses_tuned_settings_where_they_are_defined(spark):
     tuned = [("P", sku, "mul", "none") for sku in ("positive", "ends at zero")]
     tuned = frame(spark, "plant_id string, sku_id string, trend string, seasonal string", tuned)
     trained = training.train(ExponentialSmoothing(), demand, tuned)
-    assert tuples(trained, "sku_id", "model.form.trend") == [
-        ("ends at zero", "add"),
-        ("positive", "mul"),
-        ("untuned", "add"),
+    assert tuples(trained, "sku_id", "model.form.trend", "tuned") == [
+        ("ends at zero", "add", False),
+        ("positive", "mul", True),
+        ("untuned", "add", False),
     ]
