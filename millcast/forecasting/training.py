@@ -14,6 +14,20 @@ from millcast.functions.metrics import error_metrics
 _LOGGED_METRICS = ("rmse", "mae", "mape", "r2", "bias")
 
 
+def _configured_settings(family: SeriesModel, history: Column) -> Column:
+    """The configured settings where they are defined for the history, and the family's defaults elsewhere."""
+    configured = settings_column(family.settings)
+    if not family.overrides:
+        return configured
+    return F.when(family.can_fit(history, configured), configured).otherwise(settings_column(family.defaults))
+
+
+def _with_own_settings(family: SeriesModel, series: DataFrame, tuned: DataFrame) -> DataFrame:
+    """Add ``own``: the series' tuned settings, completed by the configured ones; null if it has none."""
+    own = [name if name in family.grid else F.lit(value).alias(name) for name, value in family.settings.items()]
+    return series.join(tuned.select(*family.grain, F.struct(*own).alias("own")), list(family.grain), "left")
+
+
 def train(
     family: SeriesModel, demand: DataFrame, tuned: DataFrame | None = None, *, backtest: bool = True
 ) -> DataFrame:
@@ -24,15 +38,14 @@ def train(
     """
     series = family.trainable(demand)
     if tuned is not None:
-        own = [name if name in family.grid else F.lit(value).alias(name) for name, value in family.settings.items()]
-        series = series.join(tuned.select(*family.grain, F.struct(*own).alias("own")), list(family.grain), "left")
+        series = _with_own_settings(family, series, tuned)
 
     def uses_own(history: Column) -> Column:
         own = F.col("own")
         return F.lit(False) if tuned is None else own.isNotNull() & family.can_fit(history, own)
 
     def settings_for(history: Column) -> Column:
-        configured = settings_column(family.settings)
+        configured = _configured_settings(family, history)
         return configured if tuned is None else F.when(uses_own(history), F.col("own")).otherwise(configured)
 
     history = F.col("history")

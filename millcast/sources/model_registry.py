@@ -1,5 +1,6 @@
 """Trained models, kept per model type and training run."""
 
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from millcast.sources.folder import literal_rows
 from millcast.sources.lakehouse import Lakehouse, Table, checked_name
 from millcast.sources.schemas import TEXT, WHOLE, columns_of
 
+log = logging.getLogger(__name__)
+
 _RUNS = columns_of(model_type=TEXT, frequency=TEXT, run_id=TEXT, run_no=WHOLE, n_models=WHOLE)
 
 
@@ -51,6 +54,8 @@ class ModelRegistry:
 
     def register(self, model_type: str, run_id: str, n_models: int) -> TrainingRun:
         """Make a run's artifacts loadable. A repeated run keeps its number and is listed once."""
+        if not n_models:
+            log.warning("%s stores no %s model: no series is long or complete enough", run_id, model_type)
         numbers = {run.run_id: run.run_no for run in self.runs(model_type)}
         run_no = numbers.get(run_id, max(numbers.values(), default=0) + 1)
         run = TrainingRun(model_type, self.frequency.name, run_id, run_no, n_models)

@@ -159,6 +159,12 @@ def test_predictions_depend_on_neither_the_holdout_nor_other_series(spark, odd_s
     assert alone == pytest.approx(predictions(demand.union(twin)), rel=1e-9)
 
 
+def test_a_series_with_a_zero_keeps_its_season_when_a_multiplicative_one_is_configured(spark):
+    truth = 10 * (JAGGED_SEASON - JAGGED_SEASON.min())
+    family = ExponentialSmoothing(overrides={"seasonal": "mul"})
+    np.testing.assert_allclose(continued(family, weekly_demand(spark, {"S": truth[:156]}), 52), truth[156:], atol=1e-3)
+
+
 def test_a_model_works_at_another_grain(spark):
     family = ExponentialSmoothing(grain=["market_id"])
     demand = weekly_demand(spark, {"north": [3] * 140, "south": [8] * 140}).drop("plant_id")
