@@ -164,17 +164,19 @@ def forecast_pooled(
     frequency: Frequency,
     horizon: int,
     grain: Sequence[str] = SERIES,
+    driver_periods: int = 1,
 ) -> DataFrame:
-    """Forecast every series, however short or new. Drivers stay at their values of the last period.
+    """Forecast every series, however short or new. Drivers stay at their means of the last ``driver_periods``.
 
     Tons are cut to single precision, so that scoring the same orders again gives the very same numbers.
     """
     drivers = [name for name in trees.features if name in demand.columns]
-    recent = tail(F.col("history.tons"), max(frequency.windows))
+    history = F.col("history")
+    recent = tail(history.tons, max(frequency.windows))
     series = (
         pack_series(demand.withColumn("tons", F.col("tons").cast("float")), drivers, grain)
         .withColumns({"level": array_mean(recent), "spread": array_deviation(recent)})
-        .withColumns({name: F.element_at("history", -1)[name] for name in drivers})
+        .withColumns({name: array_mean(F.array_compact(tail(history[name], driver_periods))) for name in drivers})
         .join(series_codes(demand.select(*grain).distinct(), codes, grain), list(grain))
     )
     return roll_forward(series, trees, frequency, horizon, grain).select(

@@ -56,6 +56,7 @@ class Frequency:
         }
 
 
+# Per planning calendar: its season, the lags and windows of its features, and the history that models need.
 MONTHLY = Frequency(
     name="monthly",
     unit="month",

@@ -146,7 +146,8 @@ def _forecast(ws: Workspace, model_type: str, demand: DataFrame) -> DataFrame:
     artifact = partial(ws.registry.artifact, model_type, run.run_id)
     features = artifact("summary").read(_POOLED_SUMMARY).first().features
     trees = boosting.TreeEnsemble.read(ws.spark, artifact("trees").path, features)
-    return boosting.forecast_pooled(trees, artifact("id_codes").read(), demand, settings.frequency, settings.horizon)
+    codes, held = artifact("id_codes").read(), settings.boosting.driver_periods
+    return boosting.forecast_pooled(trees, codes, demand, settings.frequency, settings.horizon, driver_periods=held)
 
 
 def score_models(ws: Workspace, demand: DataFrame) -> DataFrame:

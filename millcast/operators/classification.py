@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millcast.functions.numeric import denoised
+from millcast.functions.numeric import denoised, finite_or_null, total
 from millcast.operators.ordering import with_running_total
 from millcast.session import materialize
 from millcast.settings import ClassLimits
@@ -71,12 +71,13 @@ def approximate_abc(demand: DataFrame, limits: ClassLimits, tolerance: float = 0
 
     SKUs of similar volume are pooled into bands and given the share at the end of their band. A band
     that holds more than ``tolerance`` of all volume is too coarse for that, so its volumes stay apart.
+    ``demand`` may be order lines or sums of them.
     """
     volume = F.col("total_volume")
     magnitude = F.floor(F.log(F.abs(volume)) / math.log(_BAND_RATIO)) + _BAND_OFFSET
     skus = materialize(
         demand.groupBy("sku_id")
-        .agg(F.sum("tons").alias("total_volume"))
+        .agg(total(finite_or_null(F.col("tons"))).alias("total_volume"))
         .withColumn("band", F.coalesce(F.signum(volume) * magnitude, F.lit(0.0)))
     )
     allowed = tolerance * F.abs(F.sum("held").over(Window.partitionBy()))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millcast.columns import SERIES
+from millcast.functions.predicates import all_present
 from millcast.jobs import analytics, gold
 from millcast.operators import classification, inventory, scenarios, signals
 from millcast.workspace import Workspace
@@ -49,7 +51,8 @@ def sku_class_distribution(spark: SparkSession, source_dir: str, **options) -> D
 def approx_abc_classes(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """ABC classes from estimated cumulative shares, for SKU ranges too large to sort cheaply."""
     ws = Workspace(spark, source_dir, **options)
-    return classification.approximate_abc(ws.demand(), ws.settings.classes)
+    lines = ws.table("demand_orders").where(all_present([*SERIES, "period_date"]))
+    return classification.approximate_abc(lines, ws.settings.classes)
 
 
 def inventory_alignment(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millcast.jobs import gold
+from millcast.operators.reporting import actuals_vs_forecast
 from millcast.reports import pages
 from millcast.reports.filters import Filters
 from millcast.reports.star import DIMENSION_KEYS, Star
@@ -82,4 +84,9 @@ def report_slicer_options(
     spark: SparkSession, source_dir: str, filters: Filters = None, **options
 ) -> DataFrame:
     """The choices that the report's filters offer, with the number of rows behind each."""
-    return pages.slicer_options(gold.reporting_view(Workspace(spark, source_dir, **options)), filters)
+    ws = Workspace(spark, source_dir, **options)
+    actuals = ws.actuals()
+    if set(filters or ()) <= set(pages.SLICERS):
+        # Only the presence of demand matters then, which spares removing the repeated order lines.
+        actuals = actuals.withColumn("tons", F.lit(0.0))
+    return pages.slicer_options(actuals_vs_forecast(ws.versions(), actuals, ws.clock.date()), filters)

@@ -52,7 +52,11 @@ class Tuning:
 
 @dataclass(frozen=True)
 class Boosting:
-    """The pooled tree model. Each level of each tree costs one pass over the training rows."""
+    """The pooled tree model. Each level of each tree costs one pass over the training rows.
+
+    A forecast holds each driver at its mean over the last ``driver_periods``. With 1, a promotion in the
+    last period is taken to go on for the whole horizon.
+    """
 
     trees: int = 20
     max_depth: int = 5
@@ -60,6 +64,7 @@ class Boosting:
     min_rows_per_leaf: int = 10
     bins: int = 64
     seed: int = 42
+    driver_periods: int = 1
 
 
 @dataclass(frozen=True)

@@ -101,7 +101,7 @@ class Workspace:
         if self.provides(self.feature_table):
             features = self.feature_table.read()
             return features.select(*SERIES_PERIOD, "tons", *self.drivers_in(features))
-        return period_demand(self.table("demand_orders"), self.settings.frequency, drivers=self.settings.drivers)
+        return period_demand(self._distinct_orders(), self.settings.frequency, drivers=self.settings.drivers)
 
     def actuals(self, during: DataFrame | None = None) -> DataFrame:
         """What forecasts are measured against: tons per series and period.
@@ -117,7 +117,7 @@ class Workspace:
         for table in (self.actuals_table, self.feature_table):
             if self.provides(table):
                 return needed(table.read(schema_of("actuals")), "period")
-        return period_demand(needed(self.table("demand_orders"), "period_date"), frequency)
+        return period_demand(needed(self._distinct_orders(), "period_date"), frequency)
 
     def drivers_in(self, rows: DataFrame) -> list[str]:
         """Those of the configured drivers that the rows have."""
@@ -155,6 +155,11 @@ class Workspace:
             self.version_store.load_history(self._delivered_versions)
         return self.version_store
 
+    def _distinct_orders(self) -> DataFrame:
+        """Grouping by series drops the all-null row anyway, and testing for it would read every column."""
+        cleaned = self.provides(self.lake.bronze("demand_orders"))
+        return self.table("demand_orders") if cleaned else self.landed("demand_orders").distinct()
+
     @cached_property
     def _delivered_versions(self) -> DataFrame:
         return conform(self.sources.read("forecast_versions"), "forecast_versions")

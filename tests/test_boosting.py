@@ -33,9 +33,9 @@ def artifact(ws: Workspace, name: str):
     return ws.registry.artifact(BOOSTED_TREES, ws.run_id, name)
 
 
-def forecast(ws: Workspace, demand, horizon: int):
+def forecast(ws: Workspace, demand, horizon: int, **options):
     trees = boosting.TreeEnsemble.read(ws.spark, artifact(ws, "trees").path, FEATURES)
-    return boosting.forecast_pooled(trees, artifact(ws, "id_codes").read(), demand, WEEKLY, horizon)
+    return boosting.forecast_pooled(trees, artifact(ws, "id_codes").read(), demand, WEEKLY, horizon, **options)
 
 
 def test_every_test_row_is_predicted_and_mostly_better_than_by_the_mean(trained, larger_sources):
@@ -70,13 +70,15 @@ def test_recursion_equals_rebuilding_the_features_and_asking_mllib_at_each_step(
         demand = materialize(demand.unionByName(newest))
 
 
-def test_a_year_ahead_stays_near_the_last_year(trained):
+@pytest.mark.parametrize(("driver_periods", "share"), [(1, 0.8), (52, 0.9)])
+def test_a_year_ahead_stays_near_the_last_year(trained, driver_periods, share):
     demand = trained.demand()
     history = demand.toArrow().to_pandas().sort_values("period").groupby(list(SERIES)).tons
-    ahead = forecast(trained, demand, 52).toArrow().to_pandas().groupby(list(SERIES)).forecast_tons
+    ahead = forecast(trained, demand, 52, driver_periods=driver_periods).toArrow().to_pandas()
+    ahead = ahead.groupby(list(SERIES)).forecast_tons
     assert ahead.size().equals(history.size() * 0 + 52)
     last_year = history.apply(lambda tons: tons.tail(52).mean())
-    assert ((ahead.mean() - last_year).abs() <= 0.3 * last_year)[history.size() >= 104].mean() >= 0.8
+    assert ((ahead.mean() - last_year).abs() <= 0.3 * last_year)[history.size() >= 104].mean() >= share
 
 
 def test_a_series_that_training_never_saw_is_forecast_too(spark, trained):

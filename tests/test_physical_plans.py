@@ -10,7 +10,7 @@ from millcast.forecasting import tuning
 from millcast.forecasting.models.sarima import SeasonalArima
 from millcast.jobs import analytics, gold
 from millcast.operators.joins import lookup
-from millcast.queries import plan
+from millcast.queries import plan, reports
 from millcast.settings import Tuning
 from millcast.workspace import Workspace
 
@@ -55,6 +55,11 @@ def test_the_reporting_view_cleans_the_orders_once(spark, large, given_sources):
         assert len(order_scans(executed_plan(gold.reporting_view(Workspace(session, given_sources))))) == 1
 
 
+def test_counting_slicer_choices_reads_only_the_keys_of_the_orders(large, given_sources):
+    scans = order_scans(executed_plan(reports.report_slicer_options(large, given_sources)))
+    assert scans and not any("customer_id" in scan for scan in scans)
+
+
 def test_the_waterfall_reads_only_its_versions_and_their_weeks(large, given_sources):
     text = executed_plan(gold.layer_waterfall(Workspace(large, given_sources)))
     assert "GreaterThanOrEqual(period_date" in order_scans(text)[0]
