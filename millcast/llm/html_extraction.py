@@ -7,7 +7,8 @@ list items and short paragraphs in it stay, while dense text elsewhere, such as
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import compress, filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,10 @@ from pyspark.sql import Column
 from millcast.llm.batches import map_texts, offsets_of
 from millcast.llm.html_lines import Element, Line, read_lines
 
-# A line's text counts fully for its container, and this much for each of the next ones around that.
-_VOTES = (1.0, 0.6, 0.3)
+# What a line's text counts for its container and the next ones around that; and what it does beside a title.
+_VOTES, _TITLED_VOTES = (1.0, 0.6, 0.3), (4.0, 0.6, 0.3)
+# A box with a title and no more text than this is a site's name and motto.
+_MASTHEAD_CHARS = 250
 # A line with a larger share of its text in links leads elsewhere, unless it is part of running text.
 _LINK_SHARE = 0.6
 _RUNNING_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre td th".split())
@@ -68,33 +71,44 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 def _eligible(lines: Sequence[Line], marked: Sequence[Element]) -> np.ndarray:
     """Whether each line could be content: it is neither in furniture nor a mere link."""
-    eligible = np.array(
+    readable = np.array(
         [line.linked <= _LINK_SHARE * len(line.text) or line.tag in _RUNNING_TEXT for line in lines], dtype=bool
     )
-    characters = offsets_of(np.array([len(line.text) - line.linked for line in lines]))
-    titles = offsets_of(np.array([line.tag == "h1" for line in lines]))
-    for element in marked:
-        first, end = element.first, element.end
-        # A form or a class such as "with-sidebar" may wrap the title and most of the page.
-        wraps_page = titles[end] > titles[first] and characters[end] - characters[first] > characters[-1] / 2
-        if element.furniture or element.tag == "header" or not wraps_page:
-            eligible[first:end] = False
-    return eligible
 
+    def outside(elements: Iterable[Element]) -> np.ndarray:
+        left = readable.copy()
+        for element in elements:
+            left[element.first : element.end] = False
+        return left
 
-def _content_region(lines: Sequence[Line], dense: np.ndarray, eligible: np.ndarray) -> list[int]:
-    """The positions of the eligible lines in the container with the most dense text, and of their title."""
+    characters = np.array([len(line.text) - line.linked for line in lines], dtype=int)
+    text_before, titles_before = offsets_of(characters), offsets_of(np.array([line.tag == "h1" for line in lines]))
+    elsewhere = max(characters[outside(marked)].sum(), _MASTHEAD_CHARS)
+
+    def wraps_article(element: Element) -> bool:
+        """A form, or a box with a class such as "with-sidebar", may hold the title and more text than is left."""
+        titles, text = (before[element.end] - before[element.first] for before in (titles_before, text_before))
+        return not element.furniture and titles > 0 and text > elsewhere
+
+    return outside(filterfalse(wraps_article, marked))
+
+
+def _main_container(lines: Sequence[Line], dense: np.ndarray, titles: Sequence[int]) -> Element:
+    """The container with the most dense text, or the article around it. An article with a title comes first."""
+    titled = dict.fromkeys(around for title in titles for around in islice(_containers(lines[title].container), 2))
     votes = Counter()
-    for position in np.flatnonzero(dense):
-        for container, weight in zip(_containers(_home(lines[position])), _VOTES, strict=False):
-            votes[container] += weight * (len(lines[position].text) - lines[position].linked)
-    titles = [position for position in np.flatnonzero(eligible) if lines[position].tag == "h1"]
-    best = max(votes, key=votes.get)
-    # Dense text under the page's title is its article, however much more there is in the comments below.
-    if titles and lines[titles[0]].container.tag == "article" and lines[titles[0]].container in votes:
-        best = lines[titles[0]].container
-    region = next((container for container in _containers(best) if container.tag == "article"), best)
+    for line in compress(lines, dense):
+        home = _home(line)
+        for container, weight in zip(_containers(home), _TITLED_VOTES if home in titled else _VOTES, strict=False):
+            votes[container] += weight * (len(line.text) - line.linked)
+    best = max([container for container in titled if container.tag == "article"] or votes, key=votes.__getitem__)
+    return next((container for container in _containers(best) if container.tag == "article"), best)
+
 
+def _content_region(lines: Sequence[Line], dense: np.ndarray, eligible: np.ndarray) -> list[int]:
+    """The positions of the eligible lines in the main container, and of their title."""
+    titles = [position for position in np.flatnonzero(eligible) if lines[position].tag == "h1"]
+    region = _main_container(lines, dense, titles)
     inside = [position for position in range(region.first, region.end) if eligible[position]]
     if region.tag != "article":
         # Sparse boxes at either end of a mere layout element lie around the article and not in it.

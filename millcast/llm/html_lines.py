@@ -76,9 +76,10 @@ class Line:
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The page's lines, and its block elements that are or may be furniture. Broken markup is read leniently."""
     reader = _LineReader()
-    reader.feed(html)
+    # Eight digits are beyond Unicode already, and thousands would be more than Python converts.
+    reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
     reader.close()
-    return reader.lines, reader.marked
+    return reader.lines, [element for element in reader.marked if element.furniture or element.suspect]
 
 
 class _LineReader(HTMLParser):
@@ -97,6 +98,9 @@ class _LineReader(HTMLParser):
         while (innermost := (self._open[-1] if tag == "a" else self._block()).tag) in _IMPLIED_ENDS.get(tag, ()):
             self.handle_endtag(innermost)
         self._count(tag)
+        if tag == "main" and not self._open_tags["main"]:
+            for wrapper in self._open:
+                wrapper.suspect = False
         if tag not in _VOID and tag not in ("html", "head", "body"):
             self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
             self._open_tags[tag] += 1
@@ -132,9 +136,11 @@ class _LineReader(HTMLParser):
         element = Element(tag, classes, container, self._block(), first=len(self.lines))
         words = {word.lower() for word in _NAME_WORD.findall(f"{classes} {attributes.get('id', '')}")}
         in_article = self._open_tags["article"] or self._open_tags["main"]
-        page_header = not in_article and (tag == "header" or "header" in words)
         element.furniture = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
-        element.suspect = tag == "form" or page_header or not words.isdisjoint(_FURNITURE_WORDS)
+        element.suspect = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+        if not in_article:
+            element.furniture |= tag == "header"
+            element.suspect |= "header" in words
         marked = element.furniture or element.suspect
         hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")) is not None
         element.unseen = parent.unseen or hidden or tag in _UNSEEN or (marked and tag not in _BLOCKS)

@@ -134,5 +134,5 @@ class Scanner:
 
 
 def _is_plain(token: str) -> bool:
-    """Whether the token is a number, or words without digits or inner capitals, as prose in any language has."""
-    return not re.search("[A-Za-z]", token) or not re.search("[0-9]|[a-z][A-Z]", token)
+    """Whether the token is only numbers and words without inner capitals, as prose in any language has them."""
+    return not re.search("[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]", token)
