@@ -57,7 +57,7 @@ def test_novel_spans_join_the_known_ones_in_order(spark):
 def test_random_keys_after_a_sensitive_word_are_found():
     frames = ["Authorization: Bearer {}", 'signing_key = "{}"', "postgres://app:{}@db/main", "my passphrase is {} ok"]
     keys = [made_up_key(20 + seed % 30, seed) for seed in range(200)]
-    texts = [f"{prose(seed % 80, seed)} {frames[seed % 4].format(key)} {prose(9, seed)}" for seed, key in enumerate(keys)]
+    texts = [f"{prose(n % 80, n)} {frames[n % 4].format(key)} {prose(9, n)}" for n, key in enumerate(keys)]
     assert sum(novel_in(text) == [key] for text, key in zip(texts, keys, strict=True)) >= 196
 
 
