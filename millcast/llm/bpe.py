@@ -1,12 +1,12 @@
-"""Byte-level BPE encoding and decoding as Spark higher-order functions. No Python runs on the executors.
+"""Byte-level BPE encoding and decoding as Spark higher-order functions.
 
 A word starts as its bytes. A fold applies the best-ranked merge among its adjacent tokens until none is left, and
 reads the ranks from a literal map. The distinct words that a corpus repeats most are folded once, into a table of
 bounded size that every task gets; the rarer ones are folded where they stand. So texts are never exploded into a
-shuffle and put together again: only word counts are shuffled.
+shuffle and put together again: only word counts are shuffled. Python cuts words and copies ids, but merges nothing.
 
 During the fold a token is one four-byte character. Pairs then lie at fixed offsets, and ``replace`` merges all
-occurrences of one from left to right. Spark searches a map entry by entry, so both maps are cut into hash buckets.
+occurrences of one from left to right. Spark searches a map entry by entry, so the rank map is cut into hash buckets.
 """
 
 import base64
@@ -14,39 +14,46 @@ import json
 import math
 import os
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millcast.functions.arrays import given
+from millcast.llm.batches import chunks, lists_of, map_texts, run_starts, ship_with_tasks
+from millcast.llm.pretokenizer import Pretokenizer
 from millcast.llm.tables import materialize_and_release, text_or_empty
+from millcast.llm.words import Words, word_hashes
 
-# What a text is split by before merging: contractions; letters, digits or other signs after a space; white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # The code points that take four bytes in UTF-8.
 _SYMBOLS, _SYMBOL_BYTES = range(0x10000, 0x110000), 4
 _MERGE_BUCKETS = 1 << 14
 _TABLE_WORD_BYTES = 64
+# A task adds up the word counts of so many chunks before it hands them to Spark.
+_CHUNKS_PER_TALLY = 8
 
 
 class Vocabulary:
     """Tokens with their ranks, which are their ids.
 
     Every byte must be a token, and merging by rank must build every longer token from two of lower rank, as it
-    does in a vocabulary that BPE has trained. The split pattern is matched with the JVM's Unicode tables.
+    does in a vocabulary that BPE has trained.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], split_pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("every byte must be a token")
         if len(set(ranks.values())) < len(ranks) or not all(0 <= rank < len(_SYMBOLS) for rank in ranks.values()):
             raise ValueError(f"ranks must be distinct, at least 0 and below {len(_SYMBOLS)}")
-        self.ranks, self.split_pattern = dict(ranks), split_pattern
+        self.ranks = dict(ranks)
         self.merges = {self._halves(token): token for token in ranks if len(token) > 1}
 
     @classmethod
@@ -55,10 +62,6 @@ class Vocabulary:
         lines = (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes().splitlines()
         return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))})
 
-    def split(self, text: Column | str) -> Column:
-        """The words of a text; none for null."""
-        return F.regexp_extract_all(text_or_empty(text), F.lit(f"(?U){self.split_pattern}"), 0)
-
     def encode_word(self, word: Column) -> Column:
         """The ids of one word, which isn't empty. The work is its length times the distinct merges that it takes."""
         every_byte = bytes(range(256))
@@ -75,15 +78,16 @@ class Vocabulary:
         )
 
     def decode(self, ids: Column | str) -> Column:
-        """The bytes that the ids stand for; null if the list is null or holds anything but the id of a token."""
+        """The bytes that the ids stand for; null for a null list. Anything but the id of a token fails the job."""
         by_id = {rank: base64.b64encode(token).decode() for token, rank in self.ranks.items()}
         listed = json.dumps([by_id.get(rank) for rank in range(max(by_id) + 1)])
         # Casts between binary and string keep the bytes as they are, and only strings can be joined in one step.
-        table = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
-        return _let(
-            F.transform(ids, lambda token: F.get(table, token)),
-            lambda pieces: F.when(~F.exists(pieces, F.isnull), F.concat_ws("", pieces).cast("binary")),
-        )
+        pieces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+
+        def piece_of(token: Column) -> Column:
+            return F.coalesce(F.get(pieces, token), F.raise_error(F.format_string("no token has the id %s", token)))
+
+        return F.array_join(F.transform(ids, piece_of), "").cast("binary")
 
     def _advance(self, state: Column) -> Column:
         """Apply the pending merge and find the next."""
@@ -95,10 +99,10 @@ class Vocabulary:
             return F.struct(symbols.cast("string").alias("symbols"), F.array_min(merges).alias("merge"))
 
         merged, pair = F.substring(state["merge"], 1, 1), F.substring(state["merge"], 2, 2)
-        return _let(F.replace(state["symbols"], pair, merged).cast("binary"), with_best_merge)
+        return given(F.replace(state["symbols"], pair, merged).cast("binary"), with_best_merge)
 
     def _merge_of(self, pair: Column) -> Column:
-        return self._rank_map[_bucket(pair, _MERGE_BUCKETS)][pair]
+        return self._rank_map[F.crc32(pair).bitwiseAND(_MERGE_BUCKETS - 1)][pair]
 
     @cached_property
     def _rank_map(self) -> Column:
@@ -123,49 +127,65 @@ class Vocabulary:
         return parts[0], parts[1]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = 1 << 19) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = 1 << 20) -> DataFrame:
     """``doc_id`` and the ``ids`` of the whole text, for each row of ``docs``. No special token is recognised.
 
     A null or empty text has no ids, and ``doc_id`` is passed on as it is. At most ``table_words`` words are folded
-    ahead, at about a hundred bytes each per task; the result doesn't depend on it.
+    ahead, at about 50 bytes each in every Python worker; the result doesn't depend on it.
     """
-    buckets = 1 << (table_words // 4).bit_length()
-    frequent = _frequent_words(docs.select(F.explode(vocabulary.split("text")).alias("word")), table_words)
-    table = _word_table(frequent, vocabulary, buckets)
+    ship_with_tasks()
+    pretokenizer = Pretokenizer()
+    frequent = _most_frequent(_word_counts(docs, pretokenizer), table_words)
+    table = docs.sparkSession.sparkContext.broadcast(_word_table(frequent, vocabulary))
+
+    def look_up(texts: pa.Array) -> pa.Array:
+        return _stretches(pretokenizer.split(texts), table.value)
 
-    def ids_of(word: Column) -> Column:
-        return F.coalesce(F.col("table")[_bucket(word, buckets)][word], vocabulary.encode_word(word))
+    stretches = map_texts(look_up, "array<struct<ids: array<int>, word: string>>", "text")
+    completed = F.transform("stretches", lambda stretch: F.coalesce(stretch.ids, vocabulary.encode_word(stretch.word)))
+    return docs.select("doc_id", stretches.alias("stretches")).select("doc_id", F.flatten(completed).alias("ids"))
 
-    beside_table = docs.select("doc_id", "text", table.scalar().alias("table"))
-    return beside_table.select("doc_id", F.flatten(F.transform(vocabulary.split("text"), ids_of)).alias("ids"))
 
+def _word_counts(docs: DataFrame, pretokenizer: Pretokenizer) -> DataFrame:
+    def tally(texts: pa.Array) -> pa.Table:
+        words = pretokenizer.split(texts)
+        return pa.table({"word": words.vocabulary, "n": np.bincount(words.codes)})
 
-def _frequent_words(words: DataFrame, limit: int) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = (tally(batch["text"][chunk]) for batch in batches for chunk in chunks(batch["text"]))
+        for some in batched(tallies, _CHUNKS_PER_TALLY):
+            yield from pa.concat_tables(some).group_by("word", use_threads=False).aggregate([("n", "sum")]).to_batches()
+
+    partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "word string, n_sum long")
+    return partial.where(F.octet_length("word") <= _TABLE_WORD_BYTES).groupBy("word").agg(F.sum("n_sum").alias("n"))
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """The most frequent of the repeated words, ``limit`` at most. A histogram finds the cut, so nothing is sorted."""
-    counts = words.where(F.octet_length("word") <= _TABLE_WORD_BYTES).groupBy("word").count().where("count > 1")
-    graded = materialize_and_release(counts.select("word", F.floor(8 * F.log2("count")).alias("grade")))
+    graded = materialize_and_release(counts.where("n > 1").select("word", F.floor(8 * F.log2("n")).alias("grade")))
     histogram = sorted(graded.groupBy("grade").count().collect(), reverse=True)
     totals = accumulate(row["count"] for row in histogram)
     fitting = [row["grade"] for row, total in zip(histogram, totals, strict=True) if total <= limit]
     return graded.where(F.col("grade").isin(fitting)).select("word")
 
 
-def _word_table(words: DataFrame, vocabulary: Vocabulary, buckets: int) -> DataFrame:
-    """One value: for each bucket, a map from its words to their ids."""
-    entry = F.struct("word", vocabulary.encode_word(F.col("word")).alias("ids"))
-    entries = words.select(_bucket(F.col("word"), buckets).alias("bucket"), entry.alias("entry"))
-    every_bucket = words.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-    filled = materialize_and_release(entries).unionByName(every_bucket, allowMissingColumns=True)
-    listed = filled.groupBy("bucket").agg(F.collect_list("entry").alias("entries"))
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "entries")))["entries"]
-    return materialize_and_release(listed.agg(F.transform(in_order, F.map_from_entries).alias("table")))
-
+def _word_table(words: DataFrame, vocabulary: Vocabulary) -> pa.Table:
+    """Each ``word`` with its ``ids``, in the order of its ``hash``."""
+    table = words.withColumn("ids", vocabulary.encode_word(F.col("word"))).toArrow()
+    hashes = pa.chunked_array(map(word_hashes, table["word"].chunks), pa.uint64())
+    return table.append_column("hash", hashes).sort_by("hash")
 
-def _bucket(key: Column, buckets: int) -> Column:
-    """The key's bucket, of a power of two."""
-    return F.crc32(key).bitwiseAND(buckets - 1).cast("int")
 
+def _stretches(words: Words, table: pa.Table) -> pa.Array:
+    """Each text as a list of stretches: the ``ids`` of a run of words that the table has, or one ``word`` it lacks."""
+    places = np.searchsorted(table["hash"].to_numpy(), word_hashes(words.vocabulary))
+    nearest = table.take(pa.array(places, mask=places == len(table)))
+    is_known = pc.equal(nearest["word"], words.vocabulary).fill_null(False).to_numpy()[words.codes]
+    ids = nearest["ids"].combine_chunks().take(pa.array(words.codes, mask=~is_known))
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once. Inside a lambda Spark would compute it at every use."""
-    return F.transform(F.array(value), body)[0]
+    starts = np.flatnonzero(run_starts(words.owners, is_known) | ~is_known)
+    bounds = ids.offsets.take(np.append(starts, len(ids)))
+    runs = pa.ListArray.from_arrays(bounds, ids.values, mask=pa.array(~is_known[starts]))
+    lacking = words.vocabulary.take(pa.array(words.codes[starts], mask=is_known[starts]))
+    per_text = np.bincount(words.owners[starts], minlength=len(words.per_text))
+    return lists_of(pa.StructArray.from_arrays([runs, lacking], ["ids", "word"]), per_text)

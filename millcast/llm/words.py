@@ -49,6 +49,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), owners, np.bincount(owners, minlength=len(texts)))
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def combined_hash(*parts: np.ndarray) -> np.ndarray:
     """One evenly spread 64-bit hash per row of the given 64-bit columns. Their order counts."""
     mixed = np.zeros(len(parts[0]), dtype=np.uint64)
@@ -62,8 +67,6 @@ def combined_hash(*parts: np.ndarray) -> np.ndarray:
 
 def shingles(words: Words, width: int, whole_if_short: bool = True) -> Shingles:
     """Every run of ``width`` words. A text with fewer, but some, may count as one run."""
-    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     indices = np.arange(len(words.codes))
     positions = indices - offsets_of(words.per_text)[words.owners]
 
@@ -71,7 +74,7 @@ def shingles(words: Words, width: int, whole_if_short: bool = True) -> Shingles:
     places = indices + width * words.owners
     length = len(indices) + width * len(words.per_text)
     spaced = np.zeros(length + width, dtype=np.uint64)
-    spaced[places] = word_hashes[words.codes]
+    spaced[places] = word_hashes(words.vocabulary)[words.codes]
     hashes = combined_hash(*(spaced[shift : shift + length] for shift in range(width)))
 
     last_starts = words.per_text - width
