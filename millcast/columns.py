@@ -4,6 +4,7 @@ SERIES = ("plant_id", "sku_id")
 SERIES_PERIOD = (*SERIES, "period")
 FORECAST_KEY = (*SERIES_PERIOD, "model_type")
 EXTENDED_GRAIN = ("plant_id", "sku_group", "customer_id", "market_id")
+ORDER_IDS = ("plant_id", "sku_id", "sku_group", "customer_id", "market_id")
 HIERARCHY = ("market_id", "plant_id", "sku_group", "sku_id")
 
 # Order attributes that help to explain demand, and economic indicators from outside.

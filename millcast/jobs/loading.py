@@ -1,5 +1,6 @@
 """From the sources through the landing and bronze tiers to the silver feature table."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
@@ -11,7 +12,9 @@ from millcast.operators.cleaning import clean, conform_delivery
 from millcast.operators.features import feature_table, period_demand
 from millcast.operators.hierarchy import main_markets
 from millcast.session import concurrently, materialize
-from millcast.workspace import Workspace
+from millcast.workspace import DELIVERY_MERGED, Workspace
+
+log = logging.getLogger(__name__)
 
 
 def _for_each_table(
@@ -30,6 +33,9 @@ def ingest(ws: Workspace, tables: Sequence[str] | None = None) -> DataFrame:
     """Copy the source tables unchanged into the landing tier, and report what arrived."""
 
     def land(name: str) -> DataFrame:
+        if name == "demand_orders" and ws.order_store.is_loaded():
+            origin = "the merges, not the source" if ws.uses_merged_orders() else "the source, not earlier merges"
+            log.warning("%s takes its orders from %s; see the setting sources.orders_by_delivery", ws.run_id, origin)
         landed = ws.provide(ws.lake.landing(name), ws.source(name))
         return landed.agg(F.count("*").alias("n_rows"), F.lit(len(landed.columns)).alias("n_columns"))
 
@@ -42,7 +48,9 @@ def build_bronze(ws: Workspace, tables: Sequence[str] | None = None) -> DataFram
     def refine(name: str) -> DataFrame:
         counts = Observation()
         rows = clean(ws.landed(name), counts).withColumn("_ingested_at", F.lit(ws.clock))
-        bronze = ws.provide(ws.lake.bronze(name), rows)
+        # In date order, a file's statistics let a reader of some weeks skip the rest.
+        by_date = rows.sortWithinPartitions("period_date") if "period_date" in rows.columns else rows
+        bronze = ws.provide(ws.lake.bronze(name), by_date)
         before = (F.lit(value).cast("long").alias(label) for label, value in counts.get.items())
         return bronze.agg(*before, F.count("*").alias("rows_clean"))
 
@@ -50,9 +58,9 @@ def build_bronze(ws: Workspace, tables: Sequence[str] | None = None) -> DataFram
 
 
 def build_features(ws: Workspace) -> DataFrame:
-    """Write the silver feature table of the configured frequency."""
+    """Write the silver feature table of the configured frequency and grain."""
     settings = ws.settings
-    features = feature_table(ws.table("demand_orders"), settings.frequency, drivers=settings.drivers)
+    features = feature_table(ws.table("demand_orders"), settings.frequency, settings.grain, settings.drivers)
     return ws.provide(ws.feature_table, features)
 
 
@@ -83,9 +91,10 @@ def receive_delivery(ws: Workspace) -> DataFrame:
 
 
 def merge_delivery(ws: Workspace) -> DataFrame:
-    """Merge the delivery into the order store, which starts as a copy of the source orders."""
+    """Merge the delivery into a copy of the source orders, or into the lasting result of earlier merges."""
     steps = {"delivery": partial(receive_delivery, ws)}
-    if not ws.order_store.is_loaded():
+    if not ws.uses_merged_orders():
         steps["copy"] = partial(ws.order_store.load, ws.source("demand_orders"))
     ws.order_store.upsert(concurrently(ws.spark, steps)["delivery"])
+    ws.mark_done(DELIVERY_MERGED)
     return ws.order_store.read()

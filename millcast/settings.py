@@ -3,10 +3,11 @@
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
+from datetime import date
 from pathlib import Path
 from typing import Any
 
-from millcast.columns import CONSENSUS, DRIVERS, HIERARCHY, SALES, SIGNALS, SYSTEM
+from millcast.columns import CONSENSUS, DRIVERS, HIERARCHY, ORDER_IDS, SALES, SERIES, SIGNALS, SYSTEM
 from millcast.functions.periods import FREQUENCIES, WEEKLY, Frequency
 
 SOURCE_TABLES = (
@@ -30,13 +31,26 @@ RANKING_METRICS = ("rmse", "mae", "mape")
 class SourceLayout:
     """How source systems deliver: in any self-describing ``format`` that the session can read.
 
-    A table lies at ``<table>.<format>`` in the source folder unless ``paths`` names another place there.
-    ``columns`` maps, per table, a delivered column name to the declared one.
+    A table lies at ``<table>.<format>`` in the source folder unless ``paths`` names another place, in that
+    folder or in full. ``columns`` maps, per table, a delivered column name to the declared one.
+
+    Every run takes the source orders as they then stand, and a merged delivery counts only in the run that
+    merged it. Set ``orders_by_delivery`` if the source is a one-time history and new orders come only as
+    deliveries: the first merge then copies it, and all later runs read the merged orders in its place.
     """
 
     format: str = "parquet"
     paths: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    orders_by_delivery: bool = False
+
+
+@dataclass(frozen=True)
+class Calendar:
+    """The days that planning could be about. A date outside them is a placeholder or a mistake."""
+
+    first_day: date = date(2000, 1, 1)
+    last_day: date = date(2049, 12, 31)
 
 
 @dataclass(frozen=True)
@@ -55,14 +69,17 @@ class Boosting:
     """The pooled tree model. Each level of each tree costs one pass over the training rows.
 
     A forecast holds each driver at its mean over the last ``driver_periods``. With 1, a promotion in the
-    last period is taken to go on for the whole horizon.
+    last period is taken to go on for the whole horizon. Each tree sees ``row_share`` of the rows, and each
+    split ``feature_share`` of the features.
     """
 
-    trees: int = 20
-    max_depth: int = 5
-    learning_rate: float = 0.2
+    trees: int = 40
+    max_depth: int = 7
+    learning_rate: float = 0.1
     min_rows_per_leaf: int = 10
     bins: int = 64
+    row_share: float = 1.0
+    feature_share: float = 1.0
     seed: int = 42
     driver_periods: int = 1
 
@@ -115,9 +132,14 @@ class Analyses:
 
 @dataclass(frozen=True)
 class Settings:
-    """The settings of a run. ``model_settings`` overrides a per-series model's defaults, by its name."""
+    """The settings of a run. ``model_settings`` overrides a per-series model's defaults, by its name.
+
+    ``grain`` names the order columns that make a series for features, training and raw forecasts. Versions,
+    layers and all that follows from them are kept per plant and SKU.
+    """
 
     frequency: Frequency = WEEKLY
+    grain: tuple[str, ...] = SERIES
     source_tables: tuple[str, ...] = SOURCE_TABLES
     drivers: tuple[str, ...] = DRIVERS
     signals: tuple[str, ...] = SIGNALS
@@ -131,6 +153,7 @@ class Settings:
     default_scale_factor: float = 1.0
     recommendation_metric: str = "mape"
     sources: SourceLayout = SourceLayout()
+    calendar: Calendar = Calendar()
     tuning: Tuning = Tuning()
     boosting: Boosting = Boosting()
     capacity: Capacity = Capacity()
@@ -148,6 +171,10 @@ class Settings:
             raise ValueError(f"models and candidates are ranked by one of {', '.join(RANKING_METRICS)}")
         if not self.hierarchy or not set(self.hierarchy) <= set(HIERARCHY):
             raise ValueError(f"the hierarchy must be made of {', '.join(HIERARCHY)}")
+        if not self.grain or len(set(self.grain) & set(ORDER_IDS)) < len(self.grain):
+            raise ValueError(f"the grain must be made of {', '.join(ORDER_IDS)}, each at most once")
+        if not (0 < self.boosting.row_share <= 1 and 0 < self.boosting.feature_share <= 1):
+            raise ValueError("row_share and feature_share must be above 0 and at most 1")
 
     @classmethod
     def from_toml(cls, path: str | Path) -> "Settings":

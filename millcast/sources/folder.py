@@ -23,8 +23,8 @@ class SourceFolder:
     layout: SourceLayout = SourceLayout()
 
     def path_of(self, table: str) -> str:
-        default = f"{table}.{self.layout.format}"
-        return f"{self.path}/{self.layout.paths.get(table, default)}"
+        place = self.layout.paths.get(table, f"{table}.{self.layout.format}")
+        return place if place.startswith("/") or ":/" in place else f"{self.path}/{place}"
 
     def has(self, table: str) -> bool:
         return storage.exists(self.spark, self.path_of(table))

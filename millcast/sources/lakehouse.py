@@ -1,20 +1,29 @@
 """The Parquet tables that the jobs write, addressed by tier and name."""
 
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millcast.columns import SERIES
 from millcast.session import shared_folder
 from millcast.sources import storage
 from millcast.sources.folder import literal_rows
 from millcast.sources.schemas import SCHEMAS, conform, schema_of
 
-# How Spark spells null in the name of a partition folder.
+log = logging.getLogger(__name__)
+
+# How Spark spells null in the name of a partition folder, and the characters that it escapes there.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+# The gold tables that grow. All others are replaced whole.
+_GROWING_GOLD = ("forecast_versions", "forecast_version_ledger", "accuracy_tracking")
 
 
 def checked_name(name: str) -> str:
@@ -24,6 +33,12 @@ def checked_name(name: str) -> str:
     return name
 
 
+def partition_folder(**values: str | None) -> str:
+    """The folder, within its table, in which Spark keeps the rows that have these values."""
+    escape = partial(_ESCAPED.sub, lambda match: f"%{ord(match[0]):02X}")
+    return "/".join(f"{column}={escape(value or _NULL_PARTITION)}" for column, value in values.items())
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files. With a ``declared`` schema name, every write is conformed to it."""
@@ -31,6 +46,7 @@ class Table:
     spark: SparkSession
     path: str
     declared: str | None = None
+    grain: Sequence[str] = SERIES
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
@@ -39,20 +55,29 @@ class Table:
         """The table's rows. A known schema saves reading a footer, and works for a table without files."""
         if schema is None and self.declared is None:
             return self.spark.read.parquet(self.path)
-        schema = schema or schema_of(self.declared)
+        schema = schema or schema_of(self.declared, self.grain)
         return self.spark.read.schema(schema).parquet(self.path).select(schema.names)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The table's rows; none if it hasn't been written yet."""
         return self.read(schema) if self.exists() else literal_rows(self.spark, [], schema)
 
-    def read_partitions(self, column: str, days: Iterable[str | None], schema: StructType) -> DataFrame:
-        """Some partitions of a table that is partitioned by a date, without listing the files of the rest."""
-        folders = (f"{self.path}/{column}={day or _NULL_PARTITION}" for day in days)
-        present = [folder for folder in folders if storage.exists(self.spark, folder)]
+    def read_partitions(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        """The rows of those of the partition folders that exist, without listing the files of any other."""
+        present = [path for folder in folders if storage.exists(self.spark, path := f"{self.path}/{folder}")]
         if not present:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*present).select(schema.names)
+        patterns = (path.replace("}", r"\}") for path in present)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*patterns).select(schema.names)
+
+    def live_folders(self) -> list[str]:
+        """The folders that make up the table according to ``<path>.manifest``, where any program can look them up."""
+        return storage.read_lines(self.spark, f"{self.path}.manifest")
+
+    def set_live_folders(self, folders: Sequence[str]) -> None:
+        """Replace the manifest in one step, unless it says this already."""
+        if list(folders) != self.live_folders():
+            storage.write_lines(self.spark, f"{self.path}.manifest", folders)
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the whole table."""
@@ -79,10 +104,38 @@ class Table:
 
     def empty(self) -> DataFrame:
         """No rows, with the declared schema."""
-        return literal_rows(self.spark, [], schema_of(self.declared))
+        return literal_rows(self.spark, [], schema_of(self.declared, self.grain))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.declared) if self.declared else rows
+        return conform(rows, self.declared, self.grain) if self.declared else rows
+
+
+class PublishedTable(Table):
+    """A table that stays readable while it is replaced.
+
+    It has room for two copies. New rows overwrite the copy that isn't in use, and only then does the manifest
+    name it. So a failed write changes nothing, and a query that began before a refresh can finish after it.
+    """
+
+    def exists(self) -> bool:
+        return bool(self.live_folders())
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        if not (live := self.live_folders()):
+            raise FileNotFoundError(f"{self.path} hasn't been published")
+        return self._copy(live[0]).read(schema)
+
+    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        spare = "copy-b" if self.live_folders() == ["copy-a"] else "copy-a"
+        try:
+            self._copy(spare).overwrite(rows, partition_by)
+        except Exception:
+            log.error("refreshing %s failed; it keeps the rows that it had", self.path)
+            raise
+        self.set_live_folders([spare])
+
+    def _copy(self, name: str) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", self.declared, self.grain)
 
 
 @dataclass(frozen=True)
@@ -106,8 +159,11 @@ class Lakehouse:
     def bronze(self, name: str) -> Table:
         return self.table("bronze", name)
 
-    def silver(self, name: str) -> Table:
-        return self.table("silver", name, name if name in SCHEMAS else None)
+    def silver(self, name: str, grain: Sequence[str] = SERIES, declared: str | None = None) -> Table:
+        """Each grain has tables of its own, so that a run at one leaves those of the others alone."""
+        folder = name if tuple(grain) == SERIES else f"{name}_by_{'-'.join(grain)}"
+        return replace(self.table("silver", folder, name if name in SCHEMAS else declared), grain=grain)
 
     def gold(self, name: str) -> Table:
-        return self.table("gold", name, name if name in SCHEMAS else None)
+        table = self.table("gold", name, name if name in SCHEMAS else None)
+        return table if name in _GROWING_GOLD else PublishedTable(self.spark, table.path, table.declared)

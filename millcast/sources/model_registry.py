@@ -1,10 +1,12 @@
 """Trained models, kept per model type and training run."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
+from millcast.columns import SERIES
 from millcast.functions.periods import WEEKLY, Frequency
 from millcast.sources.folder import literal_rows
 from millcast.sources.lakehouse import Lakehouse, Table, checked_name
@@ -12,7 +14,7 @@ from millcast.sources.schemas import TEXT, WHOLE, columns_of
 
 log = logging.getLogger(__name__)
 
-_RUNS = columns_of(model_type=TEXT, frequency=TEXT, run_id=TEXT, run_no=WHOLE, n_models=WHOLE)
+_RUNS = columns_of(model_type=TEXT, frequency=TEXT, grain=TEXT, run_id=TEXT, run_no=WHOLE, n_models=WHOLE)
 
 
 class ModelNotTrainedError(LookupError):
@@ -25,6 +27,7 @@ class TrainingRun:
 
     model_type: str
     frequency: str
+    grain: str
     run_id: str
     run_no: int
     n_models: int
@@ -34,11 +37,13 @@ class TrainingRun:
 class ModelRegistry:
     """A run writes its tables to a folder of its own, and can be loaded once it is registered.
 
-    Only runs at the registry's ``frequency`` count: a weekly season means nothing on monthly periods.
+    Only runs at the registry's ``frequency`` and ``grain`` count: a weekly season means nothing on monthly
+    periods, nor a product's model for a market.
     """
 
     lake: Lakehouse
     frequency: Frequency = WEEKLY
+    grain: Sequence[str] = SERIES
 
     def artifact(self, model_type: str, run_id: str, name: str) -> Table:
         """One of the tables that make up a run's model."""
@@ -48,8 +53,8 @@ class ModelRegistry:
     def runs(self, model_type: str) -> list[TrainingRun]:
         """The registered runs of a model type, oldest first."""
         index = self.lake.table("model_runs", model_type)
-        entries = index.read(_RUNS).collect() if index.exists() else []
-        runs = (TrainingRun(**entry.asDict()) for entry in entries if entry.frequency == self.frequency.name)
+        entries = index.read(_RUNS).fillna({"grain": ", ".join(SERIES)}).collect() if index.exists() else []
+        runs = (TrainingRun(**entry.asDict()) for entry in entries if (entry.frequency, entry.grain) == self._level)
         return sorted(runs, key=lambda run: run.run_no)
 
     def register(self, model_type: str, run_id: str, n_models: int) -> TrainingRun:
@@ -58,7 +63,7 @@ class ModelRegistry:
             log.warning("%s stores no %s model: no series is long or complete enough", run_id, model_type)
         numbers = {run.run_id: run.run_no for run in self.runs(model_type)}
         run_no = numbers.get(run_id, max(numbers.values(), default=0) + 1)
-        run = TrainingRun(model_type, self.frequency.name, run_id, run_no, n_models)
+        run = TrainingRun(model_type, *self._level, run_id, run_no, n_models)
         entry = literal_rows(self.lake.spark, [asdict(run)], _RUNS).coalesce(1)
         self.lake.table("model_runs", model_type).batch(entry=run_id).overwrite(entry)
         return run
@@ -67,7 +72,8 @@ class ModelRegistry:
         """The newest run that stored any model of the type, or else its newest run."""
         runs = self.runs(model_type)
         if not runs:
-            raise ModelNotTrainedError(f"{self.lake.root} holds no trained {self.frequency.name} {model_type!r} model")
+            frequency, grain = self._level
+            raise ModelNotTrainedError(f"{self.lake.root} holds no {frequency} {model_type!r} model by {grain}")
         return max(runs, key=lambda run: (run.n_models > 0, run.run_no))
 
     def store(self, model_type: str, run_id: str, models: DataFrame) -> TrainingRun:
@@ -78,3 +84,7 @@ class ModelRegistry:
     def load(self, run: TrainingRun) -> DataFrame:
         """The table that ``store`` wrote for the run."""
         return self.artifact(run.model_type, run.run_id, "models").read()
+
+    @property
+    def _level(self) -> tuple[str, str]:
+        return self.frequency.name, ", ".join(self.grain)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from millcast.functions.periods import WEEKLY
 from millcast.sources import storage
-from millcast.sources.lakehouse import Lakehouse
+from millcast.sources.lakehouse import Lakehouse, partition_folder
 from millcast.sources.schemas import DATE, conform, schema_of
 
 WEEK = "order_week"
@@ -20,14 +20,6 @@ def with_week(orders: DataFrame) -> DataFrame:
     return conform(orders, "demand_orders").withColumn(WEEK, WEEKLY.period_of(F.col("period_date")))
 
 
-def count_per_week(orders: DataFrame) -> dict[str | None, int]:
-    """The number of lines in each week that has any.
-
-    Weeks are named as text, because a placeholder date such as 0001-01-01 can't be passed back to Spark.
-    """
-    return dict(orders.groupBy(WEEK).count().withColumn(WEEK, F.col(WEEK).cast("string")).collect())
-
-
 class OrderStore:
     """Orders partitioned by week, so that a merge rewrites only the weeks that it touches.
 
@@ -42,14 +34,16 @@ class OrderStore:
         self._markers = lake.table("orders", "merges").path
 
     def is_loaded(self) -> bool:
-        return storage.exists(self._spark, f"{self._markers}/loaded")
+        """Whether the last load that began has finished."""
+        return storage.exists(self._spark, f"{self._markers}/loads_done/{self._loads_begun()}")
 
     def load(self, orders: DataFrame) -> None:
-        """Fill the store with the orders known so far."""
-        if self.is_loaded():
-            raise ValueError("the order store is loaded already")
+        """Start the store anew from the orders known so far."""
+        self._complete_pending_merge()
+        number = self._loads_begun() + 1
+        storage.touch(self._spark, f"{self._markers}/loads_begun/{number}")
         self._table.overwrite(with_week(orders).hint("rebalance", WEEK), [WEEK])
-        storage.touch(self._spark, f"{self._markers}/loaded")
+        storage.touch(self._spark, f"{self._markers}/loads_done/{number}")
 
     def read(self) -> DataFrame:
         self._complete_pending_merge()
@@ -59,17 +53,21 @@ class OrderStore:
         """Replace all lines of every date that the delivery has. Its undated lines are left out."""
         self._complete_pending_merge()
         batch = with_week(delivery).where(F.col("period_date").isNotNull())
-        weeks = count_per_week(batch)
+        # Weeks are named as text, because a placeholder date such as 0001-01-01 can't be passed back to Spark.
+        weeks = [week for (week,) in batch.select(F.col(WEEK).cast("string")).distinct().collect()]
         if not weeks:
             return
         # One row per calendar day at most, whatever the size of the delivery.
         dates = F.broadcast(batch.select("period_date").distinct())
-        touched = self._table.read_partitions(WEEK, weeks, ORDERS_BY_WEEK)
+        touched = self._table.read_partitions((partition_folder(**{WEEK: week}) for week in weeks), ORDERS_BY_WEEK)
         merged = touched.join(dates, "period_date", "left_anti").unionByName(batch)
         self._staged.overwrite(merged.hint("rebalance", WEEK))
         storage.touch(self._spark, f"{self._markers}/pending/{uuid.uuid4().hex}")
         self._complete_pending_merge()
 
+    def _loads_begun(self) -> int:
+        return len(storage.names_in(self._spark, f"{self._markers}/loads_begun"))
+
     def _complete_pending_merge(self) -> None:
         begun, done = (storage.names_in(self._spark, f"{self._markers}/{state}") for state in ("pending", "done"))
         for merge in begun - done:

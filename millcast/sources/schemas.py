@@ -1,10 +1,12 @@
 """The declared schema of every table that is exchanged with other systems."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millcast.columns import DRIVERS, SIGNALS
+from millcast.columns import DRIVERS, SERIES, SIGNALS
 
 TEXT, NUMBER, WHOLE = T.StringType(), T.DoubleType(), T.LongType()
 DATE, TIME, FLAG = T.DateType(), T.TimestampType(), T.BooleanType()
@@ -158,11 +160,14 @@ OPTIONAL = {
 _WIDENINGS = {(T.IntegerType(), WHOLE), (T.IntegerType(), NUMBER), (T.FloatType(), NUMBER)}
 
 
-def schema_of(table: str) -> T.StructType:
-    """The declared schema of a table."""
+def schema_of(table: str, grain: Sequence[str] = SERIES) -> T.StructType:
+    """The declared schema of a table, with the columns of another ``grain`` in place of plant and SKU."""
     if table not in SCHEMAS:
         raise ValueError(f"no schema is declared for table {table!r}")
-    return SCHEMAS[table]
+    if tuple(grain) == SERIES:
+        return SCHEMAS[table]
+    others = {column.name: column.dataType for column in SCHEMAS[table] if column.name not in SERIES}
+    return columns_of(**dict.fromkeys(grain, TEXT), **others)
 
 
 def reading_schema(table: str, stored: T.StructType) -> T.StructType:
@@ -176,9 +181,9 @@ def reading_schema(table: str, stored: T.StructType) -> T.StructType:
     return columns_of(**types | widened)
 
 
-def with_declared_types(rows: DataFrame, table: str) -> DataFrame:
+def with_declared_types(rows: DataFrame, table: str, grain: Sequence[str] = SERIES) -> DataFrame:
     """Give the declared columns their names and types. A value that doesn't convert becomes null."""
-    schema = schema_of(table)
+    schema = schema_of(table, grain)
     aliases = {alias: name for alias, name in ALIASES.get(table, {}).items() if name not in rows.columns}
     rows = rows.withColumnsRenamed(aliases) if aliases else rows
     found = {column.name: column.dataType for column in rows.schema}
@@ -193,12 +198,12 @@ def with_declared_types(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumns(casts) if casts else rows
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(rows: DataFrame, table: str, grain: Sequence[str] = SERIES) -> DataFrame:
     """Exactly the declared columns, in declared order and types; absent optional ones are null."""
-    typed = with_declared_types(rows, table)
+    typed = with_declared_types(rows, table, grain)
     return typed.select(
         [
             column.name if column.name in typed.columns else F.lit(None).cast(column.dataType).alias(column.name)
-            for column in schema_of(table)
+            for column in schema_of(table, grain)
         ]
     )

@@ -1,5 +1,8 @@
 """The few file operations that DataFrames don't offer, on whichever file system a path names."""
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -32,3 +35,23 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     if not file_system.exists(location):
         return set()
     return {entry.getPath().getName() for entry in file_system.listStatus(location)}
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file; none if there is no such file."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return []
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode().split("\n")[:-1]
+
+
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Write a small text file. It gets its name when it is whole, so a reader never sees a part of it."""
+    file_system, location = _resolve(spark, path)
+    draft, hadoop = location.suffix(".draft"), spark._jvm.org.apache.hadoop.fs
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write("".join(f"{line}\n" for line in lines).encode())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, draft, location, options)

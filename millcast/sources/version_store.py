@@ -3,12 +3,13 @@
 Rows live in one Parquet partition per version. A second table, with one row per version, says which
 versions count: a version is entered there only after all its rows are written, and is entered again
 as retired when retention removes it. So readers never see half a version, finding the latest one
-scans no forecasts, and a purge rewrites nothing. One run at a time may write to a store.
+scans no forecasts, and a purge rewrites nothing. For other programs, the table's manifest lists the
+folders of the versions that count. One run at a time may write to a store.
 """
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from millcast.functions.fingerprint import content_hash
 from millcast.sources.folder import literal_rows
-from millcast.sources.lakehouse import Lakehouse
-from millcast.sources.schemas import DATE, FLAG, TEXT, TIME, columns_of
+from millcast.sources.lakehouse import Lakehouse, partition_folder
+from millcast.sources.schemas import DATE, FLAG, TEXT, TIME, columns_of, schema_of
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,10 @@ class Version:
     created_at: datetime
     parent_version_id: str
 
+    @property
+    def folder(self) -> str:
+        return partition_folder(version_type=self.version_type, version_id=self.version_id)
+
 
 def _version_id(run_id: str, version_type: str) -> str:
     """The same id whenever a run retries a layer, so that the retry lands in the same partition."""
@@ -82,10 +87,13 @@ class VersionStore:
         """The rows of all versions that count."""
         return self.rows_of(*self.versions())
 
+    def published(self) -> DataFrame:
+        """The table as other programs find it, by its manifest alone."""
+        return self._rows_in(self._table.live_folders())
+
     def rows_of(self, *versions: Version | None) -> DataFrame:
-        """The rows of the given versions; only their partitions are scanned."""
-        ids = [version.version_id for version in versions if version]
-        return self._stored().where(F.col("version_id").isin(ids)) if ids else self._table.empty()
+        """The rows of the given versions; only their folders are listed and scanned."""
+        return self._rows_in({version.folder for version in versions if version})
 
     def holds(self, version: Version, rows: DataFrame, content: Sequence[Column | str]) -> bool:
         """Whether the version has the same ``content`` as the rows, in any order but with repeats."""
@@ -94,12 +102,13 @@ class VersionStore:
         return first == second
 
     def load_history(self, history: DataFrame) -> None:
-        """Fill an empty store with stamped versions. Appended history lies in order, so it needs no shuffle."""
+        """Fill an empty store with stamped versions, whose rows may come in any order."""
         if self._entered:
             raise ValueError("history can be loaded only into an empty version store")
-        self._table.overwrite(history, _PARTITIONS)
+        self._table.overwrite(history.hint("rebalance", *_PARTITIONS), _PARTITIONS)
         shared = [name for name in _LEDGER.names if name not in ("version_id", "retired")]
-        distinct = self._stored().select("version_id", *shared).distinct().groupBy("version_id")
+        stored = self._table.read().fillna("", list(_PARTITIONS))
+        distinct = stored.select("version_id", *shared).distinct().groupBy("version_id")
         stamps = distinct.agg(*(F.max(name).alias(name) for name in shared)).toArrow().to_pylist()
         self._record([Version(**found) for found in stamps], retired=False)
 
@@ -120,6 +129,7 @@ class VersionStore:
         The ``report`` aggregates are taken during the write, and logged.
         """
         if existing := self.made_by(run_id, version_type):
+            self._publish()
             return existing
         just_after = [version.created_at + timedelta(seconds=1) for version in self.versions()[-1:]]
         created_at = max([clock, *just_after]).astimezone(UTC)
@@ -150,19 +160,21 @@ class VersionStore:
 
     def retired_folders(self) -> list[str]:
         """The partitions that nothing reads any more, for the storage's own clean-up to reclaim."""
-        return sorted(
-            f"{self._table.path}/version_type={version.version_type}/version_id={version.version_id}"
-            for version in self._retired
-        )
+        return sorted(f"{self._table.path}/{version.folder}" for version in self._retired)
 
-    def _stored(self) -> DataFrame:
-        """All rows in the folders. An empty partition value would otherwise come back as null."""
-        return self._table.read().fillna("", list(_PARTITIONS))
+    def _rows_in(self, folders: Iterable[str]) -> DataFrame:
+        """An empty partition value would come back as null, and so is filled in again."""
+        rows = self._table.read_partitions(sorted(folders), schema_of("forecast_versions"))
+        return rows.fillna("", list(_PARTITIONS))
 
     def _record(self, versions: Sequence[Version], *, retired: bool) -> None:
         """All entries go into one file, so they appear together or not at all."""
-        if not versions:
-            return
-        entries = [{**asdict(version), "retired": retired} for version in versions]
-        self._ledger.append(literal_rows(self._ledger.spark, entries, _LEDGER).coalesce(1))
-        (self._retired if retired else self._entered).update(versions)
+        if versions:
+            entries = [{**asdict(version), "retired": retired} for version in versions]
+            self._ledger.append(literal_rows(self._ledger.spark, entries, _LEDGER).coalesce(1))
+            (self._retired if retired else self._entered).update(versions)
+        self._publish()
+
+    def _publish(self) -> None:
+        """The manifest follows the ledger. If a run stops between the two, its retry or the next change catches up."""
+        self._table.set_live_folders([version.folder for version in self.versions()])

@@ -1,23 +1,24 @@
 """Tables that follow the order stream.
 
-Each is partitioned by week and recomputes a touched week from its whole bronze orders. Nothing is added
+Each is partitioned like the bronze table, and recomputes a touched cell from all its orders. Nothing is added
 to a previous total, so late rows, any batching and replays all end in the same table.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millcast.columns import SYSTEM
+from millcast.columns import SERIES, SYSTEM
 from millcast.functions.numeric import percent
 from millcast.functions.periods import WEEKLY
 from millcast.operators.accuracy import with_actuals
 from millcast.operators.features import period_demand
 from millcast.sources.lakehouse import Lakehouse
 from millcast.sources.schemas import DATE, NUMBER, TEXT, WHOLE, columns_of
+from millcast.streaming.orders import BUCKET, Touched
 
+_CELL = ("period", BUCKET)
 _DEMAND = columns_of(plant_id=TEXT, sku_id=TEXT, period=DATE, tons=NUMBER, n_orders=WHOLE, price_per_ton=NUMBER)
 _MONITOR_KEY = {"version_id": TEXT, "model_type": TEXT, "plant_id": TEXT}
 _TOTALS = {"n_pairs": WHOLE, "forecast_tons": NUMBER, "actual_tons": NUMBER}
@@ -31,9 +32,10 @@ class WeeklyDemand:
 
     lake: Lakehouse
 
-    def __call__(self, orders: DataFrame, weeks: Sequence[str]) -> None:
-        demand = period_demand(orders, WEEKLY, drivers=["price_per_ton"], extra=[F.count("*").alias("n_orders")])
-        self.lake.silver("streamed_demand").replace_partitions(demand.hint("rebalance", "period"), ["period"])
+    def __call__(self, touched: Touched) -> None:
+        counted = [F.count("*").alias("n_orders")]
+        demand = period_demand(touched.orders, WEEKLY, [*SERIES, BUCKET], ["price_per_ton"], extra=counted)
+        self.lake.silver("streamed_demand").replace_partitions(demand.hint("rebalance", *_CELL), _CELL)
 
     def read(self) -> DataFrame:
         return self.lake.silver("streamed_demand").read_or_empty(_DEMAND)
@@ -46,14 +48,12 @@ class AccuracyMonitor:
     lake: Lakehouse
     versions: DataFrame
 
-    def __call__(self, orders: DataFrame, weeks: Sequence[str]) -> None:
+    def __call__(self, touched: Touched) -> None:
         forecast, actual = F.col("forecast_tons"), F.col("actual_tons")
-        baselines = self.versions.where(
-            (F.col("version_type") == SYSTEM) & forecast.isNotNull() & F.col("period").isin(list(weeks))
-        )
+        baselines = touched.restrict(self.versions.where((F.col("version_type") == SYSTEM) & forecast.isNotNull()))
         errors = (
-            with_actuals(baselines, period_demand(orders, WEEKLY), "inner")
-            .groupBy(*_MONITOR_KEY, "period")
+            with_actuals(baselines, period_demand(touched.orders, WEEKLY), "inner")
+            .groupBy(*_MONITOR_KEY, *_CELL)
             .agg(
                 F.count("*").alias("n_pairs"),
                 F.sum(forecast).alias("forecast_tons"),
@@ -62,7 +62,7 @@ class AccuracyMonitor:
             )
         )
         weekly = self.lake.silver("streamed_errors")
-        weekly.replace_partitions(errors.hint("rebalance", "period"), ["period"])
+        weekly.replace_partitions(errors.hint("rebalance", *_CELL), _CELL)
 
         totals = (
             weekly.read_or_empty(_WEEKLY_ERRORS)

@@ -1,78 +1,140 @@
 """A stream of order files into a bronze table that holds each distinct row once.
 
 A repeat or a late row may come years after its week, so no watermark could ever release streaming
-state. The bronze table itself is the memory instead: it is partitioned by week, and a batch looks only
-at the weeks that it touches. Every step is idempotent, so a replayed batch changes nothing.
+state. The bronze table itself is the memory instead: it is partitioned into cells, by week and by a
+hash bucket of the series, and a batch looks only at the cells that it touches. Every step is idempotent,
+so a replayed batch changes nothing.
 """
 
+import math
 from bisect import bisect_right
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from millcast.functions.predicates import all_missing, one_of
-from millcast.sources.lakehouse import Lakehouse, Table
-from millcast.sources.order_store import ORDERS_BY_WEEK, WEEK, count_per_week, with_week
-from millcast.sources.schemas import TIME, schema_of
+from millcast.columns import SERIES
+from millcast.functions.predicates import all_missing
+from millcast.session import compute_partitions
+from millcast.sources import storage
+from millcast.sources.lakehouse import Lakehouse, Table, partition_folder
+from millcast.sources.order_store import ORDERS_BY_WEEK, WEEK, with_week
+from millcast.sources.schemas import TIME, WHOLE, schema_of
 
-# Takes all stored orders of the weeks that a batch touched, and those weeks' Mondays as yyyy-MM-dd.
-type Follower = Callable[[DataFrame, Sequence[str]], None]
+BUCKET = "series_bucket"
+
+# A week's Monday and a bucket. The day is text, because one such as 0001-01-01 can't be passed back to Spark.
+type Cell = tuple[str | None, int]
 
 _ORDER_COLUMNS = schema_of("demand_orders").names
-_BRONZE = StructType([*ORDERS_BY_WEEK, StructField("_ingested_at", TIME)])
+_FILED = StructType([*ORDERS_BY_WEEK, StructField(BUCKET, WHOLE)])
+_BRONZE = StructType([*_FILED, StructField("_ingested_at", TIME)])
 
 # The most 8-byte row hashes that a batch broadcasts.
 _BROADCAST_ROWS = 2_000_000
+# Shuffle partitions are sized for the orders of about so many weeks, which makes a cell about one task's work.
+_WEEKS_OF_HISTORY = 200
+
+
+@dataclass(frozen=True)
+class Touched:
+    """The dated ``cells`` that a batch touched, of a table with so many ``buckets``, and all their ``orders``."""
+
+    orders: DataFrame
+    cells: Sequence[Cell]
+    buckets: int
+
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """Those rows of a table by series and weekly ``period`` that fall into the cells, with their bucket."""
+        in_weeks = rows.where(F.col("period").isin(sorted({week for week, _ in self.cells})))
+        return in_weeks.withColumn(BUCKET, _series_bucket(self.buckets)).where(_in_cells("period", self.cells))
+
+
+type Follower = Callable[[Touched], None]
+
+
+def _series_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*SERIES), F.lit(buckets))
+
+
+def _in_cells(week: str, cells: Iterable[Cell]) -> Column:
+    return F.concat_ws("/", BUCKET, week).isin([f"{bucket}/{day}" if day else str(bucket) for day, bucket in cells])
 
 
 def _bronze_table(lake: Lakehouse) -> Table:
     return lake.bronze("streamed_orders")
 
 
+def _read_cells(table: Table, cells: Iterable[Cell]) -> DataFrame:
+    return table.read_partitions((partition_folder(**{WEEK: day, BUCKET: str(n)}) for day, n in cells), _FILED)
+
+
+def _bucket_count(table: Table, wanted: int | None) -> int:
+    """The table's number of buckets. The first batch fixes it, since rows are looked for where it filed them."""
+    setting = f"{table.path}.buckets"
+    if not storage.exists(table.spark, setting):
+        count = wanted or math.ceil(compute_partitions(table.spark) / _WEEKS_OF_HISTORY)
+        storage.write_lines(table.spark, setting, [str(count)])
+    count = int(*storage.read_lines(table.spark, setting))
+    if wanted not in (None, count):
+        raise ValueError(f"{table.path} has {count} buckets, not {wanted}")
+    return count
+
+
 def streamed_orders(lake: Lakehouse) -> DataFrame:
     """The distinct order lines that have arrived so far, with the time at which each was stored."""
-    return _bronze_table(lake).read_or_empty(_BRONZE).drop(WEEK)
+    return _bronze_table(lake).read_or_empty(_BRONZE).drop(WEEK, BUCKET)
 
 
-def _possible_repeats(stored: DataFrame, arrived: DataFrame, rows_per_week: Mapping[str | None, int]) -> DataFrame:
-    """Screen out stored rows that no arrived row can equal, so that a late row shuffles no whole week.
+def _possible_repeats(table: Table, arrived: DataFrame, rows_per_cell: Mapping[Cell, int]) -> DataFrame:
+    """The stored rows that an arrived row could equal, so that a late row shuffles no whole cell.
 
-    The weeks with the fewest arrivals are screened, as many as fit into one broadcast of row hashes.
+    The cells with the fewest arrivals are screened, as many as fit into one broadcast of row hashes.
     """
-    weeks = sorted(rows_per_week, key=rows_per_week.get)
-    n_screened = bisect_right(list(accumulate(map(rows_per_week.get, weeks))), _BROADCAST_ROWS)
+    cells = sorted(rows_per_cell, key=rows_per_cell.get)
+    n_screened = bisect_right(list(accumulate(map(rows_per_cell.get, cells))), _BROADCAST_ROWS)
     row_hash = F.xxhash64(*_ORDER_COLUMNS)
-    hashes = F.broadcast(arrived.where(one_of(F.col(WEEK), weeks[:n_screened])).select(row_hash.alias("row_hash")))
-    screened, whole = (stored.where(one_of(F.col(WEEK), part)) for part in (weeks[:n_screened], weeks[n_screened:]))
-    return screened.join(hashes, row_hash == F.col("row_hash"), "left_semi").union(whole)
-
-
-def store_batch(batch: DataFrame, lake: Lakehouse, followers: Sequence[Follower] = ()) -> None:
-    """Add the batch's unseen rows to bronze, then hand all orders of the touched weeks to the followers."""
+    hashes = F.broadcast(arrived.where(_in_cells(WEEK, cells[:n_screened])).select(row_hash.alias("row_hash")))
+    screened = _read_cells(table, cells[:n_screened]).join(hashes, row_hash == F.col("row_hash"), "left_semi")
+    return screened.union(_read_cells(table, cells[n_screened:]))
+
+
+def _append_unseen(table: Table, arrived: DataFrame) -> list[Cell]:
+    """Store the rows that the table lacks, and return the cells that any arrived row fell into."""
+    counts = arrived.groupBy(F.col(WEEK).cast("string"), BUCKET).count().collect()
+    rows_per_cell = {(week, bucket): n_rows for week, bucket, n_rows in counts}
+    if rows_per_cell:
+        unseen = (
+            arrived.withColumn("is_new", F.lit(True))
+            .unionByName(_possible_repeats(table, arrived, rows_per_cell).withColumn("is_new", F.lit(False)))
+            .groupBy(*arrived.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+            .select(*arrived.columns, F.current_timestamp().alias("_ingested_at"))
+        )
+        table.append(unseen.hint("rebalance", WEEK, BUCKET), [WEEK, BUCKET])
+    return list(rows_per_cell)
+
+
+def store_batch(
+    batch: DataFrame, lake: Lakehouse, followers: Sequence[Follower] = (), buckets: int | None = None
+) -> None:
+    """Add the batch's unseen rows to bronze, then hand all orders of the touched cells to the followers."""
     table = _bronze_table(lake)
-    arrived = with_week(batch.where(~all_missing(_ORDER_COLUMNS)))
-    rows_per_week = count_per_week(arrived)
-    if not rows_per_week:
-        return
-
-    stored = _possible_repeats(table.read_partitions(WEEK, rows_per_week, ORDERS_BY_WEEK), arrived, rows_per_week)
-    unseen = (
-        arrived.withColumn("is_new", F.lit(True))
-        .unionByName(stored.withColumn("is_new", F.lit(False)))
-        .groupBy(*arrived.columns)
-        .agg(F.bool_and("is_new").alias("is_new"))
-        .where("is_new")
-        .select(*arrived.columns, F.current_timestamp().alias("_ingested_at"))
-    )
-    table.append(unseen.hint("rebalance", WEEK), [WEEK])
-
-    weeks = [week for week in rows_per_week if week is not None]
-    for follower in followers if weeks else ():
-        follower(table.read_partitions(WEEK, weeks, ORDERS_BY_WEEK), weeks)
+    buckets = _bucket_count(table, buckets)
+    arrived = with_week(batch.where(~all_missing(_ORDER_COLUMNS))).withColumn(BUCKET, _series_bucket(buckets)).persist()
+    try:
+        cells = [(week, bucket) for week, bucket in _append_unseen(table, arrived) if week is not None]
+    finally:
+        arrived.unpersist()
+    if cells and followers:
+        touched = Touched(_read_cells(table, cells), cells, buckets)
+        for follower in followers:
+            follower(touched)
 
 
 def follow_orders(
@@ -82,16 +144,18 @@ def follow_orders(
     *,
     files_per_batch: int = 1000,
     interval: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Start reading the Parquet files in ``inbox``, from where this lakehouse's last stream left off.
 
     With an ``interval`` such as '5 minutes' the query keeps running; without, it ends once it has
-    caught up.
+    caught up. A late row costs one of the ``buckets`` of its week. Their number is fixed by the first
+    batch, by default at one for every 200 shuffle partitions.
     """
     files = lake.spark.readStream.schema(schema_of("demand_orders")).option("maxFilesPerTrigger", files_per_batch)
     writer = (
         files.parquet(inbox)
-        .writeStream.foreachBatch(lambda batch, _: store_batch(batch, lake, followers))
+        .writeStream.foreachBatch(lambda batch, _: store_batch(batch, lake, followers, buckets))
         .option("checkpointLocation", lake.table("progress", "streamed_orders").path)
     )
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millcast.columns import SERIES_PERIOD
+from millcast.columns import SERIES
 from millcast.operators.cleaning import clean
 from millcast.operators.features import period_demand, with_features, within_span
 from millcast.operators.hierarchy import main_markets, sku_attributes
@@ -21,6 +21,8 @@ from millcast.sources.order_store import OrderStore
 from millcast.sources.schemas import conform, schema_of, with_declared_types
 from millcast.sources.version_store import VersionStore
 
+DELIVERY_MERGED = "delivery_merged"
+
 
 class Workspace:
     """Hands each job its inputs, from the most refined table that this run has written so far.
@@ -46,9 +48,9 @@ class Workspace:
         self.run_id = checked_name(run_id or f"run-{self.clock:%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}")
         self.sources = SourceFolder(spark, str(source_dir), settings.sources)
         self.lake = Lakehouse(spark, str(output_root)) if output_root else Lakehouse.new(spark)
-        self.registry = ModelRegistry(self.lake, settings.frequency)
+        self.registry = ModelRegistry(self.lake, settings.frequency, settings.grain)
         self.order_store = OrderStore(self.lake)
-        self.feature_table = self.lake.silver(f"feature_table_{settings.frequency.name}")
+        self.feature_table = self.lake.silver(f"feature_table_{settings.frequency.name}", settings.grain)
         self.actuals_table = self.lake.silver(f"actuals_{settings.frequency.name}")
         self.market_table = self.lake.silver("sku_markets")
 
@@ -78,11 +80,16 @@ class Workspace:
         return self.provides(self.lake.landing(name)) or self.sources.has(name)
 
     def source(self, name: str) -> DataFrame:
-        """A table as delivered. Once a delivery has been merged, orders come from the order store."""
-        if name == "demand_orders" and self.order_store.is_loaded():
+        """A table as its source now has it; or the merged orders, if this run is to work on those."""
+        if name == "demand_orders" and self.uses_merged_orders():
             return self.order_store.read()
         return self.sources.read(name)
 
+    def uses_merged_orders(self) -> bool:
+        """Whether this run has merged a delivery, or an earlier one has and the settings say that it lasts."""
+        lasting = self.settings.sources.orders_by_delivery and self.order_store.is_loaded()
+        return lasting or self.is_done(DELIVERY_MERGED)
+
     def landed(self, name: str) -> DataFrame:
         """A source table with its declared types, not yet cleaned."""
         landing = self.lake.landing(name)
@@ -97,11 +104,12 @@ class Workspace:
         return self.table(name) if self.has(name) else literal_rows(self.spark, [], schema_of(name))
 
     def demand(self) -> DataFrame:
-        """What the models learn from: tons and driver means per series and period."""
+        """What the models learn from: tons and driver means per series of the configured grain, and period."""
+        settings = self.settings
         if self.provides(self.feature_table):
             features = self.feature_table.read()
-            return features.select(*SERIES_PERIOD, "tons", *self.drivers_in(features))
-        return period_demand(self._distinct_orders(), self.settings.frequency, drivers=self.settings.drivers)
+            return features.select(*settings.grain, "period", "tons", *self.drivers_in(features))
+        return period_demand(self._distinct_orders(), settings.frequency, settings.grain, settings.drivers)
 
     def actuals(self, during: DataFrame | None = None) -> DataFrame:
         """What forecasts are measured against: tons per series and period.
@@ -115,7 +123,7 @@ class Workspace:
             return rows if during is None else rows.where(within_span(F.col(day), during, frequency))
 
         for table in (self.actuals_table, self.feature_table):
-            if self.provides(table):
+            if tuple(table.grain) == SERIES and self.provides(table):
                 return needed(table.read(schema_of("actuals")), "period")
         return period_demand(needed(self._distinct_orders(), "period_date"), frequency)
 
@@ -127,7 +135,7 @@ class Workspace:
         """The demand with its lag, rolling and calendar features."""
         if self.provides(self.feature_table):
             return self.feature_table.read()
-        return with_features(self.demand(), self.settings.frequency)
+        return with_features(self.demand(), self.settings.frequency, self.settings.grain)
 
     def sku_markets(self) -> DataFrame:
         """The market in which each ordered SKU sells most."""

@@ -79,3 +79,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def files_in(folder: str) -> dict[Path, int]:
     """Every file under the folder, with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def read_from_outside(spark: SparkSession, folder: str) -> DataFrame:
+    """A table as a program without this library reads it: the folders that its manifest names."""
+    live = Path(f"{folder}.manifest").read_text().splitlines()
+    return spark.read.option("basePath", folder).parquet(*(f"{folder}/{name}" for name in live))

@@ -12,7 +12,7 @@ from millcast.queries import analytics, features, loading, plan
 from millcast.settings import DEFAULTS, SourceLayout
 from millcast.sources.schemas import conform, schema_of
 from millcast.workspace import Workspace
-from tests.rows import FIRST_MONDAY, files_in, table, tuples, version_row, write_sources
+from tests.rows import FIRST_MONDAY, files_in, read_from_outside, table, tuples, version_row, write_sources
 
 ORDER = {"period_date": FIRST_MONDAY, "plant_id": "P", "sku_id": "S", "tons": 4.0, "price_per_ton": 9.0}
 
@@ -136,7 +136,7 @@ def test_absent_layers_leave_the_baseline_as_it_is(spark, sources):
 def test_missing_facts_are_created_empty_and_present_ones_left_alone(spark, sources):
     ws = Workspace(spark, sources)
     report.publish_dimensions(ws)
-    stored = spark.read.parquet(ws.lake.gold("forecast_waterfall").path)
+    stored = read_from_outside(spark, ws.lake.gold("forecast_waterfall").path)
     assert stored.schema == schema_of("forecast_waterfall") and stored.isEmpty()
     assert report.latest_evaluation(ws).isEmpty()
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import ArithmeticException
 
 from millcast.functions.periods import MONTHLY
 from millcast.jobs import planning
@@ -14,7 +15,7 @@ from millcast.sources.model_registry import ModelNotTrainedError, ModelRegistry
 from millcast.sources.order_store import OrderStore
 from millcast.sources.version_store import VersionStore
 from millcast.workspace import Workspace
-from tests.rows import NOON, files_in, frame, table, tuples, version_row, week
+from tests.rows import NOON, files_in, frame, read_from_outside, table, tuples, version_row, week
 
 
 class PowerCut(Exception):
@@ -91,8 +92,45 @@ def test_retention_keeps_the_newest_dates_and_then_has_nothing_to_do(spark, lake
     assert files_in(lake.root) == before
 
 
+def test_an_outside_reader_sees_neither_purged_nor_half_written_versions(spark, lake, monkeypatch):
+    rows = [version_row(f"v{age}", created_at=NOON - timedelta(age)) for age in range(30)]
+    store = VersionStore(lake)
+    store.load_history(table(spark, "forecast_versions", rows))
+    store.purge(24)
+    with monkeypatch.context() as patched, pytest.raises(PowerCut):
+        patched.setattr(Table, "append", cut_power)
+        append(store, spark, "unfinished", 5)
+
+    outside = read_from_outside(spark, f"{lake.root}/gold/forecast_versions")
+    assert tuples(outside, "version_id") == sorted((f"v{age}",) for age in range(24))
+    assert len(store.read().inputFiles()) == 24 and len(store.rows_of(store.latest("system")).inputFiles()) == 1
+
+
+def test_a_manifest_that_a_stop_left_behind_the_ledger_catches_up(spark, lake, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(PowerCut):
+        patched.setattr(Table, "set_live_folders", cut_power)
+        append(VersionStore(lake), spark, "run", 1)
+    append(VersionStore(lake), spark, "run", 1)
+    assert tuples(VersionStore(lake).published(), "forecast_tons") == [(1,)]
+
+
+def test_a_gold_table_keeps_its_last_good_rows_until_a_refresh_succeeds(spark, lake, caplog):
+    published = lake.gold("budget_comparison")
+    first = published.publish(frame(spark, "tons int, level string", [(1, "plant"), (2, "sku")]), ["level"])
+    second = frame(spark, "tons int, level string", [(3, "plant"), (0, "plant")])
+    with pytest.raises(ArithmeticException):
+        published.overwrite(second.selectExpr("int(3 / tons) AS tons", "level"), ["level"])
+    assert "keeps the rows that it had" in caplog.text
+    assert tuples(read_from_outside(spark, published.path)) == [(1, "plant"), (2, "sku")]
+
+    published.overwrite(second, ["level"])
+    assert tuples(published.read()) == tuples(read_from_outside(spark, published.path)) == [(0, "plant"), (3, "plant")]
+    assert first.count() == 2
+    assert published.publish(second.limit(0), ["level"]).isEmpty()
+
+
 def test_loaded_history_keeps_ids_that_make_awkward_folder_names(spark, lake):
-    ids = ["", "007", "1e3", "2024-01-01", "a/b=c%20", "null"]
+    ids = ["", "007", "1e3", "2024-01-01", "a/b=c%20", "null", "{x,y}*"]
     store = VersionStore(lake)
     store.load_history(table(spark, "forecast_versions", [version_row(name, name) for name in ids]))
     assert tuples(VersionStore(lake).read(), "version_id", "version_type") == [(name, name) for name in ids]

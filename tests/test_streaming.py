@@ -63,6 +63,35 @@ def test_a_late_row_corrects_its_own_week_only(spark, lake, monkeypatch, broadca
     assert other_week and files_in(f"{lake.root}/silver/streamed_demand/period={week(200)}") == other_week
 
 
+def test_a_late_row_neither_reads_nor_rewrites_the_other_buckets_of_its_week(spark, lake):
+    skus = [f"S{number}" for number in range(40)]
+    baseline = table(spark, "forecast_versions", [version_row(sku_id=sku) for sku in skus])
+    demand, monitor = WeeklyDemand(lake), AccuracyMonitor(lake, baseline)
+
+    def arrive(skus, tons: float, **options) -> None:
+        rows = [version_row(period_date=week(0), sku_id=sku, tons=tons) for sku in skus]
+        store_batch(table(spark, "demand_orders", rows), lake, [demand, monitor], **options)
+
+    arrive(skus, 1, buckets=4)
+    own = lake.bronze("streamed_orders").read().where("sku_id = 'S0'").first().series_bucket
+
+    def other_buckets(tier: str) -> dict:
+        files = files_in(f"{lake.root}/{tier}")
+        return {path: files[path] for path in files if path.match(f"series_bucket=[!{own}]/*.parquet")}
+
+    # Corrupted on purpose, so that reading any of them would fail the batch.
+    for path in other_buckets("bronze"):
+        path.write_bytes(b"not Parquet")
+    before = other_buckets("bronze") | other_buckets("silver")
+    arrive(["S0"], 2)
+
+    assert len(before) == 9 and other_buckets("bronze") | other_buckets("silver") == before
+    assert tuples(demand.read(), "tons") == [(1,)] * 39 + [(3,)]
+    assert tuples(monitor.read(), "n_pairs", "actual_tons") == [(40, 42)]
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        arrive(["S0"], 3, buckets=8)
+
+
 def test_placeholder_dates_are_weeks_like_any_other(spark, lake):
     demand, monitor = WeeklyDemand(lake), AccuracyMonitor(lake, table(spark, "forecast_versions", [version_row()]))
     days = (date.min, week(0), date.max)
