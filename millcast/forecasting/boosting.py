@@ -1,20 +1,19 @@
-"""Gradient-boosted trees over all series together, trained by MLlib.
+"""Gradient-boosted trees over all series together, trained and evaluated by MLlib.
 
-Series differ in size and in noise by orders of magnitude. Each row is therefore scaled by its ``level``
-and ``spread``, the mean and deviation of its longest rolling window. Tons are measured against the level,
-which lets a few shallow trees serve all series, and rows are weighted by the spread, or the lumpy series
-would own the squared loss. A recursive forecast keeps the scale of its first step; one that followed the
-forecasts would compound their errors.
+Series differ in size and in noise by orders of magnitude. A row's tons are therefore counted in a unit of its own,
+its trailing mean, which lets the same trees serve all series; and a series weighs less the more it varies, or the
+lumpy ones would own the squared loss. One expression builds the trees' input for training, for the holdout and for
+every step of a forecast, from the row's features and from the periods that were known when the forecast began.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millcast.columns import SERIES
@@ -22,143 +21,105 @@ from millcast.forecasting.kernels import model_input
 from millcast.forecasting.pooled import series_codes
 from millcast.forecasting.recursive import roll_forward
 from millcast.forecasting.series import pack_series
-from millcast.functions.arrays import array_deviation, array_mean, tail
-from millcast.functions.numeric import clip
+from millcast.functions.arrays import array_mean, tail
 from millcast.functions.periods import Frequency
 from millcast.session import compute_partitions
 from millcast.settings import Boosting
 
 BOOSTED_TREES = "boosted_trees"
 
-# A prediction stays within this many spreads of the level, so a series that never varied is continued.
-_REACH = 10.0
 # The relative variance that even a constant series is credited with, which bounds its weight.
 _LEAST_VARIANCE = 0.05
-_MIN_ROWS_PER_TASK = 25_000
+# A unit is at least this share of the series' usual tons, so that a sale after an idle year is no huge multiple.
+_LEAST_UNIT = 0.1
+_MIN_SERIES_PER_TASK = 250
 
 
-def with_scale(rows: DataFrame, frequency: Frequency) -> DataFrame:
-    """Give pooled rows their ``level`` and ``spread``."""
-    size = max(frequency.windows)
-    return rows.withColumns({"level": F.col(f"tons_roll_mean_{size}"), "spread": F.col(f"tons_roll_std_{size}")})
+def series_scale(known: Column, grain: Sequence[str] = SERIES) -> Column:
+    """Over the series' ``known`` periods: its ``usual`` tons, as their root mean square, and its ``weight``."""
+    tons, series = F.when(known, F.col("tons").cast("float").cast("double")), Window.partitionBy(*grain)
+    mean_square = F.avg(tons * tons).over(series) + 1e-18
+    weight = 1 / (_LEAST_VARIANCE + F.var_pop(tons).over(series) / mean_square)
+    return F.struct(F.sqrt(mean_square).cast("float").alias("usual"), weight.cast("float").alias("weight"))
 
 
-def _unit[T: (Column, np.ndarray)](values: Mapping[str, T]) -> T:
-    """The size of the series' level, kept away from 0 where returns cancel its sales."""
-    return (values["level"] ** 2 + (values["spread"] / _REACH) ** 2) ** 0.5 + 1e-6
+def lay_out(rows: DataFrame, n_series: int, grain: Sequence[str] = SERIES) -> DataFrame:
+    """MLlib samples rows by their position, so they are laid out by content to make a fit repeatable."""
+    tasks = min(compute_partitions(rows.sparkSession), math.ceil(max(n_series, 1) / _MIN_SERIES_PER_TASK))
+    return rows.repartition(tasks, *grain, "period").sortWithinPartitions(*grain, "period")
 
 
-def _tree_inputs[T: (Column, np.ndarray)](values: Mapping[str, T], features: Sequence[str]) -> list[T]:
-    """What the trees see. Training passes columns and scoring arrays, so the two can't drift apart."""
-    unit = _unit(values)
-    scaled = [values[name] / unit if name.startswith("tons_") else values[name] for name in features]
-    return [*scaled, values["spread"] / unit]
+def _unit(features: Sequence[str]) -> Column:
+    """The size of the row's longest rolling mean, kept away from 0."""
+    longest = [name for name in features if name.startswith("tons_roll_mean_")][-1]
+    return F.hypot(longest, _LEAST_UNIT * F.col("scale.usual"))
 
 
-def _labelled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the columns that MLlib reads, and the ``unit`` that turns its predictions back into tons."""
-    values = {name: F.col(name) for name in rows.columns}
-    unit = _unit(values)
-    return rows.withColumns(
-        {
-            "unit": unit,
-            "features": array_to_vector(model_input(F.array(*_tree_inputs(values, features)))),
-            "label": (_within_reach(values["tons"]) / unit).cast("float"),
-            "weight": (1 / (_LEAST_VARIANCE + (values["spread"] / unit) ** 2)).cast("float"),
-        }
-    )
-
+def _tree_input(features: Sequence[str]) -> Column:
+    unit = _unit(features)
+    scaled = (F.col(name) / unit if name.startswith("tons_") else F.col(name) for name in features)
+    return array_to_vector(model_input(F.array(*scaled)))
 
-def _within_reach(tons: Column) -> Column:
-    level, reach = F.col("level"), _REACH * F.col("spread")
-    return clip(tons, level - reach, level + reach)
 
+@dataclass(frozen=True)
+class PooledTrees:
+    """An MLlib model, and the columns that it learned from."""
 
-def fit_trees(rows: DataFrame, n_rows: int, features: Sequence[str], settings: Boosting) -> GBTRegressionModel:
-    """Fit the trees to ``n_rows`` pooled rows that have their scale.
+    model: GBTRegressionModel
+    features: Sequence[str]
 
-    MLlib samples rows to place its bins, so they are laid out by content to make the fit repeatable.
-    """
-    tasks = min(compute_partitions(rows.sparkSession), math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    identity = [*(name for name in features if name.endswith("_enc")), "period"]
-    laid_out = rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
-    return GBTRegressor(
-        maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        minInstancesPerNode=settings.min_rows_per_leaf,
-        maxBins=settings.bins,
-        seed=settings.seed,
-        weightCol="weight",
-    ).fit(_labelled(laid_out, features))
-
-
-def predict_rows(
-    model: GBTRegressionModel, rows: DataFrame, features: Sequence[str], grain: Sequence[str] = SERIES
-) -> DataFrame:
-    """One-step predictions for pooled rows, each from that row's own features."""
-    return model.transform(_labelled(rows, features)).select(
-        *grain,
-        "period",
-        F.lit(BOOSTED_TREES).alias("model_type"),
-        F.col("tons").alias("actual"),
-        F.greatest(_within_reach(F.col("prediction") * F.col("unit")), F.lit(0.0)).alias("predicted"),
-    )
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], settings: Boosting) -> "PooledTrees":
+        """Fit the trees to pooled rows that have their ``scale``."""
+        unit = _unit(features)
+        labelled = rows.select(
+            _tree_input(features).alias("features"),
+            (F.col("tons") / unit).cast("float").alias("label"),
+            (F.col("scale.weight") * (unit / F.col("scale.usual")) ** 2).cast("float").alias("weight"),
+        )
+        regressor = GBTRegressor(
+            maxIter=settings.trees,
+            maxDepth=settings.max_depth,
+            stepSize=settings.learning_rate,
+            minInstancesPerNode=settings.min_rows_per_leaf,
+            maxBins=settings.bins,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            seed=settings.seed,
+            weightCol="weight",
+        )
+        return cls(regressor.fit(labelled), features)
 
+    @classmethod
+    def load(cls, path: str, features: Sequence[str]) -> "PooledTrees":
+        return cls(GBTRegressionModel.load(path), features)
 
-@dataclass(frozen=True)
-class TreeEnsemble:
-    """The nodes of a saved model as arrays, which a task can evaluate between two forecast steps."""
+    def save(self, path: str) -> None:
+        self.model.write().overwrite().save(path)
 
-    learned_from: Sequence[str]
-    roots: np.ndarray
-    tested: np.ndarray
-    thresholds: np.ndarray
-    children: np.ndarray
-    values: np.ndarray
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add to rows that have their ``scale`` the ``prediction``, in tons."""
+        in_units = self.model.transform(rows.withColumn("features", self._input))
+        return in_units.withColumn("prediction", F.col("prediction") * _unit(self.features))
 
-    @classmethod
-    def read(cls, spark: SparkSession, path: str, features: Sequence[str]) -> "TreeEnsemble":
-        """Load the model that MLlib saved at ``path``. Its size follows from the settings, not the data."""
-        weights = spark.read.parquet(f"{path}/treesMetadata").toDF("treeID", "metadata", "weight")
-        node = F.col("nodeData")
-        is_leaf = node.leftChild < 0
-        nodes = (
-            spark.read.parquet(f"{path}/data")
-            .join(weights, "treeID")
-            .select(
-                "treeID",
-                node.id.alias("id"),
-                F.greatest(node.split.featureIndex, F.lit(0)).alias("tested"),
-                F.when(is_leaf, 0.0).otherwise(node.split.leftCategoriesOrThreshold[0]).alias("threshold"),
-                F.when(is_leaf, 0).otherwise(node.leftChild - node.id).alias("to_left"),
-                F.when(is_leaf, 0).otherwise(node.rightChild - node.id).alias("to_right"),
-                (node.prediction * F.col("weight")).alias("value"),
-            )
-            .toArrow()
-            .sort_by([("treeID", "ascending"), ("id", "ascending")])
-        )
-        _, ids, tested, thresholds, to_left, to_right, values = (np.array(column) for column in nodes.columns)
-        children = np.arange(len(ids))[:, None] + np.column_stack([to_left, to_right])
-        return cls(features, np.flatnonzero(ids == 0), tested, thresholds, children, values)
+    @cached_property
+    def _input(self) -> Column:
+        return _tree_input(self.features)
 
-    @property
-    def features(self) -> Sequence[str]:
-        return [*self.learned_from, "level", "spread"]
 
-    def __call__(self, values: Mapping[str, np.ndarray]) -> np.ndarray:
-        """Walk all series down all trees at once. A leaf is its own child, so the walks end together."""
-        rows = np.column_stack(_tree_inputs(values, self.learned_from)).astype(np.float32)
-        previous, nodes = None, np.tile(self.roots, (len(rows), 1))
-        while not np.array_equal(previous, nodes):
-            goes_right = np.take_along_axis(rows, self.tested[nodes], axis=1) > self.thresholds[nodes]
-            previous, nodes = nodes, self.children[nodes, goes_right.astype(int)]
-        level, reach = values["level"], _REACH * values["spread"]
-        return np.clip(self.values[nodes].sum(axis=1) * _unit(values), level - reach, level + reach)
+def predict_rows(trees: PooledTrees, rows: DataFrame, grain: Sequence[str] = SERIES) -> DataFrame:
+    """One-step predictions for pooled rows, each from that row's own features, and at least 0."""
+    return trees.predict(rows).select(
+        *grain,
+        "period",
+        F.lit(BOOSTED_TREES).alias("model_type"),
+        F.col("tons").alias("actual"),
+        F.greatest("prediction", F.lit(0.0)).alias("predicted"),
+    )
 
 
 def forecast_pooled(
-    trees: TreeEnsemble,
+    trees: PooledTrees,
     codes: DataFrame,
     demand: DataFrame,
     frequency: Frequency,
@@ -172,10 +133,9 @@ def forecast_pooled(
     """
     drivers = [name for name in trees.features if name in demand.columns]
     history = F.col("history")
-    recent = tail(history.tons, max(frequency.windows))
+    scaled = demand.withColumns({"tons": F.col("tons").cast("float"), "scale": series_scale(F.lit(True), grain)})
     series = (
-        pack_series(demand.withColumn("tons", F.col("tons").cast("float")), drivers, grain)
-        .withColumns({"level": array_mean(recent), "spread": array_deviation(recent)})
+        pack_series(scaled, drivers, [*grain, "scale"])
         .withColumns({name: array_mean(F.array_compact(tail(history[name], driver_periods))) for name in drivers})
         .join(series_codes(demand.select(*grain).distinct(), codes, grain), list(grain))
     )

@@ -22,12 +22,14 @@ def settings_column(settings: Mapping[str, Any]) -> Column:
 class SeriesModel(ABC):
     """A family of models, stated as column expressions over a series' ``history``.
 
-    The forecasts of a ``capped`` family are clipped to the range from 0 to the series' cap. A family
-    that ``reads_history`` continues from the latest demand, any other from where it was trained.
+    The forecasts of a ``capped`` family are clipped to the range from 0 to the series' cap, and so are its
+    holdout predictions, unless it has an ``uncapped_holdout``. A family that ``reads_history`` continues
+    from the latest demand, any other from where it was trained.
     """
 
     name: ClassVar[str]
     capped: ClassVar[bool] = True
+    uncapped_holdout: ClassVar[bool] = False
     reads_history: ClassVar[bool] = False
     max_candidates: ClassVar[int | None] = None
 

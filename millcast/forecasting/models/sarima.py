@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from millcast.forecasting.kernels import blockwise, model_input
 from millcast.forecasting.models.base import SeriesModel
 
-_SCORING_STEPS = 6
+# A series' fit ends when no parameter moves by more than this.
+_TOLERANCE = 1e-3
+# Fewer differenced values than this say nothing about the coefficients.
+_MIN_CHANGES = 4
 
 # Mean and deviation of the normal prior on each unbounded parameter. It decides what the data can't,
 # such as a seasonal term when no two differenced values lie a season apart.
@@ -24,7 +27,7 @@ _LATER_MA_PRIOR = (0.0, 0.3)
 
 
 class SeasonalArima(SeriesModel):
-    """Orders are written 'p,d,q'."""
+    """Orders are written 'p,d,q'. A model that isn't ``estimated`` had too little history and holds the priors."""
 
     name = "sarima"
     defaults = {"arima_order": "1,1,1", "seasonal_order": "1,1,1"}
@@ -36,11 +39,16 @@ class SeasonalArima(SeriesModel):
     def accepts(self, setting: str, value: str) -> bool:
         return re.fullmatch(r"\d+,\d+,\d+", str(value)) is not None
 
+    def can_fit(self, history: Column, settings: Column) -> Column:
+        d, seasonal_d = (F.split(settings[name], ",")[1].cast("int") for name in ("arima_order", "seasonal_order"))
+        return F.size(history) - d - seasonal_d * self.frequency.arima_season >= _MIN_CHANGES
+
     def fit(self, history: Column, settings: Column) -> Column:
         tons = model_input(history.tons)
         orders = F.concat_ws(",", settings.arima_order, settings.seasonal_order, F.lit(self.frequency.arima_season))
         fitted = blockwise(_fit, "partials array<double>", tons=tons, orders=orders)
-        return F.struct(orders.alias("orders"), fitted.partials.alias("partials"), tons.alias("tons"))
+        estimated = self.can_fit(history, settings).alias("estimated")
+        return F.struct(orders.alias("orders"), fitted.partials.alias("partials"), tons.alias("tons"), estimated)
 
     def predict(self, model: Column, history: Column, periods: Column) -> Column:
         arguments = {"tons": model.tons, "partials": model.partials, "orders": model.orders}
@@ -92,27 +100,33 @@ class _Structure:
 
 
 def _fit(tons: np.ndarray, orders: str) -> dict[str, np.ndarray]:
-    """Fisher scoring, with the innovation variance profiled out and slopes by finite differences."""
+    """Fisher scoring, until each series has settled. A step's limit shrinks, and sharply when it turns back."""
     structure = _Structure(orders)
     changes = structure.differenced(tons)[-1]
+    parameters = np.tile(structure.priors()[0], (len(tons), 1))
+    moves, limits = np.zeros_like(parameters), np.full((len(tons), 1), 0.5)
+    active = np.arange(len(tons) if changes.shape[1] >= _MIN_CHANGES else 0)
+    while len(active):
+        step = _scoring_step(structure, parameters[active], changes[active])
+        limits[active] *= np.where(np.vecdot(step, moves[active]) < 0, 0.5, 0.95)[:, None]
+        moved = np.clip(parameters[active] + np.clip(step, -limits[active], limits[active]), -3, 3)
+        moves[active], parameters[active] = moved - parameters[active], moved
+        active = active[(np.abs(moves[active]) > _TOLERANCE).any(axis=1)]
+    return {"partials": np.tanh(parameters)}
+
+
+def _scoring_step(structure: _Structure, parameters: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """One step for each series, with the innovation variance profiled out and slopes by finite differences."""
     centre, spread = structure.priors()
-    parameters = np.tile(centre, (len(tons), 1))
     count, nudge = changes.shape[1], 1e-4
-    if count < 4:
-        return {"partials": np.tanh(parameters)}
-
-    periodogram = np.abs(np.fft.rfft(changes)) ** 2 + 1e-30
-    nudges = nudge * np.eye(len(centre) + 1, len(centre), -1)
-    for _ in range(_SCORING_STEPS):
-        covariances = structure.autocovariances(np.tanh(parameters[:, None] + nudges), count, 2)
-        expected = 2 * np.fft.rfft(covariances * (1 - np.arange(count) / count)).real - covariances[..., :1]
-        slopes = (expected[:, 1:] / expected[:, :1] - 1) / nudge
-        slopes -= slopes.mean(axis=2, keepdims=True)
-        ratio = periodogram / expected[:, 0]
-        score = np.matvec(slopes, ratio / ratio.mean(axis=1, keepdims=True)) - (parameters - centre) / spread**2
-        step = np.linalg.solve(slopes @ slopes.mT + np.diag(spread**-2), score[..., None])[..., 0]
-        parameters = np.clip(parameters + np.clip(step, -0.5, 0.5), -3, 3)
-    return {"partials": np.tanh(parameters)}
+    nudged = parameters[:, None] + nudge * np.eye(len(centre) + 1, len(centre), -1)
+    covariances = structure.autocovariances(np.tanh(nudged), count, 2)
+    expected = 2 * np.fft.rfft(covariances * (1 - np.arange(count) / count)).real - covariances[..., :1]
+    slopes = (expected[:, 1:] / expected[:, :1] - 1) / nudge
+    slopes -= slopes.mean(axis=2, keepdims=True)
+    ratio = (np.abs(np.fft.rfft(changes)) ** 2 + 1e-30) / expected[:, 0]
+    score = np.matvec(slopes, ratio / ratio.mean(axis=1, keepdims=True)) - (parameters - centre) / spread**2
+    return np.linalg.solve(slopes @ slopes.mT + np.diag(spread**-2), score[..., None])[..., 0]
 
 
 def _forecast(tons: np.ndarray, partials: np.ndarray, orders: str, steps: int) -> dict[str, np.ndarray]:

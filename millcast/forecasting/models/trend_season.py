@@ -19,13 +19,16 @@ _BEND_RANGE = 0.8
 # Prior deviations of level and slope, and of the seasonal terms, for tons scaled to at most 1.
 _LINE_PRIOR = 5.0
 _SEASON_PRIOR = 10.0
-_ITERATIONS = 10
+
+# A series' fit ends when no coefficient of its forecast moves by more than this, in the same scale.
+_TOLERANCE = 1e-4
 
 
 class TrendSeason(SeriesModel):
     """``changepoint_prior`` is the scale of a Laplace prior on each bend: the smaller, the stiffer."""
 
     name = "trend_season"
+    uncapped_holdout = True
     defaults = {
         "changepoint_prior": 0.3,
         "harmonics": 5,
@@ -101,27 +104,43 @@ def _posterior_mode(
     """The coefficients of the trend terms and of the waves.
 
     Each iteration is a ridge regression. Reweighting the bends makes their prior a Laplace one, and a
-    multiplicative season is linearised around the last solution (a Gauss-Newton step).
+    multiplicative season is linearised around the last solution (a Gauss-Newton step). A series drops out
+    once it has settled; its steps are shortened whenever they turn back, so that it can't swing for ever.
     """
     n_trend = line.shape[1]
-    design = np.concatenate([line, waves], axis=1)
-    diagonal = np.arange(design.shape[1])
-    precision = np.full(design.shape[:2], _SEASON_PRIOR**-2)
+    solution = np.zeros((len(target), n_trend + waves.shape[1]))
+    solution[:, 0] = target.mean(axis=1)
+    precision = np.full(solution.shape, _SEASON_PRIOR**-2)
     precision[:, :2], precision[:, 2:n_trend] = _LINE_PRIOR**-2, bend_prior**-2
-    trend, season = np.broadcast_to(target.mean(axis=1, keepdims=True), target.shape), np.zeros_like(target)
-    products = None
-    for _ in range(_ITERATIONS):
-        seasonal_part = trend * season if multiplies else season
-        if multiplies:
-            np.multiply(line, 1 + season[:, None], out=design[:, :n_trend])
-            np.multiply(waves, trend[:, None], out=design[:, n_trend:])
-        if multiplies or products is None:
-            products = design @ design.mT
-            squares = products[:, diagonal, diagonal]
-            moments = np.matvec(design, target + seasonal_part if multiplies else target)
-        noise = ((target - trend - seasonal_part) ** 2).mean(axis=1, keepdims=True).clip(1e-8)
-        products[:, diagonal, diagonal] = squares + noise * precision
-        solution = np.linalg.solve(products, moments[..., None])[..., 0]
-        trend, season = np.vecmat(solution[:, :n_trend], line), np.vecmat(solution[:, n_trend:], waves)
-        precision[:, 2:n_trend] = 1 / (bend_prior * np.abs(solution[:, 2:n_trend]).clip(1e-6))
+    moves, paces, active = np.zeros_like(solution), np.ones((len(target), 1)), np.arange(len(target))
+    while len(active):
+        step = _ridge_step(*(part[active] for part in (solution, precision, target, line, waves)), multiplies)
+        paces[active] *= np.where(np.vecdot(step, moves[active]) < 0, 0.8, 1.0)[:, None]
+        moves[active] = paces[active] * step
+        solution[active] += moves[active]
+        precision[active, 2:n_trend] = 1 / (bend_prior * np.abs(solution[active, 2:n_trend]).clip(1e-6))
+        forecast_moves = np.delete(moves[active], slice(2, n_trend), axis=1)
+        active = active[(np.abs(forecast_moves) > _TOLERANCE).any(axis=1)]
     return solution[:, :n_trend], solution[:, n_trend:]
+
+
+def _ridge_step(
+    solution: np.ndarray,
+    precision: np.ndarray,
+    target: np.ndarray,
+    line: np.ndarray,
+    waves: np.ndarray,
+    multiplies: bool,
+) -> np.ndarray:
+    """From ``solution`` to the mode of the model that is linear around it."""
+    n_trend = line.shape[1]
+    trend, season = np.vecmat(solution[:, :n_trend], line), np.vecmat(solution[:, n_trend:], waves)
+    design = np.concatenate([line, waves], axis=1)
+    if multiplies:
+        design[:, :n_trend] *= 1 + season[:, None]
+        design[:, n_trend:] *= trend[:, None]
+    residuals = target - trend - (trend * season if multiplies else season)
+    penalties = (residuals**2).mean(axis=1, keepdims=True).clip(1e-8) * precision
+    products, diagonal = design @ design.mT, np.arange(design.shape[1])
+    products[:, diagonal, diagonal] += penalties
+    return np.linalg.solve(products, (np.matvec(design, residuals) - penalties * solution)[..., None])[..., 0]

@@ -15,7 +15,10 @@ _RIDGE = 1e-7
 
 
 class VectorAutoregression(SeriesModel):
-    """Each series uses the drivers that it reports often enough, and the periods that have them all."""
+    """Each series uses the drivers that it reports often enough, and the periods that have them all.
+
+    Every order up to ``max_lags`` competes if the history can estimate it; ``highest_order`` tells how far that was.
+    """
 
     name = "var"
     max_candidates = 8
@@ -53,12 +56,18 @@ class VectorAutoregression(SeriesModel):
     def tunable(self, demand: DataFrame) -> DataFrame:
         return self.trainable(demand).where(F.size("history") > self.frequency.min_periods)
 
+    def can_fit(self, history: Column, settings: Column) -> Column:
+        """Whether all orders up to ``max_lags`` can be estimated."""
+        columns = (model_input(history[name]) for name in ("tons", *self.drivers))
+        n_varying = sum(F.when(F.array_min(values) < F.array_max(values), 1).otherwise(0) for values in columns)
+        return F.size(history) >= _periods_needed(settings.max_lags, n_varying)
+
     def fit(self, history: Column, settings: Column) -> Column:
         known = [F.when(history[0][name].isNotNull(), name) for name in self.drivers]
         columns = F.array_compact(F.array(F.lit("tons"), *known))
         equations = blockwise(
             _fit,
-            "lag_order long, means array<double>, coefficients array<double>",
+            "lag_order long, highest_order long, means array<double>, coefficients array<double>",
             values=self._values(history, columns),
             width=F.size(columns),
             max_lags=settings.max_lags,
@@ -106,14 +115,18 @@ def _cross_products(values: np.ndarray, order: int) -> np.ndarray:
     return design @ design.mT + _RIDGE * np.eye(design.shape[1])
 
 
-def _best_orders(values: np.ndarray, max_lags: int, criterion: str) -> np.ndarray:
-    """Compare all orders on the same periods; one Cholesky factor yields every residual covariance.
+def _periods_needed(order: Column | np.ndarray, n_varying: Column | np.ndarray) -> Column | np.ndarray:
+    """The fewest periods at which the residual covariance has full rank.
 
-    The criteria break down as the unknowns of an equation approach the periods, so orders that leave
-    fewer than two periods per unknown don't compete.
+    The first ``order`` only serve as lags. An equation has a constant and ``order`` unknowns for each column that
+    varies, and as many residuals must be left over as there are such columns.
     """
+    return (order + 1) * (n_varying + 1)
+
+
+def _best_orders(values: np.ndarray, highest: int, criterion: str) -> np.ndarray:
+    """Compare the orders up to ``highest`` on the same periods; one Cholesky factor yields every covariance."""
     _, width, n_periods = values.shape
-    highest = max(1, min(max_lags, (n_periods - 2) // (2 * width + 1)))
     n_used = n_periods - highest
     penalty = {"aic": 2, "bic": np.log(n_used), "hqic": 2 * np.log(np.log(n_used))}[criterion]
     n_varying = values.any(axis=2).sum(axis=1)
@@ -132,7 +145,11 @@ def _fit(values: np.ndarray, width: int, max_lags: int, criterion: str) -> dict:
     means, spreads = values.mean(axis=2), values.std(axis=2)
     spreads[spreads == 0] = 1
     standard = (values - means[..., None]) / spreads[..., None]
-    orders = _best_orders(standard, max_lags, criterion)
+    needed = _periods_needed(np.arange(1, max_lags + 1), standard.any(axis=2).sum(axis=1, keepdims=True))
+    highest = np.maximum((needed <= values.shape[2]).sum(axis=1), 1)
+    orders = np.empty_like(highest)
+    for limit in np.unique(highest):
+        orders[highest == limit] = _best_orders(standard[highest == limit], limit, criterion)
     coefficients = [None] * len(values)
     for order in np.unique(orders):
         (chosen,) = np.nonzero(orders == order)
@@ -141,7 +158,7 @@ def _fit(values: np.ndarray, width: int, max_lags: int, criterion: str) -> dict:
         solution[:, 1:] /= np.tile(spreads[chosen], order)[..., None]
         for series, matrix in zip(chosen, solution * spreads[chosen, None], strict=True):
             coefficients[series] = matrix.ravel()
-    return {"lag_order": orders, "means": means, "coefficients": coefficients}
+    return {"lag_order": orders, "highest_order": highest, "means": means, "coefficients": coefficients}
 
 
 def _forecast(recent: np.ndarray, means: np.ndarray, coefficients: np.ndarray, steps: int) -> dict:

@@ -9,21 +9,24 @@ from millcast.functions.arrays import array_mean, given, tail
 from millcast.functions.numeric import clip, denoised, finite_or_null
 
 
-def with_forecast(
-    family: SeriesModel, series: DataFrame, model: Column, history: Column, periods: Column
-) -> DataFrame:
-    """Add ``forecast``, an array of finite tons within the family's limits.
+def with_forecast(series: DataFrame, predicted: Column, history: Column, *, capped: bool) -> DataFrame:
+    """Add ``forecast``, the ``predicted`` array as finite tons, if ``capped`` from 0 to the history's cap.
 
-    Where a model breaks down numerically the history's mean stands in, so no series is lost.
+    Where a model breaks down numerically the history's mean stands in, so no series is lost. The array
+    ``is_fallback`` marks these values.
     """
     mean, cap = denoised(array_mean(history.tons)), denoised(forecast_cap(history.tons))
 
     def limited(limits: Column) -> Column:
         finite = F.transform("forecast", lambda tons: F.coalesce(finite_or_null(tons), limits["mean"]))
-        return F.transform(finite, lambda tons: clip(tons, F.lit(0.0), limits["cap"])) if family.capped else finite
+        return F.transform(finite, lambda tons: clip(tons, F.lit(0.0), limits["cap"])) if capped else finite
 
-    raw = series.withColumn("forecast", family.predict(model, history, periods))
-    return raw.withColumn("forecast", given(F.struct(mean.alias("mean"), cap.alias("cap")), limited))
+    return series.withColumn("forecast", predicted).withColumns(
+        {
+            "forecast": given(F.struct(mean.alias("mean"), cap.alias("cap")), limited),
+            "is_fallback": F.transform("forecast", lambda tons: finite_or_null(tons).isNull()),
+        }
+    )
 
 
 def forecast_series(family: SeriesModel, models: DataFrame, demand: DataFrame, horizon: int) -> DataFrame:
@@ -40,9 +43,13 @@ def forecast_series(family: SeriesModel, models: DataFrame, demand: DataFrame, h
     )
     elapsed = F.filter(history.period, lambda period: period > F.col("trained_through"))
     periods = future if family.reads_history else F.concat(elapsed, future)
-    steps = F.arrays_zip(future.alias("period"), tail(F.col("forecast"), horizon).alias("forecast_tons"))
+    steps = F.arrays_zip(
+        future.alias("period"),
+        tail(F.col("forecast"), horizon).alias("forecast_tons"),
+        tail(F.col("is_fallback"), horizon).alias("is_fallback"),
+    )
     return (
-        with_forecast(family, series, F.col("model"), history, periods)
+        with_forecast(series, family.predict(F.col("model"), history, periods), history, capped=family.capped)
         .select(*family.grain, F.inline(steps))
-        .select(*family.grain, "period", F.lit(family.name).alias("model_type"), "forecast_tons")
+        .select(*family.grain, "period", F.lit(family.name).alias("model_type"), "forecast_tons", "is_fallback")
     )

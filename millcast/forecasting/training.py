@@ -10,8 +10,9 @@ from millcast.forecasting.models.base import SeriesModel, settings_column
 from millcast.forecasting.scoring import with_forecast
 from millcast.forecasting.series import last_period, training_length
 from millcast.functions.metrics import error_metrics
+from millcast.session import compute_partitions
 
-_LOGGED_METRICS = ("rmse", "mae", "mape", "r2", "bias")
+LOGGED_METRICS = ("rmse", "mae", "mape", "r2", "bias")
 
 
 def _configured_settings(family: SeriesModel, history: Column) -> Column:
@@ -33,43 +34,46 @@ def train(
 ) -> DataFrame:
     """One row per trainable series, with the ``model`` fitted to its whole history.
 
-    With ``backtest``, a second model that saw only the leading periods predicts the ``holdout``.
-    ``tuned`` gives series their own settings, which apply wherever they are defined for the history.
+    With ``backtest``, a second model that saw only the leading periods predicts the ``holdout``, of which
+    ``n_fallbacks`` values are the history's mean because the model gave no finite one. ``tuned`` gives series
+    their own settings, which apply if they are defined for both fits.
     """
-    series = family.trainable(demand)
+    # Fitting is much work on few bytes, which adaptive execution would put into one task.
+    series = family.trainable(demand.repartition(compute_partitions(demand.sparkSession), *family.grain))
+    history, seen, unseen, own = map(F.col, ("history", "seen", "unseen", "own"))
+    n_train = training_length(F.size(history), family.holdout_share)
+    is_tuned = F.lit(False)
     if tuned is not None:
         series = _with_own_settings(family, series, tuned)
+        is_tuned = own.isNotNull() & family.can_fit(history, own) & family.can_fit(seen, own)
 
-    def uses_own(history: Column) -> Column:
-        own = F.col("own")
-        return F.lit(False) if tuned is None else own.isNotNull() & family.can_fit(history, own)
-
-    def settings_for(history: Column) -> Column:
-        configured = _configured_settings(family, history)
-        return configured if tuned is None else F.when(uses_own(history), F.col("own")).otherwise(configured)
+    def settings_for(periods: Column) -> Column:
+        configured = _configured_settings(family, periods)
+        return configured if tuned is None else F.when(F.col("tuned"), own).otherwise(configured)
 
-    history = F.col("history")
-    series = series.sortWithinPartitions(F.size(history))
+    series = (
+        series.sortWithinPartitions(F.size(history))
+        .withColumns({"seen": F.slice(history, 1, n_train), "unseen": F.slice(history, n_train + 1, F.size(history))})
+        .withColumn("tuned", is_tuned)
+    )
     stored = {
         "n_periods": F.size(history),
         "trained_through": last_period(history),
-        "tuned": uses_own(history),
+        "tuned": F.col("tuned"),
         "settings": settings_for(history),
         "model": family.fit(history, settings_for(history)),
     }
     if not backtest:
         return series.withColumns(stored).select(*family.grain, *stored)
 
-    n_train = training_length(F.size(history), family.holdout_share)
-    seen, unseen = F.col("seen"), F.col("unseen")
-    fitted = series.withColumns(
-        {"seen": F.slice(history, 1, n_train), "unseen": F.slice(history, n_train + 1, F.size(history))}
-    ).withColumns(stored | {"trial": family.fit(seen, settings_for(seen))})
+    fitted = series.withColumns(stored | {"trial": family.fit(seen, settings_for(seen))})
+    predicted = family.predict(F.col("trial"), seen, unseen.period)
     holdout = F.arrays_zip(
         unseen.period.alias("period"), unseen.tons.alias("actual"), F.col("forecast").alias("predicted")
     )
-    return with_forecast(family, fitted, F.col("trial"), seen, unseen.period).select(
-        *family.grain, *stored, holdout.alias("holdout")
+    n_fallbacks = F.size(F.array_remove("is_fallback", False))
+    return with_forecast(fitted, predicted, seen, capped=family.capped and not family.uncapped_holdout).select(
+        *family.grain, *stored, holdout.alias("holdout"), n_fallbacks.alias("n_fallbacks")
     )
 
 
@@ -89,6 +93,6 @@ def holdout_metrics(predictions: DataFrame, grain: Sequence[str] = SERIES) -> Da
     averaged = measured.groupBy("model_type", "scope").agg(
         F.count("*").alias("n_series"),
         F.sum("n_rows").alias("n_rows"),
-        *(F.avg(metric).alias(metric) for metric in _LOGGED_METRICS),
+        *(F.avg(metric).alias(metric) for metric in LOGGED_METRICS),
     )
     return averaged.withColumn("n_series", F.max("n_series").over(Window.partitionBy("model_type")))

@@ -1,16 +1,15 @@
 """Tuning, training and scoring the enabled models. Training stores models; scoring only loads them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millcast.columns import SERIES
 from millcast.forecasting import boosting, pooled, training, tuning
-from millcast.forecasting.boosting import BOOSTED_TREES
+from millcast.forecasting.boosting import BOOSTED_TREES, PooledTrees
 from millcast.forecasting.models import SERIES_MODELS, SeriesModel
 from millcast.forecasting.scoring import forecast_series
 from millcast.session import concurrently, materialize
@@ -26,6 +25,7 @@ log = logging.getLogger(__name__)
 _POOLED_SUMMARY = columns_of(
     features=ArrayType(TEXT), n_features=WHOLE, n_series=WHOLE, n_rows=WHOLE, n_train_rows=WHOLE
 )
+_SCORING_LOG = columns_of(model_type=TEXT, n_scored=WHOLE, n_skipped=WHOLE, n_fallbacks=WHOLE)
 
 
 def enabled_models(ws: Workspace) -> list[str]:
@@ -45,6 +45,7 @@ def family_of(settings: Settings, model_type: str, drivers: Sequence[str] = ())
         frequency=settings.frequency,
         holdout_share=settings.holdout_share,
         drivers=drivers,
+        grain=settings.grain,
         overrides=settings.model_settings.get(model_type, {}),
     )
 
@@ -59,12 +60,17 @@ def check_settings(ws: Workspace) -> None:
 
 def prediction_table(ws: Workspace, model_type: str) -> Table:
     """Where a model's holdout predictions are kept."""
-    return ws.lake.table("silver", f"{model_type}_predictions", declared="predictions")
+    return ws.lake.silver(f"{model_type}_predictions", ws.settings.grain, declared="predictions")
+
+
+def raw_forecast_table(ws: Workspace) -> Table:
+    """Where the forecasts of all models are kept, before they become a version."""
+    return ws.lake.silver("raw_forecasts", ws.settings.grain)
 
 
 def log_metrics(ws: Workspace, predictions: DataFrame, entry: str) -> DataFrame:
     """Add the holdout metrics to the training log. A run writes each ``entry`` once, however often it tries."""
-    metrics = training.holdout_metrics(predictions)
+    metrics = training.holdout_metrics(predictions, ws.settings.grain)
     return ws.lake.silver("training_metrics").batch(run_id=ws.run_id, entry=entry).publish(metrics)
 
 
@@ -77,34 +83,57 @@ def tune_model(ws: Workspace, model_type: str, demand: DataFrame) -> DataFrame:
 
 
 def train_model(ws: Workspace, model_type: str, demand: DataFrame, *, backtest: bool = True) -> TrainingRun:
-    """Fit a model to all history and store it. ``backtest`` also writes holdout predictions and metrics."""
+    """Fit a model to all history and store it. ``backtest`` also writes holdout predictions, metrics and the log."""
     if model_type == BOOSTED_TREES:
         return _train_pooled(ws, demand, backtest)
-    family = family_of(ws.settings, model_type, ws.drivers_in(demand))
-    tuned = tune_model(ws, model_type, demand) if ws.settings.tuning.enabled else None
+    family, search = family_of(ws.settings, model_type, ws.drivers_in(demand)), ws.settings.tuning
+    tuned = tune_model(ws, model_type, demand).dropna(subset=f"cv_{search.metric}") if search.enabled else None
     run = ws.registry.store(model_type, ws.run_id, training.train(family, demand, tuned, backtest=backtest))
     if backtest:
-        _record_backtest(ws, model_type, training.holdout_predictions(family, ws.registry.load(run)))
+        models = ws.registry.load(run)
+        metrics = _record_backtest(ws, model_type, training.holdout_predictions(family, models))
+        n_tuned, n_fallbacks = models.agg(F.count_if("tuned"), F.sum("n_fallbacks")).first()
+        _log_training(ws, run, metrics, search.enabled, n_tuned, n_fallbacks or 0)
     return run
 
 
-def _record_backtest(ws: Workspace, model_type: str, predictions: DataFrame) -> None:
-    log_metrics(ws, prediction_table(ws, model_type).publish(predictions), model_type)
+def _record_backtest(ws: Workspace, model_type: str, predictions: DataFrame) -> DataFrame:
+    return log_metrics(ws, prediction_table(ws, model_type).publish(predictions), model_type)
+
+
+def _log_training(
+    ws: Workspace, run: TrainingRun, metrics: DataFrame, tuning_enabled: bool, n_tuned: int, n_fallbacks: int
+) -> None:
+    """Add the run's row for a model to the training log, or replace it on a retry. No series give no row."""
+    entry = metrics.where(F.col("scope") == "series_mean").select(
+        F.lit(run.run_no).alias("run_no"),
+        "model_type",
+        F.lit(run.frequency).alias("frequency"),
+        F.lit(run.grain).alias("grain"),
+        F.lit(tuning_enabled).alias("tuning_enabled"),
+        "n_series",
+        F.lit(n_tuned).cast("long").alias("n_tuned"),
+        F.col("n_rows").alias("n_predictions"),
+        F.lit(n_fallbacks).cast("long").alias("n_fallbacks"),
+        *training.LOGGED_METRICS,
+    )
+    ws.lake.silver("training_log").batch(run_id=ws.run_id, entry=run.model_type).overwrite(entry)
 
 
 def _train_pooled(ws: Workspace, demand: DataFrame, backtest: bool) -> TrainingRun:
-    settings, drivers = ws.settings, ws.drivers_in(demand)
+    settings, grain, drivers = ws.settings, ws.settings.grain, ws.drivers_in(demand)
     artifact = partial(ws.registry.artifact, BOOSTED_TREES, ws.run_id)
-    features = pooled.feature_names(settings.frequency, drivers)
-
-    series = materialize(demand.select(*SERIES).distinct())
-    codes = pooled.series_codes(series, artifact("id_codes").publish(pooled.id_codes(series)))
-    periods = pooled.split_holdout(demand, settings.frequency, settings.holdout_share)
-    rows = pooled.training_rows(periods, codes, settings.frequency, drivers)
-    rows = materialize(boosting.with_scale(rows, settings.frequency))
-    is_test = F.col("is_test")
+    features, is_test = pooled.feature_names(settings.frequency, drivers, grain), F.col("is_test")
+
+    series = materialize(demand.select(*grain).distinct())
+    codes = pooled.series_codes(series, artifact("id_codes").publish(pooled.id_codes(series, grain)), grain)
+    periods = pooled.split_holdout(demand, settings.frequency, settings.holdout_share, grain).withColumns(
+        {"scale": boosting.series_scale(F.lit(True), grain), "trial_scale": boosting.series_scale(~is_test, grain)}
+    )
+    rows = pooled.training_rows(periods, codes, settings.frequency, drivers, grain)
+    rows = materialize(boosting.lay_out(rows, series.count(), grain))
     sizes = rows.agg(
-        F.count_distinct(*SERIES).alias("n_series"),
+        F.count_distinct(*grain).alias("n_series"),
         F.count("*").alias("n_rows"),
         F.count_if(~is_test).alias("n_train_rows"),
     ).first()
@@ -115,19 +144,21 @@ def _train_pooled(ws: Workspace, demand: DataFrame, backtest: bool) -> TrainingR
 
     def store_trees() -> None:
         if sizes.n_rows:
-            model = boosting.fit_trees(rows, sizes.n_rows, features, settings.boosting)
-            model.write().overwrite().save(artifact("trees").path)
+            PooledTrees.fit(rows, features, settings.boosting).save(artifact("trees").path)
 
-    def predict_holdout() -> None:
-        predictions = prediction_table(ws, BOOSTED_TREES).empty()
+    def predict_holdout() -> DataFrame:
+        predictions, trial = prediction_table(ws, BOOSTED_TREES).empty(), rows.withColumn("scale", F.col("trial_scale"))
         if sizes.n_train_rows:
-            model = boosting.fit_trees(rows.where(~is_test), sizes.n_train_rows, features, settings.boosting)
-            predictions = boosting.predict_rows(model, rows.where(is_test), features)
-        _record_backtest(ws, BOOSTED_TREES, predictions)
+            trees = PooledTrees.fit(trial.where(~is_test), features, settings.boosting)
+            predictions = boosting.predict_rows(trees, trial.where(is_test), grain)
+        return _record_backtest(ws, BOOSTED_TREES, predictions)
 
     steps = {"summary": store_summary, "trees": store_trees} | ({"holdout": predict_holdout} if backtest else {})
-    concurrently(ws.spark, steps)
-    return ws.registry.register(BOOSTED_TREES, ws.run_id, n_models=1 if sizes.n_rows else 0)
+    done = concurrently(ws.spark, steps)
+    run = ws.registry.register(BOOSTED_TREES, ws.run_id, n_models=1 if sizes.n_rows else 0)
+    if backtest:
+        _log_training(ws, run, done["holdout"], tuning_enabled=False, n_tuned=0, n_fallbacks=0)
+    return run
 
 
 def check_trained(ws: Workspace) -> None:
@@ -137,32 +168,50 @@ def check_trained(ws: Workspace) -> None:
 
 
 def _forecast(ws: Workspace, model_type: str, demand: DataFrame) -> DataFrame:
+    """The model's raw forecasts, and ``is_fallback``."""
     run, settings = ws.registry.latest(model_type), ws.settings
     if not run.n_models:
-        return ws.lake.silver("raw_forecasts").empty()
+        return raw_forecast_table(ws).empty().withColumn("is_fallback", F.lit(False))
     if model_type != BOOSTED_TREES:
         family = family_of(settings, model_type, ws.drivers_in(demand))
         return forecast_series(family, ws.registry.load(run), demand, settings.horizon)
     artifact = partial(ws.registry.artifact, model_type, run.run_id)
-    features = artifact("summary").read(_POOLED_SUMMARY).first().features
-    trees = boosting.TreeEnsemble.read(ws.spark, artifact("trees").path, features)
+    trees = PooledTrees.load(artifact("trees").path, artifact("summary").read(_POOLED_SUMMARY).first().features)
     codes, held = artifact("id_codes").read(), settings.boosting.driver_periods
-    return boosting.forecast_pooled(trees, codes, demand, settings.frequency, settings.horizon, driver_periods=held)
+    ahead = boosting.forecast_pooled(trees, codes, demand, settings.frequency, settings.horizon, settings.grain, held)
+    return ahead.withColumn("is_fallback", F.lit(False))
 
 
 def score_models(ws: Workspace, demand: DataFrame) -> DataFrame:
-    """Write the raw forecasts of every enabled model's newest run. Fails if a model was never trained."""
-    loading = {name: partial(_forecast, ws, name, demand) for name in enabled_models(ws)}
-    forecasts = reduce(DataFrame.unionByName, concurrently(ws.spark, loading).values())
-    done = concurrently(
-        ws.spark,
-        {
-            "forecasts": partial(ws.lake.silver("raw_forecasts").publish, forecasts),
-            "n_series": demand.select(*SERIES).distinct().count,
-        },
-    )
-    n_rows = dict(done["forecasts"].groupBy("model_type").count().collect())
-    for name in loading:
-        scored = n_rows.get(name, 0) // ws.settings.horizon
-        log.info("%s: scored %d series, skipped %d without a model", name, scored, done["n_series"] - scored)
+    """Write the raw forecasts of every enabled model's newest run. Fails if a model was never trained.
+
+    The scoring log gets, per model, the series scored, those skipped for want of a model, and the forecasts for
+    which the history's mean stands in.
+    """
+    names = enabled_models(ws)
+    by_model = concurrently(ws.spark, {name: partial(_forecast, ws, name, demand) for name in names})
+
+    def tally(name: str) -> Column:
+        own = F.col("model_type") == name
+        return F.struct(F.count_if(own), F.count_if(own & F.col("is_fallback"))).alias(name)
+
+    tallies = Observation()
+    forecasts = reduce(DataFrame.unionByName, by_model.values()).observe(tallies, *map(tally, names))
+    steps = {
+        "forecasts": partial(raw_forecast_table(ws).publish, forecasts),
+        "n_series": demand.select(*ws.settings.grain).distinct().count,
+    }
+    done = concurrently(ws.spark, steps)
+    _log_scoring(ws, tallies.get, done["n_series"])
     return done["forecasts"]
+
+
+def _log_scoring(ws: Workspace, tallies: Mapping[str, tuple[int, int]], n_series: int) -> None:
+    entries = []
+    for name, (n_rows, n_fallbacks) in tallies.items():
+        n_scored = n_rows // ws.settings.horizon
+        counts = {"n_scored": n_scored, "n_skipped": n_series - n_scored, "n_fallbacks": n_fallbacks}
+        log.info("scored with %s: %s", name, counts)
+        entries.append({"model_type": name, **counts})
+    scoring_log = ws.lake.silver("scoring_log").batch(run_id=ws.run_id)
+    scoring_log.overwrite(literal_rows(ws.spark, entries, _SCORING_LOG).coalesce(1))

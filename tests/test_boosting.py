@@ -2,13 +2,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from millcast.columns import DRIVERS, SERIES, SERIES_PERIOD
 from millcast.forecasting import boosting, pooled
-from millcast.forecasting.boosting import BOOSTED_TREES
+from millcast.forecasting.boosting import BOOSTED_TREES, PooledTrees
 from millcast.functions.periods import WEEKLY
 from millcast.jobs import modelling
 from millcast.queries import forecasting
@@ -17,7 +15,7 @@ from millcast.session import materialize
 from millcast.settings import DEFAULTS, Boosting
 from millcast.workspace import Workspace
 from tests.comparison import assert_same_table, run_sql
-from tests.rows import tuples, week, weekly_demand
+from tests.rows import frame, tuples, week, weekly_demand
 
 FEATURES = pooled.feature_names(WEEKLY, DRIVERS)
 
@@ -34,7 +32,7 @@ def artifact(ws: Workspace, name: str):
 
 
 def forecast(ws: Workspace, demand, horizon: int, **options):
-    trees = boosting.TreeEnsemble.read(ws.spark, artifact(ws, "trees").path, FEATURES)
+    trees = PooledTrees.load(artifact(ws, "trees").path, FEATURES)
     return boosting.forecast_pooled(trees, artifact(ws, "id_codes").read(), demand, WEEKLY, horizon, **options)
 
 
@@ -48,21 +46,19 @@ def test_every_test_row_is_predicted_and_mostly_better_than_by_the_mean(trained,
     assert (gain.groupby([found.plant_id, found.sku_id]).mean() >= 0).mean() >= 0.8
 
 
-def test_recursion_equals_rebuilding_the_features_and_asking_mllib_at_each_step(trained):
-    model = GBTRegressionModel.load(artifact(trained, "trees").path)
+def test_every_step_of_the_recursion_sees_the_row_that_training_would_build(trained):
+    trees = PooledTrees.load(artifact(trained, "trees").path, FEATURES)
     demand = materialize(trained.demand().withColumn("tons", F.col("tons").cast("float").cast("double")))
     codes = pooled.series_codes(demand.select(*SERIES).distinct(), artifact(trained, "id_codes").read())
     found = materialize(forecast(trained, demand, 3).select(*SERIES_PERIOD, "forecast_tons"))
     newest = demand.groupBy(*SERIES).agg(F.max(F.struct("period", "tons", *DRIVERS)).alias("row"))
     newest = newest.select(*SERIES, "row.*")
-    age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("period")))
-    last_year = demand.withColumn("age", age).where("age <= 52")
-    scales = last_year.groupBy(*SERIES).agg(F.avg("tons").alias("level"), F.stddev_samp("tons").alias("spread"))
+    scales = demand.select(*SERIES, boosting.series_scale(F.lit(True)).alias("scale")).distinct()
     for _ in range(3):
         newest = newest.withColumn("period", F.date_add("period", 7))
         rows = pooled.training_rows(demand.unionByName(newest), codes, WEEKLY, DRIVERS)
         rows = rows.join(newest, list(SERIES_PERIOD), "left_semi").join(scales, list(SERIES))
-        step = boosting.predict_rows(model, rows, FEATURES)
+        step = boosting.predict_rows(trees, rows)
         step = materialize(step.select(*SERIES_PERIOD, F.col("predicted").alias("forecast_tons")))
         assert step.count() > 50
         assert_same_table(found.join(step, list(SERIES_PERIOD), "left_semi"), step)
@@ -87,6 +83,17 @@ def test_a_series_that_training_never_saw_is_forecast_too(spark, trained):
     assert all(20 < tons < 60 for _, tons in rows)
 
 
+@pytest.mark.parametrize(("factor", "expected"), [(1e6, [4.02e7, 2.01e13]), (0.5, [20.1, 15.16]), (-1, [0, 0])])
+def test_nothing_but_the_floor_limits_what_the_trees_say_of_a_one_week_series(spark, factor, expected):
+    """The trees learn ``factor`` times the unit: the trailing mean, and at right angles a tenth of the usual tons."""
+    level, scale = "tons_roll_mean_52", F.struct(F.lit(1e-6).alias("usual"), F.lit(1.0).alias("weight"))
+    rows = spark.range(20).withColumns({level: F.lit(1.0), "tons": F.lit(factor), "scale": scale})
+    trees = PooledTrees.fit(rows, [level], Boosting(trees=1))
+    no_codes = frame(spark, "id_column string, id string, code long", [])
+    ahead = boosting.forecast_pooled(trees, no_codes, weekly_demand(spark, {"new": [40]}), WEEKLY, 2)
+    assert [tons for _, tons in tuples(ahead, "period", "forecast_tons")] == pytest.approx(expected, rel=1e-3)
+
+
 def test_test_rows_do_not_shape_the_model_that_predicts_them(spark, odd_sources):
     tons = np.random.default_rng(5).uniform(10, 90, (4, 150))
 

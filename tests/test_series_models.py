@@ -1,21 +1,27 @@
 """The per-series models: what they recover, what they must not see, and how well they forecast."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from millcast.columns import DRIVERS, SERIES
-from millcast.forecasting import training
+from millcast.forecasting import training, tuning
 from millcast.forecasting.models import SERIES_MODELS
 from millcast.forecasting.models.exp_smoothing import ExponentialSmoothing
 from millcast.forecasting.models.sarima import SeasonalArima
+from millcast.forecasting.models.trailing_mean import TrailingMean
 from millcast.forecasting.models.trend_season import TrendSeason
 from millcast.forecasting.models.var import VectorAutoregression
 from millcast.forecasting.scoring import forecast_series
+from millcast.functions.periods import WEEKLY
+from millcast.jobs import modelling
 from millcast.queries import forecasting
 from millcast.queries.features_sql import WEEKLY_DEMAND
 from millcast.session import materialize
+from millcast.settings import DEFAULTS, Tuning
 from millcast.workspace import Workspace
 from tests.comparison import run_sql
 from tests.rows import frame, tuples, week, weekly_demand
@@ -112,6 +118,77 @@ def test_autoregression_finds_its_order_and_equals_least_squares(spark):
     np.testing.assert_allclose(continued(family, demand, 5), np.array(path)[-5:, 0], rtol=1e-7)
 
 
+def five_columns(spark, n_periods: int):
+    """Values that echo those of twelve periods earlier, as an array and as demand with the drivers a to d."""
+    values = np.random.default_rng(3).normal(size=(n_periods, 5))
+    for t in range(12, n_periods):
+        values[t] += 0.9 * values[t - 12]
+    values = np.float32(values + 50).astype(float)
+    columns = "plant_id string, sku_id string, period date, tons double, a double, b double, c double, d double"
+    return values, frame(spark, columns, [("P", "S", week(t), *row) for t, row in enumerate(values)])
+
+
+@pytest.mark.parametrize(("max_lags", "highest"), [(13, 13), (26, 17)])
+def test_the_order_is_the_best_of_all_that_can_be_estimated(spark, max_lags, highest):
+    values, demand = five_columns(spark, 110)
+
+    def residual_covariance(order: int, start: int) -> np.ndarray:
+        design = np.column_stack([np.ones(110 - start), *(values[start - lag : -lag] for lag in range(1, order + 1))])
+        return np.cov((values[start:] - design @ np.linalg.lstsq(design, values[start:])[0]).T)
+
+    orders = [n for n in range(1, max_lags + 1) if np.linalg.matrix_rank(residual_covariance(n, n), tol=1e-9) == 5]
+    aic = {n: np.log(np.linalg.det(residual_covariance(n, highest))) + 2 * 25 * n / (110 - highest) for n in orders}
+    family = VectorAutoregression(replace(WEEKLY, var_max_lags=max_lags), drivers=list("abcd"))
+    equations = training.train(family, demand, backtest=False).first().model.equations
+    assert equations.highest_order == orders[-1] == highest
+    assert equations.lag_order == min(aic, key=aic.get) >= 12
+
+
+def test_a_candidate_with_more_lags_than_a_fold_can_estimate_has_no_score(spark):
+    family = VectorAutoregression(drivers=list("abcd"))
+    scores = tuning.score_candidates(family, five_columns(spark, 130)[1], Tuning()).collect()
+    assert {row.max_lags for row in scores} >= {13, 26}
+    assert all((row.score is None) == (row.max_lags == 26) for row in scores)
+
+
+def test_a_trend_is_capped_in_the_forecast_but_not_in_the_holdout(spark):
+    weeks = [*range(104), *range(700, 726)]
+    columns = "plant_id string, sku_id string, period date, tons double"
+    demand, family = frame(spark, columns, [("P", "S", week(t), t + 1.0) for t in weeks]), TrendSeason()
+    holdout = training.holdout_predictions(family, training.train(family, demand))
+    assert [tons for (tons,) in tuples(holdout, "predicted")] == pytest.approx(range(701, 727), rel=0.01)
+    assert continued(family, weekly_demand(spark, {"S": range(1, 105)}), 600).max() == 5 * 104
+
+
+def test_arima_without_enough_differences_says_that_it_is_not_estimated(spark):
+    demand = weekly_demand(spark, {"long": range(57), "short": range(56)})
+    trained = training.train(SeasonalArima(replace(WEEKLY, min_periods=50)), demand, backtest=False)
+    assert tuples(trained, "sku_id", "model.estimated") == [("long", True), ("short", False)]
+
+
+class Overflowing(TrailingMean):
+    def predict(self, model, history, periods):
+        return F.transform(periods, lambda _, step: F.when(step < 2, 1.0).otherwise(float("inf")))
+
+
+def test_skipped_series_and_stand_ins_for_broken_forecasts_are_counted(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(SERIES_MODELS, "trailing_mean", Overflowing)
+    ws = Workspace(spark, tmp_path, settings=replace(DEFAULTS, models=("trailing_mean",), horizon=5))
+    demand = weekly_demand(spark, {"long": [7] * 110, "short": [1], "shorter": [2]})
+    modelling.train_model(ws, "trailing_mean", demand)
+    assert tuples(modelling.score_models(ws, demand), "forecast_tons") == [(1,), (1,), (7,), (7,), (7,)]
+    assert tuples(ws.lake.silver("training_log").read(), "n_predictions", "n_fallbacks") == [(22, 20)]
+    assert tuples(ws.lake.silver("scoring_log").read(), "n_scored", "n_skipped", "n_fallbacks") == [(1, 2, 3)]
+
+
+@pytest.mark.parametrize("model_type", QUERIES)
+def test_a_year_ahead_is_mostly_within_30_percent_of_the_last_year(spark, larger_sources, model_type):
+    ahead = by_series(QUERIES[model_type][1](spark, larger_sources).toArrow().to_pandas())
+    demand = by_series(run_sql(WEEKLY_DEMAND, larger_sources).to_pandas())
+    means = [(rows.forecast_tons.mean(), demand[key].tons.tail(52).mean()) for key, rows in ahead.items()]
+    assert np.mean([abs(coming - last) <= 0.3 * last for coming, last in means]) >= 0.85
+
+
 @pytest.mark.parametrize("model_type", QUERIES)
 def test_the_backtest_covers_every_holdout_and_mostly_beats_the_mean(spark, larger_sources, model_type):
     found = by_series(QUERIES[model_type][0](spark, larger_sources).toArrow().to_pandas())
