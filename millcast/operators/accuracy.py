@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from millcast.columns import CONSENSUS, FORECAST_KEY, SERIES, SERIES_PERIOD, SYSTEM
 from millcast.functions.metrics import error_metrics
-from millcast.functions.numeric import or_zero, percent
+from millcast.functions.numeric import or_zero, percent, total
 from millcast.functions.periods import Frequency
 from millcast.functions.predicates import all_present
 from millcast.operators.hierarchy import with_sku_attributes
 from millcast.operators.joins import lookup
+from millcast.session import materialize
 from millcast.settings import RANKING_METRICS
 
 ACCURACY_LEVELS = ("plant_id", "market_id", "sku_group")
@@ -24,16 +25,38 @@ def with_actuals(forecasts: DataFrame, demand: DataFrame, how: str = "left") ->
     return lookup(forecasts, actuals, SERIES_PERIOD, how)
 
 
+def _measured_forecast() -> Column:
+    """A baseline is judged as the models made it, any other version with its layers."""
+    return F.when(F.col("version_type") == SYSTEM, F.col("forecast_tons")).otherwise(F.col("final_forecast_tons"))
+
+
 def track_accuracy(
     versions: DataFrame, demand: DataFrame, version_types: Sequence[str] = (SYSTEM, CONSENSUS)
 ) -> DataFrame:
     """Error metrics per series, version and model, over the periods whose demand is known."""
-    version_type = F.col("version_type")
-    forecast = F.when(version_type == SYSTEM, F.col("forecast_tons")).otherwise(F.col("final_forecast_tons"))
     return (
-        with_actuals(versions.where(version_type.isin(*version_types)), demand, "inner")
+        with_actuals(versions.where(F.col("version_type").isin(*version_types)), demand, "inner")
         .groupBy(*SERIES, "version_id", "snapshot_month", "model_type", "version_type")
-        .agg(F.count("*").alias("n_periods"), *error_metrics(forecast, F.col("actual_tons")))
+        .agg(F.count("*").alias("n_periods"), *error_metrics(_measured_forecast(), F.col("actual_tons")))
+    )
+
+
+def version_outcomes(versions: DataFrame, demand: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What was forecast, and how it has fared in the periods whose demand is known by now, if there are any."""
+    actual = F.col("actual_tons")
+    miss = _measured_forecast() - actual
+    return (
+        with_actuals(versions, demand)
+        .groupBy(*by)
+        .agg(
+            F.min("period").alias("first_period"),
+            F.count("*").alias("n_rows"),
+            F.sum("forecast_tons").alias("forecast_tons"),
+            F.count(actual).alias("n_evaluated"),
+            total(actual).alias("actual_tons"),
+            F.avg(F.abs(miss)).alias("mae"),
+            F.avg(miss).alias("bias"),
+        )
     )
 
 
@@ -83,27 +106,44 @@ def _mean_forecasts(versions: DataFrame, *ids: str) -> DataFrame:
     return stated.groupBy(*ids, *FORECAST_KEY).agg(F.avg("forecast_tons").alias("forecast_tons"))
 
 
+def _pooled_misses(misses: DataFrame, coverage: float) -> DataFrame:
+    """Each model's ``pooled_miss``: the least whole percentage that ``coverage`` of all its misses stay within."""
+    percentage = F.ceil(F.round(F.least(100 * F.col("miss"), F.lit(2.0**62)), 6)).alias("percentage")
+    model = Window.partitionBy("model_type")
+    held = F.sum("count").over(model.orderBy("percentage")) / F.sum("count").over(model)
+    histogram = misses.groupBy("model_type", percentage).count().withColumn("held", held)
+    enough = histogram.where(F.col("held") >= coverage)
+    return enough.groupBy("model_type").agg((F.min("percentage") / 100).alias("pooled_miss"))
+
+
 def forecast_ranges(
     baseline: DataFrame, earlier: DataFrame, demand: DataFrame, coverage: float = 0.8, min_pairs: int = 10
 ) -> DataFrame:
     """Put around each forecast the margin that held ``coverage`` of its model's earlier misses on the series.
 
-    Misses count relative to their forecast, so that the margin follows season and trend. With fewer than
-    ``min_pairs`` of them the range is null. The percentile is exact: a series and model has at most one
-    miss per retained version and period.
+    Misses count relative to their forecast, so that the margin follows season and trend. ``n_pairs`` is their
+    number. With fewer than ``min_pairs`` the model's misses on all series stand in; ``basis`` is then 'model'
+    and not 'series'. Only a model that was never measured gives no range. ``low_tons`` isn't below 0 unless
+    the forecast is. The percentile is exact: a series and model has at most one miss per version and period.
     """
     forecast = F.col("forecast_tons")
-    miss = F.abs(F.try_divide(F.col("actual_tons") - forecast, forecast))
-    records = (
-        with_actuals(_mean_forecasts(earlier, "version_id"), demand, "inner")
-        .groupBy(*SERIES_MODEL)
-        .agg(F.count(miss).alias("n_pairs"), F.percentile(miss, coverage).alias("usual_miss"))
-        .where(F.col("n_pairs") >= min_pairs)
+    miss = F.abs(F.try_divide(F.col("actual_tons") - forecast, forecast)).alias("miss")
+    paired = with_actuals(_mean_forecasts(earlier, "version_id"), demand, "inner")
+    misses = materialize(paired.select(*SERIES_MODEL, miss).dropna())
+    records = misses.groupBy(*SERIES_MODEL).agg(
+        F.count("*").alias("n_pairs"), F.percentile("miss", coverage).alias("own_miss")
+    )
+    recorded = _mean_forecasts(baseline).join(records, list(SERIES_MODEL), "left")
+    has_own = F.col("n_pairs") >= min_pairs
+    margin = F.abs(forecast) * F.when(has_own, F.col("own_miss")).otherwise(F.col("pooled_miss"))
+    return lookup(recorded, _pooled_misses(misses, coverage), ["model_type"]).select(
+        *FORECAST_KEY,
+        forecast,
+        F.when((forecast >= 0) & (margin > forecast), 0.0).otherwise(forecast - margin).alias("low_tons"),
+        (forecast + margin).alias("high_tons"),
+        F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
+        F.when(has_own, "series").when(margin.isNotNull(), "model").alias("basis"),
     )
-    margin = F.abs(forecast) * F.col("usual_miss")
-    low, high = (forecast - margin).alias("low_tons"), (forecast + margin).alias("high_tons")
-    ranged = _mean_forecasts(baseline).join(records, list(SERIES_MODEL), "left")
-    return ranged.select(*FORECAST_KEY, forecast, low, high, "n_pairs")
 
 
 def accuracy_by_level(accuracy: DataFrame, attributes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from millcast.functions.numeric import finite_or_null, total
 from millcast.functions.periods import Frequency
 from millcast.functions.predicates import all_present
 from millcast.operators.joins import lookup
+from millcast.settings import Calendar
 
 
 def _mark_known(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
@@ -15,16 +16,17 @@ def _mark_known(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
     return lookup(rows, known.distinct().withColumn(flag, F.lit(True)), known.columns).fillna({flag: False})
 
 
-def order_outcomes(orders: DataFrame, master_sku: DataFrame) -> DataFrame:
+def order_outcomes(orders: DataFrame, master_sku: DataFrame, calendar: Calendar) -> DataFrame:
     """Cleaned order lines and their tons per plant, by the first thing that is wrong with them.
 
-    Lines without a date, plant or SKU are missing from the demand. The others count: without tons as 0,
-    and with an unlisted SKU under the product group 'Unknown'.
+    Lines without a date, plant or SKU are missing from the demand. The others count: outside the calendar
+    in the period of their date, without tons as 0, and with an unlisted SKU under the product group 'Unknown'.
     """
     tons = finite_or_null(F.col("tons"))
     fault = (
         F.when(F.isnull("period_date"), "no_date")
         .when(~all_present(SERIES), "no_plant_or_sku")
+        .when(~F.col("period_date").between(calendar.first_day, calendar.last_day), "outside_calendar")
         .when(tons.isNull(), "no_tons")
     )
     per_sku = orders.groupBy(*SERIES, fault.alias("fault")).agg(F.count("*").alias("n"), total(tons).alias("tons"))

@@ -14,6 +14,7 @@ from millcast.columns import DRIVERS, SERIES
 from millcast.functions.numeric import finite_or_null, snap_to_zero, total
 from millcast.functions.periods import Frequency
 from millcast.functions.predicates import all_present
+from millcast.settings import Calendar
 
 log = logging.getLogger(__name__)
 
@@ -62,10 +63,15 @@ def within_span(day: Column, rows: DataFrame, frequency: Frequency) -> Column:
     return (day >= first.scalar()) & (day < end.scalar())
 
 
-def fill_gaps(demand: DataFrame, frequency: Frequency, grain: Sequence[str] = SERIES) -> DataFrame:
-    """Add a row of 0 tons for each period without orders between a series' first and last one."""
+def fill_gaps(demand: DataFrame, frequency: Frequency, calendar: Calendar, grain: Sequence[str] = SERIES) -> DataFrame:
+    """Add a row of 0 tons for each period without orders between a series' first and last one in the calendar.
+
+    Periods outside it stay as they are, so an order with a placeholder date adds one row and not thousands of years.
+    """
     period = F.col("period")
-    distance = frequency.between(period, F.lead(period).over(Window.partitionBy(*grain).orderBy(period)))
+    following = F.lead(period).over(Window.partitionBy(*grain).orderBy(period))
+    planned = (period >= frequency.period_of(F.lit(calendar.first_day))) & (following <= calendar.last_day)
+    distance = F.when(planned, frequency.between(period, following))
     offset = F.col("_offset")
     others = [column for column in demand.columns if column not in (*grain, "period", "tons")]
     return (
@@ -116,8 +122,10 @@ def feature_table(
     grain: Sequence[str] = SERIES,
     drivers: Sequence[str] = DRIVERS,
     *,
-    dense: bool = False,
+    dense_within: Calendar | None = None,
 ) -> DataFrame:
-    """The feature table of cleaned orders. Lags count rows; ``dense`` makes rows equal periods."""
+    """The feature table of cleaned orders. Lags count rows; ``dense_within`` a calendar, rows equal periods."""
     demand = period_demand(orders, frequency, grain, drivers)
-    return with_features(fill_gaps(demand, frequency, grain) if dense else demand, frequency, grain)
+    if dense_within:
+        demand = fill_gaps(demand, frequency, dense_within, grain)
+    return with_features(demand, frequency, grain)

@@ -82,21 +82,23 @@ def forecast_rollups(versions: DataFrame, attributes: DataFrame, levels: Sequenc
     return rolled.select("version_type", "aggregation_level", *levels, "period", *totals)
 
 
-def allocate_to_customers(plan: DataFrame, orders: DataFrame, recent_days: int = 364) -> DataFrame:
-    """Carry the plan down to customers, by their shares of the series' net tons in the latest orders.
+def allocate_to_customers(plan: DataFrame, orders: DataFrame, as_of: Column, recent_days: int = 364) -> DataFrame:
+    """Carry the plan down to customers, by their shares of the series' net tons in the days up to ``as_of``.
 
-    A series that nobody bought in that time keeps one row without a customer, so no tons are lost.
+    No tons are lost. ``basis`` is 'customer', or 'unnamed_customer' for the share of the orders that name none,
+    or 'no_recent_buyer' for the one row of a series that nobody bought in that time.
     """
-    since = orders.select(F.date_sub(F.max("period_date"), recent_days)).scalar()
+    recent = F.col("period_date").between(F.date_sub(as_of, recent_days - 1), as_of)
     purchases = (
-        orders.where(all_present(SERIES) & (F.col("period_date") > since))
+        orders.where(all_present(SERIES) & recent)
         .groupBy(*SERIES, "customer_id")
         .agg(F.sum("tons").alias("bought"))
         .where(denoised("bought") > 0)
     )
     sized = lookup(plan, purchases.groupBy(*SERIES).agg(F.sum("bought").alias("sold")), SERIES)
-    split = sized.join(purchases, list(SERIES)).withColumn("share", F.col("bought") / F.col("sold"))
-    whole = sized.where(F.col("sold").isNull()).withColumn("share", F.lit(1.0))
+    basis = F.when(F.isnull("customer_id"), "unnamed_customer").otherwise("customer")
+    split = sized.join(purchases, list(SERIES)).withColumns({"basis": basis, "share": F.col("bought") / F.col("sold")})
+    whole = sized.where(F.col("sold").isNull()).withColumns({"basis": F.lit("no_recent_buyer"), "share": F.lit(1.0)})
     tons = (F.col("forecast_tons") * F.col("share")).alias("forecast_tons")
     allocated = split.unionByName(whole, allowMissingColumns=True)
-    return allocated.select(*SERIES_PERIOD, "customer_id", "share", tons)
+    return allocated.select(*SERIES_PERIOD, "customer_id", "basis", "share", tons)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millcast.columns import FORECAST_KEY, SERIES_PERIOD
 from millcast.functions.metrics import error_columns
-from millcast.functions.numeric import percent
+from millcast.functions.numeric import percent, snap_to_zero
 from millcast.functions.predicates import all_present
 from millcast.operators.accuracy import with_actuals
 from millcast.operators.joins import lookup
@@ -75,3 +75,13 @@ def delivery_effect(versions: DataFrame, demand_before: DataFrame, demand_after:
             percent(F.sum(F.abs(forecast - after)), F.sum(F.when(forecast.isNotNull(), after))).alias("wape_pct"),
         )
     )
+
+
+def control_totals(fact: DataFrame, forecast: str) -> DataFrame:
+    """Rows, actuals and tons per plant and period, by which two states of a report's table are reconciled."""
+    return fact.groupBy("plant_id", "period").agg(
+        F.count("*").alias("n_rows"),
+        F.count("actual_tons").alias("n_actuals"),
+        snap_to_zero(F.sum(forecast)).alias("forecast_tons"),
+        snap_to_zero(F.sum("actual_tons")).alias("actual_tons"),
+    )

@@ -67,9 +67,10 @@ def catalog(versions: DataFrame) -> DataFrame:
     return versions.groupBy("version_id", "version_type", "snapshot_month").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(*SERIES).alias("n_series"),
-        F.count_distinct("period").alias("n_periods"),
-        F.count_distinct("model_type").alias("n_models"),
-        F.count_distinct("market_id").alias("n_markets"),
+        # These have few values. As distinct counts, each would copy every row once more.
+        F.size(F.collect_set("period")).cast("long").alias("n_periods"),
+        F.size(F.collect_set("model_type")).cast("long").alias("n_models"),
+        F.size(F.collect_set("market_id")).cast("long").alias("n_markets"),
         *layer_totals(),
     )
 

@@ -59,8 +59,10 @@ def ensemble_forecast(spark: SparkSession, source_dir: str, **options) -> DataFr
     return accuracy.blend_models(ws.latest(SYSTEM), record)
 
 
-def forecast_ranges(spark: SparkSession, source_dir: str, coverage: float = 0.8, **options) -> DataFrame:
+def forecast_ranges(
+    spark: SparkSession, source_dir: str, coverage: float = 0.8, min_pairs: int = 10, **options
+) -> DataFrame:
     """The latest baseline with a low and a high value, from how its models missed on each series before."""
     ws = Workspace(spark, source_dir, **options)
     earlier = versions.earlier_versions(ws.versions(), SYSTEM)
-    return accuracy.forecast_ranges(ws.latest(SYSTEM), earlier, ws.actuals(during=ws.versions()), coverage)
+    return accuracy.forecast_ranges(ws.latest(SYSTEM), earlier, ws.actuals(during=ws.versions()), coverage, min_pairs)

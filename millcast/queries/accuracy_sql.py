@@ -101,13 +101,23 @@ WITH means AS (
     GROUP BY version_id, plant_id, sku_id, period, model_type
 ),
 misses AS (
-    SELECT plant_id, sku_id, model_type, count(*) AS n_pairs,
-           quantile_cont(abs(tons / forecast_tons - 1), 0.8) AS share
+    SELECT plant_id, sku_id, model_type, abs(tons / forecast_tons - 1) AS miss
     FROM means JOIN ({WEEKLY_DEMAND}) USING (plant_id, sku_id, period)
-    WHERE NOT is_latest AND forecast_tons <> 0 GROUP BY ALL HAVING count(*) >= 10
+    WHERE NOT is_latest AND forecast_tons <> 0
+),
+own AS (
+    SELECT plant_id, sku_id, model_type, count(*) AS n, quantile_cont(miss, 0.8) AS own_miss FROM misses GROUP BY ALL
+),
+pooled AS (
+    SELECT model_type, ceil(round(100 * quantile_disc(miss, 0.8), 6)) / 100 AS pooled_miss FROM misses GROUP BY ALL
+),
+margins AS (
+    SELECT *, abs(forecast_tons) * CASE WHEN n >= 10 THEN own_miss ELSE pooled_miss END AS margin
+    FROM means LEFT JOIN own USING (plant_id, sku_id, model_type) LEFT JOIN pooled USING (model_type) WHERE is_latest
 )
 SELECT plant_id, sku_id, period, model_type, forecast_tons,
-       forecast_tons - share * abs(forecast_tons) AS low_tons,
-       forecast_tons + share * abs(forecast_tons) AS high_tons, n_pairs
-FROM means LEFT JOIN misses USING (plant_id, sku_id, model_type) WHERE is_latest
+       CASE WHEN forecast_tons BETWEEN 0 AND margin THEN 0 ELSE forecast_tons - margin END AS low_tons,
+       forecast_tons + margin AS high_tons, coalesce(n, 0) AS n_pairs,
+       CASE WHEN n >= 10 THEN 'series' WHEN margin IS NOT NULL THEN 'model' END AS basis
+FROM margins
 """

@@ -36,9 +36,10 @@ def feature_table_daily(spark: SparkSession, source_dir: str, **options) -> Data
 
 
 def feature_table_dense(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """The feature table with 0 tons in periods without orders, so that a lag is a span of time."""
+    """The feature table with 0 tons in the calendar's periods without orders, so that a lag is a span of time."""
     ws = Workspace(spark, source_dir, **options)
-    return feature_table(ws.table("demand_orders"), ws.settings.frequency, drivers=ws.settings.drivers, dense=True)
+    orders, settings = ws.table("demand_orders"), ws.settings
+    return feature_table(orders, settings.frequency, settings.grain, settings.drivers, dense_within=settings.calendar)
 
 
 def demand_by_extended_grain(spark: SparkSession, source_dir: str, **options) -> DataFrame:

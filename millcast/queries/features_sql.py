@@ -39,7 +39,7 @@ WEEKLY_DEMAND_WITHOUT_GAPS = f"""
 WITH demand AS ({WEEKLY_DEMAND}),
 calendar AS (
     SELECT plant_id, sku_id, unnest(generate_series(min(period), max(period), INTERVAL 7 DAY))::DATE AS period
-    FROM demand GROUP BY plant_id, sku_id
+    FROM demand WHERE period BETWEEN DATE '1999-12-27' AND DATE '2049-12-31' GROUP BY plant_id, sku_id
 )
 SELECT * REPLACE (coalesce(tons, 0) AS tons) FROM calendar LEFT JOIN demand USING (plant_id, sku_id, period)
 """

@@ -19,9 +19,9 @@ def bronze_tables(spark: SparkSession, source_dir: str, **options) -> DataFrame:
 
 
 def order_audit(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Per plant, the order lines and tons that are sound, incomplete, or for a SKU that isn't listed."""
+    """Per plant, the order lines and tons that are sound, incomplete, misdated, or for a SKU that isn't listed."""
     ws = Workspace(spark, source_dir, **options)
-    return order_outcomes(ws.table("demand_orders"), ws.table("master_sku"))
+    return order_outcomes(ws.table("demand_orders"), ws.table("master_sku"), ws.settings.calendar)
 
 
 def conform_incoming_orders(spark: SparkSession, source_dir: str, **options) -> DataFrame:

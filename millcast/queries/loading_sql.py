@@ -48,6 +48,7 @@ SELECT DISTINCT 'master_plant', plant_id, plant_name, region FROM master_plant
 ORDER_OUTCOMES = """
 SELECT plant_id,
        CASE WHEN period_date IS NULL THEN 'no_date' WHEN plant_id IS NULL OR sku_id IS NULL THEN 'no_plant_or_sku'
+            WHEN year(period_date) NOT BETWEEN 2000 AND 2049 THEN 'outside_calendar'
             WHEN o.tons IS NULL THEN 'no_tons' WHEN sku_id IN (SELECT sku_id FROM master_sku) THEN 'sound'
             ELSE 'unlisted_sku' END AS outcome,
        count(*) AS n_lines, coalesce(sum(o.tons), 0) AS tons

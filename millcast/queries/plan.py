@@ -1,7 +1,11 @@
 """What the current plan means for the lines, the hierarchy and the budget."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millcast.columns import CONSENSUS, SYSTEM
 from millcast.jobs import gold
 from millcast.operators import budget, capacity, hierarchy
 from millcast.workspace import Workspace
@@ -50,10 +54,14 @@ def layer_drilldown(spark: SparkSession, source_dir: str, **options) -> DataFram
     return budget.layers_beside_budget(layers, volumes, ws.sku_attributes(), ws.settings.hierarchy, ws.settings.budget)
 
 
-def customer_allocation(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """The lowest level of the drill-down: each series' plan split over its customers of the last year."""
+def customer_allocation(spark: SparkSession, source_dir: str, as_of: date | None = None, **options) -> DataFrame:
+    """The lowest level of the drill-down: each series' plan split over its customers of the last year.
+
+    That year ends on ``as_of``, by default the day on which the plan was made.
+    """
     ws = Workspace(spark, source_dir, **options)
-    return hierarchy.allocate_to_customers(gold.current_plan(ws), ws.table("demand_orders"))
+    day = F.lit(as_of) if as_of else ws.latest(CONSENSUS, SYSTEM).select(F.max("snapshot_month")).scalar()
+    return hierarchy.allocate_to_customers(gold.current_plan(ws), ws.table("demand_orders"), day)
 
 
 def plant_utilization(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -138,11 +138,13 @@ WITH shares AS (
     SELECT plant_id, sku_id, customer_id,
            sum(tons) / sum(sum(tons)) OVER (PARTITION BY plant_id, sku_id) AS bought
     FROM (SELECT DISTINCT * FROM demand_orders)
-    WHERE period_date > (SELECT max(period_date) - 364 FROM demand_orders)
+    WHERE (SELECT max(snapshot_month) FROM ({latest("consensus", "system")})) - period_date BETWEEN 0 AND 363
     GROUP BY plant_id, sku_id, customer_id HAVING sum(tons) > 0
 )
-SELECT plant_id, sku_id, period, customer_id, coalesce(bought, 1) AS share,
-       planned * coalesce(bought, 1) AS forecast_tons
+SELECT plant_id, sku_id, period, customer_id,
+       CASE WHEN bought IS NULL THEN 'no_recent_buyer' WHEN customer_id IS NULL THEN 'unnamed_customer'
+            ELSE 'customer' END AS basis,
+       coalesce(bought, 1) AS share, planned * coalesce(bought, 1) AS forecast_tons
 FROM ({PLANNED_TONS}) LEFT JOIN shares USING (plant_id, sku_id)
 """
 
