@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 STAGED_RUNS = {
     "train": runs.train,
+    "forecast": runs.forecast,
     "score": runs.score,
     "score-and-refresh": runs.score_and_refresh,
     "finish-plan": runs.finish_plan,
@@ -36,7 +37,8 @@ def _analyse(ws: Workspace, _: argparse.Namespace) -> None:
 
 def _follow(ws: Workspace, arguments: argparse.Namespace) -> None:
     followers = [WeeklyDemand(ws.lake), AccuracyMonitor(ws.lake, ws.versions())]
-    follow_orders(ws.lake, arguments.inbox, followers, interval=arguments.interval).awaitTermination()
+    stream = follow_orders(ws.lake, arguments.inbox, followers, interval=arguments.interval, buckets=arguments.buckets)
+    stream.awaitTermination()
 
 
 def _export(ws: Workspace, arguments: argparse.Namespace) -> None:
@@ -79,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = add_command("follow", _follow, "Keep demand and accuracy current as order files arrive.")
     follow.add_argument("--inbox", required=True, help="folder in which order files arrive")
     follow.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")
+    follow.add_argument("--buckets", type=int, help="parts into which each week is cut; fixed by the first batch")
     export = add_command("export", _export, "Write the result of one query to the lakehouse.")
     export.add_argument("query", type=_named_query, help="module and name, such as plan.plant_utilization")
     add_command("list-retired", _list_retired, "List the folders of the versions that retention has removed.")

@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from millcast.columns import CONSENSUS, MARKET_ADJUSTED, SALES, SYSTEM
-from millcast.jobs.modelling import prediction_table
+from millcast.columns import CONSENSUS, MARKET_ADJUSTED, SALES, SERIES, SYSTEM
+from millcast.jobs.modelling import prediction_table, raw_forecast_table
 from millcast.operators import accuracy, budget, capacity, hierarchy, reporting, versions
 from millcast.session import concurrently
 from millcast.workspace import Workspace
@@ -47,6 +48,21 @@ def tracked_accuracy(ws: Workspace) -> DataFrame:
     return accuracy.track_accuracy(stored, ws.actuals(during=stored))
 
 
+def cycle_outcomes(ws: Workspace, run_ids: Sequence[str]) -> DataFrame:
+    """The baselines and consensus versions that some scoring runs added, against the demand known today.
+
+    The runs are numbered as ``cycle`` from 1. One row per cycle, version type, model and series.
+    """
+    store = ws.version_store
+
+    def added_by(cycle: int, run_id: str) -> DataFrame:
+        made = (store.made_by(run_id, version_type) for version_type in (SYSTEM, CONSENSUS))
+        return store.rows_of(*made).withColumn("cycle", F.lit(cycle))
+
+    added = reduce(DataFrame.union, starmap(added_by, enumerate(run_ids, 1)))
+    return accuracy.version_outcomes(added, ws.actuals(during=added), ["cycle", "version_type", "model_type", *SERIES])
+
+
 def reporting_view(ws: Workspace) -> DataFrame:
     """All versions and all demand side by side, dated with the day of the run."""
     return reporting.actuals_vs_forecast(ws.versions(), ws.actuals(), ws.clock.date())
@@ -136,3 +152,8 @@ def publish_waterfall(ws: Workspace) -> DataFrame:
 def publish_backtests(ws: Workspace) -> DataFrame:
     """Write the holdout predictions of all configured models as one table."""
     return ws.lake.gold("backtest_predictions").publish(backtests(ws))
+
+
+def publish_raw_forecasts(ws: Workspace) -> DataFrame:
+    """Copy the models' forecasts, untouched by any layer, to where the report reads."""
+    return ws.lake.gold("raw_forecasts").publish(raw_forecast_table(ws).read())

@@ -56,8 +56,8 @@ def latest_evaluation(ws: Workspace) -> DataFrame:
     return batches.where(F.col("run_id") == newest.scalar()).drop("run_id")
 
 
-def open_star(ws: Workspace) -> Star:
-    """The six gold facts and two dimensions. A fact that is missing is created empty."""
+def open_star(ws: Workspace, *, with_raw_forecasts: bool = False) -> Star:
+    """The six gold facts and two dimensions, and if wanted the raw forecasts. A missing fact is created empty."""
     for name in (*_REPLACED_FACTS, "accuracy_tracking"):
         ensure_fact(ws, name)
     facts = {
@@ -65,6 +65,8 @@ def open_star(ws: Workspace) -> Star:
         **{name: ws.lake.gold(name).read() for name in _REPLACED_FACTS},
         "accuracy_tracking": latest_evaluation(ws),
     }
+    if with_raw_forecasts:
+        facts["raw_forecasts"] = ws.lake.gold("raw_forecasts").read_or_empty(schema_of("raw_forecasts"))
     return Star(facts, {name: ws.lake.gold(name).read() for name in DIMENSION_KEYS})
 
 

@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millcast.columns import SERIES
 from millcast.forecasting import pooled, tuning
 from millcast.forecasting.models.trailing_mean import TrailingMean
 from millcast.forecasting.recursive import LinearStep, StepModel, roll_forward
 from millcast.forecasting.series import eligibility, pack_series
-from millcast.jobs import loading, modelling
+from millcast.jobs import gold, loading, modelling
+from millcast.reports.filters import Filters
+from millcast.reports.star import DIMENSION_KEYS, Star
 from millcast.session import concurrently, materialize
 from millcast.settings import DEFAULTS, RANKING_METRICS, Settings
 from millcast.workspace import Workspace
@@ -53,18 +54,18 @@ def _forecast(ws: Workspace) -> DataFrame:
 def series_eligibility(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Per series: whether it can be trained, where its holdout starts, its usable drivers and its cap."""
     ws = Workspace(spark, source_dir, **options)
-    demand = ws.demand()
-    return eligibility(demand, ws.drivers_in(demand), ws.settings.frequency, ws.settings.holdout_share)
+    demand, settings = ws.demand(), ws.settings
+    return eligibility(demand, ws.drivers_in(demand), settings.frequency, settings.holdout_share, settings.grain)
 
 
 def pooled_training_rows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """The rows that the pooled model learns from: id codes, leak-free features and the holdout flag."""
     ws = Workspace(spark, source_dir, **options)
-    demand, settings = ws.demand(), ws.settings
-    series = materialize(demand.select(*SERIES).distinct())
-    periods = pooled.split_holdout(demand, settings.frequency, settings.holdout_share)
-    codes = pooled.series_codes(series, pooled.id_codes(series))
-    return pooled.training_rows(periods, codes, settings.frequency, ws.drivers_in(demand))
+    demand, settings, grain = ws.demand(), ws.settings, ws.settings.grain
+    series = materialize(demand.select(*grain).distinct())
+    periods = pooled.split_holdout(demand, settings.frequency, settings.holdout_share, grain)
+    codes = pooled.series_codes(series, pooled.id_codes(series, grain), grain)
+    return pooled.training_rows(periods, codes, settings.frequency, ws.drivers_in(demand), grain)
 
 
 def train_sarima(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -95,8 +96,9 @@ def train_boosted_trees(spark: SparkSession, source_dir: str, **options) -> Data
 def cv_folds(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """The expanding-window folds on which every trainable series is cross-validated."""
     ws = Workspace(spark, source_dir, **options)
-    folds = tuning.split_folds(pack_series(ws.demand()), ws.settings.frequency.min_periods, ws.settings.tuning.folds)
-    return tuning.describe_folds(folds)
+    series, settings = pack_series(ws.demand(), grain=ws.settings.grain), ws.settings
+    folds = tuning.split_folds(series, settings.frequency.min_periods, settings.tuning.folds)
+    return tuning.describe_folds(folds, settings.grain)
 
 
 def cv_candidate_scores(
@@ -107,7 +109,8 @@ def cv_candidate_scores(
     demand = ws.demand()
     family = modelling.family_of(ws.settings, model_type, ws.drivers_in(demand))
     scores = tuning.score_candidates(family, demand, ws.settings.tuning, RANKING_METRICS)
-    return scores.select(*SERIES, "metric", *family.grid, F.col("n_scored").alias("n_folds"), "score", "is_best")
+    n_folds = F.col("n_scored").alias("n_folds")
+    return scores.select(*family.grain, "metric", *family.grid, n_folds, "score", "is_best")
 
 
 def tune_sarima(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -160,6 +163,21 @@ def score_all_models(spark: SparkSession, source_dir: str, **options) -> DataFra
     return _forecast(Workspace(spark, source_dir, **options))
 
 
+def raw_forecast_measures(
+    spark: SparkSession,
+    source_dir: str,
+    by: Sequence[str] = ("region", "sku_group"),
+    filters: Filters = None,
+    **options,
+) -> DataFrame:
+    """Publish the raw forecasts to the report; their total per model, period and any fact or dimension columns."""
+    ws = Workspace(spark, source_dir, **options)
+    _forecast(ws)
+    star = Star({"raw_forecasts": gold.publish_raw_forecasts(ws)}, {name: ws.table(name) for name in DIMENSION_KEYS})
+    totals = star.evaluate("raw_forecasts", by=["model_type", *by, "period"], filters=filters)
+    return totals.withColumnRenamed("n_forecasts", "n_series")
+
+
 def rescore_without_retraining(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Forecasts after the next delivery, by the two history-reading models as trained before it."""
     ws = _with_models(["var", "boosted_trees"], spark, source_dir, **options)
@@ -174,5 +192,5 @@ def recursive_feature_rollforward(
 ) -> DataFrame:
     """Every step of a one-step model's recursive forecast, with the features that the step used."""
     ws = Workspace(spark, source_dir, **options)
-    series = pack_series(ws.demand())
-    return roll_forward(series, model, ws.settings.frequency, ws.settings.horizon, traced=model.features)
+    series, settings = pack_series(ws.demand(), grain=ws.settings.grain), ws.settings
+    return roll_forward(series, model, settings.frequency, settings.horizon, settings.grain, traced=model.features)

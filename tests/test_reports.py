@@ -48,6 +48,7 @@ def test_dimensions_group_facts_without_changing_their_total(star):
     grouped = star.evaluate("backtest_predictions", ["total_actual", "wape_pct"], by=["region", "sku_group"])
     assert tuples(grouped) == [(None, "Coil", 30, 10), ("North", None, 0, None), ("North", "Coil", 20, 25)]
     totals = {measure: value for _, measure, value in tuples(star.totals())}
+    assert totals.pop("n_forecasts") == 2
     assert totals == {"total_actual": 50, "total_predicted": 53, "wape_pct": 18, "raw_forecast_total": 100}
 
 

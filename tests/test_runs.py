@@ -5,19 +5,27 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from millcast.columns import FORECAST_KEY, SERIES
 from millcast.functions.periods import DAILY, MONTHLY
-from millcast.jobs import gold, modelling, report
+from millcast.jobs import gold, loading, modelling, planning, report
 from millcast.plans import runs
 from millcast.plans.stages import run_stages
 from millcast.queries import forecasting
 from millcast.queries.features_sql import demand_per
 from millcast.queries.loading_sql import MERGED_ORDERS
-from millcast.queries.runs import score_and_refresh_run, score_run, train_run, tuned_train_run
+from millcast.queries.runs import (
+    grain_forecast_run,
+    score_and_refresh_run,
+    score_run,
+    train_run,
+    training_run_log,
+    tuned_train_run,
+)
 from millcast.session import materialize
-from millcast.settings import DEFAULTS, MODEL_TYPES, Analyses, Boosting, Tuning
+from millcast.settings import DEFAULTS, MODEL_TYPES, Analyses, Boosting, SourceLayout, Tuning
 from millcast.sources.model_registry import ModelNotTrainedError
 from millcast.workspace import Workspace
 from tests.comparison import assert_same_table, run_sql
@@ -83,6 +91,8 @@ def test_train_score_and_score_again(spark, tmp_path):
 
     measures = score_and_refresh_run(spark, sources, train_first=False, **options, run_id="scoring")
     assert measures.count() == 24
+    raw_total = report.open_star(workspace(), with_raw_forecasts=True).evaluate("raw_forecasts", ["raw_forecast_total"])
+    assert_same_table(raw_total, raw.agg(F.sum("forecast_tons").alias("raw_forecast_total")))
     assert not any(workspace().lake.gold(page).read().isEmpty() for page in report.PAGES)
 
     runs.score(workspace(), until="retention")
@@ -109,6 +119,100 @@ def test_changing_layers_do_not_push_an_unchanged_baseline_out_of_the_store(spar
     assert ws.version_store.latest("consensus").parent_version_id in {v.version_id for v in ws.version_store.versions()}
 
 
+@pytest.mark.parametrize(("by_delivery", "expected"), [(False, ["later", "old"]), (True, ["delivered", "old"])])
+def test_after_a_merge_scoring_reads_the_source_as_it_stands_unless_told_otherwise(
+    spark, tmp_path, by_delivery, expected
+):
+    def line(sku: str) -> dict:
+        return {"period_date": week(len(sku)), "plant_id": "P", "sku_id": sku, "tons": 1.0}
+
+    def workspace() -> Workspace:
+        return Workspace(spark, tmp_path, output_root=tmp_path / "lake", settings=settings)
+
+    layout = SourceLayout(orders_by_delivery=by_delivery)
+    settings = replace(DEFAULTS, models=("trailing_mean",), source_tables=("demand_orders",), sources=layout)
+    delivery = line("delivered") | {"period_date": "2021-06-07", "tons": "1"}
+    write_sources(tmp_path, {"demand_orders": [line("old")], "incoming_orders": [delivery], "master_sku": []})
+    merging = workspace()
+    loading.merge_delivery(merging)
+    assert tuples(merging.demand(), "sku_id") == [("delivered",), ("old",)]
+    modelling.train_model(merging, "trailing_mean", merging.demand(), backtest=False)
+
+    write_sources(tmp_path, {"demand_orders": [line("old"), line("later")]})
+    scoring = workspace()
+    runs.score(scoring, until="score")
+    for stored in (scoring.lake.landing("demand_orders"), scoring.feature_table):
+        assert [sku for (sku,) in tuples(stored.read(), "sku_id")] == expected
+
+
+def test_a_run_at_another_grain_learns_that_grain_and_serves_no_other(spark, given_sources, tmp_path):
+    sampled = replace(DEFAULTS, boosting=Boosting(trees=3, row_share=0.8, feature_share=0.7))
+    options = {"output_root": tmp_path, "run_id": "markets", "settings": sampled}
+    ahead = grain_forecast_run(spark, given_sources, **options).toArrow().to_pandas()
+    grain = ["plant_id", "market_id"]
+    history = run_sql(demand_per("week", ", ".join(grain)), given_sources).to_pandas().sort_values("period")
+    lengths, last_year = history.groupby(grain).size(), history.groupby(grain).tail(52).groupby(grain).tons.mean()
+
+    assert list(ahead.columns) == [*grain, "period", "model_type", "forecast_tons"]
+    for model in MODEL_TYPES:
+        own = ahead[ahead.model_type == model].groupby(grain).forecast_tons
+        least = {"exp_smoothing": 130, "boosted_trees": 1}.get(model, 104)
+        assert own.count().to_dict() == dict.fromkeys(lengths[lengths >= least].index, 52)
+        assert ((own.mean() / last_year - 1).abs()[lengths >= 104] <= 0.3).mean() > 0.5
+    by_sku = Workspace(spark, given_sources, output_root=tmp_path)
+    trees = GBTRegressionModel.load(by_sku.registry.artifact("boosted_trees", "markets", "trees").path)
+    assert (trees.getSubsamplingRate(), trees.getFeatureSubsetStrategy()) == (0.8, "0.7")
+    with pytest.raises(ModelNotTrainedError, match="by plant_id, sku_id"):
+        runs.forecast(by_sku)
+    with pytest.raises(ValueError, match="per plant and SKU"):
+        runs.score(Workspace(spark, given_sources, settings=replace(DEFAULTS, grain=tuple(grain))))
+
+
+def test_the_training_log_tells_tuned_runs_from_plain_ones_and_lists_a_retry_once(spark, odd_sources, tmp_path):
+    options = {"output_root": tmp_path, "run_id": "log", "settings": replace(DEFAULTS, models=("exp_smoothing", "var"))}
+    entries = tuples(training_run_log(spark, odd_sources, **options))
+    retry = Workspace(spark, odd_sources, **options | {"run_id": "log-plain"})
+    modelling.train_model(retry, "var", retry.demand())
+    assert retry.lake.silver("training_log").read().count() == len(entries) == 4
+
+    for plain, tuned in zip(entries[:2], entries[2:], strict=True):
+        _, model, _, n_series, _, n_predictions = plain[:6]
+        n_tuned = retry.registry.artifact(model, "log-tuned", "models").read().where("tuned").count()
+        assert plain[:6] == (1, model, False, n_series, 0, n_predictions)
+        assert tuned[:6] == (2, model, True, n_series, n_tuned, n_predictions) and 0 < n_tuned <= n_series
+    misses = modelling.prediction_table(retry, "var").read().withColumn("miss", F.expr("abs(predicted - actual)"))
+    (mae,) = misses.groupBy(*SERIES).agg(F.avg("miss").alias("mae")).agg(F.avg("mae")).first()
+    assert entries[1][7] == pytest.approx(mae)
+
+
+def test_layers_and_the_reporting_view_report_what_they_wrote(spark, odd_sources, caplog):
+    caplog.set_level("INFO", "millcast")
+    ws = Workspace(spark, odd_sources)
+    for add_layer in (planning.add_sales_layer, planning.add_market_layer, planning.add_consensus):
+        rows = ws.version_store.rows_of(add_layer(ws)).toArrow().to_pandas()
+        assert caplog.records[-1].args[-1] == {
+            "n_rows": len(rows),
+            "n_overrides": (rows.override_delta_tons != 0).sum(),
+            "total_delta_tons": pytest.approx(rows.override_delta_tons.sum()),
+            "n_adjusted": (rows.market_scale_factor != 1).sum(),
+            "total_final_tons": pytest.approx(rows.final_forecast_tons.sum()),
+        }
+    assert all(caplog.records[-1].args[-1].values())
+    is_future = gold.publish_reporting_view(ws).toArrow().to_pandas().is_future
+    assert caplog.records[-1].args == {"future": is_future.sum(), "other": (~is_future).sum()}
+
+
+def test_raw_forecast_totals_lose_nothing_to_missing_or_repeated_master_rows(spark, odd_sources, tmp_path):
+    options = {"output_root": tmp_path, "settings": replace(DEFAULTS, models=("exp_smoothing", "trailing_mean"))}
+    totals = forecasting.raw_forecast_measures(spark, odd_sources, **options)
+    expected = f"""
+        SELECT model_type, region, sku_group, period, count(*) AS n_series, sum(forecast_tons) AS raw_forecast_total
+        FROM '{tmp_path}/silver/raw_forecasts/*.parquet'
+        LEFT JOIN (SELECT DISTINCT plant_id, region FROM master_plant) USING (plant_id)
+        LEFT JOIN (SELECT DISTINCT sku_id, sku_group FROM master_sku) USING (sku_id) GROUP BY ALL"""
+    assert_same_table(totals, run_sql(expected, odd_sources))
+
+
 def test_noise_in_the_last_digit_of_a_sum_changes_no_forecast(spark, given_sources):
     ws = Workspace(spark, given_sources, settings=SMALL_TREES)
     demand = materialize(ws.demand())
@@ -200,5 +304,5 @@ def test_a_failing_analysis_blocks_no_other_and_one_switched_off_writes_nothing(
     ws = Workspace(spark, write_sources(tmp_path, tables), output_root=tmp_path / "lake", settings=settings)
     with pytest.raises(FileNotFoundError, match="external_signals"):
         runs.analyse(ws)
-    written = {path.name for path in (tmp_path / "lake" / "gold").iterdir()}
+    written = {path.name for path in (tmp_path / "lake" / "gold").iterdir() if path.is_dir()}
     assert written == {"sku_classifications", "inventory_alignment"}
