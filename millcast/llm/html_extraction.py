@@ -7,7 +7,7 @@ list items and short paragraphs in it stay, while dense text elsewhere, such as
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from itertools import compress, filterfalse, islice
 
 import numpy as np
@@ -19,6 +19,8 @@ from millcast.llm.html_lines import Element, Line, read_lines
 
 # What a line's text counts for its container and the next ones around that; and what it does beside a title.
 _VOTES, _TITLED_VOTES = (1.0, 0.6, 0.3), (4.0, 0.6, 0.3)
+# Deeply nested text is the body of its container if it is over so many times as long as the rest.
+_NESTED_ODDS = 3
 # A box with a title and no more text than this is a site's name and motto.
 _MASTHEAD_CHARS = 250
 # A line with a larger share of its text in links leads elsewhere, unless it is part of running text.
@@ -88,7 +90,7 @@ def _eligible(lines: Sequence[Line], marked: Sequence[Element]) -> np.ndarray:
     def wraps_article(element: Element) -> bool:
         """A form, or a box with a class such as "with-sidebar", may hold the title and more text than is left."""
         titles, text = (before[element.end] - before[element.first] for before in (titles_before, text_before))
-        return not element.furniture and titles > 0 and text > elsewhere
+        return not element.furniture and (titles > 0 or element.tag in ("article", "main")) and text > elsewhere
 
     return outside(filterfalse(wraps_article, marked))
 
@@ -96,29 +98,58 @@ def _eligible(lines: Sequence[Line], marked: Sequence[Element]) -> np.ndarray:
 def _main_container(lines: Sequence[Line], dense: np.ndarray, titles: Sequence[int]) -> Element:
     """The container with the most dense text, or the article around it. An article with a title comes first."""
     titled = dict.fromkeys(around for title in titles for around in islice(_containers(lines[title].container), 2))
-    votes = Counter()
+    by_home, votes = Counter(), Counter()
     for line in compress(lines, dense):
-        home = _home(line)
+        by_home[_home(line)] += len(line.text) - line.linked
+    for home, characters in by_home.items():
         for container, weight in zip(_containers(home), _TITLED_VOTES if home in titled else _VOTES, strict=False):
-            votes[container] += weight * (len(line.text) - line.linked)
+            votes[container] += weight * characters
     best = max([container for container in titled if container.tag == "article"] or votes, key=votes.__getitem__)
     return next((container for container in _containers(best) if container.tag == "article"), best)
 
 
 def _content_region(lines: Sequence[Line], dense: np.ndarray, eligible: np.ndarray) -> list[int]:
-    """The positions of the eligible lines in the main container, and of their title."""
+    """The positions of the eligible lines of the main container and those that continue it, and of their title."""
     titles = [position for position in np.flatnonzero(eligible) if lines[position].tag == "h1"]
-    region = _main_container(lines, dense, titles)
-    inside = [position for position in range(region.first, region.end) if eligible[position]]
-    if region.tag != "article":
-        # Sparse boxes at either end of a mere layout element lie around the article and not in it.
-        core = [position for position in inside if dense[position] or lines[position].container is region]
-        inside = [position for position in inside if core[0] <= position <= core[-1]]
-    if not set(titles) & set(inside):
+    main = _main_container(lines, dense, titles)
+    parts = dict.fromkeys([main, *(line.container for line in lines if _kind(line.container) == _kind(main))])
+    inside = sorted(position for part in parts for position in _trimmed(lines, part, dense, eligible))
+    if inside and not set(titles) & set(inside):
         inside[:0] = [position for position in titles if position < inside[0]][-1:]
     return inside
 
 
+def _kind(box: Element) -> Hashable:
+    """Equal for the sections of one text: sibling ``div``s of the same class, or around one block each."""
+    is_section = box.tag == "div" and (box.classes or (box.end - box.first == 1 and not box.has_bare_text))
+    return (box.container, box.classes) if is_section else box
+
+
+def _trimmed(lines: Sequence[Line], part: Element, dense: np.ndarray, eligible: np.ndarray) -> list[int]:
+    """A container's eligible lines, without the boxes before and after its running text.
+
+    That text is the container's own lines, its title, and the dense lines after that in its usual kind of block.
+    Deeply nested lines, as comments are, count only if they have most of the dense text.
+    """
+    inside = [position for position in range(part.first, part.end) if eligible[position]]
+    near = {box for box in {lines[position].container for position in inside} if part in islice(_containers(box), 2)}
+    by_tag, by_depth = Counter(), Counter()
+    for line in (lines[position] for position in inside if dense[position]):
+        by_tag[line.tag] += len(line.text)
+        by_depth[line.container in near] += len(line.text)
+    usual_tag, any_depth = max(by_tag, key=by_tag.get, default=None), by_depth[False] > _NESTED_ODDS * by_depth[True]
+    title = next((position for position in inside if lines[position].tag == "h1"), -1)
+
+    def is_running_text(position: int) -> bool:
+        line = lines[position]
+        in_body = _home(line) is part or (dense[position] and (any_depth or line.container in near))
+        return line.container is part or position == title or (position > title and line.tag == usual_tag and in_body)
+
+    kinds = {_kind(lines[position].container) for position in filter(is_running_text, inside)}
+    core = [position for position in inside if _kind(lines[position].container) in kinds] or inside
+    return [position for position in inside if core[0] <= position <= core[-1]]
+
+
 def _home(line: Line) -> Element:
     """The line's container, or the next one if that holds just this line, as a ``div`` used as a paragraph does."""
     alone = line.container.end - line.container.first == 1 and line.container.tag == line.tag
@@ -126,7 +157,9 @@ def _home(line: Line) -> Element:
 
 
 def _containers(element: Element | None) -> Iterator[Element]:
-    """The element and the containers around it, from the inside out."""
+    """The element and the containers around it, from the inside out, but for wrappers that add no line."""
+    extent = None
     while element is not None:
-        yield element
-        element = element.container
+        if (element.first, element.end) != extent or element.tag == "article":
+            yield element
+        extent, element = (element.first, element.end), element.container

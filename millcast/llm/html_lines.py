@@ -40,6 +40,7 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
+_TAG_START = re.compile("<[A-Za-z/!?]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -57,6 +58,7 @@ class Element:
     block: "Element | None" = None
     first: int = 0
     end: int = 0
+    has_bare_text: bool = False
     unseen: bool = False
     furniture: bool = False
     suspect: bool = False
@@ -75,6 +77,9 @@ class Line:
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The page's lines, and its block elements that are or may be furniture. Broken markup is read leniently."""
+    # Browsers drop a tag that the end of the page cuts off. The parser would show it, and slowly if there are many.
+    if unfinished := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: unfinished.start()]
     reader = _LineReader()
     # Eight digits are beyond Unicode already, and thousands would be more than Python converts.
     reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
@@ -138,6 +143,8 @@ class _LineReader(HTMLParser):
         in_article = self._open_tags["article"] or self._open_tags["main"]
         element.furniture = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
         element.suspect = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+        # An article inside another is a comment on it, unless it turns out to hold the page's text.
+        element.suspect |= tag == "article" and self._open_tags["article"] > 0
         if not in_article:
             element.furniture |= tag == "header"
             element.suspect |= "header" in words
@@ -167,5 +174,5 @@ class _LineReader(HTMLParser):
             block = self._block()
             container = block if block.tag in _CONTAINERS else block.container
             self.lines.append(Line(text, self._tags, self._linked, block.tag, container))
-            self._tags = 0
+            block.has_bare_text, self._tags = True, 0
         self._pieces, self._linked = [], 0

@@ -29,6 +29,12 @@ LAYOUTS = {
     "table": f"""<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{BODY}<td>{OTHER}<tr><td>{prose(5, 9)}</table>""",
     "form around all": f"""<form><nav>{LINKS}</nav><div><h1>{TITLE}</h1>{BODY}</div></form>""",
     "title outside": f"""<h1>{TITLE}</h1><div>{BODY}<form><p>{OTHER}</p><input></form>{LINKS}</div>""",
+    "loose notices": f"""<div>{prose(60, 5)}</div><h1>{TITLE}</h1>{BODY}<div>{prose(60, 6)}</div>""",
+    "comments inside": f"""<div><h1>{TITLE}</h1>{BODY}<div><h3>Replies</h3>{REPLIES}</div></div>""",
+    "nested articles": f"""<article class="tag-social"><h1>{TITLE}</h1>{BODY}<article><p>{OTHER}</article></article>""",
+    "deep body": f"""<article><h1>{TITLE}</h1><div><div><div>{BODY}</div></div><div>Print</div></div></article>""",
+    "sections": f"""<div class=s><h1>{TITLE}</h1>
+        {BODY.replace("<h2>", f"</div><div>{OTHER}</div><div class=s><h2>")}""",
     "no boxes": f"""{LINKS}<h1>{TITLE}</h1>{BODY}<p hidden>{OTHER}</p><noscript>{OTHER}</noscript>""",
 }
 
@@ -39,6 +45,13 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert extract(f"{head}<body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("block", ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"])
+def test_paragraphs_of_very_unequal_length_stay_together_however_they_are_marked_up(block):
+    paragraphs = ["Yes.", prose(400, 7), OTHER, "The end."]
+    page = f"<div>{LINKS}</div><div><h1>{TITLE}</h1>{''.join(map(block.format, paragraphs))}</div><div>{LINKS}</div>"
+    assert extract(page) == "\n".join([TITLE, *paragraphs])
+
+
 def test_references_are_decoded_once_and_inline_markup_splits_no_word():
     page = "<p> a&amp;lt;b\n\t<b>c</b>d <a href=x>e</a>&#x1F600;<!-- no --> &eacute;<br>f<span class=ad>no</span></p>"
     assert extract(page) == "a&lt;b cd e😀 é\nf"
@@ -65,7 +78,7 @@ def test_any_soup_of_tags_gives_trimmed_lines(pieces):
 def test_odd_pages_each_get_their_text(spark):
     long_page, deep_page = f"<p>{FIRST}</p>" * 5000, "<div><b>" * 20_000 + FIRST
     pages = {None: "", "": "", "<nav>menu</nav>": "", "plain": "plain", long_page: "\n".join([FIRST] * 5000)}
-    pages |= {deep_page: FIRST, f"<p>a &#{'9' * 5000}; b": "a � b"}
+    pages |= {deep_page: FIRST, "<p>1 < 2" + "<a " * 20_000: "1 < 2", f"<p>a &#{'9' * 5000}; b": "a � b"}
     rows = documents(spark, [(None, page) for page in [*pages, "plain"]], ("page_id", "html"))
     assert bag(rows.select("html", main_text("html"))) == bag([*pages.items(), ("plain", "plain")])
     assert documents(spark, [], ("page_id", "html")).select(main_text("html")).isEmpty()
