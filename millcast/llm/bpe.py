@@ -15,6 +15,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, batched, pairwise
 from pathlib import Path
@@ -22,13 +23,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millcast.functions.arrays import given
 from millcast.llm.batches import chunks, lists_of, map_texts, run_starts, ship_with_tasks
 from millcast.llm.pretokenizer import Pretokenizer
-from millcast.llm.tables import materialize_and_release, text_or_empty
+from millcast.llm.tables import materialize_and_release, store, text_or_empty
 from millcast.llm.words import Words, word_hashes
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -131,15 +134,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = 1 << 20)
     """``doc_id`` and the ``ids`` of the whole text, for each row of ``docs``. No special token is recognised.
 
     A null or empty text has no ids, and ``doc_id`` is passed on as it is. At most ``table_words`` words are folded
-    ahead, at about 50 bytes each in every Python worker; the result doesn't depend on it.
+    ahead, at about 50 bytes each in every task; the result doesn't depend on it.
     """
     ship_with_tasks()
     pretokenizer = Pretokenizer()
     frequent = _most_frequent(_word_counts(docs, pretokenizer), table_words)
-    table = docs.sparkSession.sparkContext.broadcast(_word_table(frequent, vocabulary))
+    table = _fold_ahead(frequent, vocabulary)
 
     def look_up(texts: pa.Array) -> pa.Array:
-        return _stretches(pretokenizer.split(texts), table.value)
+        return _stretches(pretokenizer.split(texts), table.rows)
 
     stretches = map_texts(look_up, "array<struct<ids: array<int>, word: string>>", "text")
     completed = F.transform("stretches", lambda stretch: F.coalesce(stretch.ids, vocabulary.encode_word(stretch.word)))
@@ -169,16 +172,36 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return graded.where(F.col("grade").isin(fitting)).select("word")
 
 
-def _word_table(words: DataFrame, vocabulary: Vocabulary) -> pa.Table:
-    """Each ``word`` with its ``ids``, in the order of its ``hash``."""
-    table = words.withColumn("ids", vocabulary.encode_word(F.col("word"))).toArrow()
-    hashes = pa.chunked_array(map(word_hashes, table["word"].chunks), pa.uint64())
-    return table.append_column("hash", hashes).sort_by("hash")
+def _signed_hashes(words: pa.Array) -> pa.Array:
+    return pa.array(word_hashes(words).view(np.int64))
+
+
+def _fold_ahead(words: DataFrame, vocabulary: Vocabulary) -> "_WordTable":
+    """Write a bounded number of words with their ids as one file, which Spark then copies to each executor.
+
+    A broadcast would also hold the table, several times over, in the memory of the process that submits the job.
+    """
+    folded = words.withColumn("ids", vocabulary.encode_word(F.col("word"))).repartition(1)
+    hashed = folded.withColumn("hash", map_texts(_signed_hashes, "long", "word"))
+    (path,) = store(hashed.sortWithinPartitions("hash"), "words").inputFiles()
+    words.sparkSession.sparkContext.addFile(path)
+    return _WordTable(path.rpartition("/")[2])
+
+
+@dataclass
+class _WordTable:
+    """Each ``word`` with its ``ids``, in the order of its ``hash``. A task reads it when it first needs it."""
+
+    file_name: str
+
+    @cached_property
+    def rows(self) -> pa.Table:
+        return pq.ParquetFile(SparkFiles.get(self.file_name)).read(use_threads=False).combine_chunks()
 
 
 def _stretches(words: Words, table: pa.Table) -> pa.Array:
     """Each text as a list of stretches: the ``ids`` of a run of words that the table has, or one ``word`` it lacks."""
-    places = np.searchsorted(table["hash"].to_numpy(), word_hashes(words.vocabulary))
+    places = np.searchsorted(table["hash"].to_numpy(), _signed_hashes(words.vocabulary))
     nearest = table.take(pa.array(places, mask=places == len(table)))
     is_known = pc.equal(nearest["word"], words.vocabulary).fill_null(False).to_numpy()[words.codes]
     ids = nearest["ids"].combine_chunks().take(pa.array(words.codes, mask=~is_known))
