@@ -99,14 +99,15 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
 
     members = materialize_and_release(_bucket_members(signed.where(F.col("doc_id") == F.col("original"))))
     candidates = materialize_and_release(texts.join(members.select("doc_id").distinct(), "doc_id").distinct())
-    components = connected_components(_verified(_pairs_with_centres(members), candidates, settings))
+    links = _verified(_pairs_with_centres(members), candidates, settings)
+    components = connected_components(links.union(signed.select("doc_id", "original")))
 
     unsettled = candidates.join(_unsettled(members, components), "doc_id")
-    further = _verified(_pairs_by_prefix(unsettled, settings), candidates, settings)
-    copies = signed.select("doc_id", "original")
-    components = connected_components(further.union(components).union(copies))
+    bridges = _verified(_pairs_by_prefix(unsettled, settings), candidates, settings)
+    mergers = connected_components(bridges.select("components.*"))
 
-    labelled = _with_component(signed.select("doc_id", "n_shingles"), components)
+    placed = _with_component(signed.select("doc_id", "n_shingles"), components)
+    labelled = _with_component(placed, mergers, node="component_id")
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -145,7 +146,8 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     """Each member with its bucket's centre: the member that meets the most others over all its buckets."""
     met = members.withColumn("meetings", F.sum("n_members").over(Window.partitionBy("doc_id")))
     centres = met.groupBy("bucket").agg(F.min(F.struct(-F.col("meetings"), "doc_id"))["doc_id"].alias("centre"))
-    return _distinct_pairs(lookup(members, centres, ["bucket"]), F.col("doc_id"), F.col("centre"))
+    others = lookup(members, centres, ["bucket"]).where(F.col("doc_id") != F.col("centre"))
+    return others.select(_pair("doc_id", "centre")).distinct()
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -188,7 +190,7 @@ def _prefixes(unsettled: DataFrame, settings: MinHash) -> DataFrame:
 
 
 def _pairs_by_prefix(unsettled: DataFrame, settings: MinHash) -> DataFrame:
-    """The pairs from different components that have enough shingles left, from a shared one on, to be linked."""
+    """The pairs from different ``components`` that have enough shingles left, from a shared one on, to be linked."""
     percent = settings.threshold_percent
     prefixes = store(_prefixes(unsettled, settings), "prefixes")
     # Texts that have a template in common, but too much of their own, fail this test and so never meet each other.
@@ -201,11 +203,13 @@ def _pairs_by_prefix(unsettled: DataFrame, settings: MinHash) -> DataFrame:
         & (F.col("x.size") <= F.col("y.size"))
         & ((100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.size") + F.col("y.size")))
     )
-    return _distinct_pairs(possible, F.col("x.doc_id"), F.col("y.doc_id"))
+    components = F.struct(*_pair("x.component_id", "y.component_id")).alias("components")
+    return possible.select(*_pair("x.doc_id", "y.doc_id"), components).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
     """The pairs that reach the threshold on their full sets, compared as words and not as hashes."""
+    schema, text_columns = pairs.schema, ["text_a", "text_b"]
 
     def word_shingles(text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
@@ -218,19 +222,19 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: MinHash) -> DataFram
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = ((text.as_py() for text in batch[side]) for side in ("text_a", "text_b"))
-            yield batch.select(["a", "b"]).filter(pa.array(map(reaches_threshold, *sides), pa.bool_()))
+            sides = ((text.as_py() for text in batch[side]) for side in text_columns)
+            yield batch.drop_columns(text_columns).filter(pa.array(map(reaches_threshold, *sides), pa.bool_()))
 
     for side in ("a", "b"):
         named = texts.select(F.col("doc_id").alias(side), F.col("text").cast("binary").alias(f"text_{side}"))
         pairs = lookup(pairs, named.dropna(), [side], "inner")
-    return pairs.mapInArrow(verify, "a long, b long")
+    return pairs.mapInArrow(verify, schema)
 
 
-def _distinct_pairs(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-    return rows.where(one != other).select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    rooted = lookup(rows, components.withColumnRenamed("node", "doc_id"), ["doc_id"])
-    return rooted.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
+def _with_component(rows: DataFrame, components: DataFrame, node: str = "doc_id") -> DataFrame:
+    rooted = lookup(rows, components.withColumnRenamed("node", node), [node])
+    return rooted.withColumn("component_id", F.coalesce("root", node)).drop("root")

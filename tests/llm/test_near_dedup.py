@@ -43,6 +43,12 @@ def test_hard_and_odd_rows_are_grouped_as_by_brute_force(spark):
     assert bag(near_duplicates(documents(spark, rows))) == bag(by_brute_force(rows))
 
 
+def test_no_link_depends_on_the_choice_of_centres(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_pairs_with_centres", lambda _: spark.createDataFrame([], "a long, b long"))
+    rows = [(seed, edited(prose(120, seed % 2), seed % 4, seed)) for seed in range(40)]
+    assert bag(near_duplicates(documents(spark, rows))) == bag(by_brute_force(rows))
+
+
 def test_the_given_documents_are_grouped_as_by_brute_force(spark, given_sources):
     expected = by_brute_force(given_rows(given_sources, "documents", "doc_id", "text"))
     assert not all(kept for *_, kept in expected)
@@ -53,7 +59,7 @@ def test_prefix_filtering_finds_the_one_link_among_texts_of_a_template_without_p
     rows = [(doc_id, f"{prose(80, 0)} {prose(20, doc_id)}") for doc_id in range(1, 200)]
     rows.append((200, edited(rows[6][1], 1, 0)))
     unsettled = documents(spark, rows).withColumn("component_id", F.col("doc_id"))
-    assert bag(near_dedup._pairs_by_prefix(unsettled, MinHash())) == bag([(7, 200)])
+    assert bag(near_dedup._pairs_by_prefix(unsettled, MinHash())) == bag([(7, 200, (7, 200))])
 
 
 def test_every_coordinate_is_a_circular_shift_of_the_second_permutation():
