@@ -1,5 +1,6 @@
 """Preparing text corpora for training language models. Nothing else in millcast depends on this package.
 
-Operators that look at one text at a time are column functions. Those that compare documents take a DataFrame
-with ``doc_id`` and ``text``, and ignore its other columns whatever their names.
+Operators that look at one text at a time are column functions: each row gets its value whatever its other columns
+hold, repeated rows get the same, and no rows give none. Those that compare documents take a DataFrame with ``doc_id``
+and ``text``, and ignore its other columns whatever their names.
 """

@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millcast.llm.tables import text_or_empty
+
 # A kernel's arrays are some tens of times as large as the text that it works on.
 CHUNK_BYTES = 2 << 20
 
@@ -33,10 +35,10 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column
     ship_with_tasks()
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[chunk].fill_null("")) for chunk in chunks(texts)])
+        return pa.concat_arrays([kernel(texts[chunk]) for chunk in chunks(texts)])
 
     # Marking the call keeps the optimizer from copying it into a filter and so running it twice.
-    return F.arrow_udf(by_chunk, returns).asNondeterministic()(text)
+    return F.arrow_udf(by_chunk, returns).asNondeterministic()(text_or_empty(text))
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

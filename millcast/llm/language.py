@@ -139,11 +139,11 @@ def train_language_model(labelled: DataFrame, max_languages: int = 256) -> Langu
     return LanguageModel(tuple(languages), np.log(counts, out=counts))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows whose text has a language with at least ``min_score``, with all their columns.
 
-    The default passes a text with quotations in other languages. It rejects texts that are null, have no letter,
-    or are mostly like nothing that the model has learned.
+    The default asks for a majority, and so passes a text with quotations in other languages. It rejects texts that
+    are null, have no letter, are a patchwork of languages, or are mostly like nothing that the model has learned.
     """
     judged = packed(docs, found=model.identify("text"))
     return judged.where((F.size("found.mixture") > 0) & (F.col("found.score") >= min_score)).select("row.*")

@@ -62,8 +62,9 @@ def test_expectation_maximisation_finds_the_best_proportions_of_a_grid():
 
 
 def test_the_filter_keeps_identified_rows_whole_and_as_often_as_they_come(spark, model):
-    good = [(1, speak("aa", 9)), (1, speak("aa", 9)), (None, f"{speak('bb', 30)} {speak('cc', 30)}")]
-    docs = documents(spark, [*good, (2, None), (3, "42"), (4, "мягких булок")])
+    good = [(1, speak("aa", 9)), (1, speak("aa", 9)), (None, f"{speak('bb', 40)} {speak('cc', 25)}")]
+    patchwork = " ".join(speak(language, 30) for language in SYLLABLES)
+    docs = documents(spark, [*good, (2, None), (3, "42"), (4, "мягких булок"), (5, patchwork)])
     kept = keep_identified(docs, model)
     assert kept.dtypes == docs.dtypes and bag(kept.select("doc_id", "text")) == bag(good)
 
