@@ -16,7 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate, batched, pairwise
 from pathlib import Path
 
@@ -25,20 +25,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millcast.functions.arrays import given
 from millcast.llm.batches import chunks, lists_of, map_texts, run_starts, ship_with_tasks
 from millcast.llm.pretokenizer import Pretokenizer
 from millcast.llm.tables import materialize_and_release, store, text_or_empty
 from millcast.llm.words import Words, word_hashes
+from millcast.sources.folder import literal_rows
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # The code points that take four bytes in UTF-8.
 _SYMBOLS, _SYMBOL_BYTES = range(0x10000, 0x110000), 4
-_MERGE_BUCKETS = 1 << 14
+_MERGE_BUCKETS = 1 << 16
 _TABLE_WORD_BYTES = 64
 # A task adds up the word counts of so many chunks before it hands them to Spark.
 _CHUNKS_PER_TALLY = 8
@@ -65,7 +67,20 @@ class Vocabulary:
         lines = (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes().splitlines()
         return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))})
 
-    def encode_word(self, word: Column) -> Column:
+    def rank_map(self, spark: SparkSession) -> Column:
+        """Maps a pair of symbols to the merged symbol followed by the pair, so that merges sort by rank.
+
+        The literal is given as a subquery, or Spark would print and keep megabytes with every plan. A lambda can't
+        hold a subquery, so select it as a column first; the optimizer then moves it in.
+        """
+        buckets = [[] for _ in range(_MERGE_BUCKETS)]
+        for halves, token in self.merges.items():
+            pair = self._spell(*halves).encode()
+            buckets[zlib.crc32(pair) % _MERGE_BUCKETS].append((pair, self._spell(token, *halves)))
+        schema = StructType.fromDDL("buckets array<map<binary, string>>")
+        return literal_rows(spark, [{"buckets": buckets}], schema).scalar()
+
+    def encode_word(self, word: Column, rank_map: Column) -> Column:
         """The ids of one word, which isn't empty. The work is its length times the distinct merges that it takes."""
         every_byte = bytes(range(256))
         symbols = F.translate(
@@ -76,7 +91,7 @@ class Vocabulary:
         return F.aggregate(
             F.array_repeat(F.lit(0), F.octet_length(word)),
             F.struct(symbols.alias("symbols"), F.lit("").alias("merge")),
-            lambda state, _: F.when(state["merge"].isNull(), state).otherwise(self._advance(state)),
+            lambda state, _: F.when(state["merge"].isNull(), state).otherwise(_advance(state, rank_map)),
             lambda state: F.transform(F.split(state["symbols"], ""), lambda symbol: F.ascii(symbol) - _SYMBOLS.start),
         )
 
@@ -92,31 +107,6 @@ class Vocabulary:
 
         return F.array_join(F.transform(ids, piece_of), "").cast("binary")
 
-    def _advance(self, state: Column) -> Column:
-        """Apply the pending merge and find the next."""
-
-        def with_best_merge(symbols: Column) -> Column:
-            last = F.greatest(F.octet_length(symbols) - (2 * _SYMBOL_BYTES - 1), F.lit(1))
-            starts = F.sequence(F.lit(1), last, F.lit(_SYMBOL_BYTES))
-            merges = F.transform(starts, lambda start: self._merge_of(F.substring(symbols, start, 2 * _SYMBOL_BYTES)))
-            return F.struct(symbols.cast("string").alias("symbols"), F.array_min(merges).alias("merge"))
-
-        merged, pair = F.substring(state["merge"], 1, 1), F.substring(state["merge"], 2, 2)
-        return given(F.replace(state["symbols"], pair, merged).cast("binary"), with_best_merge)
-
-    def _merge_of(self, pair: Column) -> Column:
-        return self._rank_map[F.crc32(pair).bitwiseAND(_MERGE_BUCKETS - 1)][pair]
-
-    @cached_property
-    def _rank_map(self) -> Column:
-        """Maps a pair of symbols to the merged symbol followed by the pair, so that merges sort by rank."""
-        buckets = [{} for _ in range(_MERGE_BUCKETS)]
-        for halves, token in self.merges.items():
-            pair = self._spell(*halves)
-            buckets[zlib.crc32(pair.encode()) % _MERGE_BUCKETS][pair] = self._spell(token, *halves)
-        listed = json.dumps(buckets, ensure_ascii=False, separators=(",", ":"))
-        return F.from_json(F.lit(listed), "array<map<string, string>>").cast("array<map<binary, string>>")
-
     def _spell(self, *tokens: bytes) -> str:
         return "".join(chr(_SYMBOLS[self.ranks[token]]) for token in tokens)
 
@@ -130,23 +120,41 @@ class Vocabulary:
         return parts[0], parts[1]
 
 
+def _advance(state: Column, rank_map: Column) -> Column:
+    """Apply the pending ``merge`` to the ``symbols``, and find the next."""
+
+    def merge_of(pair: Column) -> Column:
+        return rank_map[F.crc32(pair).bitwiseAND(_MERGE_BUCKETS - 1)][pair]
+
+    def with_best_merge(symbols: Column) -> Column:
+        last = F.greatest(F.octet_length(symbols) - (2 * _SYMBOL_BYTES - 1), F.lit(1))
+        starts = F.sequence(F.lit(1), last, F.lit(_SYMBOL_BYTES))
+        merges = F.transform(starts, lambda start: merge_of(F.substring(symbols, start, 2 * _SYMBOL_BYTES)))
+        return F.struct(symbols.cast("string").alias("symbols"), F.array_min(merges).alias("merge"))
+
+    merged, pair = F.substring(state["merge"], 1, 1), F.substring(state["merge"], 2, 2)
+    return given(F.replace(state["symbols"], pair, merged).cast("binary"), with_best_merge)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = 1 << 20) -> DataFrame:
     """``doc_id`` and the ``ids`` of the whole text, for each row of ``docs``. No special token is recognised.
 
-    A null or empty text has no ids, and ``doc_id`` is passed on as it is. At most ``table_words`` words are folded
-    ahead, at about 50 bytes each in every task; the result doesn't depend on it.
+    A null or empty text has no ids, and ``doc_id`` is passed on as it is, null or repeated. No documents give no rows.
+    At most ``table_words`` words are folded ahead, at about 50 bytes each in every task; no result depends on that.
     """
     ship_with_tasks()
-    pretokenizer = Pretokenizer()
+    pretokenizer, rank_map = Pretokenizer(), vocabulary.rank_map(docs.sparkSession)
+    fold = partial(vocabulary.encode_word, rank_map=F.col("rank_map"))
     frequent = _most_frequent(_word_counts(docs, pretokenizer), table_words)
-    table = _fold_ahead(frequent, vocabulary)
+    table = _distribute(frequent.withColumn("rank_map", rank_map).select("word", fold(F.col("word")).alias("ids")))
 
     def look_up(texts: pa.Array) -> pa.Array:
         return _stretches(pretokenizer.split(texts), table.rows)
 
     stretches = map_texts(look_up, "array<struct<ids: array<int>, word: string>>", "text")
-    completed = F.transform("stretches", lambda stretch: F.coalesce(stretch.ids, vocabulary.encode_word(stretch.word)))
-    return docs.select("doc_id", stretches.alias("stretches")).select("doc_id", F.flatten(completed).alias("ids"))
+    completed = F.transform("stretches", lambda stretch: F.coalesce(stretch.ids, fold(stretch.word)))
+    looked_up = docs.select("doc_id", stretches.alias("stretches"))
+    return looked_up.withColumn("rank_map", rank_map).select("doc_id", F.flatten(completed).alias("ids"))
 
 
 def _word_counts(docs: DataFrame, pretokenizer: Pretokenizer) -> DataFrame:
@@ -159,8 +167,8 @@ def _word_counts(docs: DataFrame, pretokenizer: Pretokenizer) -> DataFrame:
         for some in batched(tallies, _CHUNKS_PER_TALLY):
             yield from pa.concat_tables(some).group_by("word", use_threads=False).aggregate([("n", "sum")]).to_batches()
 
-    partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "word string, n_sum long")
-    return partial.where(F.octet_length("word") <= _TABLE_WORD_BYTES).groupBy("word").agg(F.sum("n_sum").alias("n"))
+    tallied = docs.select(text_or_empty().alias("text")).mapInArrow(count, "word string, n_sum long")
+    return tallied.where(F.octet_length("word") <= _TABLE_WORD_BYTES).groupBy("word").agg(F.sum("n_sum").alias("n"))
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
@@ -176,13 +184,12 @@ def _signed_hashes(words: pa.Array) -> pa.Array:
     return pa.array(word_hashes(words).view(np.int64))
 
 
-def _fold_ahead(words: DataFrame, vocabulary: Vocabulary) -> "_WordTable":
+def _distribute(words: DataFrame) -> "_WordTable":
     """Write a bounded number of words with their ids as one file, which Spark then copies to each executor.
 
     A broadcast would also hold the table, several times over, in the memory of the process that submits the job.
     """
-    folded = words.withColumn("ids", vocabulary.encode_word(F.col("word"))).repartition(1)
-    hashed = folded.withColumn("hash", map_texts(_signed_hashes, "long", "word"))
+    hashed = words.repartition(1).withColumn("hash", map_texts(_signed_hashes, "long", "word"))
     (path,) = store(hashed.sortWithinPartitions("hash"), "words").inputFiles()
     words.sparkSession.sparkContext.addFile(path)
     return _WordTable(path.rpartition("/")[2])

@@ -78,6 +78,12 @@ def test_decoding_keeps_half_a_character_and_refuses_unknown_ids(spark):
             decoded([65, unknown])
 
 
+def test_the_texts_are_not_shuffled_and_the_rank_map_is_neither_printed_nor_copied_into_rows(spark, vocabulary, capsys):
+    bpe.encode(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text"), vocabulary).explain()
+    plan = capsys.readouterr().out
+    assert "aggregate(" in plan and "Exchange" not in plan and "rank_map" not in plan and len(plan) < 20_000
+
+
 def test_no_documents_give_no_rows(spark):
     assert bpe.encode(documents(spark, []), bpe.Vocabulary(BYTES), table_words=16).isEmpty()
 
