@@ -145,7 +145,7 @@ def _rules(measured: DataFrame, shares: Sequence[Mapping]) -> DataFrame:
     undecided = lookup(binned, boundaries.select("pattern", "bin", "room"), ["pattern", "bin"], "inner")
     draws = undecided.groupBy("pattern", "room", "draw").agg(F.sum("size").alias("size"))
     cuts = draws.groupBy("pattern").applyInArrow(_cut, "pattern array<string>, cutoff long, exceptions array<long>")
-    return store(planned.select("pattern", "epochs").join(cuts, "pattern", "left").coalesce(1), "mix")
+    return store(planned.select("pattern", "epochs").join(cuts, "pattern", "left").repartition(1), "mix")
 
 
 def _cut(boundary: pa.Table) -> pa.Table:
