@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from millcast.llm.tables import packed, store, text_or_empty
 from millcast.operators.joins import lookup
-from millcast.session import compute_partitions
+from millcast.session import compute_partitions, materialize
 
 BLOCK_CHARS = 1024
 
 # The digest only tells apart rows that share an id. It never makes two ids equal.
 _DOCUMENT = ["doc_id", "text_sha256"]
-# With this many blocks per partition spread out, no other block can fill more than a quarter of a partition.
-_SPREAD_BLOCKS_PER_PARTITION = 4
+# A block is spread out if its copies would fill more than this share of an average partition.
+_HOT_SHARE = 0.25
 
 
 def normalized(text: Column | str) -> Column:
@@ -106,8 +106,10 @@ def _name_blocks(blocks: DataFrame) -> DataFrame:
 def _salted(blocks: DataFrame) -> DataFrame:
     """Add a ``salt`` to the most frequent blocks. A hash finds them, which can affect the layout but not a name."""
     hashed = blocks.withColumn("hash", F.xxhash64("block"))
-    bound = _SPREAD_BLOCKS_PER_PARTITION * compute_partitions(blocks.sparkSession)
-    frequent = hashed.groupBy("hash").count().where("count > 1").orderBy(F.desc("count"), "hash").limit(bound)
+    counts = materialize(hashed.groupBy("hash").count())
+    per_partition = counts.select(F.sum("count") / compute_partitions(blocks.sparkSession)).scalar()
+    # Fewer than 1 / _HOT_SHARE blocks per partition can be this frequent, which bounds the broadcast.
+    frequent = counts.where(F.col("count") > _HOT_SHARE * per_partition)
     salt = F.pmod(F.xxhash64(*_DOCUMENT, "position"), F.ceil(F.sqrt("count")))
     return hashed.join(F.broadcast(frequent), "hash", "left").withColumn("salt", salt)
 
