@@ -35,7 +35,6 @@ from millcast.session import compute_partitions
 
 # A shard of the index holds the windows of about this much text, and is searched in memory.
 _SHARD_TEXT_BYTES = 8 << 20
-_SHARDS_PER_PARTITION = 4
 
 _BLOCKS = pa.schema({"source_id": pa.int64(), "source_block": pa.int64(), "words": pa.binary()})
 _RESULT = pa.schema(
@@ -163,7 +162,7 @@ class _Entries(NamedTuple):
         blobs = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(records)])
         return pa.record_batch(
             {
-                "shard": shard[order[starts]].astype(np.int64),
+                "shard": shard[order[starts]].astype(np.int32),
                 "base": np.full(len(starts), base),
                 "layout": pa.repeat(layout, len(starts)),
                 "entries": blobs,
@@ -185,7 +184,8 @@ class _Entries(NamedTuple):
 def _routes(texts: DataFrame, min_words: int, block_words: int) -> DataFrame:
     """Each ``block`` of a ``doc_id`` with each of its references, a ``source_block`` of a ``source_id``."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(text_bytes // _SHARD_TEXT_BYTES, _SHARDS_PER_PARTITION * compute_partitions(texts.sparkSession))
+    partitions = compute_partitions(texts.sparkSession)
+    shards = partitions * (1 + text_bytes // (partitions * _SHARD_TEXT_BYTES))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
@@ -200,9 +200,10 @@ def _routes(texts: DataFrame, min_words: int, block_words: int) -> DataFrame:
         columns = [entries.ids[later], entries.blocks[later], entries.ids[earliest], entries.blocks[earliest]]
         return pa.table(columns, ["doc_id", "block", "source_id", "source_block"])
 
-    indexed = texts.mapInArrow(index, "shard long, base long, layout string, entries binary")
-    found = indexed.groupBy("shard").applyInArrow(search, "doc_id long, block long, source_id long, source_block long")
-    return found.distinct()
+    indexed = texts.mapInArrow(index, "shard int, base long, layout string, entries binary")
+    # Shards are equally large. Hashed, some partitions would get several times as many of them as others.
+    dealt = indexed.repartitionById(partitions, "shard").groupBy("shard")
+    return dealt.applyInArrow(search, "doc_id long, block long, source_id long, source_block long").distinct()
 
 
 def _block_of(words: Sequence[bytes], block: int, min_words: int, block_words: int) -> Sequence[bytes]:
