@@ -88,8 +88,9 @@ class Vocabulary:
             every_byte.decode("latin-1"),
             self._spell(*(bytes([byte]) for byte in every_byte)),
         )
+        # Every step shortens the word, and no merge comes up twice.
         return F.aggregate(
-            F.array_repeat(F.lit(0), F.octet_length(word)),
+            F.array_repeat(F.lit(0), F.least(F.octet_length(word), F.lit(len(self.merges) + 1))),
             F.struct(symbols.alias("symbols"), F.lit("").alias("merge")),
             lambda state, _: F.when(state["merge"].isNull(), state).otherwise(_advance(state, rank_map)),
             lambda state: F.transform(F.split(state["symbols"], ""), lambda symbol: F.ascii(symbol) - _SYMBOLS.start),
