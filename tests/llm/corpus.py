@@ -60,7 +60,8 @@ def documents(spark: SparkSession, rows: Sequence[tuple], columns: Sequence[str]
 
 
 def given_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in rows.to_pylist()]
 
 
 def words_of(text: str | None) -> list[bytes]:
