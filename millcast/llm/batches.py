@@ -8,18 +8,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from millcast.llm.tables import text_or_empty
 
 # A kernel's arrays are some tens of times as large as the text that it works on.
 CHUNK_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship_with_tasks() -> None:
-    """Let this package's kernels travel with the tasks, so that it needn't be installed on the executors."""
+    """Let this package's kernels travel with the tasks, so that it needn't be installed on the executors.
+
+    Their texts travel in small batches, unless the session has chosen a size: a batch and its result are held
+    outside the heap, by the executor and by its Python worker.
+    """
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 4 * CHUNK_BYTES)
 
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
