@@ -13,6 +13,7 @@ A passage that millions of documents share costs each of them one reference. Tas
 see themselves, so a hot window reaches the index once per chunk of input and not once per document.
 """
 
+import math
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -33,8 +34,11 @@ from millcast.llm.words import combined_hash, shingles, split_words
 from millcast.operators.joins import lookup
 from millcast.session import compute_partitions
 
-# A shard of the index holds the windows of about this much text, and is searched in memory.
+# A shard of the index holds the windows of at most about this much text, and is searched in memory.
 _SHARD_TEXT_BYTES = 8 << 20
+# Every shard that holds a window of a block reports its reference. With more shards than a block has windows that
+# is about one row per repeated window, so the cost per word is the same at every size.
+_MIN_SHARDS = 512
 
 _BLOCKS = pa.schema({"source_id": pa.int64(), "source_block": pa.int64(), "words": pa.binary()})
 _RESULT = pa.schema(
@@ -185,7 +189,7 @@ def _routes(texts: DataFrame, min_words: int, block_words: int) -> DataFrame:
     """Each ``block`` of a ``doc_id`` with each of its references, a ``source_block`` of a ``source_id``."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = compute_partitions(texts.sparkSession)
-    shards = partitions * (1 + text_bytes // (partitions * _SHARD_TEXT_BYTES))
+    shards = partitions * math.ceil(max(text_bytes / _SHARD_TEXT_BYTES, _MIN_SHARDS) / partitions)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
