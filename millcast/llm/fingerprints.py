@@ -2,7 +2,7 @@
 
 A sketch keeps every shingle hash in the lowest ``1 / scale`` of the hash range. It grows with its text, and every
 text samples the same shingles. So a paragraph can be found inside a book, which a signature of fixed length can't
-do, and the union of two sketches is the sketch of both texts' shingles. Compare only sketches of equal settings.
+do, and two sketches merge into the sketch of both texts' shingles. Compare only sketches of equal settings.
 """
 
 import numpy as np
@@ -20,28 +20,30 @@ SCALE = 8
 def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The kept hashes of the whole text's word shingles, ascending. The letters A to Z count as lower case.
 
-    A text with too few words is one shingle. A null or empty text has an empty sketch, and one of not many more
-    than ``scale`` words may have one by chance. Equal texts have equal sketches; nothing else of a row matters.
+    A text with too few words is one shingle. A short text may have no hash below the threshold, and then keeps its
+    least, or all such texts would look alike. So only a text that is null or has no words has an empty sketch.
+    Equal texts have equal sketches; nothing else of a row matters.
     """
     if min(scale, shingle_words) < 1:
         raise ValueError("scale and shingle_words must be at least 1")
 
     def kept_hashes(texts: pa.Array) -> pa.Array:
-        hashes, sizes = shingle_sets(texts, shingle_words, ceiling=2**64 // scale - 1)
+        hashes, sizes = shingle_sets(texts, shingle_words, ceiling=2 * _ceiling(scale) + 1)
         return lists_of((hashes >> 1).view(np.int64), sizes)
 
     return map_texts(kept_hashes, "array<long>", text)
 
 
-def merge(one: Column | str, other: Column | str) -> Column:
+def merge(one: Column | str, other: Column | str, scale: int = SCALE) -> Column:
     """The sketch of the shingles of both."""
-    return F.sort_array(F.array_union(one, other))
+    return F.filter(F.sort_array(F.array_union(one, other)), lambda value, at: (value <= _ceiling(scale)) | (at == 0))
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
     """The estimated share of the first text's shingles that the second has.
 
-    An empty sketch gives no evidence: it counts as 1 against another empty one, and otherwise as 0.
+    A text without a hash below the threshold is found only in one that has the same least hash. An empty sketch
+    counts as 1 against another empty one, and otherwise as 0.
     """
     share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
     return F.coalesce(share, (F.size(part) == F.size(whole)).cast("double"))
@@ -61,12 +63,18 @@ def corpus_containment(docs: DataFrame, corpus: DataFrame, scale: int = SCALE) -
     """Per ``doc_id``: ``n_hashes``, and ``containment``, the estimated share of its shingles that ``corpus`` has.
 
     The merged sketch of the corpus stays a table, so either side may be of any size. Rows that share an id, or
-    lack one, count together. The containment is null for a document with an empty sketch.
+    lack one, count together. The containment is null for a document without a hash below the threshold.
     """
     merged = corpus.select(sketch("text", scale).alias("sketch")).select(F.explode("sketch").alias("hash")).distinct()
     sketched = docs.select("doc_id", sketch("text", scale).alias("sketch"))
-    hashes = sketched.select("doc_id", F.explode_outer("sketch").alias("hash"))
+    sampled = F.filter("sketch", lambda value: value <= _ceiling(scale))
+    hashes = sketched.select("doc_id", F.explode_outer(sampled).alias("hash"))
     found = lookup(hashes, merged.withColumn("found", F.lit(True)), ["hash"])
     return found.groupBy("doc_id").agg(
         F.count("hash").alias("n_hashes"), F.try_divide(F.count("found"), F.count("hash")).alias("containment")
     )
+
+
+def _ceiling(scale: int) -> int:
+    """The greatest hash below the threshold. A sketch's hashes have 63 bits, so that they sort as Spark's longs do."""
+    return 2**63 // scale - 1

@@ -85,10 +85,12 @@ def shingles(words: Words, width: int, whole_if_short: bool = True) -> Shingles:
 def shingle_sets(texts: pa.Array, width: int, ceiling: int = 2**64 - 1) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes up to ``ceiling``, ascending and end to end, and how many each has.
 
-    The letters A to Z count as lower case.
+    A text that has none so low gives its least. The letters A to Z count as lower case.
     """
     hashes, owners, _ = shingles(split_words(pc.ascii_lower(texts)), width)
-    wanted = hashes <= ceiling
+    least = np.full(len(texts), 2**64 - 1, dtype=np.uint64)
+    np.minimum.at(least, owners, hashes)
+    wanted = hashes <= np.maximum(least, ceiling)[owners]
     hashes, owners = hashes[wanted], owners[wanted]
     for start, stop in pairwise(offsets_of(np.bincount(owners)).tolist()):
         hashes[start:stop].sort()

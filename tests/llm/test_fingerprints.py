@@ -12,12 +12,12 @@ def compared(spark, one, other, *measures):
     return sketches.select(*measures).first()
 
 
-def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
+def test_a_sketch_is_every_shingle_hash_below_the_threshold_or_else_the_least(spark):
     rows = documents(spark, ODD_DOCUMENTS).select("text", sketch("text", scale=1), sketch("text")).collect()
     assert len(rows) == len(ODD_DOCUMENTS)
     for text, every_hash, kept in rows:
         assert len(every_hash) == len(shingle_set(text)) and every_hash == sorted(every_hash)
-        assert kept == [value for value in every_hash if value < 2**63 // 8]
+        assert kept == ([value for value in every_hash if value < 2**63 // 8] or every_hash[:1])
 
 
 def test_half_of_a_page_is_found_in_a_book_that_hardly_resembles_it(spark):
@@ -33,6 +33,21 @@ def test_the_sketches_of_overlapping_halves_merge_into_that_of_the_whole(spark):
     assert merged == whole and spelled == "".join(f"{value:016x}" for value in whole)
 
 
+def test_short_texts_are_like_themselves_and_unlike_each_other(spark):
+    texts = documents(spark, [(n, prose(6, n), prose(3, 100 + n)) for n in range(100)], ("doc_id", "one", "other"))
+    sketches = texts.select(sketch("one").alias("one"), sketch("other").alias("other"))
+    rows = sketches.select(as_hex("one"), containment("one", "one"), resemblance("one", "other")).collect()
+    assert len({row[0] for row in rows}) == 100 and {row[1:] for row in rows} == {(1, 0)}
+
+
+def test_the_sketches_of_short_texts_merge_exactly(spark):
+    wholes = [prose(7, seed).split() for seed in range(100)]
+    rows = [(n, " ".join(words[:6]), " ".join(words[2:]), " ".join(words)) for n, words in enumerate(wholes)]
+    names = ("one", "other", "whole")
+    sketches = documents(spark, rows, ("doc_id", *names)).select(*(sketch(name).alias(name) for name in names))
+    assert all(merged == whole for merged, whole in sketches.select(merge("one", "other"), "whole").collect())
+
+
 def test_empty_sketches_are_like_each_other_and_like_nothing_else(spark):
     measures = containment("one", "other"), containment("other", "one"), resemblance("one", "other"), as_hex("one")
     assert compared(spark, None, " ", *measures) == (1, 1, 1, "")
