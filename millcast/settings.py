@@ -45,6 +45,18 @@ class SourceLayout:
     orders_by_delivery: bool = False
 
 
+@dataclass(frozen=True)
+class GoldLayout:
+    """How the gold tables that are replaced whole are stored: in any self-describing ``format`` of the session.
+
+    Set ``transactional`` if the format replaces a table atomically, as Delta Lake does. A table is then overwritten
+    where it lies, and needs neither a second copy nor a manifest. Give all runs of a lakehouse the same layout.
+    """
+
+    format: str = "parquet"
+    transactional: bool = False
+
+
 @dataclass(frozen=True)
 class Calendar:
     """The days that planning could be about. A date outside them is a placeholder or a mistake."""
@@ -153,6 +165,7 @@ class Settings:
     default_scale_factor: float = 1.0
     recommendation_metric: str = "mape"
     sources: SourceLayout = SourceLayout()
+    gold: GoldLayout = GoldLayout()
     calendar: Calendar = Calendar()
     tuning: Tuning = Tuning()
     boosting: Boosting = Boosting()

@@ -1,4 +1,4 @@
-"""The Parquet tables that the jobs write, addressed by tier and name."""
+"""The tables that the jobs write, addressed by tier and name."""
 
 import logging
 import re
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from millcast.columns import SERIES
 from millcast.session import shared_folder
+from millcast.settings import GoldLayout
 from millcast.sources import storage
 from millcast.sources.folder import literal_rows
 from millcast.sources.schemas import SCHEMAS, conform, schema_of
@@ -41,12 +42,13 @@ def partition_folder(**values: str | None) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files. With a ``declared`` schema name, every write is conformed to it."""
+    """A folder of files in one ``format``. With a ``declared`` schema name, every write is conformed to it."""
 
     spark: SparkSession
     path: str
     declared: str | None = None
     grain: Sequence[str] = SERIES
+    format: str = "parquet"
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
@@ -54,9 +56,9 @@ class Table:
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table's rows. A known schema saves reading a footer, and works for a table without files."""
         if schema is None and self.declared is None:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.load(self.path, self.format)
         schema = schema or schema_of(self.declared, self.grain)
-        return self.spark.read.schema(schema).parquet(self.path).select(schema.names)
+        return self.spark.read.load(self.path, self.format, schema).select(schema.names)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The table's rows; none if it hasn't been written yet."""
@@ -67,8 +69,8 @@ class Table:
         present = [path for folder in folders if storage.exists(self.spark, path := f"{self.path}/{folder}")]
         if not present:
             return literal_rows(self.spark, [], schema)
-        patterns = (path.replace("}", r"\}") for path in present)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*patterns).select(schema.names)
+        patterns = [path.replace("}", r"\}") for path in present]
+        return self.spark.read.load(patterns, self.format, schema, basePath=self.path).select(schema.names)
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table according to ``<path>.manifest``, where any program can look them up."""
@@ -82,7 +84,7 @@ class Table:
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the whole table."""
         writer = self._conformed(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path)
+        writer.partitionBy(*partition_by).save(self.path, self.format)
 
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table and return it as stored, so that later steps don't recompute it."""
@@ -92,10 +94,10 @@ class Table:
     def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that the rows fall into, and leave all others alone."""
         writer = self._conformed(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by).parquet(self.path)
+        writer.partitionBy(*partition_by).save(self.path, self.format)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        self._conformed(rows).write.mode("append").partitionBy(*partition_by).parquet(self.path)
+        self._conformed(rows).write.mode("append").partitionBy(*partition_by).save(self.path, self.format)
 
     def batch(self, **key: str) -> "Table":
         """One named part of a growing table. Overwriting it is an append that can be retried."""
@@ -135,7 +137,15 @@ class PublishedTable(Table):
         self.set_live_folders([spare])
 
     def _copy(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", self.declared, self.grain)
+        return Table(self.spark, f"{self.path}/{name}", self.declared, self.grain, self.format)
+
+
+class TransactionalTable(Table):
+    """A table whose format keeps it readable while it is replaced. Such formats know their schema and take no other."""
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        rows = self.spark.read.load(self.path, self.format)
+        return rows if schema is None else rows.select(schema.names)
 
 
 @dataclass(frozen=True)
@@ -144,6 +154,7 @@ class Lakehouse:
 
     spark: SparkSession
     root: str
+    gold_layout: GoldLayout = GoldLayout()
 
     @classmethod
     def new(cls, spark: SparkSession) -> "Lakehouse":
@@ -166,4 +177,7 @@ class Lakehouse:
 
     def gold(self, name: str) -> Table:
         table = self.table("gold", name, name if name in SCHEMAS else None)
-        return table if name in _GROWING_GOLD else PublishedTable(self.spark, table.path, table.declared)
+        if name in _GROWING_GOLD:
+            return table
+        kind = TransactionalTable if self.gold_layout.transactional else PublishedTable
+        return kind(self.spark, table.path, table.declared, format=self.gold_layout.format)

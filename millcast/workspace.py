@@ -47,7 +47,7 @@ class Workspace:
         self.clock = (clock or datetime.now(UTC)).astimezone(UTC)
         self.run_id = checked_name(run_id or f"run-{self.clock:%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}")
         self.sources = SourceFolder(spark, str(source_dir), settings.sources)
-        self.lake = Lakehouse(spark, str(output_root)) if output_root else Lakehouse.new(spark)
+        self.lake = Lakehouse(spark, str(output_root or Lakehouse.new(spark).root), settings.gold)
         self.registry = ModelRegistry(self.lake, settings.frequency, settings.grain)
         self.order_store = OrderStore(self.lake)
         self.feature_table = self.lake.silver(f"feature_table_{settings.frequency.name}", settings.grain)
