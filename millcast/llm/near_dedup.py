@@ -6,7 +6,9 @@ Documents that agree in a band of their signatures share a bucket. A bucket is n
 2. Each member of a bucket is verified against the bucket's most central member. That settles a group of near
    copies with work in proportion to its size.
 3. Where the members of a bucket still lie in different components, a link between them may be missing. Prefix
-   filtering (Xiao et al., 2008) rules out the pairs that can't reach the threshold, and the rest are verified.
+   filtering (Xiao et al., 2008) rules out the pairs that can't reach the threshold.
+4. The rest are verified in passes, at first a few per text and then ever more. One link joins two components, and
+   the other pairs between them are never formed. Only a text without such a link is tried against all that it could.
 
 So the components are those that verifying every pair of every bucket would give, or more complete.
 """
@@ -30,6 +32,8 @@ from millcast.operators.joins import lookup
 
 # So many shingles' coordinates fit the processor's cache.
 _SHINGLES_AT_ONCE = 512
+# About so many pairs per text are tried in the first pass, and so many times more in each further one.
+_FIRST_QUOTA, _QUOTA_GROWTH = 8, 8
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,10 @@ class MinHash:
     def coordinates(self) -> int:
         return self.bands * self.band_rows
 
+    def links(self, shared: Column | int, size: Column | int, other_size: Column | int) -> Column | bool:
+        """Whether two sets of these sizes reach the threshold with so many shingles in common."""
+        return 100 * shared >= self.threshold_percent * (size + other_size - shared)
+
 
 class CirculantSigner:
     """Two permutations give all coordinates: coordinate k of a set is the least ``second[first[x] + k]``."""
@@ -102,12 +110,10 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     links = _verified(_pairs_with_centres(members), candidates, settings)
     components = connected_components(links.union(signed.select("doc_id", "original")))
 
-    unsettled = candidates.join(_unsettled(members, components), "doc_id")
-    bridges = _verified(_pairs_by_prefix(unsettled, settings), candidates, settings)
-    mergers = connected_components(bridges.select("components.*"))
-
-    placed = _with_component(signed.select("doc_id", "n_shingles"), components)
-    labelled = _with_component(placed, mergers, node="component_id")
+    unsettled = materialize_and_release(candidates.join(_unsettled(members, components), "doc_id"))
+    labelled = _with_component(signed.select("doc_id", "n_shingles"), components)
+    for mergers in _mergers(unsettled, settings):
+        labelled = _with_component(labelled, mergers, node="component_id")
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -153,15 +159,30 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id`` of the members of buckets that may hide a link between two components."""
     placed = _with_component(members.where("n_members > 2"), components)
-    divided = placed.groupBy("bucket").agg((F.min("component_id") < F.max("component_id")).alias("divided"))
+    divided = placed.groupBy("bucket").agg(_divided())
     return lookup(placed, divided.where("divided"), ["bucket"], "inner").select("doc_id", "component_id").distinct()
 
 
+def _mergers(unsettled: DataFrame, settings: MinHash) -> Iterator[DataFrame]:
+    """For each pass, the components that its links join, as ``node`` and ``root``.
+
+    A shingle is done when all its holders are in one component, or when a pass has tried all its pairs.
+    """
+    prefixes, quota = _prefixes(unsettled, settings), _FIRST_QUOTA
+    while not prefixes.isEmpty():
+        contested = store(_contested(prefixes), "prefixes")
+        bridges = _verified(_pairs_by_prefix(contested, quota, settings), unsettled, settings)
+        mergers = connected_components(bridges.select("components.*"))
+        yield mergers
+        unfinished = contested.where(F.col("crowd") > quota).select(prefixes.columns)
+        prefixes, quota = _with_component(unfinished, mergers, node="component_id"), quota * _QUOTA_GROWTH
+
+
 def _prefixes(unsettled: DataFrame, settings: MinHash) -> DataFrame:
     """The shingles of each text that could be the rarest one it shares with a similar text of another component.
 
-    With all shingles ordered from rare to common, ``rest`` counts a text's shingles from this one on. A text is
-    an ``outsider`` if it isn't in the component that holds the shingle most often.
+    With all shingles ordered from rare to common, ``rest`` counts a text's shingles from this one on. ``smaller``
+    says whether that is enough for a link with a text of at least its own ``size``.
     """
 
     def hash_sets(texts: pa.Array) -> pa.Array:
@@ -171,37 +192,51 @@ def _prefixes(unsettled: DataFrame, settings: MinHash) -> DataFrame:
     sets = unsettled.select("doc_id", "component_id", map_texts(hash_sets, "array<long>", "text").alias("shingles"))
     measured = sets.withColumns({"size": F.size("shingles").cast("long"), "variant": F.xxhash64("shingles")})
     held = materialize_and_release(measured).withColumn("shingle", F.explode("shingles")).drop("shingles")
-    holders = held.groupBy("shingle", "component_id").count().groupBy("shingle").agg(
-        F.sum("count").alias("frequency"),
-        F.count("*").alias("n_components"),
-        F.max(F.struct("count", "component_id"))["component_id"].alias("main_component"),
-    )
+    holders = held.groupBy("shingle").agg(F.count("*").alias("frequency"), _divided())
     common_first = Window.partitionBy("doc_id", "variant").orderBy(F.desc("frequency"), "shingle")
-    ranked = lookup(held, holders.where("frequency > 1"), ["shingle"], "inner").withColumns(
-        {
-            "rest": F.row_number().over(common_first).cast("long"),
-            "outsider": F.col("component_id") != F.col("main_component"),
-        }
+    shared = lookup(held, holders.where("frequency > 1"), ["shingle"], "inner")
+    ranked = shared.withColumn("rest", F.row_number().over(common_first).cast("long"))
+
+    rest, size = F.col("rest"), F.col("size")
+    early = ranked.where(F.col("divided") & (100 * rest >= settings.threshold_percent * size)).select(
+        "shingle", "doc_id", "component_id", "size", "rest", settings.links(rest, size, size).alias("smaller")
     )
-    early = 100 * F.col("rest") >= settings.threshold_percent * F.col("size")
-    return ranked.where(early & (F.col("n_components") > 1)).select(
-        "shingle", "doc_id", "component_id", "size", "rest", "outsider"
+    early = store(early, "prefixes")
+    # Texts that have a template in common, but too much of their own, fail this test and so never meet each other.
+    smallest = early.where("smaller").groupBy("shingle").agg(F.min("size").alias("smallest"))
+    hopeful = lookup(early, smallest, ["shingle"], "inner").where(settings.links(rest, size, F.col("smallest")))
+    return store(hopeful.drop("smallest"), "prefixes")
+
+
+def _contested(prefixes: DataFrame) -> DataFrame:
+    """The rows of the shingles that several components hold.
+
+    A text is an ``outsider`` if it isn't in the component that holds the shingle most often. The shingle makes at
+    most twice ``crowd`` pairs for each of its holders.
+    """
+    parts = prefixes.groupBy("shingle", "component_id").agg(F.count("*").alias("n"), F.count_if("smaller").alias("m"))
+    shingles = parts.groupBy("shingle").agg(
+        F.least(F.sum("n") - F.max("n"), F.sum("m")).alias("crowd"),
+        F.max(F.struct("n", "component_id"))["component_id"].alias("main_component"),
     )
+    contested = lookup(prefixes, shingles.where("crowd > 0"), ["shingle"], "inner")
+    return contested.withColumn("outsider", F.col("component_id") != F.col("main_component")).drop("main_component")
 
 
-def _pairs_by_prefix(unsettled: DataFrame, settings: MinHash) -> DataFrame:
-    """The pairs from different ``components`` that have enough shingles left, from a shared one on, to be linked."""
-    percent = settings.threshold_percent
-    prefixes = store(_prefixes(unsettled, settings), "prefixes")
-    # Texts that have a template in common, but too much of their own, fail this test and so never meet each other.
-    smaller = prefixes.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
+def _pairs_by_prefix(contested: DataFrame, quota: int, settings: MinHash) -> DataFrame:
+    """Pairs from different ``components`` that have enough shingles left, from a shared one on, to be linked.
+
+    A shingle gives all such pairs if its crowd is within the quota, and otherwise a share in proportion.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id"), 1) / 2.0**63
+    smaller = contested.where(F.col("smaller") & (draw * F.col("crowd") <= quota))
     # An outsider meets both sides, an insider only outsiders, so a large component is never joined with itself.
     sides = F.when(F.col("outsider"), F.lit([True, False])).otherwise(F.lit([True]))
-    met = smaller.withColumn("outsider", F.explode(sides)).alias("x").join(prefixes.alias("y"), ["shingle", "outsider"])
-    possible = met.where(
+    seeking = smaller.withColumn("outsider", F.explode(sides))
+    possible = seeking.alias("x").join(contested.alias("y"), ["shingle", "outsider"]).where(
         (F.col("x.component_id") != F.col("y.component_id"))
         & (F.col("x.size") <= F.col("y.size"))
-        & ((100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.size") + F.col("y.size")))
+        & settings.links(F.least("x.rest", "y.rest"), F.col("x.size"), F.col("y.size"))
     )
     components = F.struct(*_pair("x.component_id", "y.component_id")).alias("components")
     return possible.select(*_pair("x.doc_id", "y.doc_id"), components).distinct()
@@ -217,8 +252,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: MinHash) -> DataFram
 
     def reaches_threshold(first: bytes, second: bytes) -> bool:
         ours, theirs = word_shingles(first), word_shingles(second)
-        shared = len(ours & theirs)
-        return shared > 0 and 100 * shared >= settings.threshold_percent * (len(ours) + len(theirs) - shared)
+        return bool(ours) and settings.links(len(ours & theirs), len(ours), len(theirs))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,6 +265,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: MinHash) -> DataFram
     return pairs.mapInArrow(verify, schema)
 
 
+def _divided() -> Column:
+    return (F.min("component_id") < F.max("component_id")).alias("divided")
+
+
 def _pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 

@@ -59,7 +59,24 @@ def test_prefix_filtering_finds_the_one_link_among_texts_of_a_template_without_p
     rows = [(doc_id, f"{prose(80, 0)} {prose(20, doc_id)}") for doc_id in range(1, 200)]
     rows.append((200, edited(rows[6][1], 1, 0)))
     unsettled = documents(spark, rows).withColumn("component_id", F.col("doc_id"))
-    assert bag(near_dedup._pairs_by_prefix(unsettled, MinHash())) == bag([(7, 200, (7, 200))])
+    contested = near_dedup._contested(near_dedup._prefixes(unsettled, MinHash()))
+    assert bag(near_dedup._pairs_by_prefix(contested, len(rows), MinHash())) == bag([(7, 200, (7, 200))])
+
+
+def test_a_group_that_hovers_around_the_threshold_is_settled_in_passes_without_losing_a_link(spark, monkeypatch):
+    pairs_by_prefix, tried, possible = near_dedup._pairs_by_prefix, [], []
+
+    def counted(contested, quota, settings):
+        pairs = pairs_by_prefix(contested, quota, settings)
+        tried.append(pairs.count())
+        possible.append(pairs_by_prefix(contested, len(rows), settings))
+        return pairs
+
+    monkeypatch.setattr(near_dedup, "_pairs_by_prefix", counted)
+    monkeypatch.setattr(near_dedup, "_FIRST_QUOTA", 1)
+    rows = [(seed, edited(prose(150, 1), 1 + seed % 5, seed)) for seed in range(800)]
+    assert bag(near_duplicates(documents(spark, rows))) == bag(by_brute_force(rows))
+    assert len(tried) > 1 and sum(tried) < possible[0].count()
 
 
 def test_every_coordinate_is_a_circular_shift_of_the_second_permutation():
