@@ -28,8 +28,15 @@ NOVEL = "novel"
 
 # Words, and the user part of a URL, after which a random string is likely to be a secret.
 _SENSITIVE = r"(?i:passw|passphrase|pwd|secret|token|key|auth|bearer|credential|signature|cookie)|://[\w.-]+:"
-_CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
-# A candidate may start so many characters after a sensitive word, and is compressed with so many on either side.
+# The end of an armoured key's label, and any header lines, such as "DEK-Info: ...", before its body.
+_ARMOUR = r"(?: BLOCK)?-----(?:\r?\n[ \t]*+[A-Za-z-]++: .*+)*+"
+# A long token, without the letter of an escaped line break or tab before it.
+_CANDIDATE = r"(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]{16,}={0,2}"
+# What parts the lines of a wrapped key: any white space, also escaped, and punctuation such as quotes or comment signs.
+_GAP = re.compile(r"(?:\\[nrt]|[^\w+/]|[+/]++(?!\w))*+")
+# The last line of an armoured key, if it is too short to be a candidate.
+_LAST_LINE = re.compile(rf"[A-Za-z0-9+/]{{1,15}}+(?![\w+/-])={{0,2}}(?={_GAP.pattern}(?<=-----)END )")
+# A run of candidates starts within so many characters of a sensitive word; each is compressed with so many on a side.
 _REACH, _SURROUNDINGS = 48, 256
 
 # Parts of which names in programs and configuration files are commonly made.
@@ -62,7 +69,8 @@ def find_secrets(text: Column | str, identifiers: Sequence[str] = (), min_novelt
     Positions count code points from 0, the end is exclusive, and the span of an assignment is its value. Spans are
     ordered by start and then as in ``SHAPES``; those of different shapes may overlap. Every match of a shape is
     reported. Other tokens are reported as ``novel`` if their novelty, in compressed bytes per character, is at
-    least ``min_novelty``. ``identifiers`` extend the dictionary. Nothing else of a row matters.
+    least ``min_novelty``; if one line of an armoured key is, so are all its lines, each with its own novelty.
+    ``identifiers`` extend the dictionary. Nothing else of a row matters.
     """
     trigger = "|".join([_SENSITIVE, *(pattern for pattern, _ in SHAPES.values())])
 
@@ -118,19 +126,47 @@ class Scanner:
         return max(including - without, 0) / len(candidate)
 
     def _novel(self, text: str, shaped: Sequence[Finding]) -> Iterator[Finding]:
-        """The incompressible candidates that no shape covers. The lines of a wrapped key follow their first."""
-        exposed, covered = bytearray(len(text) + _REACH), bytearray(len(text))
-        for word in re.finditer(_SENSITIVE, text, re.ASCII):
-            exposed[word.end() : word.end() + _REACH] = b"\1" * _REACH
+        """The incompressible candidates that no shape covers, and the other lines of an armoured key that has one."""
+        covered = bytearray(len(text))
         for _, start, end, _ in shaped:
             covered[start:end] = b"\1" * (end - start)
 
-        for match in re.finditer(_CANDIDATE, text):
-            start, end = match.span()
-            if exposed[start] and not all(covered[start:end]) and not _is_plain(match[0]):
-                if (novelty := self.novelty(text, start, end)) >= self._min_novelty:
-                    yield Finding(NOVEL, start, end, novelty)
-                    exposed[end : end + 3] = b"\1" * 3
+        for run, armoured in _runs(text):
+            spans = [(start, end) for start, end in run if not all(covered[start:end])]
+            odd = {span: self.novelty(text, *span) for span in spans if not _is_plain(text[slice(*span)])}
+            novel = [span for span, novelty in odd.items() if novelty >= self._min_novelty]
+            # A key's line may hold secret bytes beside fixed or repeated ones, which make it compress.
+            for span in spans if armoured and novel else novel:
+                yield Finding(NOVEL, *span, odd[span] if span in odd else self.novelty(text, *span))
+
+
+def _runs(text: str) -> Iterator[tuple[list[tuple[int, int]], bool]]:
+    """The spans of each run of candidates that starts near a sensitive word, and whether it is an armoured key's body.
+
+    Only a word that is no candidate ends a run, so it goes on behind a fixed header that compresses well.
+    """
+    exposed, bodies = bytearray(len(text) + 1), set()
+    for word in re.finditer(f"(?:{_SENSITIVE})({_ARMOUR}|)", text, re.ASCII):
+        start, end = word.start(1), _GAP.match(text, word.end() + _REACH - 1).end() + 1
+        exposed[start:end] = b"\1" * (end - start)
+        if word[1]:
+            bodies.add(_GAP.match(text, word.end()).end())
+
+    runs, next_word = [], -1
+    for match in re.finditer(_CANDIDATE, text):
+        if match.start() <= next_word:
+            runs[-1].append(match.span())
+        elif exposed[match.start()]:
+            runs.append([match.span()])
+        else:
+            continue
+        next_word = _GAP.match(text, max(match.end(), next_word)).end()
+
+    for run in runs:
+        armoured = run[0][0] in bodies
+        if armoured and (last := _LAST_LINE.match(text, _GAP.match(text, run[-1][1]).end())):
+            run.append(last.span())
+        yield run, armoured
 
 
 def _is_plain(token: str) -> bool:

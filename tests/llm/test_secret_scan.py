@@ -1,9 +1,13 @@
 """Every key, password and token in this file is made up for the test."""
 
+import base64
 import hashlib
 import random
 import re
 import string
+import textwrap
+
+import pytest
 
 from millcast.llm.queries import secret_findings
 from millcast.llm.secret_scan import Scanner, common_identifiers, find_secrets
@@ -78,6 +82,33 @@ def test_a_key_is_found_in_every_line_and_however_often_it_is_written():
     assert novel_in(f"key {lines[0]} and again key {lines[0]}") == [lines[0]] * 2
 
 
+def test_an_openssh_key_is_found_whole_although_its_first_line_compresses():
+    # Made up for the test: the format's fixed header, and then random bytes.
+    header = b"openssh-key-v1\0\0\0\0\4none\0\0\0\4none\0\0\0\0\0\0\0\1\0\0\0\x33\0\0\0\x0bssh-ed25519"
+    lines = textwrap.wrap(base64.b64encode(header + random.Random(1).randbytes(240)).decode(), 70)
+    text = "\n".join(["-----BEGIN OPENSSH PRIVATE KEY-----", *lines, "-----END OPENSSH PRIVATE KEY-----"])
+    assert novel_in(text) == lines
+    assert SCANNER.scan(text)[0].novelty < 0.7
+
+
+@pytest.mark.parametrize("gap", ["\n  ", "\r\n\t", "\n" + " " * 100, "\n\u00a0\u00a0", "\\r\\n", '" +\n  "', "\n// "])
+def test_a_wrapped_key_is_found_to_its_short_last_line_however_it_is_indented_or_quoted(gap):
+    lines = [*(made_up_key(64, seed) for seed in range(5)), "+g=="]
+    assert novel_in(gap.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])) == lines
+
+
+def test_a_key_is_found_behind_header_lines_but_a_placeholder_is_not():
+    head = ["-----BEGIN RSA PRIVATE KEY-----", "Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{'0A' * 16}", ""]
+    lines = [made_up_key(64, seed) for seed in range(3)]
+    assert novel_in("\n".join([*head, *lines])) == lines
+    assert novel_in("\n".join([*head, "YOUR_PRIVATE_KEY_HERE", "Ab1" * 21, "-----END RSA PRIVATE KEY-----"])) == []
+
+
+def test_a_run_outlasts_unreported_lines_but_not_prose():
+    key, unrelated = made_up_key(64, 1), made_up_key(64, 2)
+    assert novel_in("\n  ".join(["signing_key: |", "A" * 64, "Ab1" * 21, key, f"watch {unrelated}"])) == [key]
+
+
 def test_the_surroundings_and_the_corpus_explain_an_odd_name(spark):
     name = "zqvXylophQuuxWombJyk"
     assert novel_in(f"key = {name}") == [name]
