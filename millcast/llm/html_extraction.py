@@ -96,15 +96,19 @@ def _eligible(lines: Sequence[Line], marked: Sequence[Element]) -> np.ndarray:
 
 
 def _main_container(lines: Sequence[Line], dense: np.ndarray, titles: Sequence[int]) -> Element:
-    """The container with the most dense text, or the article around it. An article with a title comes first."""
-    titled = dict.fromkeys(around for title in titles for around in islice(_containers(lines[title].container), 2))
+    """The container with the most dense text, or the article around it. A title only adds weight to that text."""
+    titled = {around for title in titles for around in islice(_containers(lines[title].container), 2)}
+    in_titled_article = np.zeros(len(lines), dtype=bool)
+    for container in titled:
+        in_titled_article[container.first : container.end] |= container.tag == "article"
     by_home, votes = Counter(), Counter()
-    for line in compress(lines, dense):
-        by_home[_home(line)] += len(line.text) - line.linked
-    for home, characters in by_home.items():
-        for container, weight in zip(_containers(home), _TITLED_VOTES if home in titled else _VOTES, strict=False):
+    for line, in_article in compress(zip(lines, in_titled_article.tolist(), strict=True), dense):
+        home = _home(line)
+        by_home[home, _TITLED_VOTES if in_article or home in titled else _VOTES] += len(line.text) - line.linked
+    for (home, weights), characters in by_home.items():
+        for container, weight in zip(_containers(home), weights, strict=False):
             votes[container] += weight * characters
-    best = max([container for container in titled if container.tag == "article"] or votes, key=votes.__getitem__)
+    best = max(votes, key=votes.get)
     return next((container for container in _containers(best) if container.tag == "article"), best)
 
 
@@ -114,8 +118,16 @@ def _content_region(lines: Sequence[Line], dense: np.ndarray, eligible: np.ndarr
     main = _main_container(lines, dense, titles)
     parts = dict.fromkeys([main, *(line.container for line in lines if _kind(line.container) == _kind(main))])
     inside = sorted(position for part in parts for position in _trimmed(lines, part, dense, eligible))
+
+    def heads_another_text(title: int) -> bool:
+        """Whether the title is that of an article with text of its own, such as a teaser, before the region."""
+        return any(
+            box.tag == "article" and box.end <= inside[0] and eligible[title + 1 : box.end].any()
+            for box in islice(_containers(lines[title].container), 2)
+        )
+
     if inside and not set(titles) & set(inside):
-        inside[:0] = [position for position in titles if position < inside[0]][-1:]
+        inside[:0] = [title for title in titles if title < inside[0] and not heads_another_text(title)][-1:]
     return inside
 
 

@@ -52,6 +52,19 @@ def test_paragraphs_of_very_unequal_length_stay_together_however_they_are_marked
     assert extract(page) == "\n".join([TITLE, *paragraphs])
 
 
+@pytest.mark.parametrize("layout", ["{teaser}{story}", "{story}{teaser}", "<main>{teaser}{links}{story}</main>"])
+@pytest.mark.parametrize("heading", [f"<h1>{TITLE}</h1>", f"<h2>{TITLE}</h2>"], ids=["h1", "h2"])
+def test_a_titled_teaser_neither_replaces_nor_heads_the_story_beside_it(layout, heading):
+    teaser = f"<article><h1>Read next</h1><p>{OTHER}</p></article>"
+    story = f"<div class=post>{heading}{BODY}</div>"
+    assert extract(layout.format(teaser=teaser, story=story, links=LINKS)) == ARTICLE
+
+
+def test_the_deep_body_of_a_titled_article_outweighs_longer_replies_beside_it():
+    article = f"<article><h1>{TITLE}</h1><div><div>{BODY}</div></div></article>"
+    assert extract(f"{article}<div>{REPLIES}</div>") == ARTICLE
+
+
 def test_references_are_decoded_once_and_inline_markup_splits_no_word():
     page = "<p> a&amp;lt;b\n\t<b>c</b>d <a href=x>e</a>&#x1F600;<!-- no --> &eacute;<br>f<span class=ad>no</span></p>"
     assert extract(page) == "a&lt;b cd e😀 é\nf"
