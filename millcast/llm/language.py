@@ -4,6 +4,7 @@ Each language is a distribution over hashed letter n-grams, which gives every wo
 mixture: each of its words comes from one language. Expectation-maximisation estimates the proportions, and a
 language stays in the mixture only if it raises the likelihood by more than a penalty. A uniform distribution
 competes with the languages and takes the words that none of them explains, such as those of another script.
+A long run of letters, as scripts without spaces have them, counts as many words of ordinary length.
 
 Training sums counts inside each task and shuffles only these. Prediction shuffles nothing.
 """
@@ -31,6 +32,8 @@ _SLOTS = 1 << 18
 _UNSEEN_SHARE = 0.01
 # No single word counts for more than so many nats against a language.
 _WORD_EVIDENCE = 12.0
+# A run with more n-grams of each order than the longest word is cut into even pieces of at most an ordinary word's.
+_LONGEST_WORD, _ORDINARY_WORD = 16, 6
 # The proportions have settled when none moves by more than this.
 _TOLERANCE = 1e-4
 
@@ -63,15 +66,18 @@ class LanguageModel:
     def _predict(self, texts: pa.Array, penalty: float) -> pa.Array:
         words = split_words(pc.utf8_lower(texts))
         slots, lengths = _ngram_slots(words.vocabulary)
-        evidence = np.empty((len(lengths), len(self.languages) + 1))
+        starts, pieces = _cut_long_runs(lengths)
+        evidence = np.empty((len(starts), len(self.languages) + 1))
         for column, log_likelihoods in enumerate(self.log_likelihoods.T):
-            evidence[:, column] = np.add.reduceat(log_likelihoods[slots].mean(axis=0), offsets_of(lengths)[:-1])
+            evidence[:, column] = np.add.reduceat(log_likelihoods[slots].mean(axis=0), starts)
         evidence = np.maximum(evidence - evidence.max(axis=1, keepdims=True), -_WORD_EVIDENCE)
         likelihoods = np.exp(evidence)
 
-        lettered = lengths[words.codes] > 1
-        ends = offsets_of(np.bincount(words.owners[lettered], minlength=len(texts)))[1:-1]
-        documents = np.split(words.codes[lettered], ends)
+        # Each use of a run that has letters is an observation of each of its pieces.
+        counts = np.where(lengths > 1, pieces, 0)[words.codes]
+        before = offsets_of(counts)
+        observed = np.repeat(offsets_of(pieces)[words.codes] - before[:-1], counts) + np.arange(before[-1])
+        documents = np.split(observed, before[offsets_of(words.per_text)[1:-1]])
         return pa.array(
             [self._judge(likelihoods.take(codes, 0), evidence.take(codes, 0), penalty) for codes in documents],
             _PREDICTION,
@@ -167,6 +173,14 @@ def _ngram_slots(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return slots, np.bincount(word[scored] - 1, minlength=len(vocabulary))
 
 
+def _cut_long_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each piece starts when runs of the given lengths are laid end to end, and how many pieces each run has."""
+    pieces = np.where(lengths > _LONGEST_WORD, -(-lengths // _ORDINARY_WORD), 1)
+    run = np.repeat(np.arange(len(lengths)), pieces)
+    place = np.arange(len(run)) - offsets_of(pieces)[run]
+    return offsets_of(lengths)[run] + place * lengths[run] // pieces[run], pieces
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros(_SLOTS))
     for batch in batches:

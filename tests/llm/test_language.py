@@ -46,6 +46,20 @@ def test_one_foreign_word_does_not_pay_for_a_language_but_a_sentence_does(spark,
     assert set(word.mixture) == {"aa"} and set(sentence.mixture) == {"aa", "bb"}
 
 
+def test_a_script_without_spaces_counts_by_its_length(spark):
+    def unspaced(n_letters, seed):
+        # Made up for the test: Chinese characters in random order.
+        return "".join(random.Random(seed).choices("的一是不了人我在有他这中大来上国", k=n_letters))
+
+    labelled = [(1, speak("aa", 900), "aa"), (2, unspaced(5000, 9), "zh")]
+    model = train_language_model(documents(spark, labelled, LABELLED))
+    paragraphs = "\n".join([*(unspaced(1000, seed) for seed in range(3)), speak("aa", 12)])
+    one_run = unspaced(600, 4) + speak("aa", 200).replace(" ", "")[:400]
+    noted, empty, joined = identified(spark, model, [paragraphs, "12 34", one_run])
+    assert noted.lang == "zh" and noted.score > 0.95 and set(noted.mixture) == {"aa", "zh"}
+    assert empty.lang == "und" and joined.mixture == pytest.approx({"aa": 0.4, "zh": 0.6}, abs=0.02)
+
+
 def test_texts_without_letters_are_undetermined_and_unknown_scripts_score_nothing(spark, model):
     *letterless, foreign = identified(spark, model, [None, "", " \n", "12 + 3 😀 \x00", "этих мягких булок"])
     assert letterless == [("und", 0.0, {})] * 4
