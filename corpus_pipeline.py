@@ -18,7 +18,7 @@ from millcast.llm.tables import read_table, store
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and keep those mostly in one of them, labelled or not.
+    """Learn the languages from the labelled documents, and keep those mostly in these languages, labelled or not.
 
     Texts that are null or have no letter go. Without any labelled text no language is known, and nothing stays.
     """

@@ -146,13 +146,14 @@ def train_language_model(labelled: DataFrame, max_languages: int = 256) -> Langu
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows whose text has a language with at least ``min_score``, with all their columns.
+    """The rows whose selected languages together have a share of at least ``min_score``, with all their columns.
 
-    The default asks for a majority, and so passes a text with quotations in other languages. It rejects texts that
-    are null, have no letter, are a patchwork of languages, or are mostly like nothing that the model has learned.
+    The default asks for a majority of the words, in however many of the learned languages. It rejects texts that
+    are null, have no letter, or are mostly like nothing that the model has learned.
     """
     judged = packed(docs, found=model.identify("text"))
-    return judged.where((F.size("found.mixture") > 0) & (F.col("found.score") >= min_score)).select("row.*")
+    share = F.aggregate(F.map_values("found.mixture"), F.lit(0.0), lambda total, part: total + part)
+    return judged.where((F.size("found.mixture") > 0) & (share >= min_score)).select("row.*")
 
 
 def _ngram_slots(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:

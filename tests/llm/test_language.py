@@ -77,12 +77,19 @@ def test_expectation_maximisation_finds_the_best_proportions_of_a_grid():
 
 def test_the_filter_keeps_identified_rows_whole_and_as_often_as_they_come(spark, model):
     good = [(1, speak("aa", 9)), (1, speak("aa", 9)), (None, f"{speak('bb', 40)} {speak('cc', 25)}")]
-    patchwork = " ".join(speak(language, 30) for language in SYLLABLES)
-    docs = documents(spark, [*good, (2, None), (3, "42"), (4, "мягких булок"), (5, patchwork)])
+    good.append((5, " ".join(speak(language, 30) for language in SYLLABLES)))
+    docs = documents(spark, [*good, (2, None), (3, "42"), (4, "мягких булок")])
     kept = keep_identified(docs, model)
     assert kept.dtypes == docs.dtypes and bag(kept.select("doc_id", "text")) == bag(good)
 
 
+def test_the_filter_adds_up_the_shares_of_the_learned_languages_only(spark, model):
+    learned = " ".join(speak(language, 30) for language in SYLLABLES)
+    docs = documents(spark, [(n_unknown, learned + " мягких" * n_unknown) for n_unknown in (0, 60, 120)])
+    assert bag(keep_identified(docs, model).select("doc_id")) == bag([(0,), (60,)])
+    assert bag(keep_identified(docs, model, min_score=0.9).select("doc_id")) == bag([(0,)])
+
+
 def test_without_labelled_text_nothing_is_identified(spark):
     model = train_language_model(documents(spark, [], LABELLED))
     assert identified(spark, model, ["some words"]) == [("und", 0.0, {})] and identified(spark, model, []) == []
