@@ -63,19 +63,22 @@ class Finding(NamedTuple):
     novelty: float
 
 
-def find_secrets(text: Column | str, identifiers: Sequence[str] = (), min_novelty: float = 0.7) -> Column:
+def find_secrets(
+    text: Column | str, identifiers: Sequence[str] = (), min_novelty: float = 0.7, *, whole_matches: bool = False
+) -> Column:
     """The secrets of the whole text: an array of ``kind``, ``start``, ``end`` and ``novelty``; empty for null.
 
     Positions count code points from 0, the end is exclusive, and the span of an assignment is its value. Spans are
     ordered by start and then as in ``SHAPES``; those of different shapes may overlap. Every match of a shape is
     reported. Other tokens are reported as ``novel`` if their novelty, in compressed bytes per character, is at
     least ``min_novelty``; if one line of an armoured key is, so are all its lines, each with its own novelty.
-    ``identifiers`` extend the dictionary. Nothing else of a row matters.
+    ``identifiers`` extend the dictionary. Nothing else of a row matters. With ``whole_matches``, an assignment's
+    span starts at its keyword; its novelty is still that of its value.
     """
     trigger = "|".join([_SENSITIVE, *(pattern for pattern, _ in SHAPES.values())])
 
     def scan(texts: pa.Array) -> pa.Array:
-        scanner = Scanner(identifiers, min_novelty)
+        scanner = Scanner(identifiers, min_novelty, whole_matches)
         # Most texts have neither a shape nor a sensitive word, which one vectorized pass shows.
         suspects = zip(texts, pc.match_substring_regex(texts, trigger).to_pylist(), strict=True)
         return pa.array([scanner.scan(text.as_py()) if suspect else [] for text, suspect in suspects], _SPANS)
@@ -98,7 +101,7 @@ def common_identifiers(docs: DataFrame, limit: int = 2000, min_documents: int =
 class Scanner:
     """Scans one text at a time, with a compressor that is primed once."""
 
-    def __init__(self, identifiers: Sequence[str], min_novelty: float):
+    def __init__(self, identifiers: Sequence[str], min_novelty: float, whole_matches: bool = False):
         spellings = [spell(part) for spell in (str.upper, str.title, str.lower) for part in _NAME_PARTS]
         primer = " ".join([*reversed(identifiers), *spellings]).encode()
         self._compressor = zstandard.ZstdCompressor(
@@ -107,15 +110,21 @@ class Scanner:
             write_content_size=False,
         )
         self._min_novelty = min_novelty
+        self._reported_group = 0 if whole_matches else 1
 
     def scan(self, text: str) -> list[Finding]:
-        shaped = [
-            Finding(kind, *match.span(1), self.novelty(text, *match.span(1)))
+        matches = [
+            (kind, match)
             for kind, (pattern, least) in SHAPES.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= least
         ]
-        return sorted([*shaped, *self._novel(text, shaped)], key=lambda finding: finding.start)
+        shaped = [
+            Finding(kind, *match.span(self._reported_group), self.novelty(text, *match.span(1)))
+            for kind, match in matches
+        ]
+        novel = self._novel(text, [match.span(1) for _, match in matches])
+        return sorted([*shaped, *novel], key=lambda finding: finding.start)
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """The compressed bytes per character that the span adds to its surroundings."""
@@ -125,10 +134,10 @@ class Scanner:
         without, including = (len(self._compressor.compress(part.encode())) for part in (around, around + candidate))
         return max(including - without, 0) / len(candidate)
 
-    def _novel(self, text: str, shaped: Sequence[Finding]) -> Iterator[Finding]:
+    def _novel(self, text: str, shaped: Sequence[tuple[int, int]]) -> Iterator[Finding]:
         """The incompressible candidates that no shape covers, and the other lines of an armoured key that has one."""
         covered = bytearray(len(text))
-        for _, start, end, _ in shaped:
+        for start, end in shaped:
             covered[start:end] = b"\1" * (end - start)
 
         for run, armoured in _runs(text):

@@ -29,7 +29,7 @@ def by_plain_patterns(doc_id, text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assignment}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = sorted(
-        (match.start(group), turn, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), turn, f"{kind}:{match.start()}:{match.end()}")
         for turn, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -51,6 +51,12 @@ def test_known_shapes_are_all_reported(spark, larger_sources, tmp_path):
     assert findings.where("sha2(spans, 256) != base_sha256").isEmpty()
 
 
+def test_a_listed_assignment_starts_at_its_keyword_but_only_its_value_counts_for_length(spark, tmp_path):
+    rows = [(1, f"😀 token = '{'0a' * 12}' password = short")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert secret_findings(spark, str(tmp_path)).first().spans == "assign:2:35,hex:11:35"
+
+
 def test_novel_spans_join_the_known_ones_in_order(spark):
     text = f"Bearer {made_up_key(32, 1)} token={'0a' * 12}"
     (spans,) = documents(spark, [(1, text)]).select(find_secrets("text")).first()
