@@ -115,3 +115,11 @@ def test_a_series_whose_training_rows_are_all_incomplete_keeps_its_scale(spark,
     modelling.train_model(ws, BOOSTED_TREES, demand)
     predictions = modelling.prediction_table(ws, BOOSTED_TREES).read().where("sku_id = 'large'")
     assert [tons for (tons,) in tuples(predictions, "predicted")] == pytest.approx([500] * 30, rel=0.1)
+
+
+def test_the_tasks_of_a_fit_follow_the_series_and_not_the_shuffle_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    rows = weekly_demand(session, {"A": [1, 2], "B": [3, 4]})
+    tasks = [boosting.lay_out(rows, n_series).rdd.getNumPartitions() for n_series in (0, 1000, 100_000, 1_000_000)]
+    assert tasks == [1, 4, 12, 72]
