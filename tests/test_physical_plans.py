@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millcast.columns import SERIES_PERIOD
 from millcast.forecasting import tuning
 from millcast.forecasting.models.sarima import SeasonalArima
 from millcast.jobs import analytics, gold
+from millcast.operators.accuracy import with_actuals
 from millcast.operators.joins import lookup
 from millcast.queries import plan, reports
 from millcast.settings import Tuning
 from millcast.workspace import Workspace
+from tests.rows import frame, tuples, week
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +87,15 @@ def test_joins_are_on_keys_and_force_no_broadcast(large, given_sources, job):
     text = executed_plan(job(Workspace(large, given_sources)))
     assert "SortMergeJoin" in text
     assert not re.search("Cartesian|Broadcast|Python", text)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_forecasts_meet_their_actuals_without_being_scattered_by_period(large, how):
+    keys = [("P", sku, period) for sku in ("A", "B", None) for period in (week(0), week(1), week(2), None)]
+    columns = "plant_id string, sku_id string, period date"
+    forecasts = frame(large, columns, [*keys, *keys])
+    known = {0: 1.0, 1: None, 3: 2.0, 8: 3.0}
+    demand = frame(large, f"{columns}, tons double", [(*keys[place], tons) for place, tons in known.items()])
+    paired = with_actuals(forecasts, demand, how)
+    assert tuples(paired) == tuples(forecasts.join(demand, list(SERIES_PERIOD), how))
+    assert not re.search("Exchange .*period", executed_plan(paired))
