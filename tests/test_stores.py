@@ -62,6 +62,15 @@ def test_a_task_that_dies_while_writing_leaves_no_rows_behind(spark, lake):
     assert tuples(VersionStore(lake).read(), "forecast_tons") == [(1,), (2,), (3,)]
 
 
+def test_a_version_is_written_without_being_sorted(spark, lake):
+    append(VersionStore(lake), spark, "run", 1, 2)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(5)
+    plans = [recent.apply(place).physicalPlanDescription() for place in range(recent.size())]
+    (write,) = (plan for plan in plans if f"{lake.root}/gold/forecast_versions" in plan)
+    assert "WriteFiles" in write and "Sort" not in write
+
+
 def test_a_new_version_is_the_latest_even_if_the_clock_is_behind(spark, lake):
     store = VersionStore(lake)
     append(store, spark, "first", 1)
