@@ -1,12 +1,14 @@
 """What one task holds stays bounded, whatever the size of the tables."""
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from millcast.forecasting import tuning
 from millcast.forecasting.models.sarima import SeasonalArima
 from millcast.settings import Tuning
-from tests.rows import weekly_demand
+from millcast.workspace import Workspace
+from tests.rows import weekly_demand, write_parquet
 
 
 def test_a_session_that_tunes_sends_histories_to_python_a_few_megabytes_at_a_time(spark):
@@ -18,3 +20,14 @@ def test_a_session_that_tunes_sends_histories_to_python_a_few_megabytes_at_a_tim
     history = F.array_repeat(F.col("id").cast("double"), 1000)
     sizes = session.range(3000, numPartitions=1).select(F.arrow_udf(batch_bytes, "long")(history).alias("size"))
     assert sizes.agg(F.max("size")).first()[0] < 5 << 20
+
+
+@pytest.mark.parametrize(("chosen", "n_tasks"), [({}, 4), ({"spark.sql.files.maxPartitionBytes": "128m"}, 1)])
+def test_orders_are_read_in_small_splits_unless_the_session_has_chosen_a_size(spark, tmp_path, chosen, n_tasks):
+    session = spark.newSession()
+    as_if_large = {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"}
+    for name, value in (as_if_large | chosen).items():
+        session.conf.set(name, value)
+    for part in range(8):
+        write_parquet(tmp_path / "demand_orders.parquet" / f"{part}.parquet", "demand_orders", [{"tons": 1.0}])
+    assert Workspace(session, tmp_path).source("demand_orders").rdd.getNumPartitions() == n_tasks
