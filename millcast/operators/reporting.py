@@ -11,7 +11,7 @@ from millcast.columns import FORECAST_KEY, SERIES, SERIES_PERIOD
 from millcast.functions.metrics import error_columns
 from millcast.functions.numeric import percent, snap_to_zero
 from millcast.operators.accuracy import with_actuals
-from millcast.operators.joins import lookup, period_maps
+from millcast.operators.joins import lookup_periods, period_maps
 from millcast.operators.layers import stack_layers
 from millcast.sources.schemas import conform
 
@@ -61,11 +61,12 @@ def delivery_effect(versions: DataFrame, demand_before: DataFrame, demand_after:
     demand = (
         demand_before.withColumnRenamed("tons", "before")
         .unionByName(demand_after.withColumnRenamed("tons", "after"), allowMissingColumns=True)
+        .repartition(*SERIES)
         .groupBy(*SERIES_PERIOD)
         .agg(F.sum(before).alias("before"), F.sum(after).alias("after"))
     )
     return (
-        lookup(versions, demand, SERIES_PERIOD)
+        lookup_periods(versions, demand, ["before", "after"])
         .groupBy("version_id", "version_type", "model_type")
         .agg(
             F.count("*").alias("n_rows"),

@@ -12,10 +12,11 @@ from millcast.forecasting.models.sarima import SeasonalArima
 from millcast.jobs import analytics, gold
 from millcast.operators.accuracy import with_actuals
 from millcast.operators.joins import lookup
+from millcast.operators.reporting import delivery_effect
 from millcast.queries import plan, reports
 from millcast.settings import Tuning
 from millcast.workspace import Workspace
-from tests.rows import frame, tuples, week
+from tests.rows import frame, table, tuples, version_row, week, weekly_demand
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +100,10 @@ def test_forecasts_meet_their_actuals_without_being_scattered_by_period(large, h
     paired = with_actuals(forecasts, demand, how)
     assert tuples(paired) == tuples(forecasts.join(demand, list(SERIES_PERIOD), how))
     assert not re.search("Exchange .*period", executed_plan(paired))
+
+
+def test_the_effect_of_a_delivery_is_measured_series_by_series(large):
+    versions = table(large, "forecast_versions", [version_row(period=week(number)) for number in range(3)])
+    effect = delivery_effect(versions, weekly_demand(large, {"S": [70]}), weekly_demand(large, {"S": [80, 120]}))
+    assert tuples(effect) == [("v1", "system", "sarima", 3, 2, 1, 1, 20.0)]
+    assert not re.search("Exchange .*period", executed_plan(effect))
