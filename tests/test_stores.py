@@ -62,12 +62,23 @@ def test_a_task_that_dies_while_writing_leaves_no_rows_behind(spark, lake):
     assert tuples(VersionStore(lake).read(), "forecast_tons") == [(1,), (2,), (3,)]
 
 
-def test_a_version_is_written_without_being_sorted(spark, lake):
-    append(VersionStore(lake), spark, "run", 1, 2)
+def recent_plans_of_versions(spark, lake):
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(5)
     plans = [recent.apply(place).physicalPlanDescription() for place in range(recent.size())]
-    (write,) = (plan for plan in plans if f"{lake.root}/gold/forecast_versions" in plan)
+    return [plan for plan in plans if f"{lake.root}/gold/forecast_versions" in plan]
+
+
+def test_a_loaded_history_is_reduced_to_its_stamps_before_anything_is_sorted(spark, lake):
+    VersionStore(lake).load_history(table(spark, "forecast_versions", [version_row(), version_row()]))
+    stamps = recent_plans_of_versions(spark, lake)[-1]
+    above_the_scan = stamps.partition("Scan parquet")[0]
+    assert above_the_scan.rfind("HashAggregate") > above_the_scan.rfind("Sort")
+
+
+def test_a_version_is_written_without_being_sorted(spark, lake):
+    append(VersionStore(lake), spark, "run", 1, 2)
+    (write,) = recent_plans_of_versions(spark, lake)
     assert "WriteFiles" in write and "Sort" not in write
 
 
