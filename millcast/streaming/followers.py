@@ -13,8 +13,9 @@ from millcast.columns import SERIES, SYSTEM
 from millcast.functions.numeric import percent
 from millcast.functions.periods import WEEKLY
 from millcast.operators.accuracy import with_actuals
-from millcast.operators.features import period_demand
+from millcast.operators.features import period_demand, within_span
 from millcast.sources.lakehouse import Lakehouse
+from millcast.sources.order_store import WEEK
 from millcast.sources.schemas import DATE, NUMBER, TEXT, WHOLE, columns_of
 from millcast.streaming.orders import BUCKET, Touched
 
@@ -50,9 +51,10 @@ class AccuracyMonitor:
 
     def __call__(self, touched: Touched) -> None:
         forecast, actual = F.col("forecast_tons"), F.col("actual_tons")
-        baselines = touched.restrict(self.versions.where((F.col("version_type") == SYSTEM) & forecast.isNotNull()))
+        baselines = self.versions.where((F.col("version_type") == SYSTEM) & forecast.isNotNull())
+        orders = touched.orders.where(within_span(F.col(WEEK), baselines, WEEKLY))
         errors = (
-            with_actuals(baselines, period_demand(touched.orders, WEEKLY), "inner")
+            with_actuals(touched.restrict(baselines), period_demand(orders, WEEKLY), "inner")
             .groupBy(*_MONITOR_KEY, *_CELL)
             .agg(
                 F.count("*").alias("n_pairs"),
