@@ -38,3 +38,11 @@ def test_a_neutral_factor_counts_in_the_mean_of_its_key_and_a_null_key_matches_n
     market = version(layers.FACTOR, (*keys[1], 9.0), (*keys[3], 1.0), (*keys[3], 3.0), (*keys[4], None))
     stacked = tuples(layers.stack_layers(baseline, sales, market), "period", "model_type", "consensus_tons")
     assert stacked == [(*key, tons) for key, tons in zip(keys, (100, 100, 100, 210, 104), strict=True)]
+
+
+def test_sales_overrides_keep_the_rows_of_a_series_together(spread):
+    baseline = table(spread, "forecast_versions", [version_row(period=week(number)) for number in range(20)])
+    override = {"plant_id": "P", "sku_id": "S", "period": week(3), layers.DELTA: 2.0}
+    layer = layers.apply_sales_overrides(baseline, table(spread, "sales_overrides", [override, override]))
+    assert tuples(layer.where(F.col(layers.FINAL) != 100), "period", layers.FINAL) == [(week(3), 104)]
+    assert n_filled_tasks(layer) == 1
