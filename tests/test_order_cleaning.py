@@ -3,11 +3,14 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millcast.jobs import loading
+from millcast.queries import accuracy
 from millcast.workspace import Workspace
 from tests.rows import tuples, version_row, week, write_sources
+from tests.test_physical_plans import executed_plan
 
 LINES = [
     {"plant_id": "P", "sku_id": "S", "period_date": week(0) + timedelta(day), "customer_id": customer, "tons": 1.0}
@@ -36,3 +39,18 @@ def test_bronze_keeps_the_lines_of_a_week_together_and_spreads_the_weeks_of_a_se
     placed = set(tuples(ws.table("demand_orders").select(F.weekofyear("period_date"), F.input_file_name())))
     assert len(placed) == 20
     assert len({file for _, file in placed}) > 1
+
+
+def reading_tasks(rows: DataFrame) -> str:
+    """The operators between the scan of the orders and its shuffle."""
+    above, scan, _ = executed_plan(rows).partition("demand_orders.parquet")
+    assert scan
+    ancestors = {}
+    for line in above.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        ancestors = {level: text for level, text in ancestors.items() if level < depth} | {depth: line}
+    return "".join(ancestors.values()).rpartition("Exchange ")[2]
+
+
+def test_accuracy_by_lead_holds_no_order_lines_while_it_reads_them(session, given_sources):
+    assert "Aggregate" not in reading_tasks(accuracy.accuracy_by_lead(session, given_sources))
