@@ -123,3 +123,18 @@ def test_the_tasks_of_a_fit_follow_the_series_and_not_the_shuffle_partitions(spa
     rows = weekly_demand(session, {"A": [1, 2], "B": [3, 4]})
     tasks = [boosting.lay_out(rows, n_series).rdd.getNumPartitions() for n_series in (0, 1000, 100_000, 1_000_000)]
     assert tasks == [1, 4, 12, 72]
+
+
+def test_training_the_trees_derives_the_demand_once(spark, odd_sources, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    demand = weekly_demand(spark, {"A": range(110)})
+    monkeypatch.setattr(Workspace, "demand", lambda _: demand.mapInArrow(counted, demand.schema))
+    settings = replace(DEFAULTS, boosting=Boosting(trees=1, max_depth=1))
+    assert forecasting.train_boosted_trees(spark, odd_sources, settings=settings).count() == 22
+    assert n_read.value == 110
