@@ -2,8 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from millcast.forecasting import recursive
+from millcast.forecasting.series import pack_series
 from millcast.functions.arrays import array_deviation
-from tests.rows import frame
+from millcast.functions.periods import WEEKLY
+from millcast.session import materialize
+from tests.rows import frame, tuples, week, weekly_demand
 
 
 def test_a_deviation_sums_its_squares_without_listing_them(spark):
@@ -11,3 +15,12 @@ def test_a_deviation_sums_its_squares_without_listing_them(spark):
     rows = frame(spark, "tons array<double>", [([],), ([4.0],), ([1.0, 3.0, 5.0],), ([1.0, None],), (None,)])
     assert [value for (value,) in rows.select(deviation).collect()] == [None, None, 2.0, None, None]
     assert "transform(tons" not in str(deviation)
+
+
+def test_every_step_of_a_forecast_is_stored_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(recursive, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    series, doubling = pack_series(weekly_demand(spark, {"A": [1]})), recursive.LinearStep({"tons_lag_1": 2.0})
+    ahead = recursive.roll_forward(series, doubling, WEEKLY, 14)
+    assert tuples(ahead, "step", "period", "forecast_tons") == [(step, week(step), 2**step) for step in range(1, 15)]
+    assert [len(state.first().steps) for state in stored] == [6, 6, 2]
