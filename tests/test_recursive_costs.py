@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from millcast.forecasting import recursive
 from millcast.forecasting.series import pack_series
-from millcast.functions.arrays import array_deviation
+from millcast.functions.arrays import array_deviation, tail
 from millcast.functions.periods import WEEKLY
 from millcast.session import materialize
 from tests.rows import frame, tuples, week, weekly_demand
@@ -24,3 +24,11 @@ def test_every_step_of_a_forecast_is_stored_once(spark, monkeypatch):
     ahead = recursive.roll_forward(series, doubling, WEEKLY, 14)
     assert tuples(ahead, "step", "period", "forecast_tons") == [(step, week(step), 2**step) for step in range(1, 15)]
     assert [len(state.first().steps) for state in stored] == [6, 6, 2]
+
+
+def test_a_tail_is_cut_without_copying_the_whole_array(spark):
+    last = tail(F.col("tons"), F.col("count"))
+    cases = [([1.0, None, 3.0], 2), ([1.0], 2), ([1.0], 0), ([], 2), (None, 2), ([1.0], None)]
+    found = frame(spark, "tons array<double>, count int", cases).select(last).collect()
+    assert [values for (values,) in found] == [[None, 3.0], [1.0], [], [], None, None]
+    assert "reverse" not in str(last)
