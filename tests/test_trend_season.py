@@ -22,3 +22,15 @@ def test_the_design_is_assembled_once_and_not_at_every_step(monkeypatch, multipl
     monkeypatch.setattr(np, "concatenate", lambda parts, **options: calls.append(1) or concatenate(parts, **options))
     trend_season._posterior_mode(TONS / TONS.max(), line, waves, 0.3, multiplies)
     assert len(calls) == 1
+
+
+@pytest.mark.parametrize("multiplies", [False, True])
+def test_only_series_with_the_same_periods_share_a_design(monkeypatch, multiplies):
+    tons, days = np.tile(TONS, (8, 1)), np.tile(DAYS, (8, 1))
+    days[::5, :40] -= 21
+    alone = [trend_season._fit(tons[[place]], days[[place]], 0.3, 5, 0, multiplies) for place in range(len(tons))]
+    sizes, trend_terms = [], trend_season._trend_terms
+    monkeypatch.setattr(trend_season, "_trend_terms", lambda time: sizes.append(len(time)) or trend_terms(time))
+    for name, values in trend_season._fit(tons, days, 0.3, 5, 0, multiplies).items():
+        assert values == pytest.approx(np.concatenate([fit[name] for fit in alone]), rel=1e-7)
+    assert sizes == [2]
