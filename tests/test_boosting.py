@@ -138,3 +138,12 @@ def test_training_the_trees_derives_the_demand_once(spark, odd_sources, monkeypa
     settings = replace(DEFAULTS, boosting=Boosting(trees=1, max_depth=1))
     assert forecasting.train_boosted_trees(spark, odd_sources, settings=settings).count() == 22
     assert n_read.value == 110
+
+
+def test_training_without_a_backtest_stores_no_scale_for_one(spark, odd_sources, monkeypatch):
+    stored = []
+    monkeypatch.setattr(modelling, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows))
+    ws = Workspace(spark, odd_sources, settings=replace(DEFAULTS, boosting=Boosting(trees=1, max_depth=1)))
+    run = modelling.train_model(ws, BOOSTED_TREES, weekly_demand(spark, {"A": range(110)}), backtest=False)
+    assert run.n_models == 1
+    assert [name for name in stored if name.endswith("scale")] == ["scale"]
