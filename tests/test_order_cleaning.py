@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millcast.jobs import loading
-from millcast.queries import accuracy
+from millcast.queries import accuracy, plan
 from millcast.workspace import Workspace
 from tests.rows import tuples, version_row, week, write_sources
 from tests.test_physical_plans import executed_plan
@@ -54,3 +54,7 @@ def reading_tasks(rows: DataFrame) -> str:
 
 def test_accuracy_by_lead_holds_no_order_lines_while_it_reads_them(session, given_sources):
     assert "Aggregate" not in reading_tasks(accuracy.accuracy_by_lead(session, given_sources))
+
+
+def test_the_allocation_to_customers_holds_no_order_lines_while_it_reads_them(session, given_sources):
+    assert "Aggregate" not in reading_tasks(plan.customer_allocation(session, given_sources))
