@@ -76,6 +76,14 @@ def test_a_loaded_history_is_reduced_to_its_stamps_before_anything_is_sorted(spa
     assert above_the_scan.rfind("HashAggregate") > above_the_scan.rfind("Sort")
 
 
+def test_a_history_is_copied_without_being_shuffled(spark, lake, monkeypatch):
+    written, overwrite = [], Table.overwrite
+    monkeypatch.setattr(Table, "overwrite", lambda self, rows, by: written.append(rows) or overwrite(self, rows, by))
+    VersionStore(lake).load_history(table(spark, "forecast_versions", [version_row(name) for name in "abab"]))
+    assert tuples(VersionStore(lake).read(), "version_id") == [("a",), ("a",), ("b",), ("b",)]
+    assert "Exchange" not in written[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_version_is_written_without_being_sorted(spark, lake):
     append(VersionStore(lake), spark, "run", 1, 2)
     (write,) = recent_plans_of_versions(spark, lake)
