@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millcast.functions.periods import DAILY
 from millcast.jobs import loading
+from millcast.operators.features import feature_table
 from millcast.queries import accuracy, plan
+from millcast.settings import Settings
 from millcast.workspace import Workspace
 from tests.rows import tuples, version_row, week, write_sources
 from tests.test_physical_plans import executed_plan
@@ -58,3 +61,10 @@ def test_accuracy_by_lead_holds_no_order_lines_while_it_reads_them(session, give
 
 def test_the_allocation_to_customers_holds_no_order_lines_while_it_reads_them(session, given_sources):
     assert "Aggregate" not in reading_tasks(plan.customer_allocation(session, given_sources))
+
+
+def test_daily_sums_share_the_shuffle_of_the_cleaning(session, sources):
+    orders = Workspace(session, sources, settings=Settings(frequency=DAILY)).table("demand_orders")
+    features = feature_table(orders, DAILY)
+    assert tuples(features, "tons") == [(3.0,)] * 140
+    assert executed_plan(features).count("Exchange ") == 2
