@@ -68,3 +68,7 @@ def test_daily_sums_share_the_shuffle_of_the_cleaning(session, sources):
     features = feature_table(orders, DAILY)
     assert tuples(features, "tons") == [(3.0,)] * 140
     assert executed_plan(features).count("Exchange ") == 2
+
+
+def test_the_ensemble_holds_no_order_lines_while_it_reads_them(session, given_sources):
+    assert "Aggregate" not in reading_tasks(accuracy.ensemble_forecast(session, given_sources))
