@@ -43,7 +43,7 @@ _SYMBOLS, _SYMBOL_BYTES = range(0x10000, 0x110000), 4
 _MERGE_BUCKETS = 1 << 16
 _TABLE_WORD_BYTES = 64
 # A task adds up the word counts of so many chunks before it hands them to Spark.
-_CHUNKS_PER_TALLY = 8
+_CHUNKS_PER_TALLY = 16
 
 
 class Vocabulary:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from millcast.llm.batches import chunks, run_starts, ship_with_tasks
+from millcast.llm.batches import BATCH_BYTES, chunks, run_starts, ship_with_tasks
 from millcast.llm.tables import materialize_and_release, text_or_empty
 from millcast.llm.words import combined_hash, shingles, split_words
 from millcast.operators.joins import lookup
@@ -192,7 +192,8 @@ def _routes(texts: DataFrame, min_words: int, block_words: int) -> DataFrame:
     shards = partitions * math.ceil(max(text_bytes / _SHARD_TEXT_BYTES, _MIN_SHARDS) / partitions)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
+        # Every chunk sends a row to each shard, so these chunks are as large as a batch.
+        for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], BATCH_BYTES)):
             hashes, owners, positions = shingles(split_words(rows["text"]), min_words, whole_if_short=False)
             if len(hashes):
                 entries = _Entries(hashes, rows["doc_id"].to_numpy()[owners], positions // block_words)
