@@ -72,3 +72,27 @@ def test_daily_sums_share_the_shuffle_of_the_cleaning(session, sources):
 
 def test_the_ensemble_holds_no_order_lines_while_it_reads_them(session, given_sources):
     assert "Aggregate" not in reading_tasks(accuracy.ensemble_forecast(session, given_sources))
+
+
+def test_more_orders_are_cleaned_by_more_tasks_whatever_partitions_the_session_has_chosen(spark, tmp_path):
+    coarse = spark.newSession()
+    coarse.conf.set("spark.sql.shuffle.partitions", "2")
+    coarse.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    line = {
+        "plant_id": F.lit("P"),
+        "sku_group": F.lit("G"),
+        "market_id": F.lit("M"),
+        "sku_id": (F.col("id") % 5000).cast("string"),
+        "period_date": F.lit(week(0)),
+        "customer_id": F.sha2(F.col("id").cast("string"), 512),
+        "tons": F.lit(1.0),
+    }
+
+    def most_lines_in_a_task(n_lines: int) -> int:
+        folder = tmp_path / str(n_lines)
+        coarse.range(n_lines).withColumns(line).drop("id").write.parquet(str(folder / "demand_orders.parquet"))
+        tasks = Workspace(coarse, folder).table("demand_orders").groupBy(F.spark_partition_id()).count().collect()
+        assert sum(task["count"] for task in tasks) == n_lines
+        return max(task["count"] for task in tasks)
+
+    assert most_lines_in_a_task(450_000) < 1.5 * most_lines_in_a_task(150_000)
