@@ -34,3 +34,22 @@ def test_only_series_with_the_same_periods_share_a_design(monkeypatch, multiplie
     for name, values in trend_season._fit(tons, days, 0.3, 5, 0, multiplies).items():
         assert values == pytest.approx(np.concatenate([fit[name] for fit in alone]), rel=1e-7)
     assert sizes == [2]
+
+
+def test_an_additive_fit_solves_for_the_bends_alone_and_finds_the_curve(monkeypatch):
+    sizes, solve = set(), np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda left, right: sizes.add(left.shape[-1]) or solve(left, right))
+    tons = 80 + DAYS / 50 + 10 * np.cos(2 * np.pi * DAYS / trend_season.DAYS_PER_YEAR - 1)
+    fit = trend_season._fit(tons, DAYS, 0.3, 10, 0, False)
+    found = [fit["level"][0], fit["slope"][0], fit["amplitudes"][0, 0], fit["phases"][0, 0]]
+    assert found == pytest.approx([80, 0.02, 10, 1], rel=1e-5)
+    assert sizes == {25}
+
+
+def test_a_multiplicative_fit_builds_no_design_for_each_of_many_series_with_the_same_periods(monkeypatch):
+    alone = trend_season._fit(TONS[:1], DAYS[:1], 0.3, 5, 0, True)
+    designs, vecmat = [], np.vecmat
+    monkeypatch.setattr(np, "vecmat", lambda vector, design: designs.append(len(design)) or vecmat(vector, design))
+    together = trend_season._fit(TONS[[0] * 20], DAYS[[0] * 20], 0.3, 5, 0, True)
+    assert all(together[name][-1] == pytest.approx(alone[name][0], rel=1e-7) for name in alone)
+    assert not designs
