@@ -1,5 +1,9 @@
 """A forecast repeats its steps for every series and period, so they must not copy or store more than they need."""
 
+from dataclasses import replace
+from statistics import mean, stdev
+
+import pytest
 from pyspark.sql import functions as F
 
 from millcast.forecasting import recursive
@@ -32,3 +36,25 @@ def test_a_tail_is_cut_without_copying_the_whole_array(spark):
     found = frame(spark, "tons array<double>, count int", cases).select(last).collect()
     assert [values for (values,) in found] == [[None, 3.0], [1.0], [], [], None, None]
     assert "reverse" not in str(last)
+
+
+def test_a_step_passes_over_a_window_twice_and_cuts_none_in_a_lambda(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(recursive, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    series = materialize(pack_series(weekly_demand(spark, {"A": [1, 2]})))
+    model = recursive.LinearStep({"tons_roll_mean_4": 1.0, "tons_roll_std_4": 1.0})
+    recursive.roll_forward(series, model, WEEKLY, 3)
+    plan = stored[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("aggregate("), plan.count("transform(")) == (2 * 3, 0)
+
+
+@pytest.mark.parametrize("n_known", [1, 3, 9])
+def test_windows_fill_and_slide_beside_a_lag_that_reaches_further(spark, n_known):
+    tons = [float(number * number % 7 + 1) for number in range(n_known)]
+    series, frequency = pack_series(weekly_demand(spark, {"A": tons})), replace(WEEKLY, lags=(6,), windows=(2, 4))
+    model = recursive.LinearStep({"tons_lag_6": 0.5, "tons_roll_mean_2": 0.7, "tons_roll_std_4": 0.3})
+    for _ in range(8):
+        lag, deviation = tons[-6] if len(tons) >= 6 else 0, stdev(tons[-4:]) if len(tons) > 1 else 0
+        tons.append(0.5 * lag + 0.7 * mean(tons[-2:]) + 0.3 * deviation)
+    ahead = tuples(recursive.roll_forward(series, model, frequency, 8), "step", "forecast_tons")
+    assert [forecast for _, forecast in ahead] == pytest.approx(tons[n_known:])

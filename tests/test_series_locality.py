@@ -4,8 +4,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millcast.operators import layers
-from tests.rows import table, tuples, version_row, week
+from millcast.jobs import gold, loading, modelling
+from millcast.operators import accuracy, layers
+from millcast.operators.joins import lookup_periods
+from millcast.settings import Boosting, Settings
+from millcast.workspace import Workspace
+from tests.comparison import assert_same_table
+from tests.rows import table, tuples, version_row, week, weekly_demand, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +51,29 @@ def test_sales_overrides_keep_the_rows_of_a_series_together(spread):
     layer = layers.apply_sales_overrides(baseline, table(spread, "sales_overrides", [override, override]))
     assert tuples(layer.where(F.col(layers.FINAL) != 100), "period", layers.FINAL) == [(week(3), 104)]
     assert n_filled_tasks(layer) == 1
+
+
+def test_all_raw_forecasts_of_a_series_are_written_to_one_file(spread, tmp_path):
+    settings = Settings(models=("trailing_mean", "boosted_trees"), boosting=Boosting(trees=1, max_depth=1), horizon=7)
+    ws = Workspace(spread, tmp_path, settings=settings)
+    demand = weekly_demand(spread, dict.fromkeys("ABCDEF", range(110)))
+    for model_type in settings.models:
+        modelling.train_model(ws, model_type, demand, backtest=False)
+    files = modelling.score_models(ws, demand).withColumn("file", F.input_file_name()).groupBy("sku_id", "file").count()
+    assert tuples(files, "sku_id", "count") == [(sku, 14) for sku in "ABCDEF"]
+    assert files.select("file").distinct().count() > 1
+
+
+@pytest.mark.parametrize("job", [gold.reporting_view, gold.tracked_accuracy])
+@pytest.mark.parametrize(("weeks_ordered", "n_due"), [((-1, 1, 3), 8), ((), 0)])
+def test_forecasts_beyond_the_stored_actuals_are_not_joined(spread, tmp_path, monkeypatch, job, weeks_ordered, n_due):
+    orders = [{"plant_id": "P", "sku_id": "S", "period_date": week(number), "tons": 90.0} for number in weeks_ordered]
+    versions = [version_row(period=period) for period in (None, *map(week, range(20)))]
+    ws = Workspace(spread, write_sources(tmp_path, {"demand_orders": orders, "forecast_versions": 2 * versions}))
+    from_the_orders = job(ws).toArrow()
+
+    joined = []
+    monkeypatch.setattr(accuracy, "lookup_periods", lambda *args: joined.append(args[0]) or lookup_periods(*args))
+    loading.build_actuals(ws)
+    assert_same_table(job(ws), from_the_orders)
+    assert [rows.count() for rows in joined] == [n_due]
